@@ -3,15 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotematch.functions.text import (
-    LETTER_OR_NUMBER,
-    UNICODE_SPACE,
-    as_pattern,
-    or_empty,
-    strip,
-    words,
-)
+from quotematch.functions.text import LETTER_OR_NUMBER, UNICODE_SPACE, as_pattern, strip, words
 from quotematch.operators.frames import filter_late
+from quotematch.operators.skew import lookup
 from quotematch.session import materialize
 
 _FIELD_LINE = rf"\A[A-Za-z][A-Za-z{UNICODE_SPACE}]*+:"
@@ -34,15 +28,21 @@ def request_fields(bodies: DataFrame) -> DataFrame:
 def count_mentions(bodies: DataFrame, phrases: DataFrame) -> DataFrame:
     """`(message_id, phrase, mentions)` for each `phrase` that a body has as whole words, any case.
 
-    Bodies are joined to phrases by the phrase's longest word, so a body is searched only for those
-    it may hold and there can be any number of phrases. `bodies` is read twice.
+    Each phrase is filed under the word that it shares with the fewest others, and a body is
+    searched only for the phrases filed under its own words. So there can be any number of phrases.
+    `bodies` is read twice.
     """
-    by_length = F.transform(words("phrase"), lambda word: F.struct(F.length(word), word.alias("word")))
-    anchored = (
+    entries = (
         phrases.where(F.col("phrase") != "")
         .select("phrase")
         .distinct()
-        .withColumn("word", or_empty(F.array_max(by_length)["word"]))
+        .withColumn("word", F.explode_outer(F.array_distinct(words("phrase"))))
+        .fillna("", ["word"])
+    )
+    anchored = (
+        lookup(entries, entries.groupBy("word").count(), ["word"])
+        .groupBy("phrase")
+        .agg(F.min(F.struct("count", -F.length("word"), "word"))["word"].alias("word"))
     )
     body_words = F.explode(F.array_union(words("cleaned_body"), F.array(F.lit(""))))
     candidates = (
@@ -51,13 +51,14 @@ def count_mentions(bodies: DataFrame, phrases: DataFrame) -> DataFrame:
         .groupBy("message_id")
         .agg(F.collect_list("phrase").alias("phrases"))
     )
+    # Only the character before a mention is consumed, so overlapping mentions all count.
     whole_words = F.concat(
-        F.lit(f"(?<![{LETTER_OR_NUMBER}])(?="),
+        F.lit(f"[^{LETTER_OR_NUMBER}](?="),
         as_pattern(F.lower("phrase")),
         F.lit(f"(?![{LETTER_OR_NUMBER}]))"),
     )
     counted = (
-        bodies.select("message_id", F.lower("cleaned_body").alias("text"))
+        bodies.select("message_id", F.concat(F.lit(" "), F.lower("cleaned_body")).alias("text"))
         .join(candidates, "message_id")
         .select("message_id", "text", F.explode("phrases").alias("phrase"))
         .select("message_id", "phrase", F.regexp_count("text", whole_words).alias("mentions"))

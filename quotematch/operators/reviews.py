@@ -1,7 +1,8 @@
 """What reviewers' verdicts say about the score, its settings and the suppliers."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import itertools
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,9 @@ from quotematch.sources.tables import literal_rows
 VECTOR_PERCENTS = range(0, 101, 10)
 THRESHOLD_PERCENTS = range(40, 91, 10)
 
+_INPUTS = ("1", "vector_similarity", "pn_score")
+_SMALLEST_STEP = 1e-9
+
 
 def reviewed_pairs(reviews: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Each reviewed pair of a known item and product once, with its counts of either verdict."""
@@ -39,9 +43,10 @@ def with_pn_score(pairs: DataFrame) -> DataFrame:
 
 
 def with_vector_similarity(pairs: DataFrame, encoder: Encoder) -> DataFrame:
+    """Add the `cosine` of item name and product, and as `vector_similarity` the same rounded."""
     cosine = cosine_similarity("embedding", "offered_embedding", encoder.dimension)
-    encoded = encoder.embed_text(pairs, "name")
-    return encoded.withColumn("vector_similarity", F.round(cosine, SCORE_PLACES))
+    encoded = encoder.embed_text(pairs, "name").withColumn("cosine", cosine)
+    return encoded.withColumn("vector_similarity", F.round("cosine", SCORE_PLACES))
 
 
 def scored_examples(pairs: DataFrame, encoder: Encoder) -> DataFrame:
@@ -78,34 +83,47 @@ def tune_match_settings(examples: DataFrame) -> DataFrame:
     )
 
 
+def _log_loss(examples: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean log loss with its first and second derivatives, from one pass over the examples."""
+    logit = " + ".join(f"{value:.17e} * {x}" for value, x in zip(coefficients, _INPUTS, strict=True))
+    terms = [
+        "(accepts + refusals) * (greatest(logit, 0) + log1p(exp(-abs(logit)))) - accepts * logit",
+        *(f"((accepts + refusals) * chance - accepts) * {x}" for x in _INPUTS),
+        *(
+            f"(accepts + refusals) * chance * (1 - chance) * {x} * {y}"
+            for x, y in itertools.product(_INPUTS, repeat=2)
+        ),
+    ]
+    modelled = examples.selectExpr("*", f"{logit} AS logit", "1 / (1 + exp(-logit)) AS chance")
+    means = modelled.selectExpr(*(f"sum({term}) / sum(accepts + refusals)" for term in terms))
+    (loss,), slope, curvature = np.split(np.array(means.first()), [1, 1 + len(_INPUTS)])
+    return float(loss), slope, curvature.reshape(len(_INPUTS), -1)
+
+
 def learn_match_weights(examples: DataFrame, penalty: float = 0.0005) -> DataFrame:
     """One row: a logistic model of acceptance on the two components of the score.
 
-    It minimizes the mean log loss plus `penalty` times the squares of the two weights.
+    It minimizes the mean log loss plus `penalty` times the squares of the two weights. With three
+    coefficients, Newton's method reaches full precision in far fewer passes than MLlib's solver.
     """
-    spark = examples.sparkSession
-    outcomes = materialize(
-        examples.selectExpr(
-            "vector_similarity", "pn_score", "stack(2, 1D, accepts, 0D, refusals) AS (label, reviews)"
-        ).where("reviews > 0")
-    )
-    count, labels = outcomes.agg(F.sum("reviews"), F.count_distinct("label")).first()
-    fitted = {"examples": count or 0}
-    if labels == 2:
-        features = array_to_vector(F.array("vector_similarity", "pn_score"))
-        regression = LogisticRegression(
-            weightCol="reviews", regParam=2 * penalty, standardization=False, tol=1e-15, maxIter=500
-        )
-        model = regression.fit(outcomes.withColumn("features", features))
-        vector_weight, pn_weight = map(float, model.coefficients)
-        objective = model.summary.objectiveHistory[-1]
-        fitted |= {
-            "intercept": model.intercept,
-            "vector_weight": vector_weight,
-            "pn_weight": pn_weight,
-            "log_loss": objective - penalty * (vector_weight**2 + pn_weight**2),
-        }
-    return literal_rows(spark, [fitted], MATCH_WEIGHTS.ddl)
+    if penalty <= 0:
+        raise ValueError("The penalty must be above 0, or the weights may have no best value.")
+    examples = materialize(examples)
+    accepts, refusals = (n or 0 for n in examples.agg(F.sum("accepts"), F.sum("refusals")).first())
+    fitted = {"examples": accepts + refusals}
+    if accepts and refusals:
+        ridge = np.diag([0, penalty, penalty])
+        point, step, lowest = np.array([np.log(accepts / refusals), 0, 0]), np.zeros(3), np.inf
+        while "log_loss" not in fitted or np.abs(step).max() > _SMALLEST_STEP:
+            loss, slope, curvature = _log_loss(examples, point + step)
+            objective = loss + (point + step) @ ridge @ (point + step)
+            if objective > lowest + _SMALLEST_STEP:
+                step /= 2
+                continue
+            point, lowest, fitted["log_loss"] = point + step, objective, loss
+            step = -np.linalg.solve(curvature + 2 * ridge, slope + 2 * ridge @ point)
+        fitted |= zip(("intercept", "vector_weight", "pn_weight"), point + step, strict=True)
+    return literal_rows(examples.sparkSession, [fitted], MATCH_WEIGHTS.ddl)
 
 
 def supplier_history(reviews: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:

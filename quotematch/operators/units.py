@@ -109,14 +109,13 @@ def normalize_units(replies: DataFrame) -> DataFrame:
         member(item, "quantity", "string").alias("written_quantity"),
         typed_member(item, "unit", "string").alias("written_unit"),
     )
+    is_scalar = ~F.col("written_quantity").rlike(r"\A[\[{]")
     read = written.withColumn(
         "tokens", _tokens(F.concat_ws(" ", "written_quantity", "written_unit"))
-    ).withColumn("amount", F.when(F.col("written_quantity").isNotNull(), _amount(F.col("tokens"))))
+    ).withColumn("amount", F.when(is_scalar, _amount(F.col("tokens"))))
     own_unit = F.nullif(F.lower(F.trim("written_unit")), F.lit(""))
     is_factor = _looked_up(_FACTORS, "double", own_unit).isNotNull()
     unit = F.coalesce(_unit(F.col("tokens")), F.when(~is_factor, own_unit), F.lit(EACH))
-    quantity = F.coalesce(
-        F.col("written_quantity").try_cast("bigint"),
-        F.when(F.abs("amount") < 2.0**63, F.ceil("amount")),
-    )
+    integer, amount = F.col("written_quantity").try_cast("bigint"), F.col("amount")
+    quantity = F.when(integer == amount, integer).when(F.abs(amount) < 2.0**63, F.ceil(amount))
     return read.withColumns({"quantity": quantity, "unit": unit}).drop("tokens")

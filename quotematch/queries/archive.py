@@ -1,8 +1,10 @@
 """Queries on the text and files of archived messages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quotematch.operators import archive, bodies
+from quotematch.operators import archive, bodies, entities
 from quotematch.operators.answers import BRIEF_PROMPT, read_template, render_prompts
 from quotematch.queries.dataset import Dataset
 
@@ -67,3 +69,11 @@ def detect_delivery_regions(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog's origins that each body mentions, as candidates for its delivery region."""
     data = Dataset(spark, folder)
     return bodies.detect_delivery_regions(archive.clean_body(data.parts), data.products)
+
+
+def extract_entities(
+    spark: SparkSession, folder: str, load_tagger: Callable[[], entities.Tagger] | None = None
+) -> DataFrame:
+    """The places, organizations, people and dates in every body, by a model or else by rules."""
+    cleaned = clean_body(spark, folder)
+    return entities.tag_entities(cleaned, load_tagger) if load_tagger else entities.by_rules(cleaned)

@@ -31,7 +31,7 @@ def hybrid_score(spark: SparkSession, folder: str) -> DataFrame:
     """Each reviewed pair's score beside its verdicts, to find where matcher and reviewers differ."""
     data = Dataset(spark, folder)
     scored = reviews.with_pn_score(reviews.with_vector_similarity(_pairs(data), data.encoder))
-    score = DEFAULT_SETTINGS.hybrid_score(F.col("vector_similarity"), F.col("pn_score"))
+    score = DEFAULT_SETTINGS.hybrid_score(F.col("cosine"), F.col("pn_score"))
     return scored.select(
         *("item_id", "product_id", "accepts", "refusals", "vector_similarity", "pn_score"),
         score.alias("hybrid_score"),

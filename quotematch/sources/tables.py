@@ -13,13 +13,17 @@ _SPREAD_BY = {RAW_MAIL: "mail_id", CATALOG_FILES: "file_id"}
 _SPLIT_BYTES = 128 << 20
 
 
+def table_path(folder: str, table: Table) -> str:
+    return f"{folder}/{table.name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read one input table with its declared schema.
 
     A table of whole files that is too small to give every core a split is dealt out over the
     cores first. Larger tables are never shuffled for this.
     """
-    path = f"{folder}/{table.name}.parquet"
+    path = table_path(folder, table)
     rows = spark.read.schema(table.ddl).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if table in _SPREAD_BY and Location(spark, path).total_bytes() < cores * _SPLIT_BYTES:
