@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotematch.functions.text import words
+from quotematch.functions.values import let
 
 # Every three characters in a row, except those that run from one word into the next.
 _WINDOW = "(?=(.(?!  )..))."
@@ -35,4 +36,5 @@ def trigram_similarity(wanted: Column, offered: Column) -> Column:
     A request without a part number scores 0. One that names a part cannot be compared with an
     offer that names none, and gets null.
     """
-    return F.when(wanted.isNull(), 0.0).otherwise(jaccard(trigrams(wanted), trigrams(offered)))
+    sets = F.array(trigrams(wanted), trigrams(offered))
+    return F.when(wanted.isNull(), 0.0).otherwise(let(sets, lambda both: jaccard(both[0], both[1])))

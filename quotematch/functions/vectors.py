@@ -1,7 +1,8 @@
 """Arithmetic on embedding columns.
 
 Spark interprets array lambdas element by element, which at hundreds of dimensions costs several
-times more than handing whole Arrow batches to NumPy.
+times more than handing whole Arrow batches to NumPy. For the same reason vectors that only pass
+from one step to the next are *packed*: a binary column of their float32 bytes.
 """
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """Lists of floats, or their packed bytes, as rows of a float32 matrix; nulls give zeros."""
+    """Lists of floats, or packed vectors, as the rows of a float32 matrix; nulls give zeros."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     present = vectors.drop_null()
@@ -31,8 +32,8 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
     return matrix
 
 
-def as_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListArray:
-    """The rows of a matrix as an Arrow column, null where `present` is false."""
+def as_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Array:
+    """The rows of a float32 matrix as a column of lists, null where `present` is false."""
     if present is None:
         present = np.ones(len(matrix), bool)
     offsets = np.concatenate([[0], np.cumsum(present)]) * matrix.shape[1]
@@ -41,6 +42,11 @@ def as_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListAr
     )
 
 
+def as_packed(matrix: np.ndarray, present: np.ndarray) -> pa.Array:
+    """The rows of a float32 matrix as packed vectors, null where `present` is false."""
+    return pa.array([row.tobytes() for row in matrix], pa.binary(), mask=~present)
+
+
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The dot product of each pair of rows, in double precision."""
     return np.einsum("ij,ij->i", left, right, dtype=np.float64)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quotematch.functions.vectors import as_matrix, row_dots
+from quotematch.functions.vectors import as_matrix, as_packed, row_dots
 
 # These bound a task's working memory, whatever the sizes of its blocks.
 _MATRIX_CELLS = 8_000_000
@@ -15,6 +15,9 @@ _PAIRS = 250_000
 _GATHERED_VECTORS = 256
 _BUNDLE_ROWS = 256
 
+# A trigram set is summarized in a bit mask of this prime length, held in four 64-bit words.
+_SIGNATURE_BITS = 251
+
 
 def expand(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All positions of the ranges `start .. start + size`, each with the number of its range."""
@@ -43,6 +46,12 @@ def best(
     return order[kept], rank[kept].astype(np.int32)
 
 
+def sorted_distinct(numbers: np.ndarray) -> np.ndarray:
+    """What `np.unique` gives, several times faster for large arrays of non-negative integers."""
+    numbers = np.sort(numbers)
+    return numbers[np.diff(numbers, prepend=-1) > 0]
+
+
 def codes(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     """The column's distinct values, null among them, and each row's index into them."""
     encoded = pc.dictionary_encode(column.combine_chunks(), null_encoding="encode")
@@ -66,10 +75,12 @@ class VectorBlock:
     def of(cls, data: pa.Table | pa.RecordBatch, dimension: int) -> "VectorBlock":
         """From rows with an `embedding`, or from bundles. A null vector counts as all zero."""
         table = pa.table(data)
-        matrix = as_matrix(table["embedding"], dimension)
-        seen: dict[bytes, int] = {}
-        slots = np.array([seen.setdefault(row.tobytes(), len(seen)) for row in matrix], np.int64)
-        vectors = matrix[np.unique(slots, return_index=True)[1]]
+        packed = table["embedding"]
+        if pa.types.is_list(packed.type):
+            matrices = (as_matrix(chunk, dimension) for chunk in packed.chunks)
+            packed = pa.chunked_array([as_packed(m, m.any(axis=1)) for m in matrices], pa.binary())
+        slots, distinct = codes(packed)
+        vectors = as_matrix(distinct, dimension)
         rows = table.drop_columns("embedding")
         if "members" in table.column_names:
             members = table["members"].combine_chunks()
@@ -99,10 +110,8 @@ class VectorBlock:
         return self.subset(np.sort(kept))
 
     def packed_vectors(self, rows: np.ndarray) -> pa.Array:
-        """The rows' vectors as bytes, which Spark moves much faster than arrays; zero is null."""
-        slots = self.slots[rows]
-        packed = [self.vectors[slot].tobytes() if self.lengths[slot] else None for slot in slots]
-        return pa.array(packed, pa.binary())
+        """The vectors of the given rows, packed; one that is all zero becomes null."""
+        return as_packed(self.vectors[self.slots[rows]], self.lengths[self.slots[rows]] > 0)
 
     def bundles(self) -> pa.RecordBatch:
         """`(cell, embedding, members)`: bounded lists of rows that share a vector and a cell."""
@@ -183,12 +192,13 @@ class TrigramSets:
         windows = (chars[:-2] << 42 | chars[1:-1] << 21 | chars[2:])[is_trigram]
         self._vocabulary, trigram = np.unique(windows, return_inverse=True)
         self._width = len(self._vocabulary) + 1
-        self._entries = np.unique(text_of_char[2:][is_trigram] * self._width + trigram)
+        self._entries = sorted_distinct(text_of_char[2:][is_trigram] * self._width + trigram)
         owner, self._trigrams = divmod(self._entries, self._width)
         self._sizes = np.bincount(owner, minlength=len(texts))
         self._starts = np.cumsum(self._sizes) - self._sizes
-        self._signatures = np.zeros(len(texts), np.int64)
-        np.bitwise_or.at(self._signatures, owner, 1 << self._vocabulary[self._trigrams] % 61)
+        word, bit = divmod(self._vocabulary[self._trigrams] % _SIGNATURE_BITS, 64)
+        self._signatures = np.zeros((4, len(texts)), np.uint64)
+        np.bitwise_or.at(self._signatures, (word, owner), 1 << bit.astype(np.uint64))
 
     def upper_bound(
         self, rows: np.ndarray, other: "TrigramSets", other_rows: np.ndarray
@@ -196,7 +206,8 @@ class TrigramSets:
         """A cheap ceiling on `similarity`: a signature bit on one side only is a lost trigram."""
         mine, theirs = self.set_of_row[rows], other.set_of_row[other_rows]
         size, other_size = self._sizes[mine], other._sizes[theirs]
-        lost = np.bitwise_count(self._signatures[mine] & ~other._signatures[theirs])
+        words = zip(self._signatures, other._signatures, strict=True)
+        lost = sum(np.bitwise_count(word[mine] & ~other_word[theirs]) for word, other_word in words)
         shared = np.minimum(size - lost, other_size)
         return shared / np.maximum(size + other_size - shared, 1)
 

@@ -9,10 +9,10 @@ from quotematch.functions.vectors import vector_length
 from quotematch.operators import naive_bayes
 from quotematch.operators.bids import MODEL, STRUCTURED, usual_route
 from quotematch.operators.embedding import Encoder
+from quotematch.operators.frames import filter_late
 from quotematch.operators.mail import readable, with_message_id
 from quotematch.operators.naive_bayes import FULL_MODEL
-from quotematch.operators.skew import lookup
-from quotematch.session import task_count
+from quotematch.operators.skew import lookup, spread
 from quotematch.sources.mime import decode_mail
 
 ROUTE_FOLDS = 5
@@ -34,11 +34,10 @@ def fit_categories(products: DataFrame) -> DataFrame:
 
 def infer_categories(items: DataFrame, model: DataFrame, encoder: Encoder) -> DataFrame:
     """Every item's `category` and `confidence`; null for a name that the encoder cannot read."""
-    names = items.select("name").distinct().dropna()
+    names = spread(items.select("name").distinct().dropna())
     predicted = naive_bayes.predict(_name_tokens(names), "name", model)
-    spread = predicted.repartition(task_count(items.sparkSession), "label", "name")
-    encoded = encoder.embed_text(spread, "name")
-    meaningful = encoded.where(vector_length("embedding", encoder.dimension) > 0).drop("embedding")
+    encoded = encoder.embed_text(spread(predicted, "name"), "name", packed=True)
+    meaningful = filter_late(encoded, vector_length("embedding", encoder.dimension) > 0)
     named = items.select("item_id", "name").distinct()
     return lookup(named, meaningful, ["name"], "left").selectExpr(
         "item_id", "label AS category", "confidence"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from quotematch.functions.text import or_empty, words
-from quotematch.functions.vectors import as_lists, as_matrix
+from quotematch.functions.vectors import as_lists, as_matrix, as_packed
 from quotematch.operators.skew import lookup, sorted_evenly
 from quotematch.operators.vector_sums import sum_vectors
 from quotematch.schemas import EMBEDDING_DIMENSION
@@ -26,8 +26,11 @@ from quotematch.session import Limit
 class Encoder(Protocol):
     dimension: int
 
-    def embed_text(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows with the `embedding` of a text column; null for a text that has none."""
+    def embed_text(self, rows: DataFrame, column: str, packed: bool = False) -> DataFrame:
+        """The rows with the `embedding` of a text column; null for a text that has none.
+
+        It is an array of floats, unless `packed` allows a packed vector and the encoder has one.
+        """
 
 
 class WordVectorEncoder:
@@ -40,14 +43,14 @@ class WordVectorEncoder:
         self._word_vectors = word_vectors.select("word", "embedding")
         self.dimension = dimension
 
-    def embed_text(self, rows: DataFrame, column: str) -> DataFrame:
-        return self.embed_and_count(rows, column).drop("known_words")
+    def embed_text(self, rows: DataFrame, column: str, packed: bool = False) -> DataFrame:
+        return self.embed_and_count(rows, column, packed).drop("known_words")
 
-    def embed_and_count(self, rows: DataFrame, column: str) -> DataFrame:
+    def embed_and_count(self, rows: DataFrame, column: str, packed: bool = False) -> DataFrame:
         """The rows with `known_words`, repeats included, and `embedding`."""
         rows = rows.withColumn("_words", or_empty(F.array_join(words(column), " ")))
-        encode = self._by_broadcast if self._vocabulary else self._by_join
-        return encode(rows).drop("_words")
+        encoded = self._by_broadcast(rows, packed) if self._vocabulary else self._by_join(rows)
+        return encoded.drop("_words")
 
     @cached_property
     def _vocabulary(self) -> Broadcast | None:
@@ -59,10 +62,11 @@ class WordVectorEncoder:
         matrix = as_matrix(table["embedding"], self.dimension)
         return spark.sparkContext.broadcast((table["word"].combine_chunks(), matrix))
 
-    def _by_broadcast(self, rows: DataFrame) -> DataFrame:
+    def _by_broadcast(self, rows: DataFrame, packed: bool) -> DataFrame:
         vocabulary = self._vocabulary
+        as_column, vector_type = (as_packed, "binary") if packed else (as_lists, "array<float>")
 
-        @F.arrow_udf("known_words int, embedding array<float>")
+        @F.arrow_udf(f"known_words int, embedding {vector_type}")
         def encode(texts: pa.Array) -> pa.Array:
             known, matrix = vocabulary.value
             distinct = pc.dictionary_encode(texts)
@@ -75,10 +79,9 @@ class WordVectorEncoder:
             sums = np.empty((len(split), matrix.shape[1]), np.float32)
             for row, span in enumerate(map(slice, bounds, bounds[1:])):
                 sums[row] = repeats[span] @ matrix[word[span]]
-            back = distinct.indices.to_numpy()
-            counts = np.bincount(text, repeats, len(split)).astype(np.int32)[back]
-            fields = [counts, as_lists(sums[back], counts > 0)]
-            return pa.StructArray.from_arrays(fields, ["known_words", "embedding"])
+            counts = np.bincount(text, repeats, len(split)).astype(np.int32)
+            fields = {"known_words": counts, "embedding": as_column(sums, counts > 0)}
+            return pa.record_batch(fields).to_struct_array().take(distinct.indices)
 
         return rows.withColumn("_encoded", encode("_words")).select(*rows.columns, "_encoded.*")
 
@@ -133,7 +136,7 @@ class SentenceModelEncoder:
         self._batch_size = batch_size
         self.dimension = dimension
 
-    def embed_text(self, rows: DataFrame, column: str) -> DataFrame:
+    def embed_text(self, rows: DataFrame, column: str, packed: bool = False) -> DataFrame:
         together = sorted_evenly(rows, column, F.xxhash64(*rows.columns))
         embedding = F.when(F.col(column).isNotNull(), self._predict(or_empty(column)))
         return together.withColumn("embedding", embedding)

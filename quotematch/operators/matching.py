@@ -5,6 +5,7 @@ scored once, and what is derived from its matches is handed to its items as the
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,12 @@ from quotematch.operators.embedding import Encoder
 from quotematch.operators.scoring import (
     DEFAULT_SETTINGS,
     SCORE_COLUMNS,
+    HybridSearch,
     MatchSettings,
-    hybrid_kernel,
 )
 from quotematch.operators.skew import grid_join, lookup, sorted_evenly
 from quotematch.operators.vector_join import VectorIndex
-from quotematch.session import materialize
+from quotematch.session import concurrently, materialize
 
 DISPLAY_PLACES = 4
 
@@ -46,7 +47,7 @@ def encode_requests(items: DataFrame, encoder: Encoder) -> DataFrame:
         padded_words("part_number").alias("part_words"),
         F.col("delivery_region").alias("region"),
     )
-    return encoder.embed_text(requests, "name").drop("name")
+    return encoder.embed_text(requests, "name", packed=True).drop("name")
 
 
 def for_each_item(
@@ -57,6 +58,14 @@ def for_each_item(
     return lookup(keyed, per_request, ["request_key"], how).drop("request_key")
 
 
+def with_facts(matches: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add one row of facts per `product_id`.
+
+    As an outer join this may broadcast the facts, whose size Spark knows, but never the matches.
+    """
+    return matches.join(facts, "product_id", "left")
+
+
 class Matcher:
     """A catalog that is ready for matching; build one and use it for any number of item tables.
 
@@ -84,7 +93,7 @@ class Matcher:
             "embedding",
         )
         self.index = VectorIndex(offers, encoder.dimension)
-        self._kernel = hybrid_kernel(settings, "request_key")
+        self._kernel = partial(HybridSearch, settings, "request_key")
         self._schema = StructType.fromDDL(f"request_key binary, {SCORE_COLUMNS}")
 
     def search(self, requests: DataFrame) -> DataFrame:
@@ -93,12 +102,15 @@ class Matcher:
         return self.index.merge_ranks(found, "request_key", best_first(), self.settings.top_k)
 
     def by_request(self, items: DataFrame) -> DataFrame:
-        return self.search(encode_requests(items, self.encoder))
+        """The matches of the items' distinct requests."""
+        encode = partial(encode_requests, items, self.encoder)
+        requests, _ = concurrently(items.sparkSession, encode, self.index.prepare)
+        return self.search(requests)
 
     def project_matches(self, matches: DataFrame) -> DataFrame:
         """Add what a person needs to see: product and supplier details and a short `score`."""
         details = product_suppliers(self.products, self.suppliers)
-        return matches.join(details, "product_id").withColumn("score", display_score())
+        return with_facts(matches, details).withColumn("score", display_score())
 
     def match(
         self, items: DataFrame, keys: Sequence[str] = ("item_id",), details: bool = True

@@ -9,13 +9,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotematch.functions.text import part_code
 from quotematch.functions.trigrams import jaccard, padded_words, trigrams_of_padded
 from quotematch.operators.frames import prefixed
-from quotematch.operators.scoring import SCORE_PLACES
-from quotematch.operators.skew import grid_join, lookup, top_per_group
-from quotematch.session import Limit, materialize, task_count
-
-_ROUNDING = 10.0**-SCORE_PLACES
+from quotematch.operators.scoring import ROUNDING_STEP, SCORE_PLACES
+from quotematch.operators.skew import grid_join, lookup, spread, top_per_group
+from quotematch.session import Limit, materialize
 
 # Frequencies are broadcast for this many trigrams at most. All others count as equally rare,
 # which is still one order for all sets, and that is all that the prefix rule needs.
@@ -43,7 +42,7 @@ def rarest_first(sets: DataFrame, population: DataFrame, threshold: float) -> Da
     frequent = counts.orderBy(F.desc("count"), "trigram").limit(_RANKED_TRIGRAMS)
     ordered = F.sort_array(F.collect_list(F.struct("count", "trigram")))
     size = F.size("trigrams")
-    prefix = size - F.ceil(size * (threshold - _ROUNDING)) + 1
+    prefix = size - F.ceil(size * (threshold - ROUNDING_STEP)) + 1
     return (
         entries(sets)
         .join(F.broadcast(frequent), "trigram", "left")
@@ -74,7 +73,7 @@ def _alike(left: DataFrame, right: DataFrame, may_pass: Column, threshold: float
 def _best_possible(unshared: Column, other_size: Column, other_unshared: Column) -> Column:
     """The highest similarity of two sets that each have some trigrams the other lacks."""
     shared = F.least(F.size("trigrams") - unshared, other_size - other_unshared)
-    return shared / (F.size("trigrams") + other_size - shared) + _ROUNDING
+    return shared / (F.size("trigrams") + other_size - shared) + ROUNDING_STEP
 
 
 def part_number_top_k(
@@ -121,7 +120,7 @@ def part_number_top_k(
             probes.where(~is_rare)
             .join(last_places.selectExpr("part_words", "pn_score AS to_reach"), "part_words", "left")
             .fillna(threshold, ["to_reach"])
-            .where(1 - F.col("position") / F.size("trigrams") + _ROUNDING >= F.col("to_reach"))
+            .where(1 - F.col("position") / F.size("trigrams") + ROUNDING_STEP >= F.col("to_reach"))
         )
         more = _alike(hopeful, offered.where(~is_rare), ceiling >= F.col("to_reach"), threshold)
         found = best_sets(found.unionByName(more, allowMissingColumns=True))
@@ -153,9 +152,8 @@ def approx_part_number_pairs(
 
     distinct = products.select("part_number").distinct()
     sets = (
-        distinct.repartition(task_count(products.sparkSession), "part_number")
+        spread(distinct.where(part_code("part_number") != ""))
         .withColumn("trigrams", _hashed_trigrams(padded_words("part_number")))
-        .where(F.array_size("trigrams") > 0)
         .withColumn("signatures", F.transform(F.sequence(F.lit(1), F.lit(bands)), band))
     )
     entries = _by_signature(materialize(sets))

@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from quotematch.functions.values import is_usable_price
 from quotematch.functions.vectors import vector_length
-from quotematch.operators.matching import Matcher, distinct_requests, for_each_item, request_key
+from quotematch.operators.matching import (
+    Matcher,
+    distinct_requests,
+    for_each_item,
+    request_key,
+    with_facts,
+)
 from quotematch.operators.offers import region_sizes
-from quotematch.operators.skew import lookup
+from quotematch.operators.skew import lookup, spread
 
 NESTED_FIELDS = (
     "product_id",
@@ -50,7 +56,7 @@ def unmatched_items(items: DataFrame, matcher: Matcher) -> DataFrame:
     )
     sizes = region_sizes(matcher.products, matcher.suppliers).select("region", "product_count")
     unmatched = lookup(requests, sizes, ["region"], "left").join(
-        matcher.by_request(items), "request_key", "left_anti"
+        matcher.by_request(items).hint("merge"), "request_key", "left_anti"
     )
     length = vector_length("embedding", matcher.encoder.dimension)
     reason = (
@@ -58,7 +64,7 @@ def unmatched_items(items: DataFrame, matcher: Matcher) -> DataFrame:
         .when(F.col("product_count").isNull(), "no_candidates")
         .otherwise("below_threshold")
     )
-    encoded = matcher.encoder.embed_text(unmatched, "name")
+    encoded = matcher.encoder.embed_text(spread(unmatched), "name", packed=True)
     reasons = encoded.select("request_key", reason.alias("reason"))
     return for_each_item(items, ["item_id", "message_id"], reasons)
 
@@ -82,8 +88,7 @@ def draft_quotes(items: DataFrame, matcher: Matcher) -> DataFrame:
         "id AS product_id", "CAST(price AS double) AS price"
     )
     unit_prices = (
-        matcher.by_request(items)
-        .join(prices, "product_id")
+        with_facts(matcher.by_request(items), prices)
         .groupBy("request_key")
         .agg(F.min_by("price", "match_rank").alias("best"), F.min("price").alias("cheapest"))
     )
@@ -104,7 +109,7 @@ def draft_quotes(items: DataFrame, matcher: Matcher) -> DataFrame:
 def matches_with_supplier(items: DataFrame, matcher: Matcher) -> DataFrame:
     """The matches of the items' requests, each with its product's `supplier_id`."""
     owners = matcher.products.selectExpr("id AS product_id", "supplier_id")
-    return matcher.by_request(items).join(owners, "product_id")
+    return with_facts(matcher.by_request(items), owners)
 
 
 def supplier_leads(items: DataFrame, matcher: Matcher) -> DataFrame:

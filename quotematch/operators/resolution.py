@@ -5,7 +5,7 @@ compared, so copies cost nothing until a result has to list them.
 """
 
 import math
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +16,11 @@ from quotematch.functions.trigrams import padded_words
 from quotematch.operators.components import connected_components
 from quotematch.operators.frames import prefixed
 from quotematch.operators.part_numbers import rarest_first
-from quotematch.operators.scoring import SCORE_COLUMNS, MatchSettings, hybrid_kernel
-from quotematch.operators.skew import lookup, with_piece
+from quotematch.operators.scoring import SCORE_COLUMNS, HybridSearch, MatchSettings
+from quotematch.operators.skew import lookup, spread, with_piece
 from quotematch.operators.vector_join import CellRule, VectorIndex, cell_count, in_one_cell
 from quotematch.schemas import EMBEDDING_DIMENSION
-from quotematch.session import Limit, materialize, task_count
+from quotematch.session import Limit, materialize
 
 
 def _variants(products: DataFrame, settings: MatchSettings, size: int) -> DataFrame:
@@ -66,8 +66,8 @@ def _links(variants: DataFrame, settings: MatchSettings, dimension: int) -> Data
     )
     probes = variants.selectExpr("variant", "part_words", "'' AS region", "embedding")
     found = VectorIndex(offers, dimension, cells).search(
-        probes.repartition(task_count(variants.sparkSession), "variant"),
-        hybrid_kernel(settings, "variant"),
+        spread(probes, "variant"),
+        partial(HybridSearch, settings, "variant"),
         StructType.fromDDL(f"variant bigint, {SCORE_COLUMNS}"),
         cells,
     )
@@ -84,12 +84,11 @@ def similar_products(
     settings = MatchSettings(threshold=threshold, top_k=None)
     variants = _variants(products, settings, math.isqrt(Limit.GROUP_ROWS.of(spark)))
     members = variants.select("variant", "ids")
+    links = _links(variants, settings, dimension).dropDuplicates(["variant", "other_variant"])
+    links = links.join(members.hint("merge"), "variant")
+    links = links.join(prefixed(members, "other_").hint("merge"), "other_variant")
     return (
-        _links(variants, settings, dimension)
-        .dropDuplicates(["variant", "other_variant"])
-        .join(members, "variant")
-        .join(prefixed(members, "other_"), "other_variant")
-        .repartition(task_count(spark), "variant", "other_variant")
+        spread(links, "variant", "other_variant")
         .withColumn("one", F.explode("ids"))
         .withColumn("other", F.explode("other_ids"))
         .where("variant < other_variant OR one < other")

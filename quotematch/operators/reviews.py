@@ -10,11 +10,11 @@ from quotematch.functions.trigrams import trigram_similarity
 from quotematch.functions.vectors import cosine_similarity
 from quotematch.operators.embedding import Encoder
 from quotematch.operators.frames import filter_late
-from quotematch.operators.matching import Matcher, for_each_item
+from quotematch.operators.matching import Matcher, for_each_item, with_facts
 from quotematch.operators.scoring import DEFAULT_SETTINGS, SCORE_PLACES, MatchSettings
-from quotematch.operators.skew import lookup
+from quotematch.operators.skew import lookup, spread
 from quotematch.schemas import MATCH_WEIGHTS
-from quotematch.session import materialize, task_count
+from quotematch.session import materialize
 from quotematch.sources.tables import literal_rows
 
 VECTOR_PERCENTS = range(0, 101, 10)
@@ -33,8 +33,8 @@ def reviewed_pairs(reviews: DataFrame, items: DataFrame, products: DataFrame) ->
     offered = products.selectExpr(
         "id AS product_id", "part_number AS offered_part_number", "embedding AS offered_embedding"
     )
-    spread = verdicts.repartition(task_count(reviews.sparkSession), "product_id", "item_id")
-    return lookup(spread, wanted, ["item_id"]).join(offered, "product_id")
+    pairs = spread(lookup(verdicts, wanted, ["item_id"]), "item_id", "product_id")
+    return pairs.join(offered, "product_id")
 
 
 def with_pn_score(pairs: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def with_pn_score(pairs: DataFrame) -> DataFrame:
 def with_vector_similarity(pairs: DataFrame, encoder: Encoder) -> DataFrame:
     """Add the `cosine` of item name and product, and as `vector_similarity` the same rounded."""
     cosine = cosine_similarity("embedding", "offered_embedding", encoder.dimension)
-    encoded = encoder.embed_text(pairs, "name").withColumn("cosine", cosine)
+    encoded = encoder.embed_text(pairs, "name", packed=True).withColumn("cosine", cosine)
     return encoded.withColumn("vector_similarity", F.round("cosine", SCORE_PLACES))
 
 
@@ -160,7 +160,7 @@ def rerank_with_history(
     rated = products.join(history, "supplier_id")
     boosted = rated.withColumn("boost", history_weight * F.col("history_score"))
     matches = Matcher(boosted, suppliers, encoder, settings).by_request(items)
-    matches = matches.join(rated.selectExpr("id AS product_id", "history_score"), "product_id")
+    matches = with_facts(matches, rated.selectExpr("id AS product_id", "history_score"))
     return for_each_item(items, ["item_id"], matches).select(
         "item_id", "match_rank", "product_id", "history_score", "boosted_score"
     )

@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotematch.operators.blocks import TrigramSets, VectorBlock, best, codes, rounded
-from quotematch.operators.vector_join import Kernel, Search
 
 SCORE_PLACES = 9
+ROUNDING_STEP = 10.0**-SCORE_PLACES
 SCORE_COLUMNS = (
     "product_id bigint, vector_similarity double, pn_score double, hybrid_score double, "
     "boosted_score double, match_rank int"
@@ -52,7 +52,7 @@ class MatchSettings:
         return self._floor(self.part_number_weight, self.vector_weight)
 
     def _floor(self, weight: float, other_weight: float) -> float:
-        lacking = self.threshold - other_weight - 10.0**-SCORE_PLACES
+        lacking = self.threshold - other_weight - ROUNDING_STEP
         return lacking / weight if weight else -np.inf
 
 
@@ -60,71 +60,84 @@ DEFAULT_SETTINGS = MatchSettings()
 
 
 def _kth_highest(group: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
-    """For each element of ascending groups, its group's k-th highest score; -inf if it has none."""
-    order = np.lexsort((-score, group))
-    place = np.searchsorted(group, group) + k - 1
-    has_k = place < np.searchsorted(group, group, side="right")
-    return np.where(has_k, score[order[np.where(has_k, place, 0)]], -np.inf)
-
-
-def hybrid_kernel(settings: MatchSettings, key: str) -> Kernel:
-    """Scores requests `(key, part_words, region)` against offers, giving `key` and SCORE_COLUMNS.
-
-    Offers have `product_id`, `part_words`, `origin` and a `boost` that affects only the order.
-    Pairs are dropped by ever tighter and costlier upper bounds on their score, so none that
-    belongs in the result is lost, and only the last few are scored in double precision.
+    """For each element of adjacent groups, its group's k-th highest score; -inf if it has none."""
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    sizes = np.diff(starts, append=len(group))
+    kth = np.full(len(starts), -np.inf)
+    for index in np.flatnonzero(sizes >= k):
+        kth[index] = np.partition(score[starts[index] :][: sizes[index]], -k)[-k]
+    return np.repeat(kth, sizes)
+
+
+class HybridSearch:
+    """One task's search of a block of offers; a kernel for `VectorIndex.search`.
+
+    Offers have `product_id`, `part_words`, `origin`, and a `boost` that affects only the order.
+    Requests have a `key`, `part_words` and a `region`, which is empty for any. The result has the
+    key and SCORE_COLUMNS. Pairs are passed over only by upper bounds on their score, so none that
+    belongs in the result is lost.
     """
 
-    def kernel(offers: VectorBlock) -> Search:
+    def __init__(self, settings: MatchSettings, key: str, offers: VectorBlock):
         alike = ["part_words", "origin", "boost"]
-        offers = offers.with_vectors().lowest_copies(alike, "product_id", settings.top_k)
-        offered = TrigramSets(offers.rows["part_words"])
-        names_a_part = offers.rows["part_words"].is_valid().to_numpy()
-        origin, origins = codes(offers.rows["origin"])
-        product_id, boost = offers.rows["product_id"].to_numpy(), offers.rows["boost"].to_numpy()
-        slack = settings.vector_weight * offers.slack + 2 * 10.0**-SCORE_PLACES
-        lowest = settings.threshold - slack
-
-        def search(requests: VectorBlock) -> Iterator[pa.Table]:
-            requests = requests.with_vectors()
-            wanted = TrigramSets(requests.rows["part_words"])
-            takes_any_part = requests.rows["part_words"].is_null().to_numpy()
-            takes_any_origin = pc.equal(requests.rows["region"], "").to_numpy()
-            region = pc.index_in(requests.rows["region"], origins).fill_null(-1).to_numpy()
-
-            for request, offer, rough in requests.near_pairs(offers, settings.cosine_floor):
-                kept = takes_any_origin[request] | (region[request] == origin[offer])
-                kept &= takes_any_part[request] | names_a_part[offer]
-                kept &= settings.weigh(rough, wanted.upper_bound(request, offered, offer)) >= lowest
-                request, offer, rough = request[kept], offer[kept], rough[kept]
-
-                pn_score = wanted.similarity(request, offered, offer)
-                estimate = settings.weigh(rough, pn_score)
-                kept = estimate >= lowest
-                if settings.top_k:
-                    surely = np.where(estimate >= lowest + 2 * slack, estimate, -np.inf)
-                    to_beat = _kth_highest(request, surely + boost[offer], settings.top_k)
-                    kept &= estimate + boost[offer] >= to_beat - 2 * slack
-                request, offer, pn_score = request[kept], offer[kept], pn_score[kept]
-
-                cosine = requests.cosines(request, offers, offer)
-                hybrid = rounded(settings.weigh(cosine, pn_score))
-                passes = hybrid >= settings.threshold
-                boosted = np.where(passes, rounded(hybrid + boost[offer]), -np.inf)
-                top, rank = best(request, boosted, product_id[offer], settings.top_k)
-                top, rank = top[passes[top]], rank[passes[top]]
-                yield pa.table(
-                    {
-                        key: requests.rows[key].take(request[top]),
-                        "product_id": product_id[offer[top]],
-                        "vector_similarity": cosine[top],
-                        "pn_score": pn_score[top],
-                        "hybrid_score": hybrid[top],
-                        "boosted_score": boosted[top],
-                        "match_rank": rank,
-                    }
-                )
-
-        return search
-
-    return kernel
+        self._settings = settings
+        self._key = key
+        self._offers = offers.with_vectors().lowest_copies(alike, "product_id", settings.top_k)
+        rows = self._offers.rows
+        self._offered = TrigramSets(rows["part_words"])
+        self._names_a_part = rows["part_words"].is_valid().to_numpy()
+        self._origin, self._origins = codes(rows["origin"])
+        self._product_id = rows["product_id"].to_numpy()
+        self._boost = rows["boost"].to_numpy()
+
+    def __call__(self, requests: VectorBlock) -> Iterator[pa.Table]:
+        requests, top_k = requests.with_vectors(), self._settings.top_k
+        wanted = TrigramSets(requests.rows["part_words"])
+        for request, offer, ceiling in self._candidates(requests, wanted):
+            if top_k:
+                # The true scores of the most promising few set a bar that most others cannot reach.
+                tried = ceiling >= _kth_highest(request, ceiling, top_k)
+                known = np.full(len(request), -np.inf)
+                scores = self._scores(requests, wanted, request[tried], offer[tried])
+                known[tried] = scores["boosted_score"]
+                hopeful = ceiling >= _kth_highest(request, known, top_k)
+                request, offer = request[hopeful], offer[hopeful]
+            scores = self._scores(requests, wanted, request, offer)
+            top, rank = best(request, scores["boosted_score"], scores["product_id"], top_k)
+            passes = np.isfinite(scores["boosted_score"][top])
+            top, rank = top[passes], rank[passes]
+            found = {self._key: requests.rows[self._key].take(request[top])}
+            found |= {name: values[top] for name, values in scores.items()}
+            yield pa.table(found | {"match_rank": rank})
+
+    def _candidates(
+        self, requests: VectorBlock, wanted: TrigramSets
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The allowed pairs that may reach the threshold, with a ceiling on their boosted score."""
+        settings = self._settings
+        takes_any_part = requests.rows["part_words"].is_null().to_numpy()
+        takes_any_origin = pc.equal(requests.rows["region"], "").to_numpy()
+        region = pc.index_in(requests.rows["region"], self._origins).fill_null(-1).to_numpy()
+        for request, offer, rough in requests.near_pairs(self._offers, settings.cosine_floor):
+            likeness = wanted.upper_bound(request, self._offered, offer)
+            ceiling = settings.weigh(rough + requests.slack, likeness) + 2 * ROUNDING_STEP
+            kept = ceiling >= settings.threshold
+            kept &= takes_any_origin[request] | (region[request] == self._origin[offer])
+            kept &= takes_any_part[request] | self._names_a_part[offer]
+            yield request[kept], offer[kept], ceiling[kept] + self._boost[offer[kept]]
+
+    def _scores(
+        self, requests: VectorBlock, wanted: TrigramSets, request: np.ndarray, offer: np.ndarray
+    ) -> dict[str, np.ndarray]:
+        """The pairs' true scores. Those below the threshold have a `boosted_score` of -inf."""
+        cosine = requests.cosines(request, self._offers, offer)
+        pn_score = wanted.similarity(request, self._offered, offer)
+        hybrid = rounded(self._settings.weigh(cosine, pn_score))
+        passes = hybrid >= self._settings.threshold
+        return {
+            "product_id": self._product_id[offer],
+            "vector_similarity": cosine,
+            "pn_score": pn_score,
+            "hybrid_score": hybrid,
+            "boosted_score": np.where(passes, rounded(hybrid + self._boost[offer]), -np.inf),
+        }

@@ -11,29 +11,32 @@ from pyspark.sql.types import StructType
 
 from quotematch.functions.text import or_empty
 from quotematch.functions.trigrams import padded_words
-from quotematch.operators.blocks import TrigramSets, VectorBlock, best, expand, portions, rounded
+from quotematch.operators.blocks import (
+    TrigramSets,
+    VectorBlock,
+    best,
+    expand,
+    portions,
+    rounded,
+    sorted_distinct,
+)
 from quotematch.operators.catalog import product_suppliers, with_known_supplier
 from quotematch.operators.embedding import Encoder
+from quotematch.operators.matching import with_facts
 from quotematch.operators.scoring import DEFAULT_SETTINGS, MatchSettings
-from quotematch.operators.skew import lookup
+from quotematch.operators.skew import lookup, spread
 from quotematch.operators.vector_join import Kernel, Search, VectorIndex, cell_count
-from quotematch.session import task_count
 
 # In a catalog too large to broadcast, products are filed under their beginnings of these lengths,
 # and a typed text goes to the longest that it fills.
 _FILED_LENGTHS = (12, 4, 1)
 
 
-def _spread(texts: DataFrame) -> DataFrame:
-    """Distinct texts over all cores, since each costs a search."""
-    return texts.distinct().repartition(task_count(texts.sparkSession), *texts.columns)
-
-
 def semantic_top_k(
     items: DataFrame, products: DataFrame, encoder: Encoder, top_k: int = 5
 ) -> DataFrame:
     """For every distinct `name` of the items, the products with the nearest embeddings."""
-    names = encoder.embed_text(_spread(items.select("name")), "name")
+    names = encoder.embed_text(spread(items.select("name").distinct()), "name", packed=True)
     index = VectorIndex(products.selectExpr("id AS product_id", "embedding"), encoder.dimension)
     return index.nearest(names, "name", top_k).select(
         "name", "match_rank", "product_id", "vector_similarity"
@@ -62,7 +65,8 @@ def _completion_kernel(settings: MatchSettings) -> Kernel:
             sizes = np.searchsorted(labels, typed + np.array(b"\xff", object)) - firsts
             for some in portions(sizes):
                 row, label = expand(firsts[some], sizes[some])
-                text, product = divmod(np.unique(some[row] * count + order[label] % count), count)
+                pairs = sorted_distinct(some[row] * count + order[label] % count)
+                text, product = divmod(pairs, count)
                 cosine = texts.cosines(text, products, product)
                 pn_score = typed_sets.similarity(text, offered, product)
                 score = rounded(settings.weigh(cosine, pn_score))
@@ -94,7 +98,7 @@ def autofill_suggestions(
     """
     typed = lookups.select("lookup_id", F.trim(F.lower("typed_text")).alias("text"))
     typed = typed.where(F.col("text") != "")
-    texts = _spread(typed.select("text")).withColumn("part_words", padded_words("text"))
+    texts = spread(typed.select("text").distinct()).withColumn("part_words", padded_words("text"))
     labelled = with_known_supplier(products, suppliers).select(
         F.col("id").alias("product_id"),
         F.lower(or_empty("name")).alias("name"),
@@ -120,12 +124,11 @@ def autofill_suggestions(
     schema = StructType.fromDDL(
         "text string, product_id bigint, hybrid_score double, match_rank int"
     )
-    probes = encoder.embed_text(texts, "text")
+    probes = encoder.embed_text(texts, "text", packed=True)
     found = index.search(probes, _completion_kernel(settings), schema, text_cells)
     order = [F.desc("hybrid_score"), "product_id"]
-    suggestions = index.merge_ranks(found, "text", order, settings.top_k).join(
-        product_suppliers(products, suppliers), "product_id"
-    )
+    ranked = index.merge_ranks(found, "text", order, settings.top_k)
+    suggestions = with_facts(ranked, product_suppliers(products, suppliers))
     return lookup(typed, suggestions, ["text"]).select(
         "lookup_id",
         "match_rank",

@@ -54,11 +54,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """An inner or left join of many distinct `rows` per key to a `table` with few per key.
 
     A heavy key's rows are cut into pieces, and its rows in `table` are repeated for each piece.
+    Neither side is broadcast, as Spark's estimates for computed tables can be far too low.
     """
     pieces = _piece_counts(rows, keys, Limit.GROUP_ROWS.of(rows.sparkSession))
     cut = _salted(rows, keys, pieces, _one_piece(rows, "_piece"))
     repeated = _salted(table, keys, pieces, _every_piece("_piece"))
-    return cut.join(repeated, [*keys, "_piece"], how).drop("_piece")
+    return cut.join(repeated.hint("merge"), [*keys, "_piece"], how).drop("_piece")
 
 
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,8 +75,8 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     right = _salted(right, keys, right_pieces, _one_piece(right, "_right_piece"))
     right = _salted(right, keys, left_pieces, _every_piece("_left_piece"))
     tile = [*keys, "_left_piece", "_right_piece"]
-    spread = left.repartition(task_count(left.sparkSession), *tile)
-    return spread.join(right, tile).drop("_left_piece", "_right_piece")
+    left = left.repartition(task_count(left.sparkSession), *tile)
+    return left.join(right.hint("merge"), tile).drop("_left_piece", "_right_piece")
 
 
 def top_per_group(
@@ -93,6 +94,14 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are distinct in `keys`, by default all columns, over every core.
+
+    This is for narrow rows that each cost much work, which Spark would gather in few tasks.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*(keys or rows.columns)))
+
+
 def sorted_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Rows in equally large sorted partitions: a frequent leading value spans several of them."""
     partitions = task_count(rows.sparkSession)

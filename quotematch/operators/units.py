@@ -97,10 +97,8 @@ def normalize_units(replies: DataFrame) -> DataFrame:
     A fraction is rounded up, since goods come whole; `amount` has the exact number. A quantity
     that cannot be read is null, and a unit that is not a known one is kept as written.
     """
-    recorded = replies.select("message_id", "attempt", "response").distinct()
-    elements = accepted_answers(with_verdicts(recorded)).select(
-        "message_id", F.posexplode(answer_items(strict_json(F.col("response")))).alias("index", "item")
-    )
+    element = F.posexplode(answer_items(strict_json(F.col("response")))).alias("index", "item")
+    elements = accepted_answers(with_verdicts(replies)).select("message_id", element)
     item = F.col("item")
     written = elements.select(
         "message_id",

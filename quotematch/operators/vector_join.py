@@ -8,14 +8,13 @@ put in `cells`, so that only those with a cell in common meet; a crowded cell ge
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from quotematch.operators.blocks import VectorBlock, best, rounded
 from quotematch.operators.skew import sorted_evenly, top_per_group
@@ -29,6 +28,7 @@ CellRule = Callable[[DataFrame], DataFrame]
 
 _SMALLEST_BLOCK_BYTES = 4 << 20
 _ROWS_PER_CELL = 500
+_FIELD_BYTES = 16
 
 
 def cell_count(rows: DataFrame) -> int:
@@ -59,66 +59,76 @@ def bundle(rows: DataFrame, dimension: int) -> DataFrame:
     return rows.mapInArrow(pack, schema)
 
 
-def _row_bytes(row: Column, fields: Sequence[StructField]) -> Column:
-    texts = [row[field.name] for field in fields if isinstance(field.dataType, StringType)]
-    return F.octet_length(F.concat_ws("", *texts)).cast("bigint") + 8 * len(fields)
+def _is_bundled(rows: DataFrame) -> bool:
+    return "members" in rows.columns
 
 
-def _cell_bytes(bundles: DataFrame, dimension: int, name: str) -> DataFrame:
-    fields = bundles.schema["members"].dataType.elementType.fields
-    size = F.aggregate(
-        "members",
-        F.lit(4 * dimension).cast("bigint"),
-        lambda total, member: total + _row_bytes(member, fields),
-    )
-    return bundles.groupBy("cell").agg(F.sum(size).cast("double").alias(name))
+def _byte_size(rows: DataFrame, dimension: int) -> Column:
+    """What each row or bundle takes up in a task."""
 
+    def plus_fields(total: Column, row: Column, fields: StructType) -> Column:
+        texts = [row[field.name] for field in fields if isinstance(field.dataType, StringType)]
+        return total + F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(fields)
 
-def tile_join(
-    probes: DataFrame, indexed: DataFrame, kernel: Kernel, schema: StructType, dimension: int
-) -> DataFrame:
-    """Run the kernel on each pair of blocks within each cell of two stored tables of bundles."""
+    vector = F.lit(4 * dimension).cast("bigint")
+    if _is_bundled(rows):
+        member = rows.schema["members"].dataType.elementType
+        return F.aggregate("members", vector, lambda total, row: plus_fields(total, row, member))
+    others = rows.drop("embedding")
+    return plus_fields(vector, F.struct(*others.columns), others.schema)
+
+
+def _grid(probes: DataFrame, indexed: DataFrame, dimension: int) -> DataFrame:
+    """For each cell that both sides have, the number of blocks into which either is cut."""
     spark = probes.sparkSession
-    cells = _cell_bytes(probes, dimension, "probe_bytes").join(
-        _cell_bytes(indexed, dimension, "indexed_bytes"), "cell"
-    )
+
+    def measured(bundles: DataFrame, side: str) -> DataFrame:
+        size = F.sum(_byte_size(bundles, dimension)).cast("double")
+        return bundles.groupBy("cell").agg(size.alias(side))
+
+    cells = materialize(measured(probes, "probe").join(measured(indexed, "indexed"), "cell"))
 
     # Larger blocks mean less copying, so they shrink only as far as it takes to busy every core.
-    area = cells.agg(F.sum(F.col("probe_bytes") * F.col("indexed_bytes"))).first()[0] or 0
+    area = cells.agg(F.sum(F.col("probe") * F.col("indexed"))).first()[0] or 0
     busy = max(math.sqrt(area / (2 * task_count(spark))), _SMALLEST_BLOCK_BYTES)
     block_bytes = min(busy, Limit.BLOCK_BYTES.of(spark))
-    partitions = task_count(spark) * min(8, 1 + int(area / block_bytes**2 / task_count(spark)))
-    grid = cells.select(
+    return cells.select(
         "cell",
-        F.ceil(F.col("probe_bytes") / block_bytes).alias("probe_blocks"),
-        F.ceil(F.col("indexed_bytes") / block_bytes).alias("indexed_blocks"),
+        F.ceil(F.col("probe") / block_bytes).alias("probe_blocks"),
+        F.ceil(F.col("indexed") / block_bytes).alias("indexed_blocks"),
     )
 
-    def tiles(bundles: DataFrame, side: str, other_side: str):
+
+def tile_join(
+    probes: DataFrame, indexed: DataFrame, kernel: Kernel, schema: StructType, dimension: int
+) -> DataFrame:
+    """Run the kernel on each pair of blocks within each cell of two tables of bundles.
+
+    Both must come from stored tables: bundles that were formed anew after the loss of an executor
+    could hold other rows and go to other blocks.
+    """
+    grid = _grid(probes, indexed, dimension)
+    tile = ["cell", "probe", "indexed"]
+    nothing = to_arrow_schema(schema).empty_table()
+
+    def tiles(bundles: DataFrame, side: str, other_side: str) -> GroupedData:
         own_block = F.pmod(F.xxhash64(F.col("members")[0]), f"{side}_blocks")
         each_other_block = F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1))
-        placed = bundles.join(grid, "cell").select(
-            "cell",
-            own_block.alias(side),
-            each_other_block.alias(other_side),
-            "embedding",
-            "members",
-        )
-        tile = ["cell", "probe", "indexed"]
-        return placed.toDF(*placed.columns).repartition(partitions, *tile).groupBy(*tile)
+        blocks = [own_block.alias(side), each_other_block.alias(other_side)]
+        placed = bundles.join(grid, "cell").select("cell", *blocks, "embedding", "members")
+        return placed.repartition(task_count(bundles.sparkSession), *tile).groupBy(*tile)
 
     def compare(probe_block: pa.Table, indexed_block: pa.Table) -> pa.Table:
         search = kernel(VectorBlock.of(indexed_block, dimension))
         found = search(VectorBlock.of(probe_block, dimension))
         return pa.concat_tables([nothing, *(table.cast(nothing.schema) for table in found)])
 
-    nothing = to_arrow_schema(schema).empty_table()
     paired = tiles(probes, "probe", "indexed").cogroup(tiles(indexed, "indexed", "probe"))
     return paired.applyInArrow(compare, schema)
 
 
 class VectorIndex:
-    """Rows with an `embedding`, prepared once and searched any number of times.
+    """Rows with an `embedding`, or stored bundles, prepared once and searched any number of times.
 
     `max_rows` spares measuring a table of fixed-width rows whose number the caller knows.
     """
@@ -134,44 +144,49 @@ class VectorIndex:
         self.dimension = dimension
         self._cells = cells
         self._max_rows = max_rows
-
-    @cached_property
-    def is_broadcast(self) -> bool:
-        fields = self.rows.drop("embedding").schema.fields
+        self._prepared: Broadcast | DataFrame | None = None
+
+    def prepare(self) -> Broadcast | DataFrame:
+        """The rows as bundles: broadcast if they are within the limit, and otherwise stored."""
+        if self._prepared is None:
+            rows, fits = self.rows, self._fits(self.rows)
+            if not fits and not _is_bundled(rows):
+                rows = materialize(bundle(by_vector(self._cells(rows)), self.dimension))
+                fits = self._cells is in_one_cell and self._fits(rows)
+            self._prepared = self._broadcast(rows) if fits else rows
+        return self._prepared
+
+    def _fits(self, rows: DataFrame) -> bool:
         if self._max_rows is None:
-            row = F.struct(*(field.name for field in fields))
-            size = self.rows.agg(F.sum(_row_bytes(row, fields) + 4 * self.dimension)).first()[0]
+            size = rows.agg(F.sum(_byte_size(rows, self.dimension))).first()[0] or 0
         else:
-            size = self._max_rows * (8 * len(fields) + 4 * self.dimension)
-        return (size or 0) <= Limit.BROADCAST_BYTES.of(self.rows.sparkSession)
-
-    @cached_property
-    def _shipped(self) -> Broadcast:
-        bundles = VectorBlock.of(in_one_cell(self.rows).toArrow(), self.dimension).bundles()
-        return self.rows.sparkSession.sparkContext.broadcast(bundles)
+            size = self._max_rows * (_FIELD_BYTES * len(rows.columns) + 4 * self.dimension)
+        return size <= Limit.BROADCAST_BYTES.of(rows.sparkSession)
 
-    @cached_property
-    def _stored(self) -> DataFrame:
-        return materialize(bundle(by_vector(self._cells(self.rows)), self.dimension))
+    def _broadcast(self, rows: DataFrame) -> Broadcast:
+        if _is_bundled(rows):
+            bundles = rows.toArrow()
+        else:
+            bundles = VectorBlock.of(in_one_cell(rows).toArrow(), self.dimension).bundles()
+        return rows.sparkSession.sparkContext.broadcast(bundles)
 
     def search(
         self, probes: DataFrame, kernel: Kernel, schema: StructType, cells: CellRule = in_one_cell
     ) -> DataFrame:
-        """What the kernel finds for the probes, which are rows with an `embedding` or bundles.
+        """What the kernel finds for probes, which are rows with an `embedding` or stored bundles.
 
         It is fastest when probes with equal vectors lie next to each other.
         """
-        dimension = self.dimension
-        if not self.is_broadcast:
-            if "members" not in probes.columns:
+        indexed, dimension = self.prepare(), self.dimension
+        if isinstance(indexed, DataFrame):
+            if not _is_bundled(probes):
                 probes = materialize(bundle(cells(probes), dimension))
-            return tile_join(probes, self._stored, kernel, schema, dimension)
-
-        shipped = self._shipped
+            return tile_join(probes, indexed, kernel, schema, dimension)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            search = kernel(VectorBlock.of(shipped.value, dimension))
+            search = None
             for batch in batches:
+                search = search or kernel(VectorBlock.of(indexed.value, dimension))
                 for found in search(VectorBlock.of(batch, dimension)):
                     yield from found.to_batches()
 
@@ -185,7 +200,7 @@ class VectorIndex:
         limit: int | None,
     ) -> DataFrame:
         """Turn the `match_rank` within each tile into one overall. A broadcast search has it."""
-        if self.is_broadcast or limit is None:
+        if isinstance(self.prepare(), Broadcast) or limit is None:
             return found
         return top_per_group(found, [probe], order, limit)
 

@@ -46,12 +46,12 @@ def parse_structured_bids(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_bid_json(spark: SparkSession, folder: str) -> DataFrame:
     """For every recorded model answer, whether it is a valid bid and if not what is wrong."""
-    return answers.validate_replies(Dataset(spark, folder).replies).drop("items")
+    return answers.validate_replies(Dataset(spark, folder).replies)
 
 
 def model_reply_items(spark: SparkSession, folder: str) -> DataFrame:
     """The typed line items of each message's accepted model answer."""
-    checked = answers.validate_replies(Dataset(spark, folder).replies)
+    checked = answers.with_verdicts(Dataset(spark, folder).replies)
     return bids.explode_items(answers.accepted_answers(checked))
 
 

@@ -82,7 +82,7 @@ def upsert_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def reembed_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each product's embedding when it was brought up to date with the encoder."""
     data = Dataset(spark, folder)
-    store = data.new_store({PRODUCTS: data.products})
+    store = data.new_store({PRODUCTS: data.spread_products})
     changes = jobs.reembed_catalog(store, data.encoder)
     norms = store.read(PRODUCTS).select("id", _embedding_norm())
     return norms.join(changes, "id", "left").selectExpr(

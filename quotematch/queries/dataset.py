@@ -15,20 +15,21 @@ from quotematch.sources.store import Store
 from quotematch.sources.tables import read_table
 
 
-def _input(table: Table) -> cached_property:
-    return cached_property(lambda dataset: read_table(dataset.spark, dataset.folder, table))
+def _input(table: Table, spread_by: str | None = None) -> cached_property:
+    return cached_property(lambda data: read_table(data.spark, data.folder, table, spread_by))
 
 
 class Dataset:
     """Tables are opened when first used, so a folder need hold only those that a query reads."""
 
-    mail = _input(schemas.RAW_MAIL)
+    mail = _input(schemas.RAW_MAIL, spread_by="mail_id")
     parts = _input(schemas.MAIL_PARTS)
     log = _input(schemas.MESSAGE_LOG)
     replies = _input(schemas.MODEL_REPLIES)
     items = _input(schemas.REQUEST_ITEMS)
-    price_lists = _input(schemas.CATALOG_FILES)
+    price_lists = _input(schemas.CATALOG_FILES, spread_by="file_id")
     products = _input(schemas.SUPPLIER_PRODUCTS)
+    spread_products = _input(schemas.SUPPLIER_PRODUCTS, spread_by="id")
     suppliers = _input(schemas.SUPPLIERS)
     signups = _input(schemas.SUPPLIER_SIGNUPS)
     word_vectors = _input(schemas.WORD_VECTORS)

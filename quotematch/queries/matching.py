@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotematch.operators import cover, offers, quoting
-from quotematch.operators.clustering import ApproximateMatcher
+from quotematch.operators.approximate import ApproximateMatcher
 from quotematch.queries.dataset import Dataset
 from quotematch.schemas import ITEM_MATCHES, MATCH_EXPORT
 from quotematch.session import scratch_folder
@@ -18,7 +18,7 @@ def match_suppliers(spark: SparkSession, folder: str, **settings) -> DataFrame:
 def approx_match_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     """Nearly all of those matches, found by searching only the catalog's nearest clusters."""
     data = Dataset(spark, folder)
-    matcher = ApproximateMatcher(data.products, data.suppliers, data.encoder)
+    matcher = ApproximateMatcher(data.spread_products, data.suppliers, data.encoder)
     matches = matcher.match(data.items, details=False)
     return matches.select("item_id", "product_id", "match_rank", "hybrid_score")
 

@@ -27,12 +27,12 @@ def autofill_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_products(spark: SparkSession, folder: str, threshold: float = 0.85) -> DataFrame:
     """The pairs of products that are the same goods or close variants."""
-    return resolution.similar_products(Dataset(spark, folder).products, threshold)
+    return resolution.similar_products(Dataset(spark, folder).spread_products, threshold)
 
 
 def product_groups(spark: SparkSession, folder: str, threshold: float = 0.85) -> DataFrame:
     """The catalog resolved into groups of equal or closely related products."""
-    return resolution.product_groups(Dataset(spark, folder).products, threshold)
+    return resolution.product_groups(Dataset(spark, folder).spread_products, threshold)
 
 
 def approx_part_number_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def approx_part_number_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every product's cluster of similar products. Centres and assignment are both stored."""
     data = Dataset(spark, folder)
-    centres, assignment = clustering.cluster_catalog(data.products)
+    centres, assignment = clustering.cluster_catalog(data.spread_products)
     store = data.new_store()
     with store.run("cluster") as run:
         run.append_all({CLUSTER_CENTRES: centres, PRODUCT_CLUSTERS: assignment})

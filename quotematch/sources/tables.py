@@ -2,14 +2,13 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quotematch.schemas import CATALOG_FILES, RAW_MAIL, Table
+from quotematch.schemas import Table
 from quotematch.sources.filesystem import Location
 
-# Tables whose rows are costly to decode, with a column that spreads them evenly.
-_SPREAD_BY = {RAW_MAIL: "mail_id", CATALOG_FILES: "file_id"}
 _SPLIT_BYTES = 128 << 20
 
 
@@ -17,17 +16,19 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, table: Table, spread_by: str | None = None
+) -> DataFrame:
     """Read one input table with its declared schema.
 
-    A table of whole files that is too small to give every core a split is dealt out over the
-    cores first. Larger tables are never shuffled for this.
+    For rows that are costly to work on, name a column to `spread_by`. A table that is too small
+    to give every core a split is then dealt out over the cores; a larger one is left as it is.
     """
     path = table_path(folder, table)
     rows = spark.read.schema(table.ddl).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if table in _SPREAD_BY and Location(spark, path).total_bytes() < cores * _SPLIT_BYTES:
-        return rows.repartition(cores, _SPREAD_BY[table])
+    if spread_by and Location(spark, path).total_bytes() < cores * _SPLIT_BYTES:
+        return rows.repartition(cores, F.xxhash64(spread_by))
     return rows
 
 
