@@ -14,6 +14,9 @@ from quotematch.functions.bids import is_item_file
 from quotematch.functions.text import or_empty
 from quotematch.sources.documents import BUILT_IN_READER, DocumentReader, is_document
 
+# One task numbers the files among this many consecutive parts of a message.
+_STRETCH = 100_000
+
 
 def _part() -> Column:
     return F.struct("content_type", "disposition", "filename", "payload")
@@ -62,9 +65,28 @@ def _latest_per_name(parts: DataFrame, *kept: Column) -> DataFrame:
     )
 
 
-def _numbered(files: DataFrame) -> DataFrame:
-    att_seq = F.row_number().over(Window.partitionBy("message_id").orderBy("position"))
-    return files.withColumn("att_seq", att_seq).drop("position")
+def _numbered(files: DataFrame, parts: DataFrame) -> DataFrame:
+    """Replace `position` by `att_seq`, numbering a very long message in separate stretches.
+
+    For the few messages that need it, the files before each stretch are counted from `parts`.
+    """
+    stretch = F.greatest(F.floor(F.col("position") / _STRETCH), F.lit(0)).alias("stretch")
+    long_messages = parts.where(F.col("part_seq") >= _STRETCH).select("message_id").distinct()
+    before = Window.partitionBy("message_id").orderBy("stretch")
+    offsets = (
+        _latest_per_name(parts.join(long_messages, "message_id", "left_semi"), F.col("part_seq"))
+        .groupBy("message_id", stretch)
+        .count()
+        .withColumn("offset", F.sum("count").over(before) - F.col("count"))
+    )
+    within = F.row_number().over(Window.partitionBy("message_id", "stretch").orderBy("position"))
+    att_seq = (F.col("within") + F.coalesce("offset", F.lit(0))).cast("int").alias("att_seq")
+    return (
+        files.select("*", stretch)
+        .withColumn("within", within)
+        .join(offsets, ["message_id", "stretch"], "left")
+        .select(*files.drop("position").columns, att_seq)
+    )
 
 
 def _document(reader: DocumentReader) -> Column:
@@ -78,7 +100,7 @@ def collect_attachments(parts: DataFrame) -> DataFrame:
         F.length("payload").cast("bigint").alias("payload_bytes"),
         F.md5("payload").alias("payload_md5"),
     )
-    return _numbered(files).select(
+    return _numbered(files, parts).select(
         "message_id", "att_seq", "filename", "payload_bytes", "payload_md5"
     )
 
@@ -91,15 +113,14 @@ def attachment_text(
     payload = F.when(is_wanted & is_document(F.col("filename")), F.col("payload"))
     files = _latest_per_name(parts, payload.alias("payload"))
     texts = files.withColumn("document", _document(reader)).drop("payload")
-    return (
-        _numbered(texts).where(is_wanted).select("message_id", "att_seq", "filename", "document.*")
-    )
+    wanted = _numbered(texts, parts).where(is_wanted)
+    return wanted.select("message_id", "att_seq", "filename", "document.*")
 
 
 def pick_item_file(parts: DataFrame) -> DataFrame:
     """The first item file of every message that has one, with its `file_text`."""
     file_text = F.when(is_item_file(_part()), F.col("payload").cast("string"))
-    files = _numbered(_latest_per_name(parts, file_text.alias("file_text")))
+    files = _numbered(_latest_per_name(parts, file_text.alias("file_text")), parts)
     return (
         files.where(F.col("file_text").isNotNull())
         .groupBy("message_id")

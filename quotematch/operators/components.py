@@ -25,10 +25,10 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[is_leaf], "lower": nodes[root[is_leaf]]})
 
 
-def _contracted(edges: DataFrame, limit: int) -> DataFrame:
+def _condensed(edges: DataFrame, limit: int) -> DataFrame:
     """Each task replaces its edges by stars, `limit` at a time, which shrinks dense clusters."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
@@ -38,7 +38,7 @@ def _contracted(edges: DataFrame, limit: int) -> DataFrame:
         if held:
             yield _stars(pa.Table.from_batches(held))
 
-    return edges.mapInArrow(contract, "node bigint, lower bigint")
+    return edges.mapInArrow(condense, "node bigint, lower bigint")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -72,10 +72,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     limit = Limit.GROUP_ROWS.of(edges.sparkSession)
     while True:
-        edges = materialize(_contracted(edges, limit).distinct())
+        # Which stars a task makes depends on its rows' order, so they are stored before any shuffle.
+        edges = materialize(_condensed(edges, limit))
         if edges.count() <= limit:
-            edges = _contracted(edges.coalesce(1), limit)
+            edges = _condensed(edges.coalesce(1), limit)
             break
+        edges = edges.distinct()
         if _are_stars(edges):
             break
         edges = _small_star(materialize(_large_star(edges).distinct()))

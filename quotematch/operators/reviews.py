@@ -1,4 +1,4 @@
-"""What reviewers' verdicts say about the score, its settings and the suppliers."""
+"""What the verdicts on past matches say about the score, its settings and the suppliers."""
 
 import itertools
 
@@ -59,9 +59,9 @@ def scored_examples(pairs: DataFrame, encoder: Encoder) -> DataFrame:
 
 def tune_match_settings(examples: DataFrame) -> DataFrame:
     """Precision and recall of the hybrid score for a grid of weights and thresholds."""
-    blank = dict.fromkeys(examples.columns, 0)
     # A pair without verdicts adds to no count, and keeps the grid whole when there are no others.
-    padded = examples.unionByName(literal_rows(examples.sparkSession, [blank], examples.schema.toDDL()))
+    zeros = [dict.fromkeys(examples.columns, 0)]
+    padded = examples.union(literal_rows(examples.sparkSession, zeros, examples.schema.toDDL()))
     weight = F.col("vector_pct") / 100
     score = weight * F.col("vector_similarity") + (1 - weight) * F.col("pn_score")
     passes = (F.col("score") >= F.col("threshold_pct") / 100).cast("int")

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from quotematch.operators.blocks import VectorBlock, best, rounded
 from quotematch.operators.skew import sorted_evenly, top_per_group
-from quotematch.session import Limit, materialize, task_count
+from quotematch.session import Limit, materialize, scratch_folder, task_count
 
 # Given a block of the indexed side, a kernel returns the function that answers blocks of probes.
 Search = Callable[[VectorBlock], Iterator[pa.Table]]
@@ -29,6 +29,7 @@ CellRule = Callable[[DataFrame], DataFrame]
 _SMALLEST_BLOCK_BYTES = 4 << 20
 _ROWS_PER_CELL = 500
 _FIELD_BYTES = 16
+_TILE = ("task", "cell", "probe", "indexed")
 
 
 def cell_count(rows: DataFrame) -> int:
@@ -83,8 +84,10 @@ def _grid(probes: DataFrame, indexed: DataFrame, dimension: int) -> DataFrame:
     spark = probes.sparkSession
 
     def measured(bundles: DataFrame, side: str) -> DataFrame:
-        size = F.sum(_byte_size(bundles, dimension)).cast("double")
-        return bundles.groupBy("cell").agg(size.alias(side))
+        # Rows that share a vector take little room but still cost work, so each has a least size.
+        least = F.sum(F.size("members")) * dimension
+        size = F.greatest(F.sum(_byte_size(bundles, dimension)), least)
+        return bundles.groupBy("cell").agg(size.cast("double").alias(side))
 
     cells = materialize(measured(probes, "probe").join(measured(indexed, "indexed"), "cell"))
 
@@ -108,15 +111,22 @@ def tile_join(
     could hold other rows and go to other blocks.
     """
     grid = _grid(probes, indexed, dimension)
-    tile = ["cell", "probe", "indexed"]
+    tasks = task_count(probes.sparkSession)
     nothing = to_arrow_schema(schema).empty_table()
 
     def tiles(bundles: DataFrame, side: str, other_side: str) -> GroupedData:
         own_block = F.pmod(F.xxhash64(F.col("members")[0]), f"{side}_blocks")
         each_other_block = F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1))
-        blocks = [own_block.alias(side), each_other_block.alias(other_side)]
-        placed = bundles.join(grid, "cell").select("cell", *blocks, "embedding", "members")
-        return placed.repartition(task_count(bundles.sparkSession), *tile).groupBy(*tile)
+        # Tiles are dealt out in turn, since hashing a few heavy ones would leave tasks idle.
+        turn = F.hash("cell") + F.col("probe") * F.col("indexed_blocks") + F.col("indexed")
+        return (
+            bundles.join(grid, "cell")
+            .select("*", own_block.alias(side), each_other_block.alias(other_side))
+            .withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
+            .select(*_TILE, "embedding", "members")
+            .repartitionById(tasks, "task")
+            .groupBy(*_TILE)
+        )
 
     def compare(probe_block: pa.Table, indexed_block: pa.Table) -> pa.Table:
         search = kernel(VectorBlock.of(indexed_block, dimension))
@@ -144,6 +154,7 @@ class VectorIndex:
         self.dimension = dimension
         self._cells = cells
         self._max_rows = max_rows
+        self._folder = scratch_folder(rows.sparkSession, "index")
         self._prepared: Broadcast | DataFrame | None = None
 
     def prepare(self) -> Broadcast | DataFrame:
@@ -151,7 +162,8 @@ class VectorIndex:
         if self._prepared is None:
             rows, fits = self.rows, self._fits(self.rows)
             if not fits and not _is_bundled(rows):
-                rows = materialize(bundle(by_vector(self._cells(rows)), self.dimension))
+                bundles = bundle(by_vector(self._cells(rows)), self.dimension)
+                rows = materialize(bundles, within=self._folder)
                 fits = self._cells is in_one_cell and self._fits(rows)
             self._prepared = self._broadcast(rows) if fits else rows
         return self._prepared

@@ -21,6 +21,7 @@ from quotematch.operators.rejects import as_rejects
 from quotematch.plans.intake import take_in
 from quotematch.plans.quarantine import new_rejects
 from quotematch.schemas import BIDS, MODEL_ANSWERS, REJECTS
+from quotematch.session import temporary_scratch
 from quotematch.sources.store import Store
 
 
@@ -139,5 +140,6 @@ def publish_bids(messages: DataFrame, store: Store, parser: ModelParser) -> None
 
 def infer_bids(mail: DataFrame | str, store: Store, parser: ModelParser) -> None:
     """Store bids for the new messages that the structured parser is not meant for."""
-    messages = take_in(mail, store).messages
-    publish_bids(messages.where(usual_route("source_type") == MODEL), store, parser)
+    with temporary_scratch(store.spark):
+        messages = take_in(mail, store).messages
+        publish_bids(messages.where(usual_route("source_type") == MODEL), store, parser)

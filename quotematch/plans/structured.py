@@ -7,14 +7,15 @@ from quotematch.operators.archive import consolidate_text
 from quotematch.operators.bids import STRUCTURED, assemble_bids, item_line_rejects
 from quotematch.plans.quarantine import new_rejects
 from quotematch.schemas import BIDS, REJECTS
-from quotematch.session import materialize
+from quotematch.session import materialize, temporary_scratch
 from quotematch.sources.store import Store
 
 
 def parse_archive(parts: DataFrame, store: Store) -> None:
     """Store a bid for every message of a parts table that has none, and its skipped item lines."""
-    messages = materialize(consolidate_text(parts).join(store.read(BIDS), "message_id", "left_anti"))
-    bids = assemble_bids(messages).withColumn("route", F.lit(STRUCTURED))
-    rejects = new_rejects(store, item_line_rejects(messages, "item_file"))
-    with store.run("bids") as run:
+    unparsed = consolidate_text(parts).join(store.read(BIDS), "message_id", "left_anti")
+    with temporary_scratch(store.spark), store.run("bids") as run:
+        messages = materialize(unparsed)
+        bids = assemble_bids(messages).withColumn("route", F.lit(STRUCTURED))
+        rejects = new_rejects(store, item_line_rejects(messages, "item_file"))
         run.append_all({BIDS: bids, REJECTS: rejects})

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotematch.functions import bids as rules
 from quotematch.operators import answers, archive, bids, units

@@ -1,4 +1,4 @@
-"""Queries that measure against reviewers' verdicts or learn from labels."""
+"""Queries that measure against the verdicts on past matches or learn from labels."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def trigram_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hybrid_score(spark: SparkSession, folder: str) -> DataFrame:
-    """Each reviewed pair's score beside its verdicts, to find where matcher and reviewers differ."""
+    """Each reviewed pair's score beside its verdicts, to find where the two disagree."""
     data = Dataset(spark, folder)
     scored = reviews.with_pn_score(reviews.with_vector_similarity(_pairs(data), data.encoder))
     score = DEFAULT_SETTINGS.hybrid_score(F.col("cosine"), F.col("pn_score"))
@@ -52,7 +52,7 @@ def learn_match_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def supplier_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every supplier's record with the reviewers, and the history score that follows from it."""
+    """Every supplier's record of verdicts, and the history score that follows from it."""
     data = Dataset(spark, folder)
     return reviews.supplier_history(data.reviews, data.products, data.suppliers)
 
@@ -68,7 +68,7 @@ def rerank_with_history(spark: SparkSession, folder: str, history_weight: float
 def infer_categories(spark: SparkSession, folder: str) -> DataFrame:
     """A category for every line item, learned from the catalog's names.
 
-    The model is stored, and so is its agreement with the products that reviewers accepted.
+    The model is stored, and so is its agreement with the products that were accepted for the items.
     """
     data = Dataset(spark, folder)
     with data.new_store().run("categories") as run:

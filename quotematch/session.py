@@ -45,39 +45,40 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
     """A path that nothing has used yet, under the cluster's `spark.checkpoint.dir`."""
-    parent = _scope.get() or _shared_folder(spark)
+    parent = within or _scope.get() or _shared_folder(spark)
     return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Gather the block's scratch files in one new folder and remove that folder afterwards."""
+    """Gather the block's scratch files in one new folder, and remove it if the block ends well."""
     own_folder = scratch_folder(spark, "scratch")
     token = _scope.set(own_folder)
     try:
         yield
     finally:
         _scope.reset(token)
-        Location(spark, own_folder).remove()
+    Location(spark, own_folder).remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Compute `rows` once, into a scratch table that outlives any executor.
 
     Parquet is used rather than `checkpoint()` because later steps then read only the columns
-    they need, and Spark chooses joins by the table's real size rather than by an estimate.
+    they need, and Spark chooses joins by the table's real size rather than by an estimate. A
+    table that must outlast the current `temporary_scratch` goes `within` an earlier scratch folder.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
+    folder = scratch_folder(spark, "table", within)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a step whose cost is CPU, which adaptive execution would size by bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 

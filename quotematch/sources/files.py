@@ -19,14 +19,17 @@ def file_options(suffix: str) -> dict[str, str]:
 
 
 def read_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
-    """One row for every file with the suffix at any depth below `path`, which may be one file."""
+    """The files with bytes and the suffix at any depth below `path`, which may be one file."""
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"No such file or folder: {path}")
     reader = spark.read.format("binaryFile").schema(FILE_SCHEMA).options(**file_options(suffix))
-    files = reader.load(str(path))
+    return reader.load(str(path))
 
-    # Spark lists files without bytes but never opens them, so their rows come from its listing.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+
+def _with_empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists files without bytes but never opens them, so their rows come from its listing."""
+    uris = pa.array(files.inputFiles(), pa.string())
+    listing = files.sparkSession.createDataFrame(pa.table({"uri": uris}))
     decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     empty_files = listing.select(
         F.regexp_replace(decoded, r"\A(\w+):///", "$1:/").alias("path"),
@@ -73,7 +76,7 @@ def read_mail(
     spark: SparkSession, path: str, source_type: str | None = STRUCTURED_SOURCE_TYPE
 ) -> DataFrame:
     """The .eml files below `path`, with their bytes unchanged."""
-    return as_raw_mail(read_files(spark, path, ".eml"), source_type)
+    return as_raw_mail(_with_empty_files(read_files(spark, path, ".eml")), source_type)
 
 
 def read_price_lists(spark: SparkSession, path: str) -> DataFrame:

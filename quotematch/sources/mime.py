@@ -18,12 +18,18 @@ _PART_COLUMNS = (
 )
 
 
+def _storable(text: str | None) -> str | None:
+    """Text without the lone surrogates that a charset such as UTF-7 can produce."""
+    return text and text.encode("utf-8", "replace").decode("utf-8")
+
+
 def _decode_words(value: str) -> str:
     """Header text on one line, with RFC 2047 words decoded and all else as written."""
     value = value.replace("\n", "").lstrip(" \t")
     if "=?" in value or not value.isascii():
-        return str(policy.default.header_factory("comments", value))
-    return value
+        with suppress(UnicodeError):
+            return _storable(str(policy.default.header_factory("comments", value)))
+    return _storable(value)
 
 
 def _header(message: Message, name: str) -> str | None:
@@ -44,15 +50,15 @@ def _filename(part: Message) -> str | None:
 def _leaf(part: Message) -> dict:
     content_type = part.get_content_type()
     disposition = _decode_words(_header(part, "content-disposition") or "")
-    leaf = {"content_type": content_type, "disposition": disposition, "filename": _filename(part)}
+    filename = _storable(_filename(part))
+    leaf = {"content_type": content_type, "disposition": disposition, "filename": filename}
     content = part.get_payload(decode=True) or b""
     is_plain_body = content_type == "text/plain" and "attachment" not in disposition
     if not is_plain_body and content_type != "text/html":
         return leaf | {"payload": content}
     charset = part.get_content_charset("ascii")
     "".encode(charset)  # Decoding alone would not notice an unknown charset on an empty part.
-    text = content.decode(charset, "replace")
-    return leaf | {"body_text": text.encode("utf-8", "replace")}
+    return leaf | {"body_text": _storable(content.decode(charset, "replace"))}
 
 
 def _decode(content: bytes, headers: bool, parts: bool) -> dict:

@@ -74,8 +74,12 @@ class Store:
     def has_run(self, label: str) -> bool:
         return any(run.split("-", 2)[2] == label for run in self._finished_runs())
 
-    def exists(self, table: Table) -> bool:
-        return table in self._opening or bool(self._writes(table))
+    def create(self, *tables: Table) -> None:
+        """Write those of the tables that were never written, empty and with their schemas."""
+        missing = [table for table in tables if not self._writes(table)]
+        if missing:
+            with self.run("create") as run:
+                run.append_all({table: self.read(table).limit(0) for table in missing})
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later runs do not change the result. Empty if never written."""

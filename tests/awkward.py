@@ -121,7 +121,8 @@ def _parts(dice: random.Random) -> list[tuple]:
         ]
         files = [("application/pdf", name, None, payload) for name, payload in _files(dice)]
         leaves = dice.sample(bodies + files, len(bodies + files))
-        for part_seq, (kind, name, text, payload) in enumerate(leaves, 1):
+        for place, (kind, name, text, payload) in enumerate(leaves, 1):
+            part_seq = place if number % 5 else place * 40_000
             usual = "attachment; x" if name else None
             disposition = dice.choice((*[usual] * 8, "inline", "ATTACHMENT", "attachment"))
             name = dice.choice((*[name] * 9, ""))

@@ -40,7 +40,7 @@ def sample() -> Tables:
 
 @pytest.fixture(scope="session")
 def larger_sample() -> Tables:
-    """Enough rows to judge the quality of learned and approximate results."""
+    """Enough rows to measure the quality of learned and approximate results."""
     return Tables(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.01")))
 
 

@@ -1,5 +1,6 @@
 """Folders of files, document decoders, scratch space and the store."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from quotematch.operators.archive import attachment_text
-from quotematch.schemas import Table
+from quotematch.operators.mail import sort_out_mail
+from quotematch.schemas import MESSAGE_LOG, Table
 from quotematch.session import concurrently, materialize, temporary_scratch
 from quotematch.sources.documents import DocumentReader
 from quotematch.sources.files import read_mail, write_files
@@ -62,6 +64,22 @@ def test_workbook_cells_come_back_in_place(rows, inline):
     assert first_sheet(workbook(rows, inline)) == [row for row in shown if any(row)]
 
 
+def test_no_damage_to_mail_stops_the_job(spark, store, tables):
+    # Deliberately corrupted copies of made-up mail.
+    dice = random.Random(4)
+    harm = (b"\xff", b"\0", b"\n", b'"', b";", b"=?utf-7?q?+2AA-?=", b"; name*=utf-7''+2AA-", b"=?x?b?")
+    rows = []
+    for number, mail in enumerate(dice.choices(tables["raw_mail"], k=2_000)):
+        content = bytearray(mail["content"] + b" ")
+        for place in dice.choices(range(len(content)), k=8):
+            content[place : place + dice.randrange(3)] = dice.choice(harm)
+        rows.append((number, None, b"Message-ID: <%d>\n" % number + bytes(content)))
+    mails = spark.createDataFrame(rows, "mail_id bigint, source_type string, content binary")
+    sorted_out = sort_out_mail(mails, store.read(MESSAGE_LOG)).toArrow().to_pylist()
+    assert len(sorted_out) == len(rows)
+    assert all(row["error"] or row["clean_text"] is not None for row in sorted_out)
+
+
 def test_the_caller_may_supply_a_pdf_library(data):
     texts = attachment_text(data.parts, ".pdf", DocumentReader(pdf_pages=lambda _: ["a", "", "b "]))
     assert_same_rows(texts.select("file_text", "extent").distinct(), [("a\nb", 3)])

@@ -11,11 +11,10 @@ from quotematch.sources.files import as_raw_mail
 from quotematch.streaming import catalog, mail, retries
 from quotematch.streaming.landing import stream_files, stream_table
 from tests.brute_force.catalog import loadable_records
+from tests.brute_force.jobs import intake_counts, message_rows, structured_rows
 from tests.brute_force.mail import new_messages
 from tests.builders import eml
 from tests.support import assert_same_rows, grouped, tuples
-from tests.test_mail import message_rows
-from tests.test_processing import structured_rows
 
 
 @pytest.fixture
@@ -105,12 +104,7 @@ def test_stream_intake_errors(deliver, store, tables, tmp_path, spark):
         record.unlink()
     start(stream_table(spark, tmp_path / "landing", schemas.RAW_MAIL)).awaitTermination()
 
-    days = grouped(tables.mails, lambda m: (m.row["mailbox"], m.row["received_at"].date()))
-    expected = [
-        (*key, len(day), sum(len(m.row["content"]) for m in day), sum(m.parts is None for m in day))
-        for key, day in days.items()
-    ]
-    assert_same_rows(store.read(schemas.INTAKE_COUNTS), expected)
+    assert_same_rows(store.read(schemas.INTAKE_COUNTS), intake_counts(tables.mails))
     unreadable = [(m.mail_id,) for m in tables.mails if m.parts is None]
     assert_same_rows(store.read(schemas.INTAKE_ALERTS).select("mail_id"), unreadable)
 
@@ -130,7 +124,7 @@ def test_stream_load_catalog(deliver, data, tables):
     assert_same_rows(loaded_products(store).select("id"), zip(range(first, first + len(loadable))))
 
 
-def test_stream_match_items(deliver, data, store, tables):
+def test_stream_match_items(deliver, data, store, tables, at_any_size):
     matcher = data.matcher()
     deliver(
         schemas.REQUEST_ITEMS,
