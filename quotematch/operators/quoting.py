@@ -87,10 +87,11 @@ def draft_quotes(items: DataFrame, matcher: Matcher) -> DataFrame:
     prices = matcher.products.where(is_usable_price(F.col("price"))).selectExpr(
         "id AS product_id", "CAST(price AS double) AS price"
     )
+    usable_rank = F.when(F.col("price").isNotNull(), F.col("match_rank"))
     unit_prices = (
         with_facts(matcher.by_request(items), prices)
         .groupBy("request_key")
-        .agg(F.min_by("price", "match_rank").alias("best"), F.min("price").alias("cheapest"))
+        .agg(F.min_by("price", usable_rank).alias("best"), F.min("price").alias("cheapest"))
     )
     quantity = F.when(F.col("quantity") > 0, F.col("quantity"))
     return (

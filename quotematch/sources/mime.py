@@ -1,6 +1,7 @@
 """Raw mail to headers and MIME parts, by the standard `email` package."""
 
 from collections.abc import Iterator
+from contextlib import suppress
 from email import policy
 from email.message import Message
 from email.parser import BytesParser
