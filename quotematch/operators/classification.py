@@ -52,7 +52,9 @@ def category_agreement(
     Items named exactly like a labelled product are left out, since the model has seen those names.
     """
     labelled = _labelled(products)
-    unseen = items.select("item_id", "name").distinct().join(labelled, "name", "left_anti")
+    seen = labelled.selectExpr("name", "true AS seen").distinct()
+    named = items.select("item_id", "name").distinct()
+    unseen = lookup(named, seen, ["name"], "left").where("seen IS NULL")
     judged = (
         reviews.where("accepted")
         .groupBy("item_id", "product_id")

@@ -21,7 +21,8 @@ VECTOR_PERCENTS = range(0, 101, 10)
 THRESHOLD_PERCENTS = range(40, 91, 10)
 
 _INPUTS = ("1", "vector_similarity", "pn_score")
-_SMALLEST_STEP = 1e-9
+_TOLERANCE = 1e-9
+_MOST_PASSES = 100
 
 
 def reviewed_pairs(reviews: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -100,29 +101,38 @@ def _log_loss(examples: DataFrame, coefficients: np.ndarray) -> tuple[float, np.
     return float(loss), slope, curvature.reshape(len(_INPUTS), -1)
 
 
+def _newton(examples: DataFrame, start: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """The best coefficients and their log loss. A step that makes things worse is halved."""
+    ridge = np.diag([0, penalty, penalty])
+    point, step, lowest = start, np.zeros_like(start), np.inf
+    for _ in range(_MOST_PASSES):
+        trial = point + step
+        loss, slope, curvature = _log_loss(examples, trial)
+        objective = loss + trial @ ridge @ trial
+        if objective > lowest + _TOLERANCE:
+            step /= 2
+            continue
+        point, lowest = trial, objective
+        step = -np.linalg.solve(curvature + 2 * ridge, slope + 2 * ridge @ point)
+        if np.abs(step).max() <= _TOLERANCE:
+            return point + step, loss
+    raise ArithmeticError(f"The weights have not settled after {_MOST_PASSES} passes.")
+
+
 def learn_match_weights(examples: DataFrame, penalty: float = 0.0005) -> DataFrame:
     """One row: a logistic model of acceptance on the two components of the score.
 
     It minimizes the mean log loss plus `penalty` times the squares of the two weights. With three
-    coefficients, Newton's method reaches full precision in far fewer passes than MLlib's solver.
+    coefficients, Newton's method reaches full precision in a handful of passes. Unless both
+    verdicts occur there is nothing to learn, and only `examples` is filled.
     """
-    if penalty <= 0:
-        raise ValueError("The penalty must be above 0, or the weights may have no best value.")
     examples = materialize(examples)
     accepts, refusals = (n or 0 for n in examples.agg(F.sum("accepts"), F.sum("refusals")).first())
     fitted = {"examples": accepts + refusals}
     if accepts and refusals:
-        ridge = np.diag([0, penalty, penalty])
-        point, step, lowest = np.array([np.log(accepts / refusals), 0, 0]), np.zeros(3), np.inf
-        while "log_loss" not in fitted or np.abs(step).max() > _SMALLEST_STEP:
-            loss, slope, curvature = _log_loss(examples, point + step)
-            objective = loss + (point + step) @ ridge @ (point + step)
-            if objective > lowest + _SMALLEST_STEP:
-                step /= 2
-                continue
-            point, lowest, fitted["log_loss"] = point + step, objective, loss
-            step = -np.linalg.solve(curvature + 2 * ridge, slope + 2 * ridge @ point)
-        fitted |= zip(("intercept", "vector_weight", "pn_weight"), point + step, strict=True)
+        base_rate = np.array([np.log(accepts / refusals), 0, 0])
+        coefficients, fitted["log_loss"] = _newton(examples, base_rate, penalty)
+        fitted |= zip(("intercept", "vector_weight", "pn_weight"), coefficients, strict=True)
     return literal_rows(examples.sparkSession, [fitted], MATCH_WEIGHTS.ddl)
 
 
