@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from quotematch.functions.values import let, parse_date
 
+# Where a prompt template takes the message's text.
 TEXT_MARKER = "{{RFQ_TEXT}}"
+
 VALID = "valid"
 NO_REPLY = "no_reply"
 
@@ -13,6 +15,8 @@ _HOUR = "(?:[01][0-9]|2[0-3])"
 _SIXTIETH = "[0-5][0-9]"
 _TIME = f"{_HOUR}:{_SIXTIETH}(?::{_SIXTIETH}(?:[.,][0-9]+)?)?(?:Z|[+-]{_HOUR}(?::?{_SIXTIETH})?)?"
 _ISO_DATE = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})" + rf"(?:[T ]{_TIME})?\z"
+
+# The keys that every item of an answer must have.
 _ITEM_KEYS = ("name", "quantity", "part_number")
 
 

@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from quotematch.functions.text import WHITE_SPACE, strip
 from quotematch.functions.values import let, parse_date, parse_integer
 
+# The channel whose mail comes in this format.
 STRUCTURED_SOURCE_TYPE = "SEWP"
 
 # Item names by which a row gives the delivery region of the item before it.
 REGION_MARKERS = ("services delivery region", "selected region for services delivery")
 
+# The labelled due date, as in "Reply by Date : 03-FEB-2026".
 _SPACE = f"[{WHITE_SPACE}]*+"
 _DUE_DATE = f"Reply by Date{_SPACE}:{_SPACE}" + "([0-9]{2}-[A-Z]{3}-[0-9]{4})"
+
+# Every line end of Unicode, and the ASCII file, group and record separators.
 _LINE_END = r"\R|[\x1c-\x1e]"
 
 

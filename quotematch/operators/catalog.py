@@ -13,6 +13,7 @@ from quotematch.operators.skew import lookup
 from quotematch.session import materialize
 from quotematch.sources.price_lists import CATALOG_COLUMNS, read_catalog_csv
 
+# The origin of products whose price list has no such column.
 DEFAULT_ORIGIN = "United States"
 
 # Products that agree in these columns of `with_offer_key` are the same offer.
@@ -20,6 +21,8 @@ OFFER_KEY = ("supplier_id", "name", "offer_part_number", "origin")
 
 
 class Vetted(NamedTuple):
+    """The records of price lists that may be loaded, and quarantine records for all the rest."""
+
     accepted: DataFrame
     rejects: DataFrame
 

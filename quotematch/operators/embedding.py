@@ -24,6 +24,9 @@ from quotematch.session import Limit
 
 
 class Encoder(Protocol):
+    """Vectors can be compared only if they come from encoders of the same `name`."""
+
+    name: str
     dimension: int
 
     def embed_text(self, rows: DataFrame, column: str, packed: bool = False) -> DataFrame:
@@ -39,9 +42,12 @@ class WordVectorEncoder:
     A vocabulary within the broadcast limit is applied where the rows lie; a larger one is joined.
     """
 
-    def __init__(self, word_vectors: DataFrame, dimension: int = EMBEDDING_DIMENSION):
+    def __init__(
+        self, word_vectors: DataFrame, dimension: int = EMBEDDING_DIMENSION, name: str = "word-vectors"
+    ):
         self._word_vectors = word_vectors.select("word", "embedding")
         self.dimension = dimension
+        self.name = name
 
     def embed_text(self, rows: DataFrame, column: str, packed: bool = False) -> DataFrame:
         return self.embed_and_count(rows, column, packed).drop("known_words")
@@ -131,10 +137,12 @@ class SentenceModelEncoder:
         load_model: Callable[[], SentenceModel],
         dimension: int = EMBEDDING_DIMENSION,
         batch_size: int = 2048,
+        name: str = "sentence-model",
     ):
         self._load_model = load_model
         self._batch_size = batch_size
         self.dimension = dimension
+        self.name = name
 
     def embed_text(self, rows: DataFrame, column: str, packed: bool = False) -> DataFrame:
         together = sorted_evenly(rows, column, F.xxhash64(*rows.columns))

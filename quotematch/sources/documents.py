@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from quotematch.sources import pdf, workbook
 
+# The texts that stand for a Word document and for a cell without a value.
 DOCX_PLACEHOLDER = "[DOCX parsing not implemented]"
 EMPTY_CELL = "NaN"
 

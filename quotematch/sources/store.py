@@ -66,13 +66,17 @@ class Store:
 
     @contextmanager
     def run(self, label: str) -> Iterator[Run]:
-        """Publish all writes of the block together, unless it ends in an error."""
+        """Publish all writes of the block together, unless it ends in an error.
+
+        The label says what the run did, and becomes part of file names.
+        """
         run_id = f"{len(self._finished_runs()) + 1:09d}-{uuid.uuid4().hex[:12]}-{label}"
         yield Run(self, run_id)
         Location(self.spark, f"{self.root}/_runs/{run_id}").create_empty_file()
 
-    def has_run(self, label: str) -> bool:
-        return any(run.split("-", 2)[2] == label for run in self._finished_runs())
+    def labels(self) -> list[str]:
+        """The labels of the finished runs, oldest first."""
+        return [run_id.split("-", 2)[2] for run_id in self._finished_runs()]
 
     def create(self, *tables: Table) -> None:
         """Write those of the tables that were never written, empty and with their schemas."""

@@ -88,7 +88,7 @@ def stream_intake_errors(mail: DataFrame, store: Store, every: str | None = None
 
     def count(batch: DataFrame, batch_id: int) -> None:
         label = f"intake-batch-{batch_id}"
-        if store.has_run(label):
+        if label in store.labels():
             return
         measured = batch.withColumn("total_bytes", F.length("content").cast("bigint"))
         deliveries = materialize(decode_mail(measured, headers=False).drop("parts"))

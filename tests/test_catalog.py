@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
+from quotematch.operators.embedding import WordVectorEncoder
 from quotematch.plans import catalog as jobs
 from quotematch.plans import suppliers
+from quotematch.plans.processing import store_matcher
 from quotematch.queries import catalog
 from quotematch.schemas import PRODUCTS, REJECTS, SUPPLIERS
 from quotematch.sources.price_lists import read_catalog_csv
@@ -171,6 +173,20 @@ def test_reembedding_changes_no_other_column_and_nothing_the_second_time(data):
     assert_same_rows(store.read(PRODUCTS).drop("embedding"), before)
 
 
+def test_another_encoder_is_refused_until_the_catalog_is_reembedded(data):
+    store = data.new_store({SUPPLIERS: data.suppliers})
+    jobs.load_catalog(data.price_lists, store, data.encoder)
+    halves = data.word_vectors.selectExpr("word", "slice(embedding, 1, 384) AS embedding")
+    smaller = WordVectorEncoder(halves, 384, name="models/small:v2")
+    with pytest.raises(ValueError, match="embedded by word-vectors"):
+        store_matcher(store, smaller)
+
+    jobs.reembed_catalog(store, smaller)
+    assert not store_matcher(store, smaller).match(data.items).isEmpty()
+    with pytest.raises(ValueError, match="re-embed"):
+        jobs.upsert_catalog(data.price_lists, store, data.encoder)
+
+
 def test_embed_with_sentence_model(run, tables):
     offered = {product["name"] for product in tables["supplier_products"]}
     wanted = {item["name"] for item in tables["request_items"]} - {None}

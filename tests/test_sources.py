@@ -125,4 +125,4 @@ def test_a_run_shows_nothing_until_it_ends_well(spark, store):
     with store.run("batch-1.2") as run:
         run.append(NOTES, spark.range(1))
     assert_same_rows(store.read(NOTES), [(0, None)])
-    assert store.has_run("batch-1.2") and not store.has_run("stopped")
+    assert store.labels() == ["batch-1.2"]
