@@ -5,21 +5,16 @@ from pyspark.sql import functions as F
 
 from quotematch.functions.markup import html_to_text
 
-# Unicode's white space, no-break spaces included.
-UNICODE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680"
-    + "".join(map(chr, range(0x2000, 0x200B)))
-    + "\u2028\u2029\u202f\u205f\u3000"
-)
-# The same with the four ASCII separators, which is what `str.strip` removes.
-WHITE_SPACE = UNICODE_SPACE + "\x1c\x1d\x1e\x1f"
-
+# Character classes for regular expressions. Unicode's white space includes no-break spaces; with
+# the four ASCII separators it is what `str.strip` removes.
+UNICODE_SPACE = r"\p{IsWhite_Space}"
+WHITE_SPACE = UNICODE_SPACE + r"\x1c-\x1f"
 LETTER_OR_NUMBER = r"\p{L}\p{N}"
 
 
-def strip(text: Column | str, characters: str = WHITE_SPACE) -> Column:
+def strip(text: Column | str, space: str = WHITE_SPACE) -> Column:
     """Trim white space of any kind; Spark's `trim` knows only the plain space."""
-    return F.btrim(text, F.lit(characters))
+    return F.regexp_extract(text, f"(?s)[^{space}](?:.*[^{space}])?", 0)
 
 
 def or_empty(text: Column | str) -> Column:

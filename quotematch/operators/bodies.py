@@ -15,7 +15,7 @@ def request_fields(bodies: DataFrame) -> DataFrame:
     """One row for each `Key : value` line of every `cleaned_body`."""
     line = F.col("line")
     lines = bodies.select(
-        "message_id", F.posexplode(F.split("cleaned_body", "\n")).alias("index", "line")
+        "message_id", F.posexplode(F.split("cleaned_body", r"\n")).alias("index", "line")
     )
     return lines.where(line.rlike(_FIELD_LINE)).select(
         "message_id",

@@ -7,6 +7,8 @@ Suppliers order and name their columns as they please, so each file is split by
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotematch.session import task_count
+
 CATALOG_COLUMNS = ("name", "part_number", "category", "supplier_id", "price", "origin")
 
 # A quote is special only at the start of a cell, so inch marks inside a name need no escaping.
@@ -37,7 +39,8 @@ def read_catalog_csv(files: DataFrame) -> DataFrame:
     """One row per record of every `(file_id, content)`, numbered from 1 below the header.
 
     A cell is null if the header lacks its column or the record is too short. Files that are not
-    valid UTF-8 give no rows.
+    valid UTF-8 give no rows. Only the cut into records is done file by file; the records are then
+    dealt out, so that one very long list does not hold up the rest.
     """
     text = F.try_validate_utf8(F.col("content").cast("string"))
     split = files.select("file_id", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
@@ -45,6 +48,7 @@ def read_catalog_csv(files: DataFrame) -> DataFrame:
         split.withColumn("positions", _positions(F.get("records", 0)))
         .select("file_id", "positions", F.posexplode_outer("records").alias("row_no", "record"))
         .where(F.col("row_no") > 0)
+        .repartition(task_count(files.sparkSession), "file_id", "row_no")
         .withColumn("cells", _cells(F.col("record")))
     )
     positions = F.col("positions")

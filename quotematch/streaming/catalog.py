@@ -33,7 +33,7 @@ def stream_match_items(
     """Add the matches of arriving items to `item_matches`. An item that is there adds nothing."""
 
     def match(batch: DataFrame, _batch_id: int) -> None:
-        new_items = materialize(absent_from(batch, store.read(ITEM_MATCHES), ["item_id"]))
+        new_items = materialize(absent_from(batch.distinct(), store.read(ITEM_MATCHES), ["item_id"]))
         with store.run("match") as run:
             run.append(ITEM_MATCHES, matcher.match(new_items))
 
