@@ -1,11 +1,13 @@
 """The devices that keep large and lopsided tables balanced, and the plans that queries get."""
 
 import pytest
+from pyspark import Broadcast
 from pyspark.sql import functions as F
 
 from quotematch.operators.numbering import with_ids
 from quotematch.operators.skew import grid_join, lookup, sorted_evenly
 from quotematch.queries import archive, bids, catalog, mail, matching, reports, search
+from quotematch.session import Limit
 from tests.support import assert_same_rows
 
 
@@ -75,6 +77,18 @@ def test_matching_joins_only_on_keys_and_limits_before_it_shuffles(data, as_if_l
     assert "FlatMapCoGroupsInArrow" in text and "row_number(), 5, Partial" in text
 
 
+def test_a_catalog_that_fits_only_without_its_repeated_vectors_is_broadcast(spark, data, tables):
+    vector_bytes = 4 * data.encoder.dimension
+    spark.conf.set(Limit.BROADCAST_BYTES.setting, len(tables["supplier_products"]) * vector_bytes)
+    try:
+        matcher = data.matcher()
+        assert isinstance(matcher.index.prepare(), Broadcast)
+    finally:
+        spark.conf.unset(Limit.BROADCAST_BYTES.setting)
+    expected = tables.sql("match_suppliers")
+    assert_same_rows(matcher.match(data.items).select(expected.column_names), expected)
+
+
 @pytest.mark.parametrize(
     "query, unread",
     [

@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from quotematch.operators.archive import attachment_text
 from quotematch.operators.mail import sort_out_mail
 from quotematch.schemas import MESSAGE_LOG, Table
-from quotematch.session import concurrently, materialize, temporary_scratch
+from quotematch.session import concurrently, materialize, scratch_folder, temporary_scratch
 from quotematch.sources.documents import DocumentReader
 from quotematch.sources.files import read_mail, write_files
 from quotematch.sources.pdf import page_texts
@@ -96,6 +97,25 @@ def test_temporary_scratch_removes_only_its_own_files(spark):
     assert all(map(Path.exists, lasting)) and not any(map(Path.exists, passing))
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    def cluster(settings):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
+
+    configured = cluster({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_folder(configured, "table").startswith("hdfs:///shared/table-")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster({}), "table")
+
+
+def test_a_table_is_created_once_and_with_its_schema(spark, store):
+    store.create(NOTES)
+    store.create(NOTES)
+    assert store.labels() == ["create"]
+    written = spark.read.parquet(f"{store.root}/notes").drop("run")
+    assert written.dtypes == [("id", "int"), ("note", "string")] and written.isEmpty()
+
+
 def test_store_appends_upserts_and_compacts(spark, tmp_path):
     def notes(*rows):
         return spark.createDataFrame(rows, NOTES.ddl)
