@@ -11,7 +11,7 @@ from quotematch.operators.skew import lookup
 from quotematch.session import Limit, materialize
 
 
-def _stars(edges: pa.Table) -> pa.RecordBatch:
+def spanning_stars(edges: pa.Table) -> pa.RecordBatch:
     """The same components with one edge per node, which leads to its component's lowest node."""
     ends = np.stack([column.to_numpy() for column in edges.columns])
     nodes, ends = np.unique(ends, return_inverse=True)
@@ -33,10 +33,10 @@ def _condensed(edges: DataFrame, limit: int) -> DataFrame:
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) > limit:
-                yield _stars(pa.Table.from_batches(held))
+                yield spanning_stars(pa.Table.from_batches(held))
                 held = []
         if held:
-            yield _stars(pa.Table.from_batches(held))
+            yield spanning_stars(pa.Table.from_batches(held))
 
     return edges.mapInArrow(condense, "node bigint, lower bigint")
 

@@ -10,19 +10,40 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from quotematch.session import Limit, task_count
+from quotematch.session import Limit, materialize, task_count
 
 # This many of the heaviest keys are salted, which bounds the broadcast of their list. Any other
 # key is joined as usual and holds less than one part in this many of its table.
 MAX_SALTED_KEYS = 10_000
 
+# A broadcast table takes up to this many times its own size while it is gathered and indexed.
+_BROADCAST_OVERHEAD = 8
 
-def _piece_counts(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> DataFrame:
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether a materialized table may be broadcast, going by its number of rows and their bytes."""
+    limit = Limit.BROADCAST_BYTES.of(stored.sparkSession) // _BROADCAST_OVERHEAD
+    if stored.count() * 8 * (len(stored.columns) + 1) >= limit:
+        return False
+    if all(isinstance(field.dataType, NumericType) for field in stored.schema):
+        return True
+    return (stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) < limit
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A materialized table as one side of a join: broadcast if it `is_small`, else shuffled."""
+    return F.broadcast(stored) if is_small(stored) else stored.hint("merge")
+
+
+def _piece_counts(
+    rows: DataFrame, keys: Sequence[str], rows_per_piece: int, counts: DataFrame | None = None
+) -> DataFrame:
+    key = F.xxhash64(*keys).alias("_heavy_key")
+    counted = rows.groupBy(key).count() if counts is None else counts.select(key, "count")
     heaviest = (
-        rows.groupBy(F.xxhash64(*keys).alias("_heavy_key"))
-        .count()
-        .where(F.col("count") > rows_per_piece)
+        counted.where(F.col("count") > rows_per_piece)
         .orderBy(F.desc("count"), "_heavy_key")
         .limit(MAX_SALTED_KEYS)
     )
@@ -50,18 +71,35 @@ def with_piece(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> Dat
     return _salted(rows, keys, pieces, _one_piece(rows, "piece"))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """An inner or left join of many distinct `rows` per key to a `table` with few per key.
 
     A heavy key's rows are cut into pieces, and its rows in `table` are repeated for each piece.
     Neither side is broadcast, as Spark's estimates for computed tables can be far too low.
+    `counts`, a table of the keys with their `count` in `rows`, saves the pass that counts them.
     """
-    pieces = _piece_counts(rows, keys, Limit.GROUP_ROWS.of(rows.sparkSession))
+    pieces = _piece_counts(rows, keys, Limit.GROUP_ROWS.of(rows.sparkSession), counts)
     cut = _salted(rows, keys, pieces, _one_piece(rows, "_piece"))
     repeated = _salted(table, keys, pieces, _every_piece("_piece"))
     return cut.join(repeated.hint("merge"), [*keys, "_piece"], how).drop("_piece")
 
 
+def lookup_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`lookup` in a table that is usually small. It is stored, measured and, if so, broadcast."""
+    summary = materialize(summary)
+    if is_small(summary):
+        return rows.join(F.broadcast(summary), list(keys), how)
+    return lookup(rows, summary, keys, how)
+
+
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join where a key may be heavy on both sides. Each side is read twice.
 

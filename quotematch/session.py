@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from enum import Enum
+from functools import cache
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 class Limit(Enum):
     """Session settings, with their defaults, that choose a plan and never change a result."""
 
-    # The most vector data that is sent whole to every task; more is joined through a shuffle.
+    # The most data that is sent whole to every task; more is joined through a shuffle.
     BROADCAST_BYTES = "spark.quotematch.broadcastBytes", 256 << 20
     # The most vector data that one task takes from each side of a shuffled vector join.
     BLOCK_BYTES = "spark.quotematch.blockBytes", 128 << 20
@@ -34,6 +36,12 @@ class Limit(Enum):
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Scratch space for a local master that has been given none. It goes when Python ends."""
+    return tempfile.TemporaryDirectory(prefix="quotematch-", ignore_cleanup_errors=True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -41,8 +49,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quotematch-"))
-    return context.getCheckpointDir()
+    return Path(_local_folder().name).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
@@ -76,6 +83,13 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def distil(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of `steps`, and remove the scratch tables that they made on the way."""
+    home = scratch_folder(spark, "result")
+    with temporary_scratch(spark):
+        return materialize(steps(), within=home)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a step whose cost is CPU, which adaptive execution would size by bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
