@@ -7,6 +7,7 @@ greatest draws k documents without replacement in proportion to their weights (X
 selection for language models via importance resampling", 2023).
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,21 +16,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotematch.llm.corpus import WORD, as_bytes, one_per_id, only, seeded_uniform, slices
+from quotematch.llm.corpus import as_bytes, one_per_id, only, seeded_uniform, slices
 from quotematch.llm.task_sums import sum_over_tasks
 from quotematch.llm.word_hashes import hash_ngrams, hash_words, positions
 from quotematch.operators.numbering import with_ids
 from quotematch.session import concurrently, materialize
 
+# This share of the good labels is kept out of the target, to show where unseen good documents rank.
+_HELD_OUT = 0.25
+
+# The number of draws is chosen among this many equal steps through the ranking.
+_STEPS = 1000
+
 
 @dataclass(frozen=True)
 class ResamplingSettings:
     # The size of each model, and so of all that is collected and broadcast: 8 bytes per bucket.
     buckets: int = 1 << 18
     # A pseudo-count that draws the ratio of a rarely seen bucket towards 1.
-    smoothing: float = 1.0
+    smoothing: float = 5.0
     # Each document is weighed as if it had this many n-grams, so that length alone decides nothing.
     nominal_ngrams: int = 512
+    # When labels decide how many to draw, losing a good document costs as much as this many bad ones.
+    loss_cost: float = 3.0
     seed: int = 0
 
 
@@ -77,13 +86,26 @@ def _weighed(docs: DataFrame, ratios: np.ndarray, nominal_ngrams: int) -> DataFr
     return as_bytes(docs).mapInArrow(weigh, "doc_id bigint, log_weight double")
 
 
+def _ranked(docs: DataFrame, target: DataFrame, settings: ResamplingSettings) -> DataFrame:
+    counts = concurrently(
+        docs.sparkSession,
+        lambda: count_ngrams(target, settings.buckets),
+        lambda: count_ngrams(docs, settings.buckets),
+    )
+    weighed = _weighed(docs, log_ratios(*counts, settings.smoothing), settings.nominal_ngrams)
+    gumbel = -F.log(-F.log(seeded_uniform(f"resample {settings.seed}")))
+    keyed = materialize(weighed.withColumn("key", F.col("log_weight") + gumbel))
+    return with_ids(keyed, [F.desc_nulls_last("key"), "doc_id"], after=0).withColumnRenamed("id", "rank")
+
+
+def _top(ranked: DataFrame, k: int) -> DataFrame:
+    return ranked.withColumn("selected", (F.col("rank") <= k) & F.isnotnull("key"))
+
+
 def resample(
-    docs: DataFrame,
-    target: DataFrame,
-    share: float,
-    settings: ResamplingSettings = ResamplingSettings(),
+    docs: DataFrame, target: DataFrame, k: int, settings: ResamplingSettings = ResamplingSettings()
 ) -> DataFrame:
-    """Draw `share` of the documents that have words, so that they resemble the `target` documents.
+    """Draw `k` of the documents so that they resemble the `target` documents.
 
     Every document has a row with `doc_id`, `log_weight`, that weight plus Gumbel noise as `key`,
     its `rank` by key, and whether it is `selected`. The noise is a hash of the seed and the id, so
@@ -92,20 +114,17 @@ def resample(
     Null and empty texts have no weight, rank last and are never selected. Rows without an id are
     left out, a repeated id gives one row, other columns are ignored, and no documents give no rows.
     """
-    docs, target = one_per_id(docs), one_per_id(target)
-    counts = concurrently(
-        docs.sparkSession,
-        lambda: count_ngrams(target, settings.buckets),
-        lambda: count_ngrams(docs, settings.buckets),
-    )
-    weighed = _weighed(docs, log_ratios(*counts, settings.smoothing), settings.nominal_ngrams)
-    gumbel = -F.log(-F.log(seeded_uniform(f"resample {settings.seed}")))
-    keyed = materialize(weighed.withColumn("key", F.col("log_weight") + gumbel))
-    k = round(share * keyed.where("key IS NOT NULL").count())
-    ranked = with_ids(keyed, [F.desc_nulls_last("key"), "doc_id"], after=0)
-    return ranked.withColumnRenamed("id", "rank").withColumn(
-        "selected", (F.col("rank") <= k) & F.isnotnull("key")
-    )
+    return _top(_ranked(one_per_id(docs), one_per_id(target), settings), k)
+
+
+def _best_count(ranked: DataFrame, gains: DataFrame) -> int:
+    """The greatest number of draws at which the `gain` of the labelled documents adds up highest."""
+    step = max(math.ceil(ranked.count() / _STEPS), 1)
+    per_step = ranked.join(gains.hint("merge"), "doc_id").groupBy(F.ceil(F.col("rank") / step))
+    totals = np.zeros(_STEPS + 1)
+    for number, gain in per_step.sum("gain").collect():
+        totals[number:] += gain
+    return step * int(np.flatnonzero(totals == totals.max())[-1])
 
 
 def select_by_labels(
@@ -113,8 +132,9 @@ def select_by_labels(
 ) -> DataFrame:
     """`resample` towards the documents that `labels` marks with `quality` 1 and not as `toxic` 1.
 
-    The share to draw is their share among the labelled documents. A null `quality` is no label, and
-    labels of absent or wordless documents are ignored. Without labels, all texts are selected.
+    So many are drawn that the good labels are best told from the others. A null `quality` is no
+    label, a bad label outweighs a good one of the same document, and labels of absent documents
+    are ignored. Without any good label there is no target, and every text with words is selected.
     """
     docs = one_per_id(docs)
     is_good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
@@ -122,7 +142,11 @@ def select_by_labels(
         labels.where("quality IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.every(is_good).alias("is_good"))
-        .join(docs.where(F.col("text").rlike(WORD)).select("doc_id"), "doc_id", "left_semi")
+        .join(docs.select("doc_id").hint("merge"), "doc_id", "left_semi")
     )
-    share = verdicts.select(F.coalesce(F.avg(F.col("is_good").cast("int")), F.lit(1.0))).first()[0]
-    return resample(docs, only(docs, verdicts.where("is_good")), share, settings)
+    in_target = F.col("is_good") & (seeded_uniform(f"hold out {settings.seed}") > _HELD_OUT)
+    ranked = _ranked(docs, only(docs, verdicts.where(in_target)), settings)
+    if verdicts.where(in_target).isEmpty():
+        return _top(ranked, ranked.count())
+    gain = F.when(in_target, settings.loss_cost).when(F.col("is_good"), settings.loss_cost / _HELD_OUT)
+    return _top(ranked, _best_count(ranked, verdicts.withColumn("gain", gain.otherwise(-1.0))))
