@@ -62,12 +62,14 @@ class LeakSettings:
     rank: int = 128
     # How many times the weight of the whole corpus the benchmark has in the SVD.
     benchmark_weight: float = 4.0
-    min_cosine: float = 0.5
+    min_cosine: float = 0.6
     # The share of a benchmark passage, in order, that is a leak by itself.
     copied_overlap: float = 0.7
-    # The share that is a leak together with `min_answer_share` of the answer's words, in any order.
+    # The share that is a leak together with `min_answer_share` of the answer's IDF, in any order.
     reworded_overlap: float = 0.45
-    min_answer_share: float = 0.6
+    min_answer_share: float = 0.5
+    # Everyday words line up by chance, so this share of the passage's IDF must be present as well.
+    min_information: float = 0.45
     # Fewer words in common prove nothing, so shorter items are never found.
     min_shared_words: int = 8
     # An item without an answer is taken to end with it, in this many words.
@@ -169,23 +171,39 @@ def _candidates(
             yield own, other + first, cosines[own, other]
 
 
+def _share_present(sought: np.ndarray, terms: np.ndarray, idf: np.ndarray) -> float:
+    """The share of the sought terms' IDF that belongs to those among `terms`."""
+    distinct = set(sought.tolist()) - {0}
+    present = distinct.intersection(terms.tolist())
+    return math.fsum(idf[list(present)]) / math.fsum(idf[list(distinct)])
+
+
 def _confirmed(
-    texts: list[np.ndarray], cut: Passages, candidates: Iterator, items: _Items, settings: LeakSettings
+    texts: list[np.ndarray],
+    cut: Passages,
+    candidates: Iterator,
+    items: _Items,
+    idf: np.ndarray,
+    settings: LeakSettings,
 ) -> dict[tuple[int, int], tuple]:
     """For each text and item id that pass the checks, the figures of their best pair of passages."""
     best: dict[tuple[int, int], tuple] = {}
     for own, other, cosines in candidates:
-        shared = common_subsequence(items.passages[other], cut.terms(own, margin=1))
-        overlaps = shared / np.maximum(np.count_nonzero(items.passages[other], axis=1), 1)
+        passages, regions = items.passages[other], cut.terms(own, margin=1)
+        shared = common_subsequence(passages, regions)
+        overlaps = shared / np.maximum(np.count_nonzero(passages, axis=1), 1)
         is_alike = (shared >= settings.min_shared_words) & (overlaps >= settings.reworded_overlap)
         for pair in np.flatnonzero(is_alike):
+            if _share_present(passages[pair], regions[pair], idf) < settings.min_information:
+                continue
             text, start, item = cut.text[own[pair]], cut.start[own[pair]], items.owners[other[pair]]
             reach = items.lengths[item] + len(items.answers[item]) + STRIP_WORDS
             nearby = texts[text][max(start - STRIP_WORDS, 0) : start + PASSAGE_WORDS + reach]
-            answer_share = np.isin(items.answers[item], nearby).mean()
-            if overlaps[pair] >= settings.copied_overlap or answer_share >= settings.min_answer_share:
+            answered = _share_present(items.answers[item], nearby, idf)
+            if overlaps[pair] >= settings.copied_overlap or answered >= settings.min_answer_share:
                 key = text, items.ids[item]
-                best[key] = max(best.get(key, ()), (overlaps[pair], answer_share, cosines[pair], start))
+                figures = float(overlaps[pair]), answered, float(cosines[pair]), int(start)
+                best[key] = max(best.get(key, ()), figures)
     return best
 
 
@@ -202,17 +220,16 @@ def _leaks_of_shard(docs: DataFrame, shard: DataFrame, settings: LeakSettings) -
     shared = spark.sparkContext.broadcast((vars(items), idf, basis))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields, *space = shared.value
+        fields, weights, projection = shared.value
         sought = _Items(**fields)
-        wanted = _directions(sought.passages, *space)
+        wanted = _directions(sought.passages, weights, projection)
         for batch in slices(batches, "terms"):
             texts, doc_ids = _decoded(batch, sought.passages.dtype), batch["doc_id"].to_pylist()
             cut = Passages.of(texts)
-            candidates = _candidates(_directions(cut.terms(), *space), wanted, settings.min_cosine)
-            rows = [
-                (doc_ids[text], item_id, *map(np.generic.item, figures))
-                for (text, item_id), figures in _confirmed(texts, cut, candidates, sought, settings).items()
-            ]
+            directions = _directions(cut.terms(), weights, projection)
+            candidates = _candidates(directions, wanted, settings.min_cosine)
+            leaks = _confirmed(texts, cut, candidates, sought, weights, settings)
+            rows = [(doc_ids[text], item_id, *figures) for (text, item_id), figures in leaks.items()]
             if rows:
                 yield pa.record_batch(list(zip(*rows)), schema=_LEAKS)
 
