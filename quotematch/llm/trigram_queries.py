@@ -5,7 +5,7 @@ trigram index", 2012). It may let through a text that does not match, but never
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from re import _constants as opcodes
 from re import _parser as regex_syntax
@@ -85,19 +85,27 @@ def _element(opcode, argument) -> tuple[set[str] | None, Query]:
         branches = [_sequence(branch) for branch in argument[1]]
         known = [spellings for spellings, _ in branches]
         return None if None in known else set().union(*known), _any_of(query for _, query in branches)
-    if opcode in _REPEATS:
-        least, most, body = argument
-        if (least, most) == (0, 1):
-            return _element(opcodes.BRANCH, (None, [body, []]))
-        sure = list(body) * min(least, 3)
-        return _sequence(sure if least == most <= 3 else [*sure, (opcodes.ANY, None)])
     return None, ANY_TEXT
 
 
+def _unrolled(elements: Iterable) -> Iterator[tuple]:
+    """The elements with each repeat written out: up to three sure copies, then something unknown."""
+    for opcode, argument in elements:
+        if opcode not in _REPEATS:
+            yield opcode, argument
+        elif argument[:2] == (0, 1):
+            yield opcodes.BRANCH, (None, [argument[2], []])
+        else:
+            least, most, body = argument
+            yield from _unrolled(list(body) * min(least, 3))
+            if most > min(least, 3):
+                yield opcodes.ANY, None
+
+
 def _sequence(elements: Iterable) -> tuple[set[str] | None, Query]:
     """`run` has the spellings of the latest stretch. It ends where they get unknown or too many."""
     run, is_whole, required = {""}, True, []
-    for spellings, query in (_element(*element) for element in elements):
+    for spellings, query in (_element(*element) for element in _unrolled(elements)):
         if spellings is not None and len(run) * len(spellings) <= _MAX_SPELLINGS:
             run = {head + tail for head in run for tail in spellings}
             continue
