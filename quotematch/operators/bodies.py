@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotematch.functions.text import LETTER_OR_NUMBER, UNICODE_SPACE, as_pattern, strip, words
 from quotematch.operators.frames import filter_late
-from quotematch.operators.skew import lookup
+from quotematch.operators.skew import lookup_summary
 from quotematch.session import materialize
 
 _FIELD_LINE = rf"\A[A-Za-z][A-Za-z{UNICODE_SPACE}]*+:"
@@ -40,14 +40,13 @@ def count_mentions(bodies: DataFrame, phrases: DataFrame) -> DataFrame:
         .fillna("", ["word"])
     )
     anchored = (
-        lookup(entries, entries.groupBy("word").count(), ["word"])
+        lookup_summary(entries, entries.groupBy("word").count(), ["word"])
         .groupBy("phrase")
         .agg(F.min(F.struct("count", -F.length("word"), "word"))["word"].alias("word"))
     )
     body_words = F.explode(F.array_union(words("cleaned_body"), F.array(F.lit(""))))
     candidates = (
-        bodies.select("message_id", body_words.alias("word"))
-        .join(anchored, "word")
+        lookup_summary(bodies.select("message_id", body_words.alias("word")), anchored, ["word"])
         .groupBy("message_id")
         .agg(F.collect_list("phrase").alias("phrases"))
     )

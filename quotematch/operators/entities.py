@@ -26,18 +26,46 @@ _ENTITIES = pa.schema(
 # Field names and words that announce each kind of entity.
 _PLACE_FIELDS = ("deliver to", "ship to", "destination", "location", "place", "region", "country")
 _PERSON_FIELDS = "buyer|contact|attn|attention|requested by"
-_SITE_WORDS = "depot|warehouse|plant|base|facility"
-_COMPANY_WORDS = "Inc|Ltd|LLC|GmbH|Corp|Co|Agency|Department|University|Systems|Networks|Partners"
+_COMPANY_FIELDS = "agency|company|supplier|vendor|customer"
+_PERSON_CUES = r"ask|call|contact|cc|copy|tell|notify|(?:speak|spoke|talk|talked) (?:to|with)|(?:mrs?|ms|dr)\.?"
+_PLACE_CUES = "(?:ship|shipped|shipping|deliver|delivered|delivery|export) to|(?:based|located|made) in"
+_SITE_WORDS = "depot|warehouse|plant|base|facility|campus"
+_COMPANY_WORDS = (
+    "Inc|Ltd|LLC|GmbH|Corp|Co|Agency|Authority|Department|Institute|University|Systems|Networks|"
+    "Partners"
+)
 _MONTHS = "January February March April May June July August September October November December"
 
+# How a mail begins and ends, and the capitalized words of such lines, which are nobody's name.
+_GREETINGS = "dear|hi|hello|good (?:morning|afternoon|evening)"
+_CLOSINGS = r"(?:\w+ )?(?:regards|wishes|sincerely|thanks)|thank you|yours \w+|cheers|best|talk soon"
+_COURTESY_WORDS = (
+    "Dear|Hi|Hello|Good|Morning|Afternoon|Evening|Kind|Best|Warm|Many|Regards|Wishes|Sincerely|"
+    "Yours|Thanks?|You|Please|Talk|Soon|All|Team|Sirs?|Madam|Colleagues?|Vendors?|Suppliers?|Sales|Us"
+)
+
 _MONTH = "(?i:" + "|".join(f"{month[:3]}(?:{month[3:]})?" for month in _MONTHS.split()) + ")"
 _NAME = r"\p{Lu}\p{Ll}[\p{L}'-]*+"
-_FULL_NAME = rf"{_NAME}(?: (?!(?:{_COMPANY_WORDS})\b){_NAME}){{1,2}}"
+_OWN_NAME = rf"(?!(?:{_COURTESY_WORDS}|Mrs?|Ms|Dr)\b){_NAME}"
+_FIRM = rf"(?:{_NAME}(?:, | & | )){{1,4}}(?:{_COMPANY_WORDS})\b"
+_SITE = rf"\p{{Lu}}\p{{L}}++ (?i:{_SITE_WORDS})\b"
+_NAMES = rf"(?!{_FIRM}|{_SITE}){_OWN_NAME}(?: {_OWN_NAME}){{0,2}}+"
 _PATTERNS = (
     ("date", rf"\b(\d{{4}}-\d\d-\d\d|\d\d?[- ]{_MONTH}[- ]\d{{4}}|{_MONTH} \d\d?(?:, \d{{4}})?)\b"),
-    ("person", rf"^(?:(?i:{_PERSON_FIELDS})\h*:\h*)?({_FULL_NAME})\h*$"),
-    ("organization", rf"\b((?:{_NAME}(?:, | & | )){{1,4}}(?:{_COMPANY_WORDS}))\b"),
-    ("place", rf"\b(?!(?i:the|our|your|any|each) )(\p{{Lu}}\p{{L}}++ (?i:{_SITE_WORDS}))\b"),
+    (
+        "person",
+        rf"(?:^(?i:{_PERSON_FIELDS})\h*:\h*|\b(?i:{_PERSON_CUES}) |^(?i:{_GREETINGS}) "
+        rf"|^(?i:{_CLOSINGS})[,.!]?\h*\R\s*+|(?<=[.!?]\n|[.!?]\r\n)(?={_NAME}(?: {_NAME}){{1,2}}\s*+\z))"
+        rf"({_NAMES})",
+    ),
+    ("organization", rf"\b({_FIRM})"),
+    (
+        "organization",
+        rf"(?:^(?i:{_COMPANY_FIELDS})\h*:\h*|\b(?i:{_PERSON_CUES}) {_NAMES} (?:at|from|of) )"
+        rf"({_NAMES}(?: of {_NAMES})?)",
+    ),
+    ("place", rf"\b(?!(?i:the|our|your|any|each) )({_SITE})"),
+    ("place", rf"\b(?i:{_PLACE_CUES}) ({_NAMES})"),
 )
 
 
@@ -89,4 +117,8 @@ def by_rules(bodies: DataFrame) -> DataFrame:
         .agg(F.count("*").cast("int").alias("mentions"))
     )
     regions = count_mentions(bodies, materialize(_known_regions(bodies).select("phrase")))
-    return by_form.union(regions.selectExpr("message_id", "'place'", "phrase", "mentions"))
+    return (
+        by_form.union(regions.selectExpr("message_id", "'place'", "phrase", "mentions"))
+        .groupBy("message_id", "label", "entity")
+        .agg(F.max("mentions").alias("mentions"))
+    )

@@ -25,6 +25,22 @@ def test_rules_find_each_kind_and_carry_regions_from_fields_to_prose(spark):
     )
 
 
+def test_cues_mark_names_and_greetings_are_nobody(spark):
+    rows = [
+        ("<cued>", "Good Morning\nPlease ask Maria Lopez at Norvatek to ship to Germany.\nKind Regards"),
+        ("<signed>", "Dear Sales Team,\nUrgent Request\nBest Wishes,\nIda Fernhill\nContract Specialist"),
+    ]
+    assert_same_rows(
+        by_rules(spark.createDataFrame(rows, "message_id string, cleaned_body string")),
+        [
+            ("<cued>", "person", "Maria Lopez", 1),
+            ("<cued>", "organization", "Norvatek", 1),
+            ("<cued>", "place", "Germany", 1),
+            ("<signed>", "person", "Ida Fernhill", 1),
+        ],
+    )
+
+
 def test_rules_find_the_catalog_origins_without_having_seen_the_catalog(spark, larger_sample):
     places = archive.extract_entities(spark, larger_sample.folder).where("label = 'place'")
     origins = archive.detect_delivery_regions(spark, larger_sample.folder)
