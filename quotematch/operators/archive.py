@@ -12,6 +12,7 @@ from quotematch.functions import mail as rules
 from quotematch.functions import markup
 from quotematch.functions.bids import is_item_file
 from quotematch.functions.text import or_empty
+from quotematch.session import materialize
 from quotematch.sources.documents import BUILT_IN_READER, DocumentReader, is_document
 
 # One task numbers the files among this many consecutive parts of a message.
@@ -68,14 +69,17 @@ def _latest_per_name(parts: DataFrame, *kept: Column) -> DataFrame:
 def _numbered(files: DataFrame, parts: DataFrame) -> DataFrame:
     """Replace `position` by `att_seq`, numbering a very long message in separate stretches.
 
-    For the few messages that need it, the files before each stretch are counted from `parts`.
+    Whether there is such a message is known from the statistics of `part_seq`. Only then are the
+    files stored, to count those before each stretch.
     """
+    if not parts.where(F.col("part_seq") >= _STRETCH).count():
+        att_seq = F.row_number().over(Window.partitionBy("message_id").orderBy("position"))
+        return files.withColumn("att_seq", att_seq).drop("position")
+    files = materialize(files)
     stretch = F.greatest(F.floor(F.col("position") / _STRETCH), F.lit(0)).alias("stretch")
-    long_messages = parts.where(F.col("part_seq") >= _STRETCH).select("message_id").distinct()
     before = Window.partitionBy("message_id").orderBy("stretch")
     offsets = (
-        _latest_per_name(parts.join(long_messages, "message_id", "left_semi"), F.col("part_seq"))
-        .groupBy("message_id", stretch)
+        files.groupBy("message_id", stretch)
         .count()
         .withColumn("offset", F.sum("count").over(before) - F.col("count"))
     )

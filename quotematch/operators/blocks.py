@@ -91,6 +91,8 @@ class VectorBlock:
 
     def subset(self, kept: np.ndarray) -> "VectorBlock":
         """The rows at the given ascending indices."""
+        if len(kept) == len(self.slots):
+            return self
         used, slots = np.unique(self.slots[kept], return_inverse=True)
         return VectorBlock(self.rows.take(kept), self.vectors[used], slots)
 
@@ -136,18 +138,21 @@ class VectorBlock:
         return np.divide(self.vectors, self.lengths[:, None], out=np.empty_like(self.vectors))
 
     def near_pairs(
-        self, other: "VectorBlock", floor: float = -np.inf, nearest: int | None = None
+        self, other: "VectorBlock", floors: np.ndarray | float = -np.inf, nearest: int | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """`(row, other row, rough cosine)` of all pairs whose cosine may reach `floor`.
+        """`(row, other row, rough cosine)` of all pairs whose cosine may reach the row's floor.
 
         With `nearest`, each row's floor is its cosine with the vector at that place. All pairs
         of a row come in the same portion, and rows ascend.
         """
-        if not len(other.vectors):
+        if not len(other.vectors) or not len(self.vectors):
             return
+        floors = np.broadcast_to(floors, len(self.slots))
+        lowest = np.minimum.reduceat(floors, self.starts).astype(np.float32)
         step = max(1, _MATRIX_CELLS // len(other.vectors))
         for first in range(0, len(self.vectors), step):
             cosines = self._units[first : first + step] @ other._units.T
+            floor = lowest[first : first + step, None]
             if nearest:
                 place = -min(nearest, len(other.vectors))
                 floor = np.partition(cosines, place, axis=1)[:, [place]]
@@ -160,6 +165,8 @@ class VectorBlock:
             for portion in portions(partners[self.slots[rows] - first]):
                 slot = self.slots[rows[portion]] - first
                 row, hit = expand(first_hit[slot], hits[slot])
+                reaches = rough[hit] >= floors[rows[portion]][row] - self.slack
+                row, hit = row[reaches], hit[reaches]
                 pair, other_row = expand(other.starts[theirs[hit]], other.sizes[theirs[hit]])
                 yield rows[portion][row][pair], other_row, rough[hit][pair]
 
@@ -200,6 +207,10 @@ class TrigramSets:
         self._signatures = np.zeros((4, len(texts)), np.uint64)
         np.bitwise_or.at(self._signatures, (word, owner), 1 << bit.astype(np.uint64))
 
+    def has_any(self) -> np.ndarray:
+        """Whether each row has a trigram. One that has none is not at all like any other."""
+        return self._sizes[self.set_of_row] > 0
+
     def upper_bound(
         self, rows: np.ndarray, other: "TrigramSets", other_rows: np.ndarray
     ) -> np.ndarray:

@@ -10,6 +10,11 @@ def union_all(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def present(rows: DataFrame, *columns: str) -> list[str]:
+    """Those of some optional columns that the rows have."""
+    return [column for column in columns if column in rows.columns]
+
+
 def filter_late(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that are costly to compute.
 

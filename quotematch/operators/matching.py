@@ -15,6 +15,7 @@ from quotematch.functions.text import or_empty
 from quotematch.functions.trigrams import padded_words
 from quotematch.operators.catalog import product_suppliers, with_known_supplier
 from quotematch.operators.embedding import Encoder
+from quotematch.operators.frames import present
 from quotematch.operators.scoring import (
     DEFAULT_SETTINGS,
     SCORE_COLUMNS,
@@ -22,39 +23,49 @@ from quotematch.operators.scoring import (
     MatchSettings,
 )
 from quotematch.operators.skew import grid_join, lookup, sorted_evenly
-from quotematch.operators.vector_join import VectorIndex
+from quotematch.operators.vector_join import VectorIndex, in_named_cells
 from quotematch.session import concurrently, materialize
 
 DISPLAY_PLACES = 4
 
 
-def request_key() -> Column:
-    request = F.struct("name", "part_number", or_empty("delivery_region").alias("region"))
+def request_key(*more: str) -> Column:
+    request = F.struct("name", "part_number", or_empty("delivery_region").alias("region"), *more)
     return F.unhex(F.sha2(F.to_json(request), 256)).alias("request_key")
 
 
+def _key_of(items: DataFrame) -> Column:
+    return request_key(*present(items, "as_of"))
+
+
 def distinct_requests(items: DataFrame) -> DataFrame:
     region = or_empty("delivery_region").alias("delivery_region")
-    return items.select("name", "part_number", region).distinct()
+    return items.select("name", "part_number", region, *present(items, "as_of")).distinct()
 
 
 def encode_requests(items: DataFrame, encoder: Encoder) -> DataFrame:
     """The items' requests in the form that `Matcher.search` takes."""
     named = distinct_requests(items.where(F.col("name").isNotNull()))
-    requests = sorted_evenly(named, "name", "part_number", "delivery_region").select(
-        request_key(),
+    requests = sorted_evenly(named, *named.columns).select(
+        _key_of(items),
         "name",
         padded_words("part_number").alias("part_words"),
         F.col("delivery_region").alias("region"),
+        *present(items, "as_of"),
     )
     return encoder.embed_text(requests, "name", packed=True).drop("name")
 
 
+def in_region_cell(requests: DataFrame) -> DataFrame:
+    """Requests with a region meet only the products of that origin, the others all of them."""
+    return in_named_cells(F.col("region"))(requests)
+
+
 def for_each_item(
     items: DataFrame, columns: Sequence[str], per_request: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """The distinct `columns` of the items, joined to the rows of their request."""
-    keyed = items.select(*columns, request_key()).distinct()
+    keyed = items.select(*columns, _key_of(items)).distinct()
     return lookup(keyed, per_request, ["request_key"], how).drop("request_key")
 
 
@@ -71,7 +82,8 @@ class Matcher:
 
     Items need `name`, `part_number` and `delivery_region`. An item with a region is compared only
     with products of that origin. If the products have a column `boost`, it is added to the score
-    for ranking but plays no part in reaching the threshold.
+    for ranking but plays no part in reaching the threshold. If they have `offered_at` and the items
+    `as_of`, both numbers that are never null, an item sees only what had been offered by then.
     """
 
     def __init__(
@@ -90,15 +102,17 @@ class Matcher:
             padded_words("part_number").alias("part_words"),
             "origin",
             F.col("boost") if "boost" in products.columns else F.lit(0.0).alias("boost"),
+            *present(products, "offered_at"),
             "embedding",
         )
-        self.index = VectorIndex(offers, encoder.dimension)
+        cells = in_named_cells(F.lit(""), F.col("origin"))
+        self.index = VectorIndex(offers, encoder.dimension, cells, all_in_common=True)
         self._kernel = partial(HybridSearch, settings, "request_key")
         self._schema = StructType.fromDDL(f"request_key binary, {SCORE_COLUMNS}")
 
     def search(self, requests: DataFrame) -> DataFrame:
         """The matches of encoded requests: `request_key`, `product_id`, scores and rank."""
-        found = self.index.search(requests, self._kernel, self._schema)
+        found = self.index.search(requests, self._kernel, self._schema, in_region_cell)
         return self.index.merge_ranks(found, "request_key", best_first(), self.settings.top_k)
 
     def by_request(self, items: DataFrame) -> DataFrame:
@@ -122,7 +136,7 @@ class Matcher:
         if self.settings.top_k:
             return for_each_item(items, keys, matches)
         # Without a limit there is no rank, and a request may have many matches as well as items.
-        keyed = items.select(*keys, request_key()).distinct()
+        keyed = items.select(*keys, _key_of(items)).distinct()
         pairs = grid_join(keyed, materialize(matches.drop("match_rank")), ["request_key"])
         return pairs.drop("request_key")
 

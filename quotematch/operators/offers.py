@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotematch.functions.text import or_empty, part_code
 from quotematch.functions.values import is_usable_price
 from quotematch.operators.catalog import served_regions, with_known_supplier
-from quotematch.operators.skew import lookup
+from quotematch.operators.skew import lookup, lookup_summary
 
 
 def region_sizes(products: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def region_sizes(products: DataFrame, suppliers: DataFrame) -> DataFrame:
 def region_candidates(items: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """How many products and suppliers each item's delivery region leaves to choose from."""
     regions = items.select("item_id", or_empty("delivery_region").alias("region")).distinct()
-    counted = lookup(regions, region_sizes(products, suppliers), ["region"], "left")
+    counted = lookup_summary(regions, region_sizes(products, suppliers), ["region"], "left")
     return counted.drop("region").fillna(0, ["product_count", "supplier_count"])
 
 

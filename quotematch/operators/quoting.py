@@ -13,7 +13,7 @@ from quotematch.operators.matching import (
     with_facts,
 )
 from quotematch.operators.offers import region_sizes
-from quotematch.operators.skew import lookup, spread
+from quotematch.operators.skew import lookup_summary, spread
 
 NESTED_FIELDS = (
     "product_id",
@@ -55,7 +55,7 @@ def unmatched_items(items: DataFrame, matcher: Matcher) -> DataFrame:
         request_key(), "name", F.col("delivery_region").alias("region")
     )
     sizes = region_sizes(matcher.products, matcher.suppliers).select("region", "product_count")
-    unmatched = lookup(requests, sizes, ["region"], "left").join(
+    unmatched = lookup_summary(requests, sizes, ["region"], "left").join(
         matcher.by_request(items).hint("merge"), "request_key", "left_anti"
     )
     length = vector_length("embedding", matcher.encoder.dimension)

@@ -64,16 +64,16 @@ def _links(variants: DataFrame, settings: MatchSettings, dimension: int) -> Data
     offers = variants.selectExpr(
         "variant AS product_id", "part_words", "'' AS origin", "0D AS boost", "embedding"
     )
-    probes = variants.selectExpr("variant", "part_words", "'' AS region", "embedding")
+    probes = variants.selectExpr(
+        "variant", "variant AS first_product", "part_words", "'' AS region", "embedding"
+    )
     found = VectorIndex(offers, dimension, cells).search(
         spread(probes, "variant"),
         partial(HybridSearch, settings, "variant"),
         StructType.fromDDL(f"variant bigint, {SCORE_COLUMNS}"),
         cells,
     )
-    return found.where("variant <= product_id").selectExpr(
-        "variant", "product_id AS other_variant", "hybrid_score"
-    )
+    return found.selectExpr("variant", "product_id AS other_variant", "hybrid_score")
 
 
 def similar_products(

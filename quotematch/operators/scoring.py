@@ -41,10 +41,9 @@ class MatchSettings:
     def hybrid_score(self, vector_similarity: Column, pn_score: Column) -> Column:
         return F.round(self.weigh(vector_similarity, pn_score), SCORE_PLACES)
 
-    @property
-    def cosine_floor(self) -> float:
-        """The cosine below which even equal part numbers cannot reach the threshold."""
-        return self._floor(self.vector_weight, self.part_number_weight)
+    def cosine_floor(self, pn_score: float) -> float:
+        """The cosine below which part numbers that are so alike cannot reach the threshold."""
+        return self._floor(self.vector_weight, self.part_number_weight * pn_score)
 
     @property
     def part_number_floor(self) -> float:
@@ -76,6 +75,9 @@ class HybridSearch:
     Requests have a `key`, `part_words` and a `region`, which is empty for any. The result has the
     key and SCORE_COLUMNS. Pairs are passed over only by upper bounds on their score, so none that
     belongs in the result is lost.
+
+    A request with a `first_product` takes no offer with a lower id, and one that is `as_of` some
+    time takes none that was `offered_at` a later one.
     """
 
     def __init__(self, settings: MatchSettings, key: str, offers: VectorBlock):
@@ -114,18 +116,42 @@ class HybridSearch:
         self, requests: VectorBlock, wanted: TrigramSets
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The allowed pairs that may reach the threshold, with a ceiling on their boosted score."""
-        settings = self._settings
+        settings, limits = self._settings, list(self._limits(requests.rows))
         takes_any_part = requests.rows["part_words"].is_null().to_numpy()
-        takes_any_origin = pc.equal(requests.rows["region"], "").to_numpy()
-        region = pc.index_in(requests.rows["region"], self._origins).fill_null(-1).to_numpy()
-        for request, offer, rough in requests.near_pairs(self._offers, settings.cosine_floor):
+        for request, offer, rough in self.near_pairs(requests, wanted):
+            kept = takes_any_part[request] | self._names_a_part[offer]
+            for ceilings, values in limits:
+                kept &= values[offer] <= ceilings[request]
+            request, offer, rough = request[kept], offer[kept], rough[kept]
             likeness = wanted.upper_bound(request, self._offered, offer)
             ceiling = settings.weigh(rough + requests.slack, likeness) + 2 * ROUNDING_STEP
             kept = ceiling >= settings.threshold
-            kept &= takes_any_origin[request] | (region[request] == self._origin[offer])
-            kept &= takes_any_part[request] | self._names_a_part[offer]
             yield request[kept], offer[kept], ceiling[kept] + self._boost[offer[kept]]
 
+    def _limits(self, requests: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A value of each request, and a value of each offer that must not exceed it."""
+        offers = self._offers.rows
+        if "first_product" in requests.column_names:
+            yield ~requests["first_product"].to_numpy(), ~self._product_id
+        if "as_of" in requests.column_names and "offered_at" in offers.column_names:
+            yield requests["as_of"].to_numpy(), offers["offered_at"].to_numpy()
+
+    def near_pairs(
+        self, requests: VectorBlock, wanted: TrigramSets
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Region by region, the pairs whose rough cosine reaches what their request needs."""
+        floor = self._settings.cosine_floor
+        floors = np.where(wanted.has_any(), floor(pn_score=1), floor(pn_score=0))
+        anywhere = len(self._origins)
+        named = pc.index_in(requests.rows["region"], self._origins).fill_null(-1).to_numpy()
+        regions = np.where(pc.equal(requests.rows["region"], "").to_numpy(), anywhere, named)
+        for region in np.unique(regions[regions >= 0]):
+            asking = np.flatnonzero(regions == region)
+            offering = np.flatnonzero((self._origin == region) | (region == anywhere))
+            pairs = requests.subset(asking).near_pairs(self._offers.subset(offering), floors[asking])
+            for request, offer, rough in pairs:
+                yield asking[request], offering[offer], rough
+
     def _scores(
         self, requests: VectorBlock, wanted: TrigramSets, request: np.ndarray, offer: np.ndarray
     ) -> dict[str, np.ndarray]:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType
@@ -29,6 +29,7 @@ CellRule = Callable[[DataFrame], DataFrame]
 _SMALLEST_BLOCK_BYTES = 4 << 20
 _ROWS_PER_CELL = 500
 _FIELD_BYTES = 16
+_COMMON_CELL = 0
 _TILE = ("task", "cell", "probe", "indexed")
 
 
@@ -38,7 +39,14 @@ def cell_count(rows: DataFrame) -> int:
 
 
 def in_one_cell(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("cells", F.array(F.lit(0).cast("bigint")))
+    return rows.withColumn("cells", F.array(F.lit(_COMMON_CELL).cast("bigint")))
+
+
+def in_named_cells(*names: Column) -> CellRule:
+    """Put each row in the cells of these names. The empty name is the cell of `in_one_cell`."""
+    cells = (F.when(name == "", _COMMON_CELL).otherwise(F.xxhash64(name)) for name in names)
+    distinct = F.array_distinct(F.array(*cells))
+    return lambda rows: rows.withColumn("cells", distinct)
 
 
 def by_vector(rows: DataFrame) -> DataFrame:
@@ -108,13 +116,14 @@ def tile_join(
     """Run the kernel on each pair of blocks within each cell of two tables of bundles.
 
     Both must come from stored tables: bundles that were formed anew after the loss of an executor
-    could hold other rows and go to other blocks.
+    could hold other rows and go to other blocks. What the kernel finds is passed on portion by
+    portion, so a tile may give far more pairs than a task could hold.
     """
     grid = _grid(probes, indexed, dimension)
     tasks = task_count(probes.sparkSession)
-    nothing = to_arrow_schema(schema).empty_table()
+    arrow_schema = to_arrow_schema(schema)
 
-    def tiles(bundles: DataFrame, side: str, other_side: str) -> GroupedData:
+    def tiles(bundles: DataFrame, side: str, other_side: str) -> DataFrame:
         own_block = F.pmod(F.xxhash64(F.col("members")[0]), f"{side}_blocks")
         each_other_block = F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1))
         # Tiles are dealt out in turn, since hashing a few heavy ones would leave tasks idle.
@@ -123,24 +132,31 @@ def tile_join(
             bundles.join(grid, "cell")
             .select("*", own_block.alias(side), each_other_block.alias(other_side))
             .withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
-            .select(*_TILE, "embedding", "members")
-            .repartitionById(tasks, "task")
-            .groupBy(*_TILE)
+            .select(*_TILE, "embedding", F.col("members").alias(f"{side}_members"))
         )
 
-    def compare(probe_block: pa.Table, indexed_block: pa.Table) -> pa.Table:
-        search = kernel(VectorBlock.of(indexed_block, dimension))
-        found = search(VectorBlock.of(probe_block, dimension))
-        return pa.concat_tables([nothing, *(table.cast(nothing.schema) for table in found)])
+    def block(tile: pa.Table, side: str) -> VectorBlock:
+        bundles = pa.table({"embedding": tile["embedding"], "members": tile[f"{side}_members"]})
+        return VectorBlock.of(bundles.filter(bundles["members"].is_valid()), dimension)
 
-    paired = tiles(probes, "probe", "indexed").cogroup(tiles(indexed, "indexed", "probe"))
-    return paired.applyInArrow(compare, schema)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        search, probe_block = kernel(block(tile, "indexed")), block(tile, "probe")
+        del tile
+        for found in search(probe_block):
+            yield from found.cast(arrow_schema).to_batches()
+
+    both = tiles(probes, "probe", "indexed").unionByName(
+        tiles(indexed, "indexed", "probe"), allowMissingColumns=True
+    )
+    return both.repartitionById(tasks, "task").groupBy(*_TILE).applyInArrow(compare, schema)
 
 
 class VectorIndex:
     """Rows with an `embedding`, or stored bundles, prepared once and searched any number of times.
 
-    `max_rows` spares measuring a table of fixed-width rows whose number the caller knows.
+    `max_rows` spares measuring a table of fixed-width rows whose number the caller knows. If `cells`
+    puts `all_in_common` too, that cell alone is broadcast when it is small enough.
     """
 
     def __init__(
@@ -149,11 +165,13 @@ class VectorIndex:
         dimension: int,
         cells: CellRule = in_one_cell,
         max_rows: int | None = None,
+        all_in_common: bool = False,
     ):
         self.rows = rows
         self.dimension = dimension
         self._cells = cells
         self._max_rows = max_rows
+        self._all_in_common = all_in_common or cells is in_one_cell
         self._folder = scratch_folder(rows.sparkSession, "index")
         self._prepared: Broadcast | DataFrame | None = None
 
@@ -164,7 +182,9 @@ class VectorIndex:
             if not fits and not _is_bundled(rows):
                 bundles = bundle(by_vector(self._cells(rows)), self.dimension)
                 rows = materialize(bundles, within=self._folder)
-                fits = self._cells is in_one_cell and self._fits(rows)
+                common = rows.where(F.col("cell") == _COMMON_CELL)
+                if self._all_in_common and self._fits(common):
+                    rows, fits = common, True
             self._prepared = self._broadcast(rows) if fits else rows
         return self._prepared
 

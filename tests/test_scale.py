@@ -1,13 +1,20 @@
 """The devices that keep large and lopsided tables balanced, and the plans that queries get."""
 
+import math
+
+import pyarrow as pa
 import pytest
 from pyspark import Broadcast
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quotematch.operators.blocks import TrigramSets, VectorBlock
 from quotematch.operators.numbering import with_ids
+from quotematch.operators.scoring import HybridSearch, MatchSettings
 from quotematch.operators.skew import grid_join, lookup, sorted_evenly
+from quotematch.operators.vector_join import bundle, in_one_cell, tile_join
 from quotematch.queries import archive, bids, catalog, mail, matching, reports, search
-from quotematch.session import Limit
+from quotematch.session import Limit, materialize
 from tests.support import assert_same_rows
 
 
@@ -74,7 +81,7 @@ def test_text_work_stays_in_the_jvm(query, run, capsys):
 def test_matching_joins_only_on_keys_and_limits_before_it_shuffles(data, as_if_large, capsys):
     text = plan(data.matcher().match(data.items), capsys)
     assert "CartesianProduct" not in text and "NestedLoop" not in text
-    assert "FlatMapCoGroupsInArrow" in text and "row_number(), 5, Partial" in text
+    assert "FlatMapGroupsInArrow" in text and "row_number(), 5, Partial" in text
 
 
 def test_a_catalog_that_fits_only_without_its_repeated_vectors_is_broadcast(spark, data, tables):
@@ -101,3 +108,48 @@ def test_a_catalog_that_fits_only_without_its_repeated_vectors_is_broadcast(spar
 def test_wide_columns_are_read_only_when_needed(query, unread, run, capsys):
     scans = [line for line in plan(run(query), capsys).splitlines() if "ReadSchema" in line]
     assert scans and not any(unread in line for line in scans)
+
+
+def test_region_sizes_are_broadcast_only_while_they_are_measured_to_be_small(run, capsys, request):
+    small = plan(run(matching.region_candidates), capsys)
+    assert "BroadcastHashJoin" in small and "SortMergeJoin" not in small and small.count("ReadSchema") == 2
+    request.getfixturevalue("as_if_large")
+    assert "SortMergeJoin" in plan(run(matching.region_candidates), capsys)
+
+
+def test_attachments_are_collected_in_one_scan_of_their_payloads(spark, sample, capsys):
+    assert plan(archive.collect_attachments(spark, sample.folder), capsys).count("ReadSchema") == 1
+
+
+def test_regions_and_floors_rule_out_pairs_before_they_are_scored():
+    def block(angles, **columns):
+        vectors = pa.array([[math.cos(a), math.sin(a)] for a in angles], pa.list_(pa.float32()))
+        return VectorBlock.of(pa.table(columns | {"embedding": vectors}), 2)
+
+    def compared(part_words, region):
+        requests = block([0], key=[0], part_words=pa.array([part_words], pa.string()), region=[region])
+        pairs = kernel.near_pairs(requests, TrigramSets(requests.rows["part_words"]))
+        return sum(len(offer) for _, offer, _ in pairs)
+
+    angles = [math.acos(cosine) for cosine in (0.9, 0.5, 0.4)] * 2
+    offers = block(angles, product_id=range(6), part_words=["  a "] * 6, origin=[*"XXXYYY"], boost=[0.0] * 6)
+    kernel = HybridSearch(MatchSettings(), "key", offers)
+    assert [compared("  a ", region) for region in ("", "X", "Z")] == [4, 2, 0]
+    assert [compared(None, region) for region in ("", "X", "Z")] == [2, 1, 0]
+
+
+def test_a_tile_of_one_hot_name_gives_all_its_pairs_without_holding_them(spark):
+    def kernel(indexed):
+        def every_pair(probes):
+            before = pa.total_allocated_bytes()
+            for row, _, _ in probes.near_pairs(indexed):
+                held = pa.repeat(pa.total_allocated_bytes() - before, len(row))
+                yield pa.table({"id": probes.rows["id"].take(row), "held": held})
+
+        return every_pair
+
+    rows = spark.range(2_000).selectExpr("id", "array(1F, 0F) AS embedding")
+    bundles = materialize(bundle(in_one_cell(rows), 2))
+    pairs = tile_join(bundles, bundles, kernel, StructType.fromDDL("id bigint, held bigint"), 2)
+    count, most_held = pairs.select(F.count("*"), F.max("held")).first()
+    assert count == 2_000**2 and most_held < 16 * count / 3
