@@ -48,7 +48,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     rows = rows.where(F.col(key).isNotNull())
     if rows.select(F.count(key) == F.count_distinct(key)).first()[0]:
         return rows
-    order = [F.col(content).desc_nulls_last(), F.md5(F.to_json(F.struct("*")))]
+    order = [F.col(content).desc_nulls_last(), F.md5(F.struct("*").cast("string"))]
     rank = unused_name(rows, "rank")
     return top_per_group(rows, [key], order, 1, rank).drop(rank)
 
