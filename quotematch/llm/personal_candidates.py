@@ -17,6 +17,10 @@ KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
 _MAILBOX = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 _SPELLED_DOT = r"(?:\.|\x20?[\[(](?:dot|DOT)[\])]\x20?|\x20(?:dot|DOT)\x20)"
 _LABEL = r"[A-Za-z][A-Za-z0-9-]*+"
+_SPELLED_AT = (
+    r"(?:\x20?[\[(](?:at|AT)[\])]\x20?|\x20@\x20"
+    rf"|\x20(?:at|AT)\x20(?={_LABEL}\x20(?:dot|DOT)\x20))"
+)
 
 
 @dataclass(frozen=True)
@@ -34,18 +38,18 @@ GENERATORS = (
     Generator("ip", "ip", r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", "has_octets = 1"),
     Generator("card", "card", r"[0-9](?:[\x20-]?[0-9])++", "digits BETWEEN 13 AND 19 AND passes_luhn = 1"),
     Generator("phone", "phone", r"\+[0-9][\x20().0-9-]+[0-9]", "digits BETWEEN 9 AND 15"),
+    Generator("spelled_email", "email", rf"{_MAILBOX}{_SPELLED_AT}{_LABEL}(?:{_SPELLED_DOT}{_LABEL})++"),
+    Generator(
+        "ipv6", "ip", r"(?<![\w:])\p{XDigit}{1,4}+:(?:\p{XDigit}{0,4}+:){1,6}\p{XDigit}{1,4}+(?![\w:])"
+    ),
     Generator(
-        "spelled_email",
-        "email",
-        rf"{_MAILBOX}(?:\x20?[\[(](?:at|AT)[\])]\x20?|\x20@\x20|\x20(?:at|AT)\x20(?={_LABEL}\x20(?:dot|DOT)\x20))"
-        rf"{_LABEL}(?:{_SPELLED_DOT}{_LABEL})++",
+        "card_number", "card", r"[0-9](?<![0-9]{2})(?:[0-9]{12,18}+|[0-9]{3}(?:[\x20-][0-9]{4}){3})(?![0-9])"
     ),
-    Generator("ipv6", "ip", r"(?<![\w:])\p{XDigit}{1,4}+:(?:\p{XDigit}{0,4}+:){1,6}\p{XDigit}{1,4}+(?![\w:])"),
-    Generator("card_number", "card", r"[0-9](?<![0-9]{2})(?:[0-9]{12,18}+|[0-9]{3}(?:[\x20-][0-9]{4}){3})(?![0-9])"),
     Generator(
         "national_phone",
         "phone",
-        r"(?=[(0-9])(?<![0-9])(?:\([0-9]{2,5}\)\x20?|[0-9]{2,5}[\x20./-]?)[0-9]{2,8}+(?:[\x20.-][0-9]{2,8}+){0,3}(?![0-9])",
+        r"(?=[(0-9])(?<![0-9])(?:\([0-9]{2,5}\)\x20?|[0-9]{2,5}[\x20./-]?)"
+        r"[0-9]{2,8}+(?:[\x20.-][0-9]{2,8}+){0,3}(?![0-9])",
     ),
     Generator("ssn", "ssn", r"[0-9](?<![0-9]{2})[0-9]{2}([\x20-]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
     Generator("iban", "iban", r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[0-9]{1,3})?"),

@@ -20,7 +20,9 @@ def prose(count: int, seed: int, vocabulary: int = 3000) -> str:
     """So many words of an invented language, the frequent ones much more often than the rare."""
     draw = random.Random(seed)
     ranks = (int(vocabulary ** draw.random()) for _ in range(count))
-    return " ".join("".join(random.Random(rank).choices(string.ascii_lowercase, k=3 + rank % 9)) for rank in ranks)
+    return " ".join(
+        "".join(random.Random(rank).choices(string.ascii_lowercase, k=3 + rank % 9)) for rank in ranks
+    )
 
 
 def words_of(text: str | None) -> list[str]:
@@ -62,7 +64,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def keyed(result: DataFrame, *columns: str) -> dict:
     """The result's values by its first column, which must be unique."""
     rows = result.collect()
-    values = {row[0]: tuple(row[name] for name in columns) if columns[1:] else row[columns[0]] for row in rows}
+    values = {
+        row[0]: tuple(row[name] for name in columns) if columns[1:] else row[columns[0]] for row in rows
+    }
     assert len(values) == len(rows)
     return values
 

@@ -34,8 +34,14 @@ def test_no_pages(table):
 
 def test_hosts_and_lines_of_raw_pages(table):
     html = "<TITLE>A &amp; B</TITLE><script>x = '<p>';</script><ul><li> one</li><li>t<b>w</b>o<br/>3</ul>"
-    rows = [(1, "HTTPS://user@WWW.Example.org:8080/a?b=//c", html), (2, "//m.example.org#top", ""), (3, "no url", None)]
-    pages = table(rows, PAGES.ddl).select("page_id", host_of("url").alias("host"), page_text("html").alias("text"))
+    rows = [
+        (1, "HTTPS://user@WWW.Example.org:8080/a?b=//c", html),
+        (2, "//m.example.org#top", ""),
+        (3, "no url", None),
+    ]
+    pages = table(rows, PAGES.ddl).select(
+        "page_id", host_of("url").alias("host"), page_text("html").alias("text")
+    )
     expected = {1: ("example.org", "A & B\none\ntwo\n3"), 2: ("m.example.org", ""), 3: (None, None)}
     assert keyed(pages, "host", "text") == expected
 
@@ -53,8 +59,13 @@ def test_the_sample_documents_by_source(table, corpus):
 
 
 def test_the_report_strips_a_hosts_footer(spark, table, tmp_path):
-    rows = [(number, f"http://a.example/{number}", f"<p>story {number}<footer>&copy; A</footer>") for number in range(6)]
+    rows = [
+        (number, f"http://a.example/{number}", f"<p>story {number}<footer>&copy; A</footer>")
+        for number in range(6)
+    ]
     rows += [(6, "http://b.example/", "<p>&copy; A"), (7, None, None), rows[0]]
     table(rows, PAGES.ddl).write.parquet(f"{tmp_path}/pages.parquet")
-    expected = {number: (f"story {number}", 2, 1) for number in range(6)} | {6: ("© A", 1, 0), 7: (None, 0, 0)}
+    expected = {
+        number: (f"story {number}", 2, 1) for number in range(6)
+    } | {6: ("© A", 1, 0), 7: (None, 0, 0)}
     assert keyed(queries.page_content(spark, str(tmp_path)), "text", "n_lines", "n_dropped") == expected

@@ -77,7 +77,9 @@ def test_reworded_items_are_found_with_the_recall_of_checking_all_pairs(table):
         if doc_id % 2:
             item_id, text = draw.choice(items)
             rate = draw.choice([0, 0.1, 0.25])
-            words.insert(len(words) // 2, " ".join("other" if draw.random() < rate else word for word in text.split()))
+            words.insert(
+                len(words) // 2, " ".join("other" if draw.random() < rate else word for word in text.split())
+            )
             planted.add((doc_id, item_id))
         rows.append((doc_id, " ".join(words)))
     docs, benchmark = table(rows), table(items, "item_id bigint, text string")
@@ -88,10 +90,23 @@ def test_reworded_items_are_found_with_the_recall_of_checking_all_pairs(table):
 
 
 def test_answers_odd_rows_and_a_benchmark_in_shards(table):
-    question = "Which river flows through the old capital of the northern kingdom before it reaches the cold grey sea?"
-    reworded = "Name the river that runs through the former capital of a northern realm before reaching the cold sea."
+    question = (
+        "Which river flows through the old capital of the northern kingdom "
+        "before it reaches the cold grey sea?"
+    )
+    reworded = (
+        "Name the river that runs through the former capital of a northern realm "
+        "before reaching the cold sea."
+    )
     chinese = "长江是亚洲最长的河流也是世界上第三长的河流"
-    items = [(1, question, "Silver Wend"), (1, question, "Silver Wend"), (2, chinese), (3, None), (4, "yes"), (None, question)]
+    items = [
+        (1, question, "Silver Wend"),
+        (1, question, "Silver Wend"),
+        (2, chinese),
+        (3, None),
+        (4, "yes"),
+        (None, question),
+    ]
     rows = odd_rows() + [
         (1, f"{prose(20_000, 5)} “{question.upper().replace(' ', '—')}”"),
         (2, f"{reworded} It is the Silver Wend."),

@@ -72,9 +72,12 @@ HARMLESS = [
 
 def noise() -> list[str]:
     draw = random.Random(0)
-    parts = ["1", "25", "007", "256", ".", ".", ".", "-", " ", "+", "(", "@", "a", "b.c", "é", "4111111111111111"]
+    parts = [
+        "1", "25", "007", "256", ".", ".", ".", "-", " ", "+", "(", "@", "a", "b.c", "é", "4111111111111111"
+    ]
     return ["".join(draw.choices(parts, k=80)) for _ in range(200)] + [
-        "a@b.c+d@e.f_g@h.i", "1.2.3.4.5.6.7.8.9", "000.0255.1.00 1.2.3.2550", "7" * 3000, "1 " * 9000, "a@b" + ".c" * 9000,
+        "a@b.c+d@e.f_g@h.i", "1.2.3.4.5.6.7.8.9", "000.0255.1.00 1.2.3.2550",
+        "7" * 3000, "1 " * 9000, "a@b" + ".c" * 9000,
     ]
 
 
@@ -98,7 +101,9 @@ def spans(docs):
 
 
 def test_validated_spans_are_those_of_the_plain_patterns(spans):
-    found = spans.where("validated AND doc_id NOT BETWEEN 20000 AND 30000").select("doc_id", "kind", "start", "end")
+    found = spans.where(
+        "validated AND doc_id NOT BETWEEN 20000 AND 30000"
+    ).select("doc_id", "kind", "start", "end")
     expected = [(doc_id, *span) for doc_id, text in by_id(ROWS).items() for span in validated_spans(text)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
@@ -106,7 +111,9 @@ def test_validated_spans_are_those_of_the_plain_patterns(spans):
 def test_the_model_adds_other_formats_and_leaves_look_alikes(docs, spans):
     redacted = redact(docs, spans)
     texts = keyed(redacted, "text")
-    assert [texts[number] for number in range(len(REDACTED) + len(HARMLESS))] == [*REDACTED.values(), *HARMLESS]
+    assert [
+        texts[number] for number in range(len(REDACTED) + len(HARMLESS))
+    ] == [*REDACTED.values(), *HARMLESS]
     assert by_id(odd_rows()).items() <= texts.items()
     assert redacted.columns == docs.columns
 

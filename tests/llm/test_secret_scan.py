@@ -18,7 +18,9 @@ from quotematch.llm.trigram_queries import ANY_TEXT, fold, required_trigrams
 from tests.llm.samples import by_id, keyed, odd_rows, runs_python, sql_rows, with_clashing_columns
 
 PLAIN = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+    ),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
@@ -55,7 +57,9 @@ PATTERNS = st.recursive(
     st.sampled_from(["a", "b", "ab", "Abé", "bab", "[ab]", "[^a]", ".", "(?=b)"]),
     lambda inner: st.lists(inner, min_size=2, max_size=4).map("".join)
     | st.tuples(inner, inner).map(lambda pair: "(?:{}|{})".format(*pair))
-    | st.tuples(inner, st.sampled_from(["?", "{0,2}", "{1,2}", "{2}", "{4}"])).map(lambda pair: "({}){}".format(*pair)),
+    | st.tuples(
+        inner, st.sampled_from(["?", "{0,2}", "{1,2}", "{2}", "{4}"])
+    ).map(lambda pair: "({}){}".format(*pair)),
     max_leaves=7,
 )
 TEXTS = ["".join(random.Random(seed).choices(["a", "b", "ab", "Abé", "bab"], k=12)) for seed in range(60)]
@@ -84,19 +88,41 @@ def test_the_index_has_every_trigram_and_serves_new_rules(table):
     rows = [(1, "x" * 510 + "PIN:é42"), (2, "pin"), (3, "ab"), (4, None), (5, "y" * 511 + "pin:77")]
     index = trigram_index(table(rows))
     folded = {doc_id: fold(text or "") for doc_id, text in rows}
-    postings = {(text[start : start + 3], doc_id) for doc_id, text in folded.items() for start in range(len(text) - 2)}
+    postings = {
+        (text[start : start + 3], doc_id) for doc_id, text in folded.items() for start in range(len(text) - 2)
+    }
     assert sorted(map(tuple, index.collect())) == sorted(postings)
     rule = Rule("pin", "pin:[0-9]+")
-    assert keyed(candidates(index, {"pin": required_trigrams(rule.pattern)}), "rules") == {1: ["pin"], 5: ["pin"]}
+    assert keyed(
+        candidates(index, {"pin": required_trigrams(rule.pattern)}), "rules"
+    ) == {1: ["pin"], 5: ["pin"]}
     assert keyed(find_secrets(table(rows), [rule], index), "start", "end") == {5: (511, 517)}
 
 
 def test_odd_rows_and_every_rule(table, at_any_size):
     draw = random.Random(0)
-    parts = ["TOKEN", "api_key", "toKen", "passwd", "=", ": ", '"', " ", "AKIA", "0123abcdef", "XYZ123456", "😀", "İ"]
+    parts = [
+        "TOKEN",
+        "api_key",
+        "toKen",
+        "passwd",
+        "=",
+        ": ",
+        '"',
+        " ",
+        "AKIA",
+        "0123abcdef",
+        "XYZ123456",
+        "😀",
+        "İ",
+    ]
     texts = ["".join(draw.choices(parts, k=200)) for _ in range(100)]
-    texts += ["token=token: abcdefgh", "é token='" + "ab" * 12 + "' é", "f" * 100_000, "secret=abcdef " * 5000]
-    rows = odd_rows() + list(enumerate(texts)) + list(enumerate(OTHER_FORMATS.values(), 500)) + [(0, texts[0])]
+    texts += [
+        "token=token: abcdefgh", "é token='" + "ab" * 12 + "' é", "f" * 100_000, "secret=abcdef " * 5000
+    ]
+    rows = odd_rows() + list(enumerate(texts)) + list(
+        enumerate(OTHER_FORMATS.values(), 500)
+    ) + [(0, texts[0])]
     docs = with_clashing_columns(table(rows))
     spans = find_secrets(docs)
     found = sorted(map(tuple, spans.select("doc_id", "kind", "start", "end").collect()))
