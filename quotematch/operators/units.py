@@ -1,4 +1,8 @@
-"""Quantities as a model writes them, such as "a dozen" or "3 boxes", turned into numbers."""
+"""Quantities as buyers and models write them, such as "a dozen" or "3 boxes", turned into numbers.
+
+A quantity is one unbroken number, then perhaps a unit, then perhaps "of" and the size of a pack.
+Whatever else is written, a range or a guess for instance, is not understood and gives null.
+"""
 
 import json
 
@@ -6,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotematch.functions.answers import answer_items, member, strict_json, typed_member
-from quotematch.functions.text import or_empty
+from quotematch.functions.text import WHITE_SPACE
+from quotematch.functions.values import let
 from quotematch.operators.answers import accepted_answers, with_verdicts
 
 _BELOW_TWENTY = (
@@ -15,24 +20,16 @@ _BELOW_TWENTY = (
 ).split()
 _TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
 
-# Words that add to a number, and words that multiply what stands before them.
-_NUMBER_WORDS = {word: value for value, word in enumerate(_BELOW_TWENTY)} | {
-    word: 10 * value for value, word in enumerate(_TENS, 2)
-}
-_FACTORS = {
-    "half": 0.5,
-    "couple": 2,
-    "pair": 2,
-    "pairs": 2,
-    "dozen": 12,
-    "dozens": 12,
-    "hundred": 100,
-    "gross": 144,
-    "thousand": 1_000,
-    "million": 1_000_000,
-}
+# Words that add to a number, words that scale what stands before them, and counting units.
+_NUMBER_WORDS = (
+    {word: value for value, word in enumerate(_BELOW_TWENTY)}
+    | {word: 10 * value for value, word in enumerate(_TENS, 2)}
+    | {"half": 0.5}
+)
+_SCALES = {"hundred": 100, "thousand": 1_000, "k": 1_000, "million": 1_000_000}
+_FACTORS = {"couple": 2, "pair": 2, "pairs": 2, "dozen": 12, "dozens": 12, "gross": 144}
 
-# The usual spellings of each unit. How much a container holds is unknown, so none is converted.
+# The usual spellings of each unit. Containers are not converted, even if their size is given.
 EACH = "each"
 _UNITS = {
     EACH: "each ea piece pieces pc pcs unit units",
@@ -47,56 +44,102 @@ _UNITS = {
     "day": "day days",
     "month": "month months",
     "year": "year years yr yrs",
+    "metre": "m metre metres meter meters",
 }
-_TOKEN = r"(?<![\w.])-?[0-9]*\.?[0-9]+(?:e[+-]?[0-9]+)?|\p{L}+"
-_THOUSANDS_COMMA = r"(?<=[0-9]),(?=[0-9]{3}\b)"
+_SPELLINGS = {word: unit for unit, written in _UNITS.items() for word in written.split()}
+
+# What stands in the place of a unit without being one.
+_FILLERS = ("", "n/a", "na", "none", "-", "--")
+_VAGUE_WORDS = ("a", "an", "and", "or", "to", "of", "ish", "plus", "few", "more", "min", "max")
 _TEXT_KEYS = ("name", "part_number", "delivery_region")
 
 
+def _one_of(*words: str) -> str:
+    return rf"(?:{'|'.join(words)})\b"
+
+
+_SMALL = rf"(?:{_one_of(*_TENS)}(?:[ -]{_one_of(*_BELOW_TWENTY[1:10])})?|{_one_of(*_BELOW_TWENTY)})"
+_HUNDREDS = rf"(?:(?:(?:{_SMALL}|a) )?hundred(?:(?: and)? {_SMALL})?|{_SMALL})"
+_THOUSANDS = rf"(?:(?:{_HUNDREDS}|a) thousand(?:(?: and)? {_HUNDREDS})?|{_HUNDREDS})"
+_WORDED = rf"(?:(?:{_HUNDREDS}|a|half a) million(?:(?: and)? {_THOUSANDS})?|{_THOUSANDS})"
+_DECIMAL = r"(?:[0-9]++(?:\.[0-9]++)?|\.[0-9]++)(?:e[+-]?[0-9]++)?"
+_FRACTION = r"[0-9]++/0*+[0-9]++"
+_NUMBER = rf"(?:[0-9]++ )?{_FRACTION}|-?{_DECIMAL}(?: ?{_one_of(*_SCALES)})?|{_WORDED}"
+_ARTICLE = rf"(?:a half|half(?: an?)?)\b|an?(?= {_one_of(*_FACTORS, *_SPELLINGS)})"
+_UNIT = rf"(?!{_one_of(*_NUMBER_WORDS, *_SCALES, *_FACTORS, *_VAGUE_WORDS)})\p{{L}}++"
+_QUANTITY = (
+    rf"\A({_NUMBER}|{_ARTICLE})(?: and a half)?(?: ({_one_of(*_FACTORS)})(?: and a half| of(?= ))?)?"
+    rf"(?:(?: |(?<=[0-9]))({_UNIT})\.?(?: of ({_NUMBER}))?)?\z"
+)
+_THOUSANDS_COMMA = r"(?<=\b[0-9]{1,3}),(?=[0-9]{3}(?![0-9]))"
+
+
 def _looked_up(table: dict, value_type: str, word: Column) -> Column:
     return F.try_element_at(F.from_json(F.lit(json.dumps(table)), f"map<string,{value_type}>"), word)
 
 
-def _tokens(text: Column) -> Column:
-    plain = F.regexp_replace(F.lower(or_empty(text)), _THOUSANDS_COMMA, "")
-    return F.regexp_extract_all(plain, F.lit(_TOKEN), 0)
+def _plain(text: Column | str) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), f"[{WHITE_SPACE}]+", " "))
 
 
-def _amount(tokens: Column) -> Column:
-    """The number that the tokens spell; null if they spell none, or hold several numerals."""
+def _value(number: Column) -> Column:
+    """The value of a well-formed number or article; null for an empty text."""
 
-    def state(thousands: Column, rest: Column) -> Column:
-        return F.struct(thousands.alias("thousands"), rest.alias("rest"))
+    def state(closed: Column, rest: Column) -> Column:
+        return F.struct(closed.alias("closed"), rest.alias("rest"))
 
     def total(so_far: Column) -> Column:
-        return F.coalesce(so_far["thousands"] + so_far["rest"], so_far["thousands"], so_far["rest"])
+        return F.coalesce(so_far["closed"] + so_far["rest"], so_far["closed"], so_far["rest"], one)
+
+    def ratio(parts: Column) -> Column:
+        above, below = (F.get(parts, place).try_cast("double") for place in (0, 1))
+        return F.try_divide(above, F.coalesce(below, one))
 
     def read(so_far: Column, token: Column) -> Column:
-        numeral = F.when(token.rlike("[0-9]"), token.try_cast("double"))
-        value = F.coalesce(numeral, _looked_up(_NUMBER_WORDS, "double", token))
-        factor = _looked_up(_FACTORS, "double", token)
-        product = F.coalesce(so_far["rest"], F.lit(1.0)) * factor
+        value = F.coalesce(_looked_up(_NUMBER_WORDS, "double", token), let(F.split(token, "/"), ratio))
+        scale = _looked_up(_SCALES, "double", token)
+        product = F.coalesce(so_far["rest"], one) * scale
         rest = F.coalesce(product, so_far["rest"] + value, value, so_far["rest"])
-        closed = state(total(state(so_far["thousands"], product)), nothing)
-        return F.when(factor >= 1_000, closed).otherwise(state(so_far["thousands"], rest))
+        closed = state(total(state(so_far["closed"], product)), nothing)
+        return F.when(scale >= 1_000, closed).otherwise(state(so_far["closed"], rest))
 
-    nothing = F.lit(None).cast("double")
-    numerals = F.size(F.filter(tokens, lambda token: token.rlike("[0-9]")))
-    return F.when(numerals <= 1, F.aggregate(tokens, state(nothing, nothing), read, total))
+    one, nothing = F.lit(1.0), F.lit(None).cast("double")
+    tokens = F.regexp_extract_all(number, F.lit(rf"{_FRACTION}|-?{_DECIMAL}|[a-z]+"), 0)
+    return F.when(number != "", F.aggregate(tokens, state(nothing, nothing), read, total))
 
 
-def _unit(tokens: Column) -> Column:
-    spellings = {word: unit for unit, written in _UNITS.items() for word in written.split()}
-    units = F.transform(tokens, lambda token: _looked_up(spellings, "string", token))
-    return F.get(F.array_compact(units), 0)
+def read_quantities(items: DataFrame) -> DataFrame:
+    """Add `amount`, `quantity`, `unit` and `pack_size` to `written_quantity` and `written_unit`.
 
+    `quantity` is the amount rounded up, since goods come whole. A unit within the quantity wins
+    over one given apart from it, and a unit that is not a known one is kept as written.
+    """
+    text = F.regexp_replace(_plain("written_quantity"), _THOUSANDS_COMMA, "")
+    names = ("_number", "_factor", "_unit", "_pack")
+    parts = {name: F.regexp_extract("_text", _QUANTITY, group) for group, name in enumerate(names, 1)}
+    given = F.when(~F.col("_given").isin(*_FILLERS), F.col("_given"))
+    own_factor, given_factor = (_looked_up(_FACTORS, "double", each) for each in (F.col("_factor"), given))
+    unit = F.coalesce(F.nullif("_unit", F.lit("")), F.when(given_factor.isNull(), given))
+    count = _value(F.col("_number")) + F.when(F.col("_text").contains(" and a half"), 0.5).otherwise(0)
+    integer, amount = F.col("_text").try_cast("bigint"), F.col("amount")
+    whole = F.when(integer == amount, integer).when(F.abs(amount) < 2.0**53, F.ceil(F.round(amount, 9)))
+    return (
+        items.withColumns({"_text": text, "_given": _plain("written_unit")})
+        .withColumns(parts)
+        .withColumn("amount", count * F.coalesce(own_factor, given_factor, F.lit(1)))
+        .withColumns(
+            {
+                "quantity": whole,
+                "unit": F.coalesce(_looked_up(_SPELLINGS, "string", unit), unit, F.lit(EACH)),
+                "pack_size": _value(F.col("_pack")),
+            }
+        )
+        .drop("_text", "_given", *names)
+    )
 
-def normalize_units(replies: DataFrame) -> DataFrame:
-    """The items of accepted model answers, with a whole `quantity` of a standard `unit`.
 
-    A fraction is rounded up, since goods come whole; `amount` has the exact number. A quantity
-    that cannot be read is null, and a unit that is not a known one is kept as written.
-    """
+def normalize_units(replies: DataFrame) -> DataFrame:
+    """The items of accepted model answers, with their quantities as by `read_quantities`."""
     element = F.posexplode(answer_items(strict_json(F.col("response")))).alias("index", "item")
     elements = accepted_answers(with_verdicts(replies)).select("message_id", element)
     item = F.col("item")
@@ -107,13 +150,4 @@ def normalize_units(replies: DataFrame) -> DataFrame:
         member(item, "quantity", "string").alias("written_quantity"),
         typed_member(item, "unit", "string").alias("written_unit"),
     )
-    is_scalar = ~F.col("written_quantity").rlike(r"\A[\[{]")
-    read = written.withColumn(
-        "tokens", _tokens(F.concat_ws(" ", "written_quantity", "written_unit"))
-    ).withColumn("amount", F.when(is_scalar, _amount(F.col("tokens"))))
-    own_unit = F.nullif(F.lower(F.trim("written_unit")), F.lit(""))
-    is_factor = _looked_up(_FACTORS, "double", own_unit).isNotNull()
-    unit = F.coalesce(_unit(F.col("tokens")), F.when(~is_factor, own_unit), F.lit(EACH))
-    integer, amount = F.col("written_quantity").try_cast("bigint"), F.col("amount")
-    quantity = F.when(integer == amount, integer).when(F.abs(amount) < 2.0**63, F.ceil(amount))
-    return read.withColumns({"quantity": quantity, "unit": unit}).drop("tokens")
+    return read_quantities(written)
