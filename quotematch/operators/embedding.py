@@ -1,6 +1,5 @@
 """Encoders, which turn names into vectors. The catalog and its requests must use the same one."""
 
-import re
 from collections.abc import Callable
 from functools import cached_property
 from typing import Protocol
@@ -8,7 +7,6 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
@@ -111,25 +109,11 @@ class SentenceModel(Protocol):
         """One row of floats for each text."""
 
 
-class StaticSentenceModel:
-    """The simplest sentence model: pretrained word vectors, from a Parquet file, added up."""
-
-    def __init__(self, weights: str, dimension: int = EMBEDDING_DIMENSION):
-        table = pq.read_table(weights)
-        self._rows = {word: row for row, word in enumerate(table["word"].to_pylist())}
-        self._matrix = as_matrix(table["embedding"], dimension)
-
-    def encode(self, texts: list[str]) -> np.ndarray:
-        split = (re.findall(r"[^\W_]+", text.lower()) for text in texts)
-        known = ([self._rows[word] for word in text if word in self._rows] for text in split)
-        return np.array([self._matrix[rows].sum(axis=0, dtype=np.float64) for rows in known])
-
-
 class SentenceModelEncoder:
     """Encodes with a pretrained model, which `load_model` builds once in each Python worker.
 
     Inference costs far more than a shuffle, so equal texts are brought together and the model
-    sees each only once per batch.
+    sees each only once per batch. A text for which it gives only zeros has no embedding.
     """
 
     def __init__(
@@ -146,8 +130,10 @@ class SentenceModelEncoder:
 
     def embed_text(self, rows: DataFrame, column: str, packed: bool = False) -> DataFrame:
         together = sorted_evenly(rows, column, F.xxhash64(*rows.columns))
-        embedding = F.when(F.col(column).isNotNull(), self._predict(or_empty(column)))
-        return together.withColumn("embedding", embedding)
+        predicted = together.withColumn("embedding", self._predict(or_empty(column)))
+        is_zero = (F.array_min("embedding") == 0) & (F.array_max("embedding") == 0)
+        usable = F.when(F.col(column).isNotNull() & ~is_zero, F.col("embedding"))
+        return predicted.withColumn("embedding", usable)
 
     @cached_property
     def _predict(self) -> Callable:

@@ -1,24 +1,22 @@
 """Queries on suppliers, price lists and products."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotematch.functions.vectors import vector_length
 from quotematch.operators import catalog
-from quotematch.operators.embedding import SentenceModel, SentenceModelEncoder, StaticSentenceModel
+from quotematch.operators.embedding import SentenceModel, SentenceModelEncoder
 from quotematch.operators.frames import union_all
 from quotematch.plans import catalog as jobs
 from quotematch.plans import suppliers
 from quotematch.plans.quarantine import quarantine
 from quotematch.queries.dataset import Dataset
-from quotematch.schemas import EMBEDDING_DIMENSION, PRODUCTS, SUPPLIERS, WORD_VECTORS
+from quotematch.schemas import EMBEDDING_DIMENSION, PRODUCTS, SUPPLIERS
 from quotematch.session import materialize, task_count
 from quotematch.sources.price_lists import CATALOG_COLUMNS, read_catalog_csv
 from quotematch.sources.store import Store
-from quotematch.sources.tables import table_path
 
 
 def register_suppliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +100,7 @@ def embed_with_sentence_model(
 ) -> DataFrame:
     """A sentence model's vector of every distinct product and item name, and where it occurs.
 
-    Without `load_model`, the folder's word vectors are loaded as a static model.
+    Without `load_model`, the folder's word vectors stand in. A name without a vector gets null.
     """
     data = Dataset(spark, folder)
     names = (
@@ -111,8 +109,8 @@ def embed_with_sentence_model(
         .groupBy("name")
         .agg(F.max("in_catalog").alias("in_catalog"), (~F.min("in_catalog")).alias("requested"))
     )
-    load_model = load_model or partial(StaticSentenceModel, table_path(folder, WORD_VECTORS))
-    return SentenceModelEncoder(load_model).embed_text(names, "name")
+    encoder = SentenceModelEncoder(load_model) if load_model else data.encoder
+    return encoder.embed_text(names, "name")
 
 
 def product_suppliers(spark: SparkSession, folder: str) -> DataFrame:

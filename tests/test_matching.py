@@ -144,7 +144,7 @@ def test_a_sentence_model_sees_each_text_once_and_no_nulls(spark):
 
     names = spark.createDataFrame(enumerate(["banana"] * 40 + ["", None, "é"]), "n int, name string")
     encoded = SentenceModelEncoder(Model, dimension=2).embed_text(names, "name")
-    expected = [(n, t, None if t is None else Model().encode([t])[0]) for n, t in tuples(names)]
+    expected = [(n, t, Model().encode([t])[0] if t else None) for n, t in tuples(names)]
     assert_same_rows(encoded.selectExpr("n", "name", "CAST(embedding AS array<int>)"), expected)
     with pytest.raises(Exception, match="do not have 768 elements"):
         SentenceModelEncoder(Model).embed_text(names, "name").collect()
