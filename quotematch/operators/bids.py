@@ -10,6 +10,7 @@ from quotematch.functions import bids as rules
 from quotematch.operators.frames import union_all
 from quotematch.operators.rejects import as_rejects
 from quotematch.schemas import BIDS
+from quotematch.sources.files import provenance
 from quotematch.sources.tables import conform
 
 STRUCTURED = "structured"
@@ -47,7 +48,8 @@ def explode_item_rows(files: DataFrame, text: str = "file_text") -> DataFrame:
 
 def item_line_rejects(files: DataFrame, text: str = "file_text") -> DataFrame:
     """The lines that have an item's three fields but no quantity, headers included."""
-    lines = files.select("message_id", F.inline(rules.skipped_lines(rules.item_lines(text))))
+    skipped = F.inline(rules.skipped_lines(rules.item_lines(text)))
+    lines = files.select("message_id", *provenance(files), skipped)
     reason = F.lit("the last field is not an integer quantity")
     return as_rejects(lines, "item_line", "message_id", reason, "line_no")
 

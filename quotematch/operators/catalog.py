@@ -11,20 +11,24 @@ from quotematch.operators.frames import filter_late, union_all
 from quotematch.operators.rejects import as_rejects
 from quotematch.operators.skew import lookup
 from quotematch.session import materialize
+from quotematch.sources.files import provenance
 from quotematch.sources.price_lists import CATALOG_COLUMNS, read_catalog_csv
 
 # The origin of products whose price list has no such column.
 DEFAULT_ORIGIN = "United States"
 
+_NOT_UTF8 = "the file is not valid UTF-8"
+
 # Products that agree in these columns of `with_offer_key` are the same offer.
 OFFER_KEY = ("supplier_id", "name", "offer_part_number", "origin")
 
 
 class Vetted(NamedTuple):
-    """The records of price lists that may be loaded, and quarantine records for all the rest."""
+    """The records of price lists that may be loaded, all the rest, and each file's outcome."""
 
     accepted: DataFrame
     rejects: DataFrame
+    outcomes: DataFrame
 
 
 def clean_records(records: DataFrame) -> DataFrame:
@@ -44,7 +48,8 @@ def clean_records(records: DataFrame) -> DataFrame:
         F.when(F.col("supplier_id").isNull(), "supplier_id is not an integer"),
         F.when(F.col("price").isNull(), "price is not a finite number"),
     )
-    return typed.select("file_id", "row_no", *CATALOG_COLUMNS, reason.alias("reason"))
+    file = ["file_id", *provenance(records)]
+    return typed.select(*file, "row_no", *CATALOG_COLUMNS, reason.alias("reason"))
 
 
 def valid_records(cleaned: DataFrame) -> DataFrame:
@@ -57,7 +62,7 @@ def record_rejects(cleaned: DataFrame) -> DataFrame:
 
 def undecodable_file_rejects(files: DataFrame) -> DataFrame:
     undecodable = files.where(~F.is_valid_utf8(F.col("content").cast("string")))
-    return as_rejects(undecodable, "catalog_file", "file_id", F.lit("the file is not valid UTF-8"))
+    return as_rejects(undecodable, "catalog_file", "file_id", F.lit(_NOT_UTF8))
 
 
 def _supplier_counts(valid: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -86,18 +91,40 @@ def check_supplier_keys(files: DataFrame, suppliers: DataFrame) -> DataFrame:
     )
 
 
+def _outcomes(files: DataFrame, counts: DataFrame) -> DataFrame:
+    def verdict(outcome: str, reason: Column | str | None) -> Column:
+        return F.struct(F.lit(outcome).alias("outcome"), F.lit(reason).cast("string").alias("reason"))
+
+    unknown = F.format_string("the file names unknown supplier %d", "lowest_unknown_id")
+    judged = (
+        F.when(~F.col("is_utf8"), verdict("not_utf8", _NOT_UTF8))
+        .when(F.col("unknown_rows") > 0, verdict("unknown_supplier", unknown))
+        .when(F.col("valid_rows").isNull(), verdict("no_records", "the file has no valid record"))
+        .otherwise(verdict("loaded", None))
+    )
+    added = F.when(F.col("judged.outcome") == "loaded", F.col("valid_rows")).otherwise(0)
+    file = ["file_id", *provenance(files)]
+    return (
+        files.select(*file, F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8"))
+        .join(counts, "file_id", "left")
+        .withColumn("judged", judged)
+        .select(*file, "judged.*", added.alias("products_added"))
+    )
+
+
 def vet_price_lists(files: DataFrame, suppliers: DataFrame) -> Vetted:
-    """The records that may be loaded, and the rest. One unknown supplier refuses a whole file."""
+    """The records that may be loaded, and the rest. One unknown supplier refuses a whole file.
+
+    A file's outcome is `not_utf8`, `unknown_supplier`, `no_records` or else `loaded`.
+    """
     cleaned = materialize(clean_records(read_catalog_csv(files)))
     valid = cleaned.where(F.col("reason").isNull()).drop("reason")
-    refused = _supplier_counts(valid, suppliers).where(F.col("unknown_rows") > 0)
-    reason = F.format_string("the file names unknown supplier %d", "lowest_unknown_id")
-    rejects = union_all(
-        undecodable_file_rejects(files),
-        as_rejects(refused, "catalog_file", "file_id", reason),
-        record_rejects(cleaned),
-    )
-    return Vetted(valid.join(refused, "file_id", "left_anti"), rejects)
+    counts = _supplier_counts(valid, suppliers)
+    outcomes = _outcomes(files, counts)
+    refusal = F.when(F.col("outcome") != "no_records", F.col("reason"))
+    rejects = union_all(as_rejects(outcomes, "catalog_file", "file_id", refusal), record_rejects(cleaned))
+    accepted = valid.join(counts.where("unknown_rows > 0"), "file_id", "left_anti")
+    return Vetted(accepted, rejects, outcomes)
 
 
 def with_known_supplier(products: DataFrame, suppliers: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from quotematch.functions import mail as rules
 from quotematch.operators.rejects import as_rejects
 from quotematch.operators.skew import top_per_group
 from quotematch.sources.documents import BUILT_IN_READER, DocumentReader
+from quotematch.sources.files import provenance
 from quotematch.sources.mime import decode_mail
 
 
@@ -51,11 +52,12 @@ def unreadable_mail_rejects(decoded: DataFrame) -> DataFrame:
 
 
 def drop_seen(mail: DataFrame, log: DataFrame) -> DataFrame:
-    """Of each `message_id` that is not in the log, the mail with the lowest `mail_id`.
+    """Of each `message_id` that is not in the log, the first mail by `provenance` and `mail_id`.
 
     Copies are thinned before the shuffle, and the log joins the partitions that it produces.
     """
-    first_copies = top_per_group(mail, ["message_id"], ["mail_id"], 1, "_copy").drop("_copy")
+    order = [*provenance(mail), "mail_id"]
+    first_copies = top_per_group(mail, ["message_id"], order, 1, "_copy").drop("_copy")
     return first_copies.join(log.select("message_id"), "message_id", "left_anti")
 
 
@@ -67,7 +69,8 @@ def sort_out_mail(
     Each mail is parsed once and shuffled once. Documents are decoded only for new messages, and
     a message stays in one row throughout, so putting it together needs no grouping.
     """
-    decoded = decode_mail(with_message_id(mail.select("mail_id", "source_type", "content")))
+    needed = mail.select("mail_id", *provenance(mail), "source_type", "content")
+    decoded = decode_mail(with_message_id(needed))
 
     # No real id holds a line break, so this one keeps unreadable mail from blocking a good copy.
     id_of_its_own = F.concat(F.lit("\n"), F.col("mail_id"))
@@ -96,8 +99,9 @@ def sort_out_mail(
 
 def explode_attachments(messages: DataFrame) -> DataFrame:
     """One row per element of the messages' `attachments`, with `att_seq` from 1."""
-    files = messages.select("message_id", F.posexplode("attachments").alias("index", "file"))
-    return files.select("message_id", (F.col("index") + 1).alias("att_seq"), "file.*")
+    message = ["message_id", *provenance(messages)]
+    files = messages.select(*message, F.posexplode("attachments").alias("index", "file"))
+    return files.select(*message, (F.col("index") + 1).alias("att_seq"), "file.*")
 
 
 def attachment_rejects(attachments: DataFrame) -> DataFrame:

@@ -9,10 +9,14 @@ from quotematch.operators.frames import filter_late
 def as_rejects(
     rows: DataFrame, stage: str, source_key: str, reason: Column, record_no: str | None = None
 ) -> DataFrame:
-    """The rows that have a `reason`, as quarantine records. Whole sources are record 0."""
+    """The rows that have a `reason`, as quarantine records. Whole sources are record 0.
+
+    Rows that came from a folder name their file's `path`.
+    """
     return filter_late(rows, reason.isNotNull()).select(
         F.lit(stage).alias("stage"),
         F.col(source_key).cast("string").alias("source_key"),
         (F.col(record_no) if record_no else F.lit(0)).alias("record_no"),
         reason.alias("reason"),
+        (F.col("path") if "path" in rows.columns else F.lit(None).cast("string")).alias("path"),
     )

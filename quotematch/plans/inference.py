@@ -2,6 +2,7 @@
 
 import math
 import time
+from collections.abc import Iterator
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from quotematch.operators.answers import (
     MAX_ATTEMPTS,
     Responder,
     read_template,
+    recorded_chat,
     render_prompts,
     with_verdicts,
 )
@@ -21,7 +23,8 @@ from quotematch.operators.rejects import as_rejects
 from quotematch.plans.intake import take_in
 from quotematch.plans.quarantine import new_rejects
 from quotematch.schemas import BIDS, MODEL_ANSWERS, REJECTS
-from quotematch.session import temporary_scratch
+from quotematch.session import materialize, scratch_folder, temporary_scratch
+from quotematch.sources.filesystem import Location
 from quotematch.sources.store import Store
 
 
@@ -54,7 +57,7 @@ class ModelParser:
         strict: bool = True,
         max_attempts: int = MAX_ATTEMPTS,
         retry_seconds: float = 1.0,
-        calls_per_run: int = 1_000_000,
+        calls_per_run: int = 2_000,
     ):
         if max_attempts < 1:
             raise ValueError("max_attempts must be at least 1.")
@@ -66,6 +69,11 @@ class ModelParser:
         self._retry_seconds = retry_seconds
         self._calls_per_run = calls_per_run
 
+    @classmethod
+    def replaying(cls, store: Store, replies: DataFrame, strict: bool) -> "ModelParser":
+        """A parser of recorded replies. They cost nothing, so it neither waits nor commits often."""
+        return cls(store, recorded_chat(replies), strict=strict, retry_seconds=0, calls_per_run=10**9)
+
     @property
     def route(self) -> Route:
         return Route(MODEL, self.parse)
@@ -93,10 +101,7 @@ class ModelParser:
     def _ask(self, prompts: DataFrame, attempt: int, not_before: float) -> None:
         is_settled = (F.col("attempt") == attempt) | (F.col("verdict") == VALID)
         settled = self._store.read(MODEL_ANSWERS).where(is_settled)
-        due = prompts.join(settled, "message_id", "left_anti")
-        runs = math.ceil(due.count() / self._calls_per_run)
-        for number in range(runs):
-            share = due.where(F.pmod(F.xxhash64("message_id"), F.lit(runs)) == number)
+        for share in _shares(prompts.join(settled, "message_id", "left_anti"), self._calls_per_run):
             answers = with_verdicts(self._responder(share, attempt)).withColumns(
                 {
                     "attempt": F.lit(attempt),
@@ -107,6 +112,22 @@ class ModelParser:
             time.sleep(max(0.0, not_before - time.monotonic()))
             with self._store.run("ask") as run:
                 run.append(MODEL_ANSWERS, answers)
+            self._store.merge_recent_writes()
+
+
+def _shares(prompts: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The prompts, computed once and stored in folders of about `size`, one folder at a time."""
+    spark, stored = prompts.sparkSession, materialize(prompts)
+    count = math.ceil(stored.count() / size)
+    if count <= 1:
+        yield from [stored] * count
+        return
+    folder = scratch_folder(spark, "shares")
+    dealt = stored.withColumn("share", F.pmod(F.xxhash64("message_id"), count))
+    dealt.repartition("share").write.partitionBy("share").parquet(folder)
+    for share in (f"{folder}/share={number}" for number in range(count)):
+        if Location(spark, share).exists():
+            yield spark.read.schema(stored.schema).parquet(share)
 
 
 def _bids(answers: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Queries that extract bids, by the structured parser and from a chat model's answers."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,23 +60,32 @@ def normalize_units(spark: SparkSession, folder: str) -> DataFrame:
     return units.normalize_units(Dataset(spark, folder).replies)
 
 
-def _lenient_bids(data: Dataset, responder: answers.Responder) -> DataFrame:
+def normalize_worded_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every item whose quantity is in the buyer's words, with its number and a standard unit."""
+    items = Dataset(spark, folder).worded_items
+    return units.read_quantities(
+        items.selectExpr("entry_id", "name", "quantity AS written_quantity", "unit AS written_unit")
+    )
+
+
+def _lenient_bids(data: Dataset, parser: Callable[..., ModelParser]) -> DataFrame:
     store = data.store_with_log()
-    inference.infer_bids(data.mail, store, ModelParser(store, responder, strict=False))
+    inference.infer_bids(data.mail, store, parser(store, strict=False))
     return store.read(BIDS).drop("route")
 
 
 def infer_bids(spark: SparkSession, folder: str) -> DataFrame:
     """A bid for every new free-form message, from the chat model's recorded answers."""
     data = Dataset(spark, folder)
-    return _lenient_bids(data, answers.recorded_chat(data.replies))
+    return _lenient_bids(data, partial(ModelParser.replaying, replies=data.replies))
 
 
 def infer_bids_live(
     spark: SparkSession, folder: str, make_client: Callable[[], answers.ChatClient]
 ) -> DataFrame:
     """A bid for every new free-form message, from the chat client that each task builds."""
-    return _lenient_bids(Dataset(spark, folder), answers.live_chat(make_client))
+    parser = partial(ModelParser, responder=answers.live_chat(make_client))
+    return _lenient_bids(Dataset(spark, folder), parser)
 
 
 def strict_bid_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +96,7 @@ def strict_bid_failures(spark: SparkSession, folder: str) -> DataFrame:
     messages = data.replies.selectExpr("message_id", "'' AS clean_text").distinct()
     failures = literal_rows(spark, [], "message_id string, verdicts array<string>")
     try:
-        parser = ModelParser(store, answers.recorded_chat(data.replies), retry_seconds=0)
+        parser = ModelParser.replaying(store, data.replies, strict=True)
         inference.publish_bids(messages, store, parser)
     except ExtractionFailed as error:
         failures = error.failures

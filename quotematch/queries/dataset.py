@@ -35,6 +35,8 @@ class Dataset:
     word_vectors = _input(schemas.WORD_VECTORS)
     reviews = _input(schemas.MATCH_REVIEWS)
     lookups = _input(schemas.TYPED_LOOKUPS)
+    worded_items = _input(schemas.WORDED_ITEMS)
+    notes = _input(schemas.BUYER_NOTES)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -56,6 +58,10 @@ class Dataset:
     def store_with_catalog(self) -> Store:
         return self.new_store({schemas.PRODUCTS: self.products, schemas.SUPPLIERS: self.suppliers})
 
+    def store_with_catalog_and_log(self) -> Store:
+        catalog = {schemas.PRODUCTS: self.products, schemas.SUPPLIERS: self.suppliers}
+        return self.new_store(catalog | {schemas.MESSAGE_LOG: self.log})
+
     def stored(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write the rows as a table of a new store and read them back."""
         with self.new_store().run("publish") as run:

@@ -59,11 +59,28 @@ MATCH_REVIEWS = Table(
     "review_id bigint, item_id bigint, product_id bigint, accepted boolean, reviewed_at timestamp",
 )
 TYPED_LOOKUPS = Table("typed_lookups", "lookup_id bigint, typed_text string, typed_at timestamp")
+WORDED_ITEMS = Table(
+    "worded_items", "entry_id bigint, name string, quantity string, unit string, extracted_at timestamp"
+)
+BUYER_NOTES = Table(
+    "buyer_notes",
+    "note_id bigint, note_text string, "
+    "marks array<struct<start_pos:int,length:int,label:string>>, written_at timestamp",
+)
+# Mail and price lists as one stream. `kind` is `mail` or `price_list`, and `id` is unique per kind.
+ARRIVALS = Table(
+    "arrivals", "kind string, id bigint, arrived_at timestamp, source_type string, content binary"
+)
 
 # The catalog.
 
 SUPPLIERS = Table("suppliers", "id bigint, name string, email string", ("id",))
 PRODUCTS = Table("products", f"{SUPPLIER_PRODUCTS.ddl}, file_id bigint, row_no int", ("id",))
+PRICE_LISTS = Table(
+    "price_lists",
+    "file_id bigint, path string, outcome string, products_added bigint, reason string",
+    ("file_id",),
+)
 
 # Mail and what is made from it.
 
@@ -72,6 +89,11 @@ MESSAGE_LOG = Table(
     "message_id string, subject string, email_from string, logged_at timestamp, status string",
     ("message_id",),
 )
+MAIL_FILES = Table(
+    "mail_files",
+    "mail_id bigint, path string, outcome string, message_id string, reason string",
+    ("mail_id",),
+)
 MESSAGES = Table(
     "messages",
     "message_id string, mail_id bigint, subject string, email_from string, email_to string, "
@@ -113,7 +135,7 @@ MATCH_EXPORT = Table(
 )
 REJECTS = Table(
     "rejects",
-    "stage string, source_key string, record_no int, reason string",
+    "stage string, source_key string, record_no int, reason string, path string",
     ("stage", "source_key", "record_no"),
 )
 

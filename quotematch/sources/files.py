@@ -1,11 +1,16 @@
-"""Folder trees of whole files: .eml archives and uploaded price lists."""
+"""Folder trees of whole files: .eml archives and uploaded price lists.
+
+A file is known by its `path` below the folder and by its bytes. Its id is a hash of both, so equal
+names in different folders never meet, touching a file changes nothing, and rewriting it makes it a
+new one. Jobs take the files of one run in byte order of `path`.
+"""
 
 import posixpath
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotematch.functions.bids import STRUCTURED_SOURCE_TYPE
@@ -18,19 +23,24 @@ def file_options(suffix: str) -> dict[str, str]:
     return {"pathGlobFilter": f"*{suffix}", "recursiveFileLookup": "true"}
 
 
-def read_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
-    """The files with bytes and the suffix at any depth below `path`, which may be one file."""
-    if not Location(spark, path).exists():
-        raise FileNotFoundError(f"No such file or folder: {path}")
-    reader = spark.read.format("binaryFile").schema(FILE_SCHEMA).options(**file_options(suffix))
-    return reader.load(str(path))
+def with_relative_paths(files: DataFrame, root: str) -> DataFrame:
+    """Cut `root` off every `path`. If it is a file itself, its name remains."""
+    prefix = Location(files.sparkSession, root).full_name.rstrip("/")
+    below = F.nullif(F.substr("path", F.lit(len(prefix) + 2)), F.lit(""))
+    return files.withColumn("path", F.coalesce(below, F.substring_index("path", "/", -1)))
 
 
 def _with_empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists files without bytes but never opens them, so their rows come from its listing."""
-    uris = pa.array(files.inputFiles(), pa.string())
-    listing = files.sparkSession.createDataFrame(pa.table({"uri": uris}))
-    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    """Spark lists files without bytes but never opens them, so their rows come from its listing.
+
+    That listing is dealt out to tasks from within the JVM, which holds it in any case.
+    """
+    spark = files.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    dealt = spark._jsc.sc().parallelize(uris, spark.sparkContext.defaultParallelism, strings.clsTag())
+    listing = DataFrame(spark._jsparkSession.createDataset(dealt, strings).toDF(), spark)
+    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
     empty_files = listing.select(
         F.regexp_replace(decoded, r"\A(\w+):///", "$1:/").alias("path"),
         F.lit(0).cast("bigint").alias("length"),
@@ -39,44 +49,51 @@ def _with_empty_files(files: DataFrame) -> DataFrame:
     return files.unionByName(empty_files, allowMissingColumns=True)
 
 
-def _file_name() -> Column:
-    return F.substring_index("path", "/", -1)
-
-
-def _arrival_number() -> Column:
-    """A file's name if that is a number; else a number that rises with its modification time."""
-    stem = F.regexp_extract(_file_name(), r"\A(-?[0-9]+)\.[^.]*\z", 1).try_cast("bigint")
-    second = F.coalesce(F.unix_seconds("modificationTime"), F.lit(0))
-    return F.coalesce(stem, F.shiftleft(second, 31) + F.pmod(F.xxhash64("path"), F.lit(1 << 31)))
+def read_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    """The files with the suffix at any depth below `path`, which may be one file."""
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"No such file or folder: {path}")
+    reader = spark.read.format("binaryFile").schema(FILE_SCHEMA).options(**file_options(suffix))
+    return with_relative_paths(_with_empty_files(reader.load(str(path))), path)
 
 
 def as_raw_mail(files: DataFrame, source_type: str | None = STRUCTURED_SOURCE_TYPE) -> DataFrame:
-    """Files in the shape of the `raw_mail` table. A file's folder serves as its mailbox."""
+    """Files in the shape of the `raw_mail` table, with `path`. A file's folder is its mailbox."""
     return files.select(
-        _arrival_number().alias("mail_id"),
-        F.substring_index(F.substring_index("path", "/", -2), "/", 1).alias("mailbox"),
+        F.xxhash64("path", "content").alias("mail_id"),
+        F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1).alias("mailbox"),
         F.col("modificationTime").alias("received_at"),
         F.lit(source_type).cast("string").alias("source_type"),
         F.lit(True).alias("unread"),
         "content",
+        "path",
     )
 
 
 def as_catalog_files(files: DataFrame) -> DataFrame:
-    """Files in the shape of the `catalog_files` table."""
+    """Files in the shape of the `catalog_files` table, with `path`."""
     return files.select(
-        _arrival_number().alias("file_id"),
-        _file_name().alias("file_name"),
+        F.xxhash64("path", "content").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("uploaded_at"),
         "content",
+        "path",
     )
 
 
+def provenance(rows: DataFrame) -> list[str]:
+    """The optional columns that say where mail or a price list came from, and that order it.
+
+    Rows are taken by `arrived_at`, then by `path`, and only then by their id.
+    """
+    return [column for column in ("arrived_at", "path") if column in rows.columns]
+
+
 def read_mail(
     spark: SparkSession, path: str, source_type: str | None = STRUCTURED_SOURCE_TYPE
 ) -> DataFrame:
     """The .eml files below `path`, with their bytes unchanged."""
-    return as_raw_mail(_with_empty_files(read_files(spark, path, ".eml")), source_type)
+    return as_raw_mail(read_files(spark, path, ".eml"), source_type)
 
 
 def read_price_lists(spark: SparkSession, path: str) -> DataFrame:

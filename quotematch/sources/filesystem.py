@@ -1,5 +1,8 @@
 """Folder housekeeping on whichever file system Spark itself is configured for."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -14,17 +17,27 @@ class Location:
     def uri(self) -> str:
         return self._system.makeQualified(self._path).toUri().toString()
 
+    @property
+    def full_name(self) -> str:
+        """The path as Spark's file sources give it: with its scheme, and not escaped."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
     def total_bytes(self) -> int:
         return self._system.getContentSummary(self._path).getLength()
 
-    def children(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+    def read_bytes(self) -> bytes:
+        with closing(self._system.open(self._path)) as file:
+            return bytes(file.readAllBytes())
+
+    def publish(self, content: bytes) -> bool:
+        """Create the file with all its content at once, unless it exists. Tells whether it did."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        with closing(self._system.create(draft, False)) as file:
+            file.write(content)
+        return not self.exists() and self._system.rename(draft, self._path)
 
     def create_empty_file(self) -> None:
         self._system.create(self._path, False).close()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotematch.session import task_count
+from quotematch.sources.files import provenance
 
 CATALOG_COLUMNS = ("name", "part_number", "category", "supplier_id", "price", "origin")
 
@@ -43,17 +44,18 @@ def read_catalog_csv(files: DataFrame) -> DataFrame:
     dealt out, so that one very long list does not hold up the rest.
     """
     text = F.try_validate_utf8(F.col("content").cast("string"))
-    split = files.select("file_id", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
+    file = ["file_id", *provenance(files)]
+    split = files.select(*file, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
     records = (
         split.withColumn("positions", _positions(F.get("records", 0)))
-        .select("file_id", "positions", F.posexplode_outer("records").alias("row_no", "record"))
+        .select(*file, "positions", F.posexplode_outer("records").alias("row_no", "record"))
         .where(F.col("row_no") > 0)
         .repartition(task_count(files.sparkSession), "file_id", "row_no")
         .withColumn("cells", _cells(F.col("record")))
     )
     positions = F.col("positions")
     return records.select(
-        "file_id",
+        *file,
         "row_no",
         *(
             _unquoted(F.get("cells", positions[index])).alias(column)

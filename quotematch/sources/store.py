@@ -1,14 +1,15 @@
 """A folder of Parquet tables that jobs change all at once or not at all.
 
-Every run of a job writes to new folders, `<root>/<table>/run=<id>.<mode>`, and ends by creating
-the empty file `<root>/_runs/<id>`. Readers take only the folders of runs that have this marker.
-A job that stops half way has therefore changed nothing and can simply be started again. Nothing
-is renamed, overwritten or deleted, so object stores are as safe as HDFS. A store takes one
-writing job at a time.
+Every run of a job writes to new folders, `<root>/<table>/run=<id>.<mode>`, and ends by publishing
+the next numbered file in `<root>/_runs`, which lists the folders that now make up each table.
+A job that stops half way has therefore changed nothing and can simply be started again. No table
+is ever overwritten or deleted, and no folder of runs is listed, however many there have been.
+Two jobs may write at the same time only if all that they share are tables that they append to.
 """
 
+import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -20,13 +21,21 @@ from quotematch.session import concurrently
 from quotematch.sources.filesystem import Location
 from quotematch.sources.tables import conform, literal_rows
 
+# So many writes to a table, each made of equally many original ones, are merged into one.
+_MERGED_AT_ONCE = 8
+
 
 class Run:
-    """The writes of one job. Each returns the rows it wrote, read back from their files."""
+    """The writes of one job. Each returns the rows it wrote, read back from their files.
+
+    What the job puts in `notes` is published together with its writes; see `Store.note`.
+    """
 
     def __init__(self, store: "Store", run_id: str):
         self._store = store
         self._run_id = run_id
+        self._written: list[tuple[Table, str]] = []
+        self.notes: dict[str, str | int] = {}
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         return self._write(table, rows, "append")
@@ -47,6 +56,7 @@ class Run:
     def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
         folder = f"{self._store.root}/{table.name}/run={self._run_id}.{mode}"
         conform(rows, table).write.parquet(folder)
+        self._written.append((table, f"{self._run_id}.{mode}"))
         return self._store.spark.read.schema(table.ddl).parquet(folder)
 
 
@@ -63,24 +73,44 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._opening = dict(opening or {})
+        self._version = 0
+        self._changed: set[Table] = set()
 
     @contextmanager
-    def run(self, label: str) -> Iterator[Run]:
+    def run(self, label: str, merging: Sequence[str] = ()) -> Iterator[Run]:
         """Publish all writes of the block together, unless it ends in an error.
 
-        The label says what the run did, and becomes part of file names.
+        The label says what the run did, and becomes part of file names. A run that is `merging`
+        earlier writes to its one table takes their place.
         """
-        run_id = f"{len(self._finished_runs()) + 1:09d}-{uuid.uuid4().hex[:12]}-{label}"
-        yield Run(self, run_id)
-        Location(self.spark, f"{self.root}/_runs/{run_id}").create_empty_file()
-
-    def labels(self) -> list[str]:
-        """The labels of the finished runs, oldest first."""
-        return [run_id.split("-", 2)[2] for run_id in self._finished_runs()]
+        run = Run(self, f"{self._latest()['version'] + 1:09d}-{uuid.uuid4().hex[:12]}-{label}")
+        yield run
+        while True:
+            state = self._latest()
+            state["version"] += 1
+            state["notes"] |= run.notes
+            for table, write in run._written:
+                sizes = {} if write.endswith(".replace") else state["tables"].get(table.name, {})
+                sizes[write] = sum(map(sizes.pop, merging)) or 1
+                state["tables"][table.name] = sizes
+                self._changed.add(table)
+            record = self._record(state["version"])
+            if record.publish(json.dumps(state).encode()):
+                return
+            if not record.exists():
+                raise OSError(f"Cannot create {record.full_name}")
+
+    def note(self, name: str) -> str | int | None:
+        """What a finished run last noted under this name."""
+        return self._latest()["notes"].get(name)
+
+    def writes(self, table: Table) -> list[str]:
+        """The published writes that make up the table, oldest first."""
+        return list(self._latest()["tables"].get(table.name, ()))
 
     def create(self, *tables: Table) -> None:
         """Write those of the tables that were never written, empty and with their schemas."""
-        missing = [table for table in tables if not self._writes(table)]
+        missing = [table for table in tables if not self.writes(table)]
         if missing:
             with self.run("create") as run:
                 run.append_all({table: self.read(table).limit(0) for table in missing})
@@ -91,43 +121,65 @@ class Store:
 
     def read_with_run(self, table: Table) -> DataFrame:
         """As `read`, with a column `run` that names each row's writer; empty for opening rows."""
-        writes = self._writes(table)
-        ddl = f"{table.ddl}, run string"
+        writes = self.writes(table)
         if table in self._opening and not (writes and writes[0].endswith(".replace")):
             rows = conform(self._opening[table], table).withColumn("run", F.lit(""))
         else:
-            rows = literal_rows(self.spark, [], ddl)
+            rows = literal_rows(self.spark, [], f"{table.ddl}, run string")
         if writes:
-            rows = rows.unionByName(self._scan(table, writes, ddl))
-        upserts = [write for write in writes if write.endswith(".upsert")]
-        if upserts:
-            latest = self._scan(table, upserts, ddl).groupBy(*table.key)
-            latest = latest.agg(F.max("run").alias("latest_run"))
-            same_key = [rows[column].eqNullSafe(latest[column]) for column in table.key]
-            rows = rows.join(latest, [*same_key, rows.run < latest.latest_run], "left_anti")
-        return rows
+            rows = rows.unionByName(self._scan(table, writes))
+        return self._newest(table, rows, writes)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many runs have added to, so that reading it is one plain scan."""
         with self.run("compact") as run:
             run.replace(table, self.read(table))
 
-    def _finished_runs(self) -> list[str]:
-        return Location(self.spark, f"{self.root}/_runs").children()
-
-    def _writes(self, table: Table) -> list[str]:
-        """The table's published writes, oldest first, starting at its latest replacement."""
-        finished = set(self._finished_runs())
-        writes = []
-        for folder in Location(self.spark, f"{self.root}/{table.name}").children():
-            run_id, _, mode = folder.removeprefix("run=").rpartition(".")
-            if run_id in finished:
-                if mode == "replace":
-                    writes.clear()
-                writes.append(f"{run_id}.{mode}")
-        return writes
-
-    def _scan(self, table: Table, writes: list[str], ddl: str) -> DataFrame:
+    def merge_recent_writes(self) -> None:
+        """Merge the latest writes to the tables changed through this object, where they are many.
+
+        Called after every small run, this keeps n runs in O(log n) folders, and rewrites each row
+        O(log n) times.
+        """
+        while self._changed:
+            table = self._changed.pop()
+            sizes = self._latest()["tables"][table.name]
+            recent = list(sizes)[-_MERGED_AT_ONCE:]
+            kinds = {(write.rpartition(".")[2], sizes[write]) for write in recent}
+            if len(recent) == _MERGED_AT_ONCE and len(kinds) == 1:
+                rows = self._newest(table, self._scan(table, recent), recent)
+                with self.run("merge", merging=recent) as run:
+                    run._write(table, rows, kinds.pop()[0])
+
+    def _record(self, version: int) -> Location:
+        return Location(self.spark, f"{self.root}/_runs/{version:09d}.json")
+
+    def _latest(self) -> dict:
+        """The newest record, found by leaps from the last one seen.
+
+        For each table it has the writes, each with the number of original ones that it holds.
+        """
+        version, leap = self._version, 1
+        while leap:
+            if self._record(version + leap).exists():
+                version, leap = version + leap, 2 * leap
+            else:
+                leap //= 2
+        self._version = version
+        if not version:
+            return {"version": 0, "tables": {}, "notes": {}}
+        return json.loads(self._record(version).read_bytes())
+
+    def _newest(self, table: Table, rows: DataFrame, writes: list[str]) -> DataFrame:
+        """The rows whose key no later upsert among the writes has."""
+        upserts = [write for write in writes if write.endswith(".upsert")]
+        if not upserts:
+            return rows
+        latest = self._scan(table, upserts).groupBy(*table.key).agg(F.max("run").alias("latest_run"))
+        same_key = [rows[column].eqNullSafe(latest[column]) for column in table.key]
+        return rows.join(latest, [*same_key, rows.run < latest.latest_run], "left_anti")
+
+    def _scan(self, table: Table, writes: list[str]) -> DataFrame:
         folder = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(ddl).option("basePath", folder)
+        reader = self.spark.read.schema(f"{table.ddl}, run string").option("basePath", folder)
         return reader.parquet(*(f"{folder}/run={write}" for write in writes))

@@ -5,15 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotematch.operators.embedding import Encoder
-from quotematch.operators.matching import Matcher, display_score, encode_requests, for_each_item
+from quotematch.operators.matching import (
+    Matcher,
+    display_score,
+    encode_requests,
+    for_each_item,
+    in_region_cell,
+)
 from quotematch.operators.scoring import DEFAULT_SETTINGS, MatchSettings
 from quotematch.operators.skew import absent_from, top_per_group
-from quotematch.operators.vector_join import bundle, in_one_cell
+from quotematch.operators.vector_join import bundle
 from quotematch.plans.catalog import load_catalog
 from quotematch.schemas import CURRENT_MATCHES, ITEM_MATCHES, SUPPLIERS
 from quotematch.session import materialize
 from quotematch.sources.store import Store
-from quotematch.streaming.landing import for_each_batch, resumable
+from quotematch.streaming.landing import for_each_batch
 
 
 def stream_load_catalog(
@@ -24,7 +30,7 @@ def stream_load_catalog(
     def load(batch: DataFrame, _batch_id: int) -> None:
         load_catalog(batch, store, encoder)
 
-    return for_each_batch(resumable(price_lists, store, "load", every), load)
+    return for_each_batch(price_lists, store, "load", every, load)
 
 
 def stream_match_items(
@@ -37,7 +43,7 @@ def stream_match_items(
         with store.run("match") as run:
             run.append(ITEM_MATCHES, matcher.match(new_items))
 
-    return for_each_batch(resumable(items, store, "match", every), match)
+    return for_each_batch(items, store, "match", every, match)
 
 
 def stream_refresh_matches(
@@ -55,7 +61,7 @@ def stream_refresh_matches(
     """
     if settings.top_k is None:
         raise ValueError("Matches can be kept current only for a fixed top_k.")
-    requests = materialize(bundle(in_one_cell(encode_requests(items, encoder)), encoder.dimension))
+    requests = materialize(bundle(in_region_cell(encode_requests(items, encoder)), encoder.dimension))
     columns = ["item_id", "product_id", "hybrid_score"]
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
@@ -69,4 +75,4 @@ def stream_refresh_matches(
         with store.run("refresh") as run:
             run.upsert(CURRENT_MATCHES, ranked.withColumn("score", display_score()))
 
-    return for_each_batch(resumable(products, store, "refresh", every), refresh)
+    return for_each_batch(products, store, "refresh", every, refresh)

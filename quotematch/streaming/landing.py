@@ -1,15 +1,19 @@
 """Landing folders as streams, and the wiring that all streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotematch.schemas import Table
 from quotematch.session import temporary_scratch
-from quotematch.sources.files import FILE_SCHEMA, file_options
+from quotematch.sources.files import FILE_SCHEMA, file_options, with_relative_paths
 from quotematch.sources.store import Store
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _batch_limit(max_files: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": max_files} if max_files else {}
@@ -28,7 +32,7 @@ def stream_files(
     """Whole files as they land below a folder; shape them by `as_raw_mail` or `as_catalog_files`."""
     options = file_options(suffix) | _batch_limit(max_files)
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
-    return reader.options(**options).load(str(folder))
+    return with_relative_paths(reader.options(**options).load(str(folder)), folder)
 
 
 def resumable(stream: DataFrame, store: Store, name: str, every: str | None) -> DataStreamWriter:
@@ -41,13 +45,36 @@ def resumable(stream: DataFrame, store: Store, name: str, every: str | None) ->
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in the block keep their state in RocksDB, unless the session names a store."""
+    if spark.conf.get(_STATE_PROVIDER, None):
+        yield
+        return
+    spark.conf.set(_STATE_PROVIDER, _ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_PROVIDER)
+
+
 def for_each_batch(
-    writer: DataStreamWriter, handle: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    every: str | None,
+    handle: Callable[[DataFrame, int], None],
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Start the query. A batch that a stop interrupted comes again, which `handle` must bear."""
+    """Start a `resumable` query. A batch that a stop interrupted comes again, which `handle` must bear.
+
+    The small writes of the batches are merged as they pile up, so the query can run for months.
+    """
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch(batch.sparkSession):
             handle(batch, batch_id)
+        store.merge_recent_writes()
 
+    writer = resumable(stream, store, name, every).outputMode(mode)
     return writer.foreachBatch(handle_and_tidy).start()

@@ -1,6 +1,6 @@
 """Streams of raw mail. Ids never expire and no mail is too late, so none has a watermark."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from quotematch.session import concurrently, materialize
 from quotematch.sources.documents import BUILT_IN_READER, DocumentReader
 from quotematch.sources.mime import decode_mail
 from quotematch.sources.store import Store
-from quotematch.streaming.landing import for_each_batch, resumable
+from quotematch.streaming.landing import for_each_batch, resumable, state_on_disk
 
 FIRST_COPIES = "message_id string, mail_id bigint"
 
@@ -34,23 +34,27 @@ def poll_mailbox(
     def ingest(batch: DataFrame, _batch_id: int) -> None:
         ingest_mail(batch, store, reader, small_batch=True)
 
-    return for_each_batch(resumable(mail.where("unread"), store, "poll", every), ingest)
+    return for_each_batch(mail.where("unread"), store, "poll", every, ingest)
 
 
 def stream_process_mail(
     mail: DataFrame,
     store: Store,
-    matcher: Matcher,
+    matcher: Matcher | Callable[[], Matcher],
     router: Router = ALL_STRUCTURED,
     reader: DocumentReader = BUILT_IN_READER,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Run the main job on mail as it lands. The catalog is prepared once for all batches."""
+    """Run the main job on mail as it lands. A matcher is prepared once for all batches.
+
+    To match against a catalog that changes meanwhile, pass a `following_matcher` in its place.
+    """
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        process_mail(batch, store, matcher, router, reader, small_batch=True)
+        current = matcher() if callable(matcher) else matcher
+        process_mail(batch, store, current, router, reader, small_batch=True)
 
-    return for_each_batch(resumable(mail, store, "process", every), process)
+    return for_each_batch(mail, store, "process", every, process)
 
 
 def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +68,7 @@ def stream_dedup(
 ) -> StreamingQuery:
     """Append FIRST_COPIES of every readable message that the log lacks to a Parquet folder, once.
 
-    The ids passed on are Spark's own state, which only grows: use its RocksDB state store.
+    The ids passed on are Spark's own state, kept on disk; those in the log never enter it.
     Streaming deduplication combines nothing before its shuffle, so each task thins copies first.
     """
     identified = with_message_id(mail.select("mail_id", "content"))
@@ -72,23 +76,23 @@ def stream_dedup(
         readable(decode_mail(identified, headers=False))
         .select("message_id", "mail_id")
         .mapInArrow(_thin_copies, FIRST_COPIES)
-        .dropDuplicates(["message_id"])
         .join(store.read(MESSAGE_LOG), "message_id", "left_anti")
+        .dropDuplicates(["message_id"])
     )
-    return resumable(first_copies, store, "dedup", every).format("parquet").start(str(output))
+    with state_on_disk(mail.sparkSession):
+        return resumable(first_copies, store, "dedup", every).format("parquet").start(str(output))
 
 
 def stream_intake_errors(mail: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep `intake_counts` by mailbox and day, and add to `intake_alerts` for each unreadable mail.
 
     Both tables come from one decoding and change together. Adding to a count twice would show,
-    so each batch leaves its number on its run and is passed over if it comes again.
+    so each batch notes its number in the store and is passed over if it comes again.
     """
     key = list(INTAKE_COUNTS.key)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        label = f"intake-batch-{batch_id}"
-        if label in store.labels():
+        if batch_id == store.note("counted_batch"):
             return
         measured = batch.withColumn("total_bytes", F.length("content").cast("bigint"))
         deliveries = materialize(decode_mail(measured, headers=False).drop("parts"))
@@ -103,11 +107,12 @@ def stream_intake_errors(mail: DataFrame, store: Store, every: str | None = None
         so_far = store.read(INTAKE_COUNTS).join(added.select(key).distinct(), key, "left_semi")
         sums = [F.sum(column).alias(column) for column in added.drop(*key).columns]
         counts = added.unionByName(so_far).groupBy(key).agg(*sums)
-        with store.run(label) as run:
+        with store.run("count") as run:
+            run.notes["counted_batch"] = batch_id
             concurrently(
                 store.spark,
                 lambda: run.upsert(INTAKE_COUNTS, counts),
                 lambda: run.append(INTAKE_ALERTS, alerts),
             )
 
-    return for_each_batch(resumable(mail, store, "intake", every), count)
+    return for_each_batch(mail, store, "intake", every, count)

@@ -8,7 +8,7 @@ from quotematch.functions.answers import VALID
 from quotematch.operators.answers import MAX_ATTEMPTS, with_verdicts
 from quotematch.schemas import RETRY_STATUS
 from quotematch.sources.store import Store
-from quotematch.streaming.landing import for_each_batch, resumable
+from quotematch.streaming.landing import for_each_batch, state_on_disk
 
 
 def retry_status(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -46,5 +46,6 @@ def stream_model_retries(
         with store.run("retries") as run:
             run.upsert(RETRY_STATUS, changed)
 
-    writer = resumable(retry_status(replies, max_attempts), store, "retries", every)
-    return for_each_batch(writer.outputMode("update"), update)
+    statuses = retry_status(replies, max_attempts)
+    with state_on_disk(replies.sparkSession):
+        return for_each_batch(statuses, store, "retries", every, update, mode="update")

@@ -4,6 +4,8 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 from tests.brute_force import text
+from tests.brute_force.catalog import COLUMNS, Catalog, loadable_records, valid_records
+from tests.brute_force.mail import Mail
 
 
 def message_rows(mails):
@@ -40,3 +42,40 @@ def intake_counts(mails):
         delivery = 1, len(mail.row["content"]), mail.parts is None
         days[mail.row["mailbox"], mail.row["received_at"].date()].append(delivery)
     return [(*key, *map(sum, zip(*day, strict=True))) for key, day in days.items()]
+
+
+def service_rows(tables):
+    """The priced results of handling every price list and mail in turn, in order of time."""
+    arrivals = [(file["uploaded_at"], 0, file["file_id"], file) for file in tables["catalog_files"]]
+    arrivals += [(mail.row["received_at"], 1, mail.mail_id, mail) for mail in tables.mails]
+    products = {product["id"]: product for product in tables["supplier_products"]}
+    seen = {entry["message_id"] for entry in tables["message_log"]}
+    for _, is_mail, _, arrival in sorted(arrivals):
+        if not is_mail:
+            for record in loadable_records([arrival], tables["suppliers"]):
+                key, vector = max(products, default=0) + 1, tables.vocabulary.vector(record[2])
+                products[key] = dict(zip(COLUMNS, record[2:], strict=True), id=key, embedding=vector)
+        elif arrival.parts is not None and arrival.message_id not in seen:
+            seen.add(arrival.message_id)
+            catalog = Catalog(products.values(), tables["suppliers"], tables.vocabulary)
+            for *row, score in structured_rows([arrival], catalog, arrival.mail_id):
+                yield *row, products.get(row[-2], {}).get("price"), score
+
+
+def file_outcomes(files, tables):
+    """Path, outcome, message id, added products and whether there is a reason, of files by path."""
+    known = dict.fromkeys((entry["message_id"] for entry in tables["message_log"]), "seen")
+    for path, content in sorted(files.items()):
+        if path.endswith(".eml"):
+            mail = Mail({"mail_id": 0, "content": content})
+            outcome = "unreadable" if mail.parts is None else known.get(mail.message_id, "ingested")
+            if outcome == "ingested":
+                known[mail.message_id] = "duplicate"
+            yield path, outcome, mail.message_id, 0, outcome != "ingested"
+        elif content.decode(errors="replace").encode() != content:
+            yield path, "not_utf8", None, 0, True
+        else:
+            file = {"file_id": 0, "content": content}
+            added = len(loadable_records([file], tables["suppliers"]))
+            outcome = "loaded" if added else "unknown_supplier" if valid_records(file) else "no_records"
+            yield path, outcome, None, added, not added

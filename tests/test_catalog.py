@@ -1,5 +1,7 @@
 """Suppliers, price lists and the jobs that change the product table."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -104,10 +106,37 @@ def test_a_refused_file_loads_once_its_supplier_is_known(spark, data, store, tmp
     assert_same_rows(
         store.read(REJECTS).drop("source_key"),
         [
-            ("catalog_file", 0, "the file names unknown supplier 1"),
-            ("catalog_row", 2, "price is not a finite number"),
+            ("catalog_file", 0, "the file names unknown supplier 1", "spring prices.csv"),
+            ("catalog_row", 2, "price is not a finite number", "spring prices.csv"),
+        ],
+    )
+
+
+def test_a_price_list_is_known_by_its_path_and_its_bytes(spark, data, tmp_path):
+    def upload(path, supplier_id=1, price=2):
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text(f"{','.join(COLUMNS)}\n{path},p,c,{supplier_id},{price},Japan")
+
+    store = data.new_store({SUPPLIERS: spark.range(1, 2)})
+    upload("acme/20260101.csv")
+    upload("a/1.csv")
+    upload("b/1.csv", supplier_id=7)
+    jobs.load_catalog(str(tmp_path), store, data.encoder)
+
+    upload("globex/20260101.csv")
+    upload("a/1.csv", price=3)
+    os.utime(tmp_path / "acme/20260101.csv", (5, 5))
+    jobs.load_catalog(str(tmp_path), store, data.encoder)
+    assert_same_rows(
+        store.read(PRODUCTS).select("id", "name", "price"),
+        [
+            (1, "a/1.csv", 2.0),
+            (2, "acme/20260101.csv", 2.0),
+            (3, "a/1.csv", 3.0),
+            (4, "globex/20260101.csv", 2.0),
         ],
     )
+    assert_same_rows(store.read(REJECTS).select("path"), [("b/1.csv",)])
 
 
 def test_no_price_lists_write_nothing_and_a_missing_one_is_reported(data, store, tmp_path):
@@ -192,7 +221,7 @@ def test_embed_with_sentence_model(run, tables):
     wanted = {item["name"] for item in tables["request_items"]} - {None}
     vectors = {name: tables.vocabulary.vector(name) for name in offered | wanted}
     expected = [
-        (name, name in offered, name in wanted, [0.0] * 768 if vector is None else vector.tolist())
+        (name, name in offered, name in wanted, None if vector is None else vector.tolist())
         for name, vector in vectors.items()
     ]
     assert_same_rows(run(catalog.embed_with_sentence_model), expected)

@@ -2,10 +2,12 @@
 
 import datetime
 import json
+import re
 import time
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotematch.operators.answers import BRIEF_PROMPT, live_chat
 from quotematch.operators.units import normalize_units
@@ -102,7 +104,7 @@ def test_only_failures_are_retried_and_not_at_once(scripted, store):
     assert calls()["flaky"][1] - calls()["flaky"][0] >= 3
     timeout = "no_reply: TimeoutError('no answer')"
     assert_same_rows(
-        store.read(REJECTS).drop("stage"),
+        store.read(REJECTS).drop("stage", "path"),
         [("flaky", 1, "not_json"), ("broken", 1, timeout), ("broken", 2, timeout)],
     )
 
@@ -120,6 +122,30 @@ def test_a_failed_strict_run_publishes_nothing_and_a_restart_repeats_no_call(scr
     assert (store.read(BIDS).count(), store.read(MODEL_ANSWERS).count()) == (2, 5)
 
 
+def test_a_stop_in_mid_attempt_repeats_one_share_at_most(spark, store):
+    rendered, asked = spark.sparkContext.accumulator(0), []
+
+    @F.udf("string")
+    def counted_text(key):
+        rendered.add(1)
+        return key
+
+    def respond(prompts, _attempt):
+        asked.append([row.message_id for row in prompts.collect()])
+        if len(asked) == 3:
+            raise InterruptedError
+        return prompts.withColumns({"response": F.lit(GOOD), "call_error": F.lit(None)})
+
+    messages = spark.range(40).selectExpr("string(id) AS message_id")
+    messages = messages.withColumn("clean_text", counted_text("message_id"))
+    parser = ModelParser(store, respond, calls_per_run=10)
+    with pytest.raises(InterruptedError):
+        parser.parse(messages)
+    assert rendered.value == 40
+    assert parser.parse(messages).bids.count() == 40
+    assert sorted(sum(asked, [])) == sorted([*map(str, range(40)), *asked[2]]) and len(asked[2]) < 20
+
+
 def test_normalize_units_by_example(spark):
     cases = [
         (12, None, 12, "each"),
@@ -134,6 +160,20 @@ def test_normalize_units_by_example(spark):
         ("half a dozen seats", None, 6, "license"),
         ("twenty-five", None, 25, "each"),
         ("two thousand three hundred and five", None, 2305, "each"),
+        ("two boxes of ten", None, 2, "box"),
+        ("2 boxes of twelve", "pcs", 2, "box"),
+        ("a dozen and a half", None, 18, "each"),
+        ("a couple of kits", "N/A", 2, "set"),
+        ("5k", None, 5000, "each"),
+        ("5kg", None, 5, "kg"),
+        ("1 1/4\u00a0dozen\tpacks", None, 15, "pack"),
+        ("ten to twenty", None, None, "each"),
+        ("one or two", None, None, "each"),
+        ("ten twenty", None, None, "each"),
+        ("a few", None, None, "each"),
+        ("about 50", None, None, "each"),
+        ("2,5", None, None, "each"),
+        ("3/0", None, None, "each"),
         ("3 to 5", None, None, "each"),
         ("some", None, None, "each"),
         (None, "dozen", None, "each"),
@@ -152,3 +192,17 @@ def test_normalize_units_keeps_every_item_and_every_plain_quantity(run):
     normalized = run(bids.normalize_units).select(typed.columns)
     assert_same_rows(normalized.drop("quantity"), typed.drop("quantity"))
     assert typed.where("quantity IS NOT NULL").exceptAll(normalized).isEmpty()
+
+
+def test_worded_items_keep_their_rows_and_their_plain_numbers(spark, larger_sample):
+    rows = bids.normalize_worded_items(spark, larger_sample.folder).collect()
+    assert sorted(row.entry_id for row in rows) == sorted(
+        r["entry_id"] for r in larger_sample["worded_items"]
+    )
+    for row in rows:
+        written = row.written_quantity or ""
+        if plain := re.fullmatch(r"([0-9]{1,9})(?: boxes(?: of ([0-9]+))?)?", written):
+            assert (row.quantity, row.pack_size) == (int(plain[1]), plain[2] and int(plain[2]))
+        if re.search(r"[0-9]-[0-9]| to | or |about|\+", written):
+            assert row.quantity is None
+    assert sum(row.quantity is not None for row in rows) > 0.8 * len(rows)

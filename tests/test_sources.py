@@ -1,6 +1,8 @@
 """Folders of files, document decoders, scratch space and the store."""
 
+import base64
 import random
+import zlib
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -29,9 +31,8 @@ def test_a_folder_tree_gives_back_the_bytes_that_were_written(spark, tmp_path):
     files = spark.createDataFrame([*mails.items(), ("6.txt", b"no")], "path string, content binary")
     folder = str(tmp_path / "the mail")
     write_files(files, folder)
-    expected = [(int(Path(path).stem), content) for path, content in mails.items()]
-    assert_same_rows(read_mail(spark, folder).select("mail_id", "content"), expected)
-    assert_same_rows(read_mail(spark, f"{folder}/1.eml").select("mail_id"), [(1,)])
+    assert_same_rows(read_mail(spark, folder + "/").select("path", "content"), mails.items())
+    assert_same_rows(read_mail(spark, f"{folder}/1.eml").select("path"), [("1.eml",)])
     with pytest.raises(FileExistsError):
         write_files(files, folder)
 
@@ -55,6 +56,42 @@ def test_pdf_text_operators():
     assert page_texts(pdf_of_streams([stream])) == ["Kerned on (one) line\nnext)\nlast"]
 
 
+@pytest.mark.parametrize(
+    "stream, expected",
+    [
+        (b"BT 50 100 Td (bottom) Tj ET BT 50 700 Td (top) Tj ET", "top\nbottom"),
+        (
+            b"BT 1 0 0 1 300 9 Tm (right) Tj 1 0 0 1 50 9 Tm (left) Tj 0 20 TD (up) Tj (top) ' ET",
+            "top\nup\nleft right",
+        ),
+        (
+            b"q 1 0 0 -1 0 800 cm BT 0 700 Td (low) Tj 0 -600 Td (high) Tj ET Q BT 0 400 Td (mid) Tj ET",
+            "high\nmid\nlow",
+        ),
+        (b"/Span << /Lang (en-US) >> BDC BT (top) Tj ET EMC /Figure <</Alt (logo)>> BDC /Tj Do EMC", "top"),
+        (b"% (note) Tj\nBI /W 1 ID (pixels) Tj EI BT <746f 70> Tj [<2> 9 (it)] TJ ET", "top it"),
+    ],
+)
+def test_a_pdf_page_gives_its_shown_text_from_top_to_bottom(stream, expected):
+    assert page_texts(pdf_of_streams([stream])) == [expected]
+
+
+def test_pdf_filters_are_undone_by_name():
+    def filtered(names, data):
+        return pdf_of_streams([data]).replace(b" >>\nstream", b"/Filter %b >>\nstream" % names)
+
+    stream = b"BT (top) Tj ET"
+    twice = base64.a85encode(zlib.compress(stream)) + b"~>"
+    assert page_texts(filtered(b"[/ASCII85Decode /FlateDecode]", twice)) == ["top"]
+    assert page_texts(filtered(b"/ASCIIHexDecode", stream.hex().encode() + b">")) == ["top"]
+    with pytest.raises(ValueError, match="LZWDecode"):
+        page_texts(filtered(b"/LZWDecode", stream))
+
+
+def test_a_padded_pdf_keeps_its_text():
+    assert page_texts(b" " * 5_000 + pdf([["kept"]])) == ["kept"]
+
+
 CELLS = st.none() | st.integers(0, 999) | st.text("a <&é𝐀", min_size=1, max_size=4)
 
 
@@ -111,7 +148,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_table_is_created_once_and_with_its_schema(spark, store):
     store.create(NOTES)
     store.create(NOTES)
-    assert store.labels() == ["create"]
+    assert len(store.writes(NOTES)) == 1
     written = spark.read.parquet(f"{store.root}/notes").drop("run")
     assert written.dtypes == [("id", "int"), ("note", "string")] and written.isEmpty()
 
@@ -141,8 +178,33 @@ def test_a_run_shows_nothing_until_it_ends_well(spark, store):
     with pytest.raises(InterruptedError), store.run("stopped") as run:
         assert run.append(NOTES, spark.range(2)).count() == 2
         assert store.read(NOTES).isEmpty()
+        run.notes["lost"] = 1
         raise InterruptedError
     with store.run("batch-1.2") as run:
         run.append(NOTES, spark.range(1))
+        run.notes["kept"] = 2
     assert_same_rows(store.read(NOTES), [(0, None)])
-    assert store.labels() == ["batch-1.2"]
+    assert (store.note("lost"), store.note("kept"), len(store.writes(NOTES))) == (None, 2, 1)
+
+
+def test_overlapping_runs_of_two_jobs_both_count(spark, store):
+    with store.run("first") as first, Store(spark, store.root).run("second") as second:
+        first.append(NOTES, spark.range(1))
+        second.append(NOTES, spark.range(1, 2))
+    assert_same_rows(store.read(NOTES).select("id"), [(0,), (1,)])
+
+
+def test_fifty_small_runs_leave_few_folders_to_read(spark, store):
+    latest = Table("latest", NOTES.ddl, NOTES.key)
+    for number in range(50):
+        row = spark.sql(f"SELECT {number % 3} AS id, '{number}' AS note")
+        with store.run("batch") as run:
+            run.append(NOTES, row)
+            if number < 10:
+                run.upsert(latest, row)
+        store.merge_recent_writes()
+        assert len(store.writes(NOTES)) <= 12
+    reopened = Store(spark, store.root)
+    assert_same_rows(reopened.read(NOTES), [(number % 3, str(number)) for number in range(50)])
+    assert_same_rows(reopened.read(latest), [(0, "9"), (1, "7"), (2, "8")])
+    assert len(reopened.writes(latest)) == 3

@@ -5,13 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotematch import schemas
-from quotematch.plans.processing import results
+from quotematch.plans.catalog import load_catalog
+from quotematch.plans.processing import following_matcher, results
 from quotematch.queries.catalog import loaded_products
 from quotematch.sources.files import as_raw_mail
-from quotematch.streaming import catalog, mail, retries
+from quotematch.streaming import catalog, mail, retries, service
 from quotematch.streaming.landing import stream_files, stream_table
 from tests.brute_force.catalog import loadable_records
-from tests.brute_force.jobs import intake_counts, message_rows, structured_rows
+from tests.brute_force.jobs import intake_counts, message_rows, service_rows, structured_rows
 from tests.brute_force.mail import new_messages
 from tests.builders import eml
 from tests.support import assert_same_rows, grouped, tuples
@@ -86,10 +87,56 @@ def test_stream_process_mail(deliver, data, tables):
     assert_same_rows(results(store).drop("route"), structured_rows(tables.new_messages, tables.catalog))
 
 
+def test_a_running_stream_follows_the_catalog(spark, data, tmp_path, as_if_large):
+    def ask(key):
+        (tmp_path / key).write_bytes(eml(f"<{key}>", files=[("line_items.txt", b"rs/1|rack server|2")]))
+        (tmp_path / key).rename(tmp_path / f"{key}.eml")
+        query.processAllAvailable()
+
+    store = data.new_store({schemas.SUPPLIERS: spark.range(1, 2)})
+    matcher = following_matcher(store, data.encoder)
+    inbox = as_raw_mail(stream_files(spark, tmp_path, ".eml"))
+    query = mail.stream_process_mail(inbox, store, matcher, every="1 second")
+    try:
+        ask("before")
+        (tmp_path / "list.csv").write_text(
+            "name,part_number,category,supplier_id,price\nRack server,RS-1,,1,9"
+        )
+        load_catalog(str(tmp_path), store, data.encoder)
+        ask("after")
+        ask("later")
+    finally:
+        query.stop()
+    assert matcher() is matcher()
+    matched = results(store).select("message_id", "product_id")
+    assert_same_rows(matched, [("<before>", None), ("<after>", 1), ("<later>", 1)])
+
+
+def test_each_mail_meets_the_price_lists_that_came_before_it(spark, data, tables, tmp_path, stopping_at):
+    def start():
+        arrivals = stream_table(spark, tmp_path, schemas.ARRIVALS)
+        service.stream_mail_and_catalog(arrivals, store, data.encoder).awaitTermination()
+
+    store = data.store_with_catalog_and_log()
+    service.as_arrivals(data.mail, data.price_lists).write.mode("append").parquet(str(tmp_path))
+    with stopping_at(schemas.BIDS):
+        start()
+    start()
+    assert_same_rows(results(store, priced=True).drop("route"), service_rows(tables))
+
+
 def test_stream_dedup(spark, deliver, data, tables, tmp_path):
     store, output = data.store_with_log(), str(tmp_path / "output")
-    deliver(schemas.RAW_MAIL, lambda stream: mail.stream_dedup(stream, store, output), with_repeats)
+    started = []
+
+    def start(stream):
+        started.append(mail.stream_dedup(stream, store, output))
+        return started[-1]
+
+    deliver(schemas.RAW_MAIL, start, with_repeats)
     passed = tuples(spark.read.parquet(output))
+    (state,) = started[-1].lastProgress.stateOperators
+    assert state.numRowsTotal == len(passed) and "rocksdbSstFileSize" in state.customMetrics
     assert sorted(key for key, _ in passed) == sorted(m.message_id for m in tables.new_messages)
     assert set(passed) <= {(m.message_id, m.mail_id) for m in tables.mails if m.parts is not None}
 
