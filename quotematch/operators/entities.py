@@ -27,7 +27,9 @@ _ENTITIES = pa.schema(
 _PLACE_FIELDS = ("deliver to", "ship to", "destination", "location", "place", "region", "country")
 _PERSON_FIELDS = "buyer|contact|attn|attention|requested by"
 _COMPANY_FIELDS = "agency|company|supplier|vendor|customer"
-_PERSON_CUES = r"ask|call|contact|cc|copy|tell|notify|(?:speak|spoke|talk|talked) (?:to|with)|(?:mrs?|ms|dr)\.?"
+_PERSON_CUES = (
+    r"ask|call|contact|cc|copy|tell|notify|(?:speak|spoke|talk|talked) (?:to|with)|(?:mrs?|ms|dr)\.?"
+)
 _PLACE_CUES = "(?:ship|shipped|shipping|deliver|delivered|delivery|export) to|(?:based|located|made) in"
 _SITE_WORDS = "depot|warehouse|plant|base|facility|campus"
 _COMPANY_WORDS = (

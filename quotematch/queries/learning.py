@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotematch.operators import classification, reviews
+from quotematch.operators import classification, reviews, tagging
 from quotematch.operators.scoring import DEFAULT_SETTINGS
 from quotematch.queries.dataset import Dataset
 from quotematch.schemas import CATEGORY_AGREEMENT, CATEGORY_MODEL, MATCH_WEIGHTS, ROUTE_MODEL
@@ -90,3 +90,9 @@ def classify_source_type(spark: SparkSession, folder: str) -> DataFrame:
     tokens = materialize(classification.mail_tokens(data.mail))
     model = data.stored(ROUTE_MODEL, classification.fit_routes(tokens))
     return classification.predict_routes(tokens, model, held_out=True)
+
+
+def tag_buyer_notes(spark: SparkSession, folder: str) -> DataFrame:
+    """The people, organizations, places and dates in all buyers' notes, as learned from the marked ones."""
+    notes = Dataset(spark, folder).notes.selectExpr("note_id AS id", "note_text AS text", "marks")
+    return tagging.tag_texts(notes, tagging.train_tagger(notes)).withColumnRenamed("id", "note_id")

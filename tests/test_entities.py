@@ -1,7 +1,9 @@
 """Entities in request text. All people, firms and sites here are made up."""
 
 from quotematch.operators.entities import by_rules
+from quotematch.operators.tagging import tag_texts, train_tagger
 from quotematch.queries import archive
+from quotematch.queries.dataset import Dataset
 from tests.brute_force import text
 from tests.support import assert_same_rows, tuples
 
@@ -55,3 +57,19 @@ def test_a_supplied_model_gets_every_whole_body(run, tables):
 
     expected = [(key, "whole", text.cleaned_body(parts), 2) for key, parts in tables.archive]
     assert_same_rows(run(archive.extract_entities, load_tagger=load_tagger), expected)
+
+
+def test_the_learned_tagger_finds_the_marks_of_notes_that_it_has_not_seen(spark, larger_sample):
+    notes = Dataset(spark, larger_sample.folder).notes.toDF("id", "text", "marks", "written_at")
+    unseen = notes.where("id % 3 = 0 AND marks IS NOT NULL")
+    found = tuples(tag_texts(unseen, train_tagger(notes.where("id % 3 != 0"))))
+    marks = set(tuples(unseen.selectExpr("id", "inline(marks)")))
+    agreed = marks & {row[:4] for row in found}
+    assert len(agreed) >= 0.8 * max(len(marks), len(found)) > 0
+    texts = dict(tuples(unseen.select("id", "text")))
+    assert all(texts[key][start - 1 :][:length] == entity for key, start, length, _, entity in found)
+
+
+def test_without_marks_nothing_is_tagged(spark, sample):
+    notes = Dataset(spark, sample.folder).notes.toDF("id", "text", "marks", "written_at")
+    assert tag_texts(notes, train_tagger(notes.where("marks IS NULL"))).collect() == []
