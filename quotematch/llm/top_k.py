@@ -109,7 +109,7 @@ def search_top_k(
     table on either side gives no rows.
     """
     blocks = max(math.ceil(queries.count() / tile_rows), 1)
-    busy = math.ceil(task_count(vectors.sparkSession) / blocks)
+    busy = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / blocks)
     shards = max(math.ceil(vectors.count() / tile_rows), busy)
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -130,9 +130,11 @@ def search_top_k(
 
     asking = _usable(queries).withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
     held = _usable(vectors).withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
-    tasks = task_count(vectors.sparkSession)
+    tasks = min(task_count(vectors.sparkSession), blocks * shards)
+    in_turn = ((F.col("block").cast("bigint") * shards + F.col("shard")) % tasks).cast("int")
     left, right = (
-        side.repartition(tasks, "block", "shard").groupBy("block", "shard") for side in (asking, held)
+        side.withColumn("task", in_turn).repartitionById(tasks, "task").groupBy("task", "block", "shard")
+        for side in (asking, held)
     )
     winners = left.cogroup(right).applyInArrow(
         search_tile, "query_id bigint, vec_id bigint, score bigint, rounded double"
