@@ -67,7 +67,7 @@ def file_outcomes(files, tables):
     known = dict.fromkeys((entry["message_id"] for entry in tables["message_log"]), "seen")
     for path, content in sorted(files.items()):
         if path.endswith(".eml"):
-            mail = Mail({"mail_id": 0, "content": content})
+            mail = Mail({"mail_id": 0, "source_type": None, "content": content})
             outcome = "unreadable" if mail.parts is None else known.get(mail.message_id, "ingested")
             if outcome == "ingested":
                 known[mail.message_id] = "duplicate"

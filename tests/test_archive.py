@@ -153,7 +153,7 @@ def test_parsing_twice_stores_each_bid_and_skipped_line_once(data, store, tables
     parse_archive(data.parts, store)
     lines = [(key, *line) for key, parts in tables.archive for line in text.item_lines(parts)]
     skipped = [("item_line", *line[:2]) for line in lines if line[4] is None]
-    assert_same_rows(store.read(REJECTS).drop("reason"), skipped)
+    assert_same_rows(store.read(REJECTS).drop("reason", "path"), skipped)
     assert store.read(BIDS).count() == len(tables.archive)
 
 
