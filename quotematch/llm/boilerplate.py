@@ -80,8 +80,9 @@ def drop_boilerplate(
     end at LF and are compared without white space at their ends. Blank lines stay. A line counts
     once per page, and goes wherever the page has it; a page may thus end up empty.
 
-    Pages without a host are one site. Null and empty texts count as pages and are unchanged. Rows
-    without an id in `key` are left out, a repeated id is one page, and no pages give no rows.
+    Pages without a host are one site. Null and empty texts count as pages and are unchanged; long
+    ones are read whole. Rows without an id in `key` are left out, a repeated id is one page, and no
+    pages give no rows.
     """
     pages = one_per_id(pages, key)
     narrow = pages.select(key, host, "text").toDF("page", "host", "text")

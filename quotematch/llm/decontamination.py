@@ -246,8 +246,9 @@ def find_leaks(
     common subsequence, the `answer_share`, the latent `cosine`, and the word at which it `start`s.
     Of equal passages the last is reported, and every copy of a leaking text has its own rows.
 
-    Null and empty texts, on either side, match nothing. Rows without an id are left out, a repeated
-    id counts once, other columns are ignored, and an empty table on either side gives no rows.
+    Null and empty texts, on either side, match nothing, and long ones are searched whole. Rows
+    without an id are left out, a repeated id counts once, other columns are ignored, and an empty
+    table on either side gives no rows.
     """
     docs = one_per_id(docs)
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")

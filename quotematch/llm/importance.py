@@ -111,8 +111,9 @@ def resample(
     its `rank` by key, and whether it is `selected`. The noise is a hash of the seed and the id, so
     reruns and retried tasks agree. Equal keys go by id. Without target text all weights are equal.
 
-    Null and empty texts have no weight, rank last and are never selected. Rows without an id are
-    left out, a repeated id gives one row, other columns are ignored, and no documents give no rows.
+    Null and empty texts have no weight, rank last and are never selected; long ones count whole.
+    Rows without an id are left out, a repeated id gives one row, other columns are ignored, and no
+    documents give no rows.
     """
     return _top(_ranked(one_per_id(docs), one_per_id(target), settings), k)
 

@@ -83,9 +83,10 @@ def plan_mix(
     corpus has. A row has `doc_id`, `source`, `size` and `source_size` in words, the source's
     `target`, and the document's `copies`, which never exceed `max_epochs` rounded up.
 
-    Null is a source like any other. Null and empty texts have size 0. Equal draws go by id, and
-    the result depends on `seed` but not on how the rows are partitioned. Rows without an id are
-    left out, a repeated id gives one row, other columns are ignored, and no documents give no rows.
+    Null is a source like any other. Null and empty texts have size 0, and long ones are never cut.
+    Equal draws go by id, and the result depends on `seed` but not on how the rows are partitioned.
+    Rows without an id are left out, a repeated id gives one row, other columns are ignored, and no
+    documents give no rows.
     """
     size = F.size(words("text")).cast("bigint").alias("size")
     sized = materialize(one_per_id(docs).select("doc_id", _source_key(), size))

@@ -115,8 +115,8 @@ def find_secrets(
     does not hold the secrets themselves, and can be passed to `spans.redact`. Without a stored
     `trigram_index`, only the postings that the rules ask for are made.
 
-    Null and empty texts have no rows. Rows without an id are left out, a repeated id is one
-    document, other columns are ignored, and no documents give no rows.
+    Null and empty texts have no rows, and long ones are searched whole. Rows without an id are left
+    out, a repeated id is one document, other columns are ignored, and no documents give no rows.
     """
     patterns = {rule.kind: rule.pattern for rule in rules}
     if not rules or len(patterns) < len(rules):

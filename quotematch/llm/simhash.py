@@ -5,6 +5,7 @@ the radius agree on at least one of a few bit masks, so they are dealt into shar
 bits and only ever searched for within a shard. Each shard becomes one BK-tree, or several of
 bounded size if it is crowded. A tree is searched by its own members where it lies; the trees of a
 crowded shard are also broadcast to the shard's other members, or shuffled if they are too many.
+The whole forest is never broadcast, as that would gather every fingerprint in one place.
 """
 
 import math
@@ -144,8 +145,9 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 3)
 
     A bit of the fingerprint is set if it is in more than half of the XXH64 hashes of the text's
     shingles, with A to Z in lower case; a tie gives 0. A text shorter than a shingle is one
-    shingle. Null and empty texts have the fingerprint 0 and form a group. Rows without an id are
-    left out, a repeated id gives one row, other columns are ignored, and no documents give no rows.
+    shingle, and a long one counts whole. Null and empty texts have the fingerprint 0 and form a
+    group. Rows without an id are left out, a repeated id gives one row, other columns are ignored,
+    and no documents give no rows.
     """
     return link_fingerprints(materialize(_fingerprints(one_per_id(docs), shingle_words)), radius)
 

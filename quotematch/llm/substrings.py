@@ -233,9 +233,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, seed_words: int = 8) ->
     """`doc_id`, the `text` without the runs of `find_repeats`, `n_words` before and `n_removed`.
 
     A removed word takes the white space after it along; all else stays as it is. Null, empty and
-    short texts are unchanged, and of equal texts the one with the smallest id is. Rows without an
-    id are left out, a repeated id is one document, other columns are ignored, and no documents
-    give no rows.
+    short texts are unchanged, and of equal texts the one with the smallest id is. Long texts are
+    searched whole. Rows without an id are left out, a repeated id is one document, other columns
+    are ignored, and no documents give no rows.
     """
     docs = _texts(docs)
     runs = (

@@ -79,9 +79,9 @@ def piece_count(word: bytes, automaton: Automaton) -> int:
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`doc_id`, `n_words`, `n_tokens` and `n_unknown` of every document, without a shuffle.
 
-    A word that the pieces cannot spell is one token, and is counted in `n_unknown`. Words have no
-    length limit. Null and empty texts count zero. Rows without an id are left out, a repeated id
-    gives one row, other columns are ignored, and no documents give no rows.
+    A word that the pieces cannot spell is one token, and is counted in `n_unknown`. Neither words
+    nor texts have a length limit. Null and empty texts count zero. Rows without an id are left out,
+    a repeated id gives one row, other columns are ignored, and no documents give no rows.
     """
     automaton = build_automaton(vocabulary)
     if len(automaton[0]) * _NODE_BYTES > Limit.BROADCAST_BYTES.default:

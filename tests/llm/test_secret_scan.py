@@ -65,7 +65,7 @@ PATTERNS = st.recursive(
 TEXTS = ["".join(random.Random(seed).choices(["a", "b", "ab", "Abé", "bab"], k=12)) for seed in range(60)]
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=400, deadline=None, derandomize=True)
 @given(PATTERNS)
 def test_a_query_never_holds_back_a_match(pattern):
     query = required_trigrams(pattern)

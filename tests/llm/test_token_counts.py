@@ -42,7 +42,7 @@ def test_a_failure_pops_several_pieces_at_once():
 PIECE_SETS = st.frozensets(st.text("abc", min_size=1, max_size=5).map(str.encode), max_size=14)
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(PIECE_SETS, PIECE_SETS, st.lists(st.text("abc", min_size=1, max_size=12).map(str.encode)))
 def test_the_automaton_agrees_with_greedy_matching(initial, continuing, words):
     vocabulary = Vocabulary(initial, continuing)
