@@ -23,7 +23,7 @@ from quotematch.operators.scoring import (
     MatchSettings,
 )
 from quotematch.operators.skew import grid_join, lookup, sorted_evenly
-from quotematch.operators.vector_join import VectorIndex, in_named_cells
+from quotematch.operators.vector_join import VectorIndex, named_cell
 from quotematch.session import concurrently, materialize
 
 DISPLAY_PLACES = 4
@@ -56,9 +56,18 @@ def encode_requests(items: DataFrame, encoder: Encoder) -> DataFrame:
     return encoder.embed_text(requests, "name", packed=True).drop("name")
 
 
-def in_region_cell(requests: DataFrame) -> DataFrame:
-    """Requests with a region meet only the products of that origin, the others all of them."""
-    return in_named_cells(F.col("region"))(requests)
+def region_cell() -> Column:
+    """The cell of a bundle of requests: that of their region if they share one, else the common one.
+
+    A name that is wanted in several regions costs less if it meets the whole catalog once.
+    """
+    regions = F.array_distinct("members.region")
+    return named_cell(F.when(F.size(regions) == 1, regions[0]).otherwise(""))
+
+
+def _in_origin_cell_too(offers: DataFrame) -> DataFrame:
+    cells = F.array(named_cell(F.lit("")), named_cell(F.col("origin")))
+    return offers.withColumn("cells", F.array_distinct(cells))
 
 
 def for_each_item(
@@ -105,14 +114,13 @@ class Matcher:
             *present(products, "offered_at"),
             "embedding",
         )
-        cells = in_named_cells(F.lit(""), F.col("origin"))
-        self.index = VectorIndex(offers, encoder.dimension, cells, all_in_common=True)
+        self.index = VectorIndex(offers, encoder.dimension, _in_origin_cell_too, all_in_common=True)
         self._kernel = partial(HybridSearch, settings, "request_key")
         self._schema = StructType.fromDDL(f"request_key binary, {SCORE_COLUMNS}")
 
     def search(self, requests: DataFrame) -> DataFrame:
         """The matches of encoded requests: `request_key`, `product_id`, scores and rank."""
-        found = self.index.search(requests, self._kernel, self._schema, in_region_cell)
+        found = self.index.search(requests, self._kernel, self._schema, bundle_cell=region_cell())
         return self.index.merge_ranks(found, "request_key", best_first(), self.settings.top_k)
 
     def by_request(self, items: DataFrame) -> DataFrame:

@@ -139,18 +139,25 @@ class HybridSearch:
     def near_pairs(
         self, requests: VectorBlock, wanted: TrigramSets
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Region by region, the pairs whose rough cosine reaches what their request needs."""
+        """The pairs within each request's region whose rough cosine reaches what the request needs.
+
+        A vector is multiplied once: by its region's offers if all its requests name the same one.
+        """
         floor = self._settings.cosine_floor
         floors = np.where(wanted.has_any(), floor(pn_score=1), floor(pn_score=0))
         anywhere = len(self._origins)
         named = pc.index_in(requests.rows["region"], self._origins).fill_null(-1).to_numpy()
         regions = np.where(pc.equal(requests.rows["region"], "").to_numpy(), anywhere, named)
-        for region in np.unique(regions[regions >= 0]):
-            asking = np.flatnonzero(regions == region)
-            offering = np.flatnonzero((self._origin == region) | (region == anywhere))
+        ends = [end.reduceat(regions, requests.starts) for end in (np.minimum, np.maximum)]
+        scopes = np.where(np.equal(*ends), ends[0], anywhere)[requests.slots]
+        for scope in np.unique(scopes[regions >= 0]):
+            asking = np.flatnonzero((scopes == scope) & (regions >= 0))
+            offering = np.flatnonzero((self._origin == scope) | (scope == anywhere))
             pairs = requests.subset(asking).near_pairs(self._offers.subset(offering), floors[asking])
             for request, offer, rough in pairs:
-                yield asking[request], offering[offer], rough
+                request, offer = asking[request], offering[offer]
+                kept = (regions[request] == anywhere) | (regions[request] == self._origin[offer])
+                yield request[kept], offer[kept], rough[kept]
 
     def _scores(
         self, requests: VectorBlock, wanted: TrigramSets, request: np.ndarray, offer: np.ndarray

@@ -42,11 +42,9 @@ def in_one_cell(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cells", F.array(F.lit(_COMMON_CELL).cast("bigint")))
 
 
-def in_named_cells(*names: Column) -> CellRule:
-    """Put each row in the cells of these names. The empty name is the cell of `in_one_cell`."""
-    cells = (F.when(name == "", _COMMON_CELL).otherwise(F.xxhash64(name)) for name in names)
-    distinct = F.array_distinct(F.array(*cells))
-    return lambda rows: rows.withColumn("cells", distinct)
+def named_cell(name: Column) -> Column:
+    """The cell of this name. That of the empty name is the cell of `in_one_cell`."""
+    return F.when(name == "", _COMMON_CELL).otherwise(F.xxhash64(name))
 
 
 def by_vector(rows: DataFrame) -> DataFrame:
@@ -203,16 +201,23 @@ class VectorIndex:
         return rows.sparkSession.sparkContext.broadcast(bundles)
 
     def search(
-        self, probes: DataFrame, kernel: Kernel, schema: StructType, cells: CellRule = in_one_cell
+        self,
+        probes: DataFrame,
+        kernel: Kernel,
+        schema: StructType,
+        cells: CellRule = in_one_cell,
+        bundle_cell: Column | None = None,
     ) -> DataFrame:
         """What the kernel finds for probes, which are rows with an `embedding` or stored bundles.
 
-        It is fastest when probes with equal vectors lie next to each other.
+        It is fastest when probes with equal vectors lie next to each other. `bundle_cell` moves each
+        bundle of probes to a cell that is chosen by all its `members`.
         """
         indexed, dimension = self.prepare(), self.dimension
         if isinstance(indexed, DataFrame):
             if not _is_bundled(probes):
-                probes = materialize(bundle(cells(probes), dimension))
+                cell = F.col("cell") if bundle_cell is None else bundle_cell
+                probes = materialize(bundle(cells(probes), dimension).withColumn("cell", cell))
             return tile_join(probes, indexed, kernel, schema, dimension)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

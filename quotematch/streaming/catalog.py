@@ -10,11 +10,11 @@ from quotematch.operators.matching import (
     display_score,
     encode_requests,
     for_each_item,
-    in_region_cell,
+    region_cell,
 )
 from quotematch.operators.scoring import DEFAULT_SETTINGS, MatchSettings
 from quotematch.operators.skew import absent_from, top_per_group
-from quotematch.operators.vector_join import bundle
+from quotematch.operators.vector_join import bundle, in_one_cell
 from quotematch.plans.catalog import load_catalog
 from quotematch.schemas import CURRENT_MATCHES, ITEM_MATCHES, SUPPLIERS
 from quotematch.session import materialize
@@ -61,7 +61,8 @@ def stream_refresh_matches(
     """
     if settings.top_k is None:
         raise ValueError("Matches can be kept current only for a fixed top_k.")
-    requests = materialize(bundle(in_region_cell(encode_requests(items, encoder)), encoder.dimension))
+    bundles = bundle(in_one_cell(encode_requests(items, encoder)), encoder.dimension)
+    requests = materialize(bundles.withColumn("cell", region_cell()))
     columns = ["item_id", "product_id", "hybrid_score"]
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
