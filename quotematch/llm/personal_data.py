@@ -35,7 +35,8 @@ def _labelled_by_marks(marked: DataFrame) -> DataFrame:
     keys = ["doc_id", "kind", "start", "end"]
     marks = marked.select("doc_id", F.inline("marks")).select(*keys).distinct()
     candidates, _ = propose(marked.select("doc_id", "text"))
-    return candidates.join(marks.withColumn("label", F.lit(True)), keys, "left").fillna(False, ["label"])
+    labelled = candidates.join(marks.withColumn("label", F.lit(True)), keys, "left")
+    return materialize(labelled.fillna(False, ["label"]))
 
 
 def _labelled_by_validation(candidates: DataFrame) -> DataFrame:
@@ -49,11 +50,16 @@ def _labelled_by_validation(candidates: DataFrame) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, features: list[str], rows: int) -> np.ndarray:
-    """Up to so many rows, chosen by hash: whether held out, the kind's number, label and features."""
+    """Up to so many rows, chosen by hash: whether held out, the kind's number, label and features.
+
+    Rows are thinned by their hash first, or else every task would send as many as are wanted.
+    """
     is_held_out = F.pmod(F.xxhash64("doc_id"), 4) == 0
     kind = F.array_position(F.lit(list(KINDS)), F.col("kind")) - 1
     columns = [column.cast("int") for column in (is_held_out, kind, F.col("label"))]
-    chosen = labelled.orderBy(F.xxhash64("doc_id", "rule", "start")).limit(rows)
+    draw = F.xxhash64("doc_id", "rule", "start")
+    thinned = labelled.where(F.pmod(draw, max(labelled.count(), 1)) < rows)
+    chosen = thinned.orderBy(draw).limit(rows)
     collected = chosen.select(*columns, *features).collect()
     return np.array(collected, np.int64).reshape(-1, len(columns) + len(features))
 
