@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotematch.functions.values import let
 
 # Comments, scripts and styles with their content, then any other tag or declaration.
-_MARKUP = r"(?is)<!--.*?-->|<(script|style)(?=[\s/>])[^>]*+>.*?</\1\s*+>|<[a-z/!?][^>]*+>"
+_MARKUP = r"<(?is:!--.*?-->|(script|style)(?=[\s/>])[^>]*+>.*?</\1\s*+>|[a-z/!?][^>]*+>)"
 
 # HTML reads the references &#128; to &#159; as bytes of Windows-1252.
 _CONTROL_BYTES = range(0x80, 0xA0)
