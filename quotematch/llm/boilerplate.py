@@ -15,6 +15,8 @@ from quotematch.llm.corpus import one_per_id, unused_name
 from quotematch.operators.skew import broadcast_if_small, lookup_summary
 from quotematch.session import distil, materialize
 
+_BLANKS = " \t\r\v\f"
+
 # The HTML elements that begin and end a line of text.
 _BLOCK_ELEMENTS = (
     "address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|footer|form|h[1-6]|header|hr|li|"
@@ -29,7 +31,9 @@ def host_of(url: Column | str) -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r\v\f"))
+    """`btrim` reads a whole line, so it is kept from the many that have nothing to trim."""
+    is_padded = F.greatest(*(line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
 def page_text(html: Column | str) -> Column:
