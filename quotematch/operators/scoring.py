@@ -18,6 +18,9 @@ SCORE_COLUMNS = (
     "boosted_score double, match_rank int"
 )
 
+# Copying an offer's vector out of a block takes about as long as multiplying it by this many.
+_WORTH_A_COPY = 400
+
 
 @dataclass(frozen=True)
 class MatchSettings:
@@ -141,7 +144,8 @@ class HybridSearch:
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The pairs within each request's region whose rough cosine reaches what the request needs.
 
-        A vector is multiplied once: by its region's offers if all its requests name the same one.
+        A vector is multiplied once: by a copy of its region's offers if it is one of many that
+        are wanted in that region alone, and otherwise by all.
         """
         floor = self._settings.cosine_floor
         floors = np.where(wanted.has_any(), floor(pn_score=1), floor(pn_score=0))
@@ -149,7 +153,10 @@ class HybridSearch:
         named = pc.index_in(requests.rows["region"], self._origins).fill_null(-1).to_numpy()
         regions = np.where(pc.equal(requests.rows["region"], "").to_numpy(), anywhere, named)
         ends = [end.reduceat(regions, requests.starts) for end in (np.minimum, np.maximum)]
-        scopes = np.where(np.equal(*ends), ends[0], anywhere)[requests.slots]
+        own, which, counts = np.unique(
+            np.where(np.equal(*ends), ends[0], anywhere), return_inverse=True, return_counts=True
+        )
+        scopes = np.where(counts >= _WORTH_A_COPY, own, anywhere)[which][requests.slots]
         for scope in np.unique(scopes[regions >= 0]):
             asking = np.flatnonzero((scopes == scope) & (regions >= 0))
             offering = np.flatnonzero((self._origin == scope) | (scope == anywhere))

@@ -126,8 +126,9 @@ def test_regions_and_floors_rule_out_pairs_before_they_are_scored():
         vectors = pa.array([[math.cos(a), math.sin(a)] for a in angles], pa.list_(pa.float32()))
         return VectorBlock.of(pa.table(columns | {"embedding": vectors}), 2)
 
-    def compared(part_words, region):
-        requests = block([0], key=[0], part_words=pa.array([part_words], pa.string()), region=[region])
+    def compared(part_words, region, count=1):
+        parts, near_zero = pa.array([part_words] * count, pa.string()), [n / 1e5 for n in range(count)]
+        requests = block(near_zero, key=range(count), part_words=parts, region=[region] * count)
         pairs = kernel.near_pairs(requests, TrigramSets(requests.rows["part_words"]))
         return sum(len(offer) for _, offer, _ in pairs)
 
@@ -136,6 +137,7 @@ def test_regions_and_floors_rule_out_pairs_before_they_are_scored():
     kernel = HybridSearch(MatchSettings(), "key", offers)
     assert [compared("  a ", region) for region in ("", "X", "Z")] == [4, 2, 0]
     assert [compared(None, region) for region in ("", "X", "Z")] == [2, 1, 0]
+    assert [compared("  a ", region, 500) for region in ("", "Y", "Z")] == [2000, 1000, 0]
 
 
 def test_a_tile_of_one_hot_name_gives_all_its_pairs_without_holding_them(spark):
