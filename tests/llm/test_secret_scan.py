@@ -85,7 +85,7 @@ def test_patterns_without_sure_trigrams_are_scanned(pattern):
 
 
 def test_the_index_has_every_trigram_and_serves_new_rules(table):
-    rows = [(1, "x" * 510 + "PIN:é42"), (2, "pin"), (3, "ab"), (4, None), (5, "y" * 511 + "pin:77")]
+    rows = [(1, "x" * 510 + "PIN:4é2"), (2, "pin"), (3, "ab"), (4, None), (5, "y" * 511 + "pin:77")]
     index = trigram_index(table(rows))
     folded = {doc_id: fold(text or "") for doc_id, text in rows}
     postings = {
