@@ -5,22 +5,28 @@ that show what is wanted, and one over the whole raw corpus. A document's import
 ratio of its probabilities under the two. Adding Gumbel noise to the log weights and keeping the k
 greatest draws k documents without replacement in proportion to their weights (Xie et al., "Data
 selection for language models via importance resampling", 2023).
+
+A few insults in fluent prose hardly move that ratio. Where documents are labelled toxic, target and
+raw text are therefore also modelled by their use of the words that mark those documents, and the
+weight is the product of both ratios.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotematch.llm.corpus import as_bytes, one_per_id, only, seeded_uniform, slices
+from quotematch.llm.corpus import as_bytes, attach, one_per_id, seeded_uniform, slices
+from quotematch.llm.markers import NO_MARKERS, find_markers, marker_numbers
 from quotematch.llm.task_sums import sum_over_tasks
 from quotematch.llm.word_hashes import hash_ngrams, hash_words, positions
 from quotematch.operators.numbering import with_ids
-from quotematch.session import concurrently, materialize
+from quotematch.session import concurrently, distil, materialize
 
 # This share of the good labels is kept out of the target, to show where unseen good documents rank.
 _HELD_OUT = 0.25
@@ -28,10 +34,17 @@ _HELD_OUT = 0.25
 # The number of draws is chosen among this many equal steps through the ranking.
 _STEPS = 1000
 
+# The target model of markers has this much of the raw one mixed in, which is their lowest ratio.
+_RAW_SHARE = 0.01
+
+# From texts to the text and the bucket of each of their features, and to their log weights.
+_Features = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
+_Weigher = Callable[[list[bytes]], np.ndarray]
+
 
 @dataclass(frozen=True)
 class ResamplingSettings:
-    # The size of each model, and so of all that is collected and broadcast: 8 bytes per bucket.
+    # The size of a model and the most markers, which bounds all that is collected and broadcast.
     buckets: int = 1 << 18
     # A pseudo-count that draws the ratio of a rarely seen bucket towards 1.
     smoothing: float = 5.0
@@ -40,6 +53,13 @@ class ResamplingSettings:
     # When labels decide how many to draw, losing a good document costs as much as this many bad ones.
     loss_cost: float = 3.0
     seed: int = 0
+    # A marker is so many times as common in toxic as in target documents, by this log-likelihood ratio.
+    marker_lift: float = 30.0
+    marker_evidence: float = 9.0
+    # Fewer uses of markers than this may be chance or a quotation, and leave a weight as it is.
+    min_markers: int = 2
+    # The length at which markers are weighed. One in a hundred words then counts about as much as junk.
+    nominal_words: int = 4096
 
 
 def hashed_ngrams(texts: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,43 +76,79 @@ def hashed_ngrams(texts: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate([row, row[1:][follows]]), ((grams >> 32) * buckets >> 32).view(np.int64)
 
 
-def count_ngrams(docs: DataFrame, buckets: int) -> np.ndarray:
-    """How many n-grams of all the texts fall into each bucket. A task shuffles only its totals."""
+def _count(docs: DataFrame, features: _Features, buckets: int) -> np.ndarray:
+    """How many features of all the texts fall into each bucket. A task shuffles only its totals."""
 
     def count(totals: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         for batch in slices(batches):
-            np.add.at(totals, hashed_ngrams(batch["text"].to_pylist(), buckets)[1], 1)
+            np.add.at(totals, features(batch["text"].to_pylist())[1], 1)
 
     return sum_over_tasks(as_bytes(docs), count, (buckets,), np.int64)
 
 
-def log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float) -> np.ndarray:
-    """Per bucket, the log of its probability in the target model over that in the raw model."""
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    return np.log((target + smoothing) / (expected + smoothing))
+def _models(
+    docs: DataFrame, target: DataFrame, features: _Features, buckets: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per bucket, its count in the target, and the count that the raw model expects there."""
+    observed, raw = concurrently(
+        docs.sparkSession, *(partial(_count, part, features, buckets) for part in (target, docs))
+    )
+    return observed, raw * (observed.sum() / max(raw.sum(), 1))
+
+
+def _by_ngrams(docs: DataFrame, target: DataFrame, settings: ResamplingSettings) -> _Weigher:
+    """Log weights under the models of all n-grams. They are NaN for texts without words."""
+    features = partial(hashed_ngrams, buckets=settings.buckets)
+    observed, expected = _models(docs, target, features, settings.buckets)
+    ratios = (observed + settings.smoothing) / (expected + settings.smoothing)
+    shared = docs.sparkSession.sparkContext.broadcast(np.log(ratios))
+
+    def weigh(texts: list[bytes]) -> np.ndarray:
+        row, bucket = features(texts)
+        ngrams = np.bincount(row, minlength=len(texts))
+        mean = np.bincount(row, shared.value[bucket], len(texts)) / np.where(ngrams, ngrams, np.nan)
+        return mean * settings.nominal_ngrams
+
+    return weigh
 
 
-def _weighed(docs: DataFrame, ratios: np.ndarray, nominal_ngrams: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+def _by_markers(
+    docs: DataFrame, target: DataFrame, markers: np.ndarray, settings: ResamplingSettings
+) -> _Weigher:
+    """Log weights under models that have a bucket for each marker and one for all other words."""
+    features = partial(marker_numbers, markers=markers)
+    observed, expected = _models(docs, target, features, len(markers) + 1)
+    ratios = np.divide(observed, expected, out=np.ones(len(expected)), where=expected > 0)
+    shared = docs.sparkSession.sparkContext.broadcast(np.log(_RAW_SHARE + (1 - _RAW_SHARE) * ratios))
 
+    def weigh(texts: list[bytes]) -> np.ndarray:
+        row, bucket = features(texts)
+        words = np.bincount(row, minlength=len(texts))
+        marked = np.bincount(row[bucket > 0], minlength=len(texts))
+        mean = np.bincount(row, shared.value[bucket], len(texts)) / np.maximum(words, 1)
+        return np.where(marked >= settings.min_markers, mean * settings.nominal_words, 0.0)
+
+    return weigh
+
+
+def _weighed(docs: DataFrame, weighers: list[_Weigher]) -> DataFrame:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            row, bucket = hashed_ngrams(batch["text"].to_pylist(), len(shared.value))
-            ngrams = np.bincount(row, minlength=len(batch))
-            mean = np.bincount(row, shared.value[bucket], len(batch)) / np.maximum(ngrams, 1)
-            weights = pa.array(mean * nominal_ngrams, mask=ngrams == 0)
+            texts = batch["text"].to_pylist()
+            total = sum(weigher(texts) for weigher in weighers)
+            weights = pa.array(total, mask=np.isnan(total))
             yield pa.record_batch({"doc_id": batch["doc_id"], "log_weight": weights})
 
     return as_bytes(docs).mapInArrow(weigh, "doc_id bigint, log_weight double")
 
 
-def _ranked(docs: DataFrame, target: DataFrame, settings: ResamplingSettings) -> DataFrame:
-    counts = concurrently(
-        docs.sparkSession,
-        lambda: count_ngrams(target, settings.buckets),
-        lambda: count_ngrams(docs, settings.buckets),
-    )
-    weighed = _weighed(docs, log_ratios(*counts, settings.smoothing), settings.nominal_ngrams)
+def _ranked(
+    docs: DataFrame, target: DataFrame, settings: ResamplingSettings, markers: np.ndarray = NO_MARKERS
+) -> DataFrame:
+    fits = [partial(_by_ngrams, docs, target, settings)]
+    if len(markers):
+        fits.append(partial(_by_markers, docs, target, markers, settings))
+    weighed = _weighed(docs, concurrently(docs.sparkSession, *fits))
     gumbel = -F.log(-F.log(seeded_uniform(f"resample {settings.seed}")))
     keyed = materialize(weighed.withColumn("key", F.col("log_weight") + gumbel))
     return with_ids(keyed, [F.desc_nulls_last("key"), "doc_id"], after=0).withColumnRenamed("id", "rank")
@@ -118,6 +174,16 @@ def resample(
     return _top(_ranked(one_per_id(docs), one_per_id(target), settings), k)
 
 
+def _ranked_by_examples(docs: DataFrame, examples: DataFrame, settings: ResamplingSettings) -> DataFrame:
+    """Rank towards the examples that are not toxic. Their texts are fetched from the corpus once."""
+    texts = materialize(attach(docs.select("doc_id", "text"), examples, "inner"))
+    target, toxic = texts.where("NOT is_toxic"), texts.where("is_toxic")
+    markers = find_markers(
+        toxic, target, 1 / settings.buckets, settings.marker_lift, settings.marker_evidence
+    )
+    return _ranked(docs, target, settings, markers)
+
+
 def _best_count(ranked: DataFrame, gains: DataFrame) -> int:
     """The greatest number of draws at which the `gain` of the labelled documents adds up highest."""
     step = max(math.ceil(ranked.count() / _STEPS), 1)
@@ -136,17 +202,21 @@ def select_by_labels(
     So many are drawn that the good labels are best told from the others. A null `quality` is no
     label, a bad label outweighs a good one of the same document, and labels of absent documents
     are ignored. Without any good label there is no target, and every text with words is selected.
+    Toxic documents are told by the markers that the labelled ones share, so a kind of abuse or a
+    language with only a handful of labels is not recognized.
     """
     docs = one_per_id(docs)
-    is_good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    is_toxic = F.col("toxic").eqNullSafe(1)
+    is_good = (F.col("quality") == 1) & ~is_toxic
     verdicts = materialize(
         labels.where("quality IS NOT NULL")
         .groupBy("doc_id")
-        .agg(F.every(is_good).alias("is_good"))
+        .agg(F.every(is_good).alias("is_good"), F.some(is_toxic).alias("is_toxic"))
         .join(docs.select("doc_id").hint("merge"), "doc_id", "left_semi")
     )
     in_target = F.col("is_good") & (seeded_uniform(f"hold out {settings.seed}") > _HELD_OUT)
-    ranked = _ranked(docs, only(docs, verdicts.where(in_target)), settings)
+    examples = verdicts.where(in_target | F.col("is_toxic")).select("doc_id", "is_toxic")
+    ranked = distil(docs.sparkSession, partial(_ranked_by_examples, docs, examples, settings))
     if verdicts.where(in_target).isEmpty():
         return _top(ranked, ranked.count())
     gain = F.when(in_target, settings.loss_cost).when(F.col("is_good"), settings.loss_cost / _HELD_OUT)

@@ -11,16 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from quotematch.llm.randomized_svd import SparseRows
-from quotematch.llm.word_hashes import hash_words, positions
+from quotematch.llm.word_hashes import hash_folded_words, positions
 
 # A text is cut into strips, and a passage is two neighbouring strips. So any run of 17 words lies
 # wholly within some passage, and the words of a passage have one bit each in a 32-bit integer.
 STRIP_WORDS = 16
 PASSAGE_WORDS = 2 * STRIP_WORDS
 
-_ASCII_FOLDED = bytes(
-    byte if byte > 127 else ord(chr(byte).lower() if chr(byte).isalnum() else " ") for byte in range(256)
-)
 _OTHER_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
 _UNSPACED_SCRIPT = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 
@@ -29,7 +26,7 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """`hash_words` without case and punctuation. In scripts without spaces a character is a word."""
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATOR, " ")
     texts = pc.replace_substring_regex(texts, _UNSPACED_SCRIPT, r" \0 ").cast(pa.binary())
-    return hash_words([text.translate(_ASCII_FOLDED) for text in texts.to_pylist()])
+    return hash_folded_words(texts.to_pylist())
 
 
 def as_terms(texts: pa.Array, vocabulary: np.ndarray) -> list[np.ndarray]:

@@ -3,6 +3,9 @@
 import numpy as np
 
 _IS_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
+_ASCII_FOLDED = bytes(
+    byte if byte > 127 else ord(chr(byte).lower() if chr(byte).isalnum() else " ") for byte in range(256)
+)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -46,6 +49,11 @@ def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
 
 
+def hash_folded_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """`hash_words` with A to Z in lower case, and with ASCII punctuation read as white space."""
+    return hash_words([text.translate(_ASCII_FOLDED) for text in texts])
+
+
 def hash_ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     """The hash of every `n` consecutive words, by the position of the first."""
     count = max(len(hashes) - n + 1, 0)
