@@ -65,7 +65,6 @@ def test_the_report_strips_a_hosts_footer(spark, table, tmp_path):
     ]
     rows += [(6, "http://b.example/", "<p>&copy; A"), (7, None, None), rows[0]]
     table(rows, PAGES.ddl).write.parquet(f"{tmp_path}/pages.parquet")
-    expected = {
-        number: (f"story {number}", 2, 1) for number in range(6)
-    } | {6: ("© A", 1, 0), 7: (None, 0, 0)}
+    expected = {number: (f"story {number}", 2, 1) for number in range(6)}
+    expected |= {6: ("© A", 1, 0), 7: (None, 0, 0)}
     assert keyed(queries.page_content(spark, str(tmp_path)), "text", "n_lines", "n_dropped") == expected

@@ -111,9 +111,8 @@ def test_validated_spans_are_those_of_the_plain_patterns(spans):
 def test_the_model_adds_other_formats_and_leaves_look_alikes(docs, spans):
     redacted = redact(docs, spans)
     texts = keyed(redacted, "text")
-    assert [
-        texts[number] for number in range(len(REDACTED) + len(HARMLESS))
-    ] == [*REDACTED.values(), *HARMLESS]
+    expected = [*REDACTED.values(), *HARMLESS]
+    assert [texts[number] for number in range(len(expected))] == expected
     assert by_id(odd_rows()).items() <= texts.items()
     assert redacted.columns == docs.columns
 

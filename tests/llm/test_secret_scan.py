@@ -93,9 +93,8 @@ def test_the_index_has_every_trigram_and_serves_new_rules(table):
     }
     assert sorted(map(tuple, index.collect())) == sorted(postings)
     rule = Rule("pin", "pin:[0-9]+")
-    assert keyed(
-        candidates(index, {"pin": required_trigrams(rule.pattern)}), "rules"
-    ) == {1: ["pin"], 5: ["pin"]}
+    likely = candidates(index, {"pin": required_trigrams(rule.pattern)})
+    assert keyed(likely, "rules") == {1: ["pin"], 5: ["pin"]}
     assert keyed(find_secrets(table(rows), [rule], index), "start", "end") == {5: (511, 517)}
 
 
@@ -120,9 +119,7 @@ def test_odd_rows_and_every_rule(table, at_any_size):
     texts += [
         "token=token: abcdefgh", "é token='" + "ab" * 12 + "' é", "f" * 100_000, "secret=abcdef " * 5000
     ]
-    rows = odd_rows() + list(enumerate(texts)) + list(
-        enumerate(OTHER_FORMATS.values(), 500)
-    ) + [(0, texts[0])]
+    rows = [*odd_rows(), *enumerate(texts), *enumerate(OTHER_FORMATS.values(), 500), (0, texts[0])]
     docs = with_clashing_columns(table(rows))
     spans = find_secrets(docs)
     found = sorted(map(tuple, spans.select("doc_id", "kind", "start", "end").collect()))
