@@ -8,10 +8,10 @@ from quotematch.operators.mail import with_message_id
 from quotematch.operators.skew import lookup
 from quotematch.plans.catalog import load_catalog
 from quotematch.plans.intake import Intake, log_entries, take_in
-from quotematch.schemas import MAIL_FILES, MESSAGE_LOG, PRICE_LISTS
+from quotematch.schemas import MAIL_FILES, MESSAGE_LOG, OTHER_FILES, PRICE_LISTS
 from quotematch.session import materialize, temporary_scratch
 from quotematch.sources.documents import BUILT_IN_READER, DocumentReader
-from quotematch.sources.files import read_mail
+from quotematch.sources.files import MAIL_SUFFIX, PRICE_LIST_SUFFIX, other_paths, read_mail
 from quotematch.sources.store import Store
 
 
@@ -36,14 +36,25 @@ def _mail_outcomes(mail: DataFrame, intake: Intake) -> DataFrame:
     return judged.withColumn("reason", reason)
 
 
+def _note_other_files(folder: str, store: Store) -> None:
+    unmet = other_paths(store.spark, folder).join(store.read(OTHER_FILES), "path", "left_anti")
+    if unmet.isEmpty():
+        return
+    reason = F.lit(f"the name ends in neither {MAIL_SUFFIX} nor {PRICE_LIST_SUFFIX}")
+    with store.run("other-files") as run:
+        run.append(OTHER_FILES, unmet.withColumns({"outcome": F.lit("unknown_kind"), "reason": reason}))
+
+
 def ingest_drop_folder(
     folder: str, store: Store, encoder: Encoder, reader: DocumentReader = BUILT_IN_READER
 ) -> None:
     """Load the folder's new .csv files into the catalog, and ingest its new .eml files.
 
     Each file's outcome is published together with what it added, so the job can be run again, or
-    restarted after a stop, and takes only files whose path or bytes it has not met.
+    restarted after a stop, and takes only files whose path or bytes it has not met. A file of any
+    other kind is not opened, and gets the outcome `unknown_kind`.
     """
+    _note_other_files(folder, store)
     load_catalog(folder, store, encoder)
     with temporary_scratch(store.spark):
         unmet = read_mail(store.spark, folder).join(store.read(MAIL_FILES), "mail_id", "left_anti")
@@ -61,6 +72,7 @@ def file_outcomes(store: Store) -> DataFrame:
     return (
         store.read(MAIL_FILES)
         .unionByName(store.read(PRICE_LISTS).dropna(subset="path"), allowMissingColumns=True)
+        .unionByName(store.read(OTHER_FILES), allowMissingColumns=True)
         .fillna(0, ["products_added"])
         .select("path", "outcome", "message_id", "products_added", "reason")
     )

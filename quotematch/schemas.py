@@ -94,6 +94,7 @@ MAIL_FILES = Table(
     "mail_id bigint, path string, outcome string, message_id string, reason string",
     ("mail_id",),
 )
+OTHER_FILES = Table("other_files", "path string, outcome string, reason string", ("path",))
 MESSAGES = Table(
     "messages",
     "message_id string, mail_id bigint, subject string, email_from string, email_to string, "

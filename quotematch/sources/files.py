@@ -18,9 +18,14 @@ from quotematch.sources.filesystem import Location
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+MAIL_SUFFIX = ".eml"
+PRICE_LIST_SUFFIX = ".csv"
+
 
 def file_options(suffix: str) -> dict[str, str]:
-    return {"pathGlobFilter": f"*{suffix}", "recursiveFileLookup": "true"}
+    """Reader options for the files at any depth that end in `suffix`, in upper or lower case."""
+    any_case = "".join(f"[{each.lower()}{each.upper()}]" if each.isalpha() else each for each in suffix)
+    return {"pathGlobFilter": f"*{any_case}", "recursiveFileLookup": "true"}
 
 
 def with_relative_paths(files: DataFrame, root: str) -> DataFrame:
@@ -93,12 +98,19 @@ def read_mail(
     spark: SparkSession, path: str, source_type: str | None = STRUCTURED_SOURCE_TYPE
 ) -> DataFrame:
     """The .eml files below `path`, with their bytes unchanged."""
-    return as_raw_mail(read_files(spark, path, ".eml"), source_type)
+    return as_raw_mail(read_files(spark, path, MAIL_SUFFIX), source_type)
 
 
 def read_price_lists(spark: SparkSession, path: str) -> DataFrame:
     """The .csv files below `path`, with their bytes unchanged."""
-    return as_catalog_files(read_files(spark, path, ".csv"))
+    return as_catalog_files(read_files(spark, path, PRICE_LIST_SUFFIX))
+
+
+def other_paths(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` of each file below `path` that is neither mail nor a price list. None is opened."""
+    name = F.lower("path")
+    is_known = name.endswith(MAIL_SUFFIX) | name.endswith(PRICE_LIST_SUFFIX)
+    return read_files(spark, path, "").select("path").where(~is_known)
 
 
 def write_files(files: DataFrame, folder: str) -> None:

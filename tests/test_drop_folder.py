@@ -18,11 +18,16 @@ FIRST_DAY = {
     "a/2.csv": (HEADER + b"n,p,c,9,2", "unknown_supplier", None, 0),
     "a/3.csv": (HEADER + b"\xff", "not_utf8", None, 0),
     "a/empty.csv": (b"", "no_records", None, 0),
+    "a/prices 100%+.xlsx": (b"PK", "unknown_kind", None, 0),
+    "a/empty 100%+": (b"", "unknown_kind", None, 0),
 }
 SECOND_DAY = {
     "b/2.eml": (eml("<one>"), "seen", "<one>", 0),
     "b/3.eml": (eml("<two>"), "ingested", "<two>", 0),
     "b/1.csv": FIRST_DAY["a/1.csv"],
+    "b/AGAIN.Eml": (eml("<one>"), "seen", "<one>", 0),
+    "b/PRICES.CSV": (HEADER + b"m,q,c,1,3", "loaded", None, 1),
+    "b/1.csv.zip": (b"PK", "unknown_kind", None, 0),
 }
 
 
@@ -47,7 +52,7 @@ def test_every_file_is_taken_once_and_accounted_for(spark, data, tmp_path, stopp
             for path, row in (FIRST_DAY | SECOND_DAY).items()
         ],
     )
-    assert (store.read(schemas.PRODUCTS).count(), store.read(schemas.MESSAGES).count()) == (2, 3)
+    assert (store.read(schemas.PRODUCTS).count(), store.read(schemas.MESSAGES).count()) == (3, 3)
     assert_same_rows(
         store.read(schemas.REJECTS).select("path", "stage"),
         [
@@ -55,6 +60,7 @@ def test_every_file_is_taken_once_and_accounted_for(spark, data, tmp_path, stopp
             ("a/3.eml", "mail"),
             ("a/1.csv", "catalog_row"),
             ("b/1.csv", "catalog_row"),
-        ]
-        + [("a/2.csv", "catalog_file"), ("a/3.csv", "catalog_file")],
+            ("a/2.csv", "catalog_file"),
+            ("a/3.csv", "catalog_file"),
+        ],
     )
