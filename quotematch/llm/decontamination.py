@@ -5,7 +5,8 @@
 2. A distributed randomized SVD of the TF-IDF passages of corpus and benchmark gives a latent space.
    The few benchmark passages are weighted up, since it is they that must be told apart there.
 3. Every passage of the corpus is projected, and is a candidate for each benchmark passage with
-   which it has a high cosine.
+   which it has a high cosine. The words around a short item drown its cosine, so an index of terms
+   adds all other pairs that could pass step 4. The result is that of checking every pair.
 4. A candidate is a leak if the longest common subsequence covers most of the benchmark passage, or
    about half of it while the item's answer stands nearby.
 
@@ -38,6 +39,7 @@ from quotematch.llm.passages import (
 )
 from quotematch.llm.randomized_svd import SparseRows, right_singular_vectors
 from quotematch.llm.task_sums import sum_over_tasks
+from quotematch.llm.term_index import TermIndex
 from quotematch.operators.frames import union_all
 from quotematch.session import distil, materialize
 
@@ -45,6 +47,9 @@ from quotematch.session import distil, materialize
 _PASSAGE_BLOCK = 512
 _CANDIDATE_BLOCK = 4096
 
+# Two ways of computing one cosine differ by less than this.
+_COSINE_ERROR = 1e-4
+
 _LEAKS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -160,15 +165,24 @@ def _directions(passages: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> np.
 
 
 def _candidates(
-    directions: np.ndarray, wanted: np.ndarray, min_cosine: float
+    directions: np.ndarray, wanted: np.ndarray, min_cosine: float, indexed: Iterator
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Corpus passages, benchmark passages and their cosines, a bounded number at a time."""
+    """Corpus passages, benchmark passages and their cosines, a bounded number at a time.
+
+    The pairs that reach `min_cosine` come first, and then the `indexed` ones that do not.
+    """
     for first in range(0, len(wanted), _PASSAGE_BLOCK):
         cosines = directions @ wanted[first : first + _PASSAGE_BLOCK].T
         close = np.flatnonzero(cosines >= min_cosine)
         for start in range(0, len(close), _CANDIDATE_BLOCK):
             own, other = np.divmod(close[start : start + _CANDIDATE_BLOCK], cosines.shape[1])
             yield own, other + first, cosines[own, other]
+    for pairs in indexed:
+        for start in range(0, len(pairs[0]), _CANDIDATE_BLOCK):
+            own, other = (side[start : start + _CANDIDATE_BLOCK] for side in pairs)
+            cosines = np.vecdot(directions[own], wanted[other])
+            is_new = cosines < min_cosine + _COSINE_ERROR
+            yield own[is_new], other[is_new], cosines[is_new]
 
 
 def _share_present(sought: np.ndarray, terms: np.ndarray, idf: np.ndarray) -> float:
@@ -223,11 +237,13 @@ def _leaks_of_shard(docs: DataFrame, shard: DataFrame, settings: LeakSettings) -
         fields, weights, projection = shared.value
         sought = _Items(**fields)
         wanted = _directions(sought.passages, weights, projection)
+        is_long = np.count_nonzero(sought.passages, axis=1, keepdims=True) >= settings.min_shared_words
+        by_terms = TermIndex.of(sought.passages * is_long, weights, settings.min_information)
         for batch in slices(batches, "terms"):
             texts, doc_ids = _decoded(batch, sought.passages.dtype), batch["doc_id"].to_pylist()
             cut = Passages.of(texts)
             directions = _directions(cut.terms(), weights, projection)
-            candidates = _candidates(directions, wanted, settings.min_cosine)
+            candidates = _candidates(directions, wanted, settings.min_cosine, by_terms.search(cut))
             leaks = _confirmed(texts, cut, candidates, sought, weights, settings)
             rows = [(doc_ids[text], item_id, *figures) for (text, item_id), figures in leaks.items()]
             if rows:

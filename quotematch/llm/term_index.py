@@ -1,0 +1,78 @@
+"""Finding every region of a corpus that has enough of the terms of a benchmark passage.
+
+A region is a passage with one more strip on both sides. The search may return a pair that has too
+little in common, but never misses one that has enough.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+from quotematch.llm.passages import Passages, term_counts
+from quotematch.llm.word_hashes import positions
+
+# About so many occurrences of terms are added up at a time.
+_HIT_BLOCK = 1 << 19
+
+_REGION_STRIPS = 4
+
+# Rounding must not lose a pair that has exactly what is needed.
+_TOLERANCE = 1e-6
+
+# The commonest terms of a passage are taken to be present, up to this part of what is needed.
+# They have most of the occurrences. The part decides how long the search takes, not what it finds.
+_GRANTED = 0.5
+
+
+@dataclass(frozen=True)
+class TermIndex:
+    """The weighted terms of benchmark passages, in order of passage, and the weight that each needs."""
+
+    passage: np.ndarray
+    term: np.ndarray
+    weight: np.ndarray
+    needed: np.ndarray
+    width: int
+
+    @classmethod
+    def of(cls, passages: np.ndarray, idf: np.ndarray, min_share: float) -> "TermIndex":
+        """An index for the regions that have `min_share` of the IDF of a passage's distinct terms."""
+        counts = term_counts(passages)
+        passage, place = positions(counts.sizes)
+        term = counts.columns[np.lexsort((idf[counts.columns], passage))]
+        share = idf[term] / np.bincount(passage, idf[term])[passage]
+        shares = np.zeros(passages.shape)
+        shares[passage, place] = share
+        is_granted = shares.cumsum(axis=1) < _GRANTED * min_share
+        rare = ~is_granted[passage, place]
+        needed = min_share - shares.sum(axis=1, where=is_granted)
+        return cls(passage[rare], term[rare], share[rare], needed, len(idf))
+
+    def search(self, cut: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Corpus passages and the benchmark passages that their regions may hold, block by block."""
+        strips = term_counts(cut.strips).transposed(self.width)
+        begins, hits = np.cumsum(strips.sizes) - strips.sizes, strips.sizes[self.term]
+        passage_at = np.full(len(cut.strips), -1)
+        passage_at[cut.first_strip] = np.arange(len(cut.first_strip))
+        block = (np.cumsum(np.bincount(self.passage, hits)) // _HIT_BLOCK)[self.passage]
+        for entries in np.split(np.arange(len(hits)), np.flatnonzero(np.diff(block)) + 1):
+            owner, place = positions(hits[entries])
+            entry = entries[owner]
+            cells = self.passage[entry] * len(cut.strips) + strips.columns[begins[self.term[entry]] + place]
+            other, first_strip = self._heavy_regions(cells, self.weight[entry], len(cut.strips))
+            own = passage_at[first_strip]
+            yield own[own >= 0], other[own >= 0]
+
+    def _heavy_regions(
+        self, cells: np.ndarray, weights: np.ndarray, strips: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """From weights in a table of benchmark passages by strips, the cells whose regions have enough."""
+        order = np.argsort(cells, kind="stable")
+        cells, totals = cells[order], np.append(0, np.cumsum(weights[order]))
+        ahead = totals[np.searchsorted(cells, cells + _REGION_STRIPS)] - totals[:-1]
+        # Only these can be the first hit in a region that has enough.
+        leading = np.unique(cells[ahead >= self.needed[cells // strips] - _TOLERANCE])
+        firsts = np.unique(np.maximum(leading[:, None] + 1 - np.arange(_REGION_STRIPS), 0))
+        low, high = totals[np.searchsorted(cells, [firsts - 1, firsts - 1 + _REGION_STRIPS])]
+        return np.divmod(firsts[high - low >= self.needed[firsts // strips] - _TOLERANCE], strips)

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from quotematch.llm import queries
+from quotematch.llm import queries, term_index
 from quotematch.llm.decontamination import LeakSettings, drop_leaks, find_leaks
 from quotematch.llm.passages import Passages, common_subsequence, tf_idf
 from quotematch.llm.randomized_svd import SparseRows, right_singular_vectors
@@ -89,6 +89,38 @@ def test_reworded_items_are_found_with_the_recall_of_checking_all_pairs(table):
     assert len(found) >= 0.95 * len(planted)
 
 
+def test_short_items_of_a_large_benchmark_are_found_as_by_checking_all_pairs(table):
+    items = [(number, prose(8 + number % 13, 500 + number)) for number in range(1500)]
+    rows = []
+    for number, text in items[:130]:
+        words = text.split()
+        if number % 2 and len(words) >= 10:
+            words[5::6] = ["other"] * len(words[5::6])
+        rows.append((number, " ".join([prose(number % 40, number), *words, prose(30, 200 + number)])))
+    docs, benchmark = table(rows), table(items, "item_id bigint, text string")
+    found = pairs(find_leaks(docs, benchmark))
+    assert found >= {(number, number) for number, _ in rows}
+    assert found == pairs(find_leaks(docs, benchmark, LeakSettings(min_cosine=-2)))
+
+
+@pytest.mark.parametrize("block", [50, 1 << 19])
+def test_the_index_misses_no_region_with_enough_information(monkeypatch, block):
+    monkeypatch.setattr(term_index, "_HIT_BLOCK", block)
+    draw = np.random.default_rng(0)
+    cut = Passages.of([draw.integers(0, 150, count) for count in range(0, 120, 7)])
+    passages = Passages.of([draw.integers(1, 150, count) for count in range(1, 50)]).terms()
+    idf = draw.random(150) + 0.1
+    enough = {
+        (own, other)
+        for own, region in enumerate(cut.terms(margin=1))
+        for other, terms in enumerate(np.setdiff1d(passage, [0]) for passage in passages)
+        if idf[np.intersect1d(terms, region)].sum() >= 0.45 * idf[terms].sum()
+    }
+    blocks = term_index.TermIndex.of(passages, idf, 0.45).search(cut)
+    found = {pair for own, other in blocks for pair in zip(own, other)}
+    assert enough and enough <= found
+
+
 def test_answers_odd_rows_and_a_benchmark_in_shards(table):
     question = (
         "Which river flows through the old capital of the northern kingdom "
