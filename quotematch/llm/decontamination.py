@@ -8,7 +8,8 @@
    which it has a high cosine. The words around a short item drown its cosine, so an index of terms
    adds all other pairs that could pass step 4. The result is that of checking every pair.
 4. A candidate is a leak if the longest common subsequence covers most of the benchmark passage, or
-   about half of it while the item's answer stands nearby.
+   about half of it while the item's answer stands nearby. So is an unbroken quotation of
+   `run_words` words, however long the item; an index of such runs finds them all.
 
 Only the benchmark is collected and broadcast. One that exceeds `shard_bytes` is searched for in
 several shards, one after another, which bounds its vocabulary, its vectors and the latent basis.
@@ -18,6 +19,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +36,13 @@ from quotematch.llm.passages import (
     as_terms,
     common_subsequence,
     plain_words,
+    quoted_terms,
     term_counts,
     tf_idf,
 )
 from quotematch.llm.randomized_svd import SparseRows, right_singular_vectors
 from quotematch.llm.task_sums import sum_over_tasks
-from quotematch.llm.term_index import TermIndex
+from quotematch.llm.term_index import RunIndex, TermIndex
 from quotematch.operators.frames import union_all
 from quotematch.session import distil, materialize
 
@@ -81,6 +84,8 @@ class LeakSettings:
     answer_words: int = 8
     shard_bytes: int = 1 << 20
     seed: int = 0
+    # So many words of an item in an unbroken run are a leak. Up to 17 always lie within one passage.
+    run_words: int = 13
 
 
 @dataclass(frozen=True)
@@ -192,6 +197,24 @@ def _share_present(sought: np.ndarray, terms: np.ndarray, idf: np.ndarray) -> fl
     return math.fsum(idf[list(present)]) / math.fsum(idf[list(distinct)])
 
 
+def _is_quoted(
+    passages: np.ndarray, regions: np.ndarray, shared: np.ndarray, idf: np.ndarray, settings: LeakSettings
+) -> np.ndarray:
+    """Whether each region, with `shared` words in order, has a telling run of its passage's words.
+
+    A run is a stock phrase if its terms have under `min_information` of the mean IDF of the others.
+    """
+    possible = np.flatnonzero(shared >= settings.run_words)
+    quotes = quoted_terms(passages[possible], regions[possible], settings.run_words)
+    has_run = quotes.any(axis=1)
+    is_quoted = np.zeros(len(passages), bool)
+    for pair, quote in zip(possible[has_run], quotes[has_run]):
+        inside = list(set(quote.tolist()) - {0})
+        others = list(set(passages[pair].tolist()) - {0, *inside})
+        is_quoted[pair] = not others or idf[inside].mean() >= settings.min_information * idf[others].mean()
+    return is_quoted
+
+
 def _confirmed(
     texts: list[np.ndarray],
     cut: Passages,
@@ -207,14 +230,16 @@ def _confirmed(
         shared = common_subsequence(passages, regions)
         overlaps = shared / np.maximum(np.count_nonzero(passages, axis=1), 1)
         is_alike = (shared >= settings.min_shared_words) & (overlaps >= settings.reworded_overlap)
-        for pair in np.flatnonzero(is_alike):
-            if _share_present(passages[pair], regions[pair], idf) < settings.min_information:
+        is_quoted = _is_quoted(passages, regions, shared, idf, settings)
+        for pair in np.flatnonzero(is_alike | is_quoted):
+            quoted = is_quoted[pair]
+            if not quoted and _share_present(passages[pair], regions[pair], idf) < settings.min_information:
                 continue
             text, start, item = cut.text[own[pair]], cut.start[own[pair]], items.owners[other[pair]]
             reach = items.lengths[item] + len(items.answers[item]) + STRIP_WORDS
             nearby = texts[text][max(start - STRIP_WORDS, 0) : start + PASSAGE_WORDS + reach]
             answered = _share_present(items.answers[item], nearby, idf)
-            if overlaps[pair] >= settings.copied_overlap or answered >= settings.min_answer_share:
+            if quoted or overlaps[pair] >= settings.copied_overlap or answered >= settings.min_answer_share:
                 key = text, items.ids[item]
                 figures = float(overlaps[pair]), answered, float(cosines[pair]), int(start)
                 best[key] = max(best.get(key, ()), figures)
@@ -239,11 +264,13 @@ def _leaks_of_shard(docs: DataFrame, shard: DataFrame, settings: LeakSettings) -
         wanted = _directions(sought.passages, weights, projection)
         is_long = np.count_nonzero(sought.passages, axis=1, keepdims=True) >= settings.min_shared_words
         by_terms = TermIndex.of(sought.passages * is_long, weights, settings.min_information)
+        by_runs = RunIndex.of(sought.passages, settings.run_words)
         for batch in slices(batches, "terms"):
             texts, doc_ids = _decoded(batch, sought.passages.dtype), batch["doc_id"].to_pylist()
             cut = Passages.of(texts)
             directions = _directions(cut.terms(), weights, projection)
-            candidates = _candidates(directions, wanted, settings.min_cosine, by_terms.search(cut))
+            indexed = chain(by_terms.search(cut), by_runs.search(cut))
+            candidates = _candidates(directions, wanted, settings.min_cosine, indexed)
             leaks = _confirmed(texts, cut, candidates, sought, weights, settings)
             rows = [(doc_ids[text], item_id, *figures) for (text, item_id), figures in leaks.items()]
             if rows:
@@ -255,7 +282,7 @@ def _leaks_of_shard(docs: DataFrame, shard: DataFrame, settings: LeakSettings) -
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
 ) -> DataFrame:
-    """One row for each document and benchmark item that it contains, copied or reworded.
+    """One row for each document and benchmark item that it contains, copied, reworded or excerpted.
 
     `benchmark` has `item_id`, `text` and optionally `answer`. Case and punctuation do not count.
     Beside `doc_id` and `item_id` stand the figures of the pair's best passage: the `overlap` of the

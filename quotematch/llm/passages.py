@@ -84,16 +84,33 @@ def tf_idf(passages: np.ndarray, idf: np.ndarray, length: float = 1.0) -> Sparse
     return SparseRows(counts.sizes, counts.columns, weights * np.repeat(length / norms, sizes))
 
 
+def _matches(passages: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """By place in the region and by row, a bit for each word of the passage that is the same term."""
+    equal = regions.T[:, :, None] == passages
+    matches = np.packbits(equal.ravel(), bitorder="little").view("<u4").reshape(regions.T.shape)
+    return matches * (regions.T != 0)
+
+
 def common_subsequence(passages: np.ndarray, regions: np.ndarray) -> np.ndarray:
     """Row by row, the length of the longest common subsequence of a passage and a region.
 
     One integer holds a whole row of the usual table (Hyyrö, "Bit-parallel LCS-length computation
     revisited", 2004).
     """
-    equal = regions.T[:, :, None] == passages
-    matches = np.packbits(equal.ravel(), bitorder="little").view("<u4").reshape(regions.T.shape)
     unmatched = np.full(len(passages), 2**PASSAGE_WORDS - 1, np.uint32)
-    for match in matches * (regions.T != 0):
+    for match in _matches(passages, regions):
         gained = unmatched & match
         unmatched = (unmatched + gained) | (unmatched - gained)
     return np.bitwise_count(~unmatched).astype(np.int64)
+
+
+def quoted_terms(passages: np.ndarray, regions: np.ndarray, run_words: int) -> np.ndarray:
+    """The passages with 0 for each word outside the runs of `run_words` that their regions have too."""
+    matches = np.pad(_matches(passages, regions), ((0, run_words), (0, 0)))
+    runs = matches[:-run_words].copy()
+    for offset in range(1, run_words):
+        runs &= matches[offset : offset - run_words] >> offset
+    quoted = np.bitwise_or.reduce(runs)
+    for _ in range(1, run_words):
+        quoted |= quoted << 1
+    return np.where(quoted[:, None] >> np.arange(PASSAGE_WORDS) & 1, passages, 0)

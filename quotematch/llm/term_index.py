@@ -1,16 +1,18 @@
-"""Finding every region of a corpus that has enough of the terms of a benchmark passage.
+"""Finding every region of a corpus that has enough terms of a benchmark passage, or a run of them.
 
 A region is a passage with one more strip on both sides. The search may return a pair that has too
 little in common, but never misses one that has enough.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from quotematch.llm.passages import Passages, term_counts
-from quotematch.llm.word_hashes import positions
+from quotematch.llm.word_hashes import hash_ngrams, positions
 
 # About so many occurrences of terms are added up at a time.
 _HIT_BLOCK = 1 << 19
@@ -76,3 +78,35 @@ class TermIndex:
         firsts = np.unique(np.maximum(leading[:, None] + 1 - np.arange(_REGION_STRIPS), 0))
         low, high = totals[np.searchsorted(cells, [firsts - 1, firsts - 1 + _REGION_STRIPS])]
         return np.divmod(firsts[high - low >= self.needed[firsts // strips] - _TOLERANCE], strips)
+
+
+def _runs(terms: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each unbroken run of so many terms starts, and its hash."""
+    gaps = np.append(0, np.cumsum(terms == 0))
+    starts = np.flatnonzero(gaps[words:] == gaps[:-words])
+    return starts, hash_ngrams(terms.astype(np.uint64), words)[starts]
+
+
+@dataclass(frozen=True)
+class RunIndex:
+    """A `TermIndex` whose terms are the numbered runs of `words` words, of which one is enough."""
+
+    words: int
+    hashes: np.ndarray
+    index: TermIndex
+
+    @classmethod
+    def of(cls, passages: np.ndarray, words: int) -> "RunIndex":
+        separated = np.pad(passages, ((0, 0), (0, 1)))
+        starts, runs = _runs(separated.ravel(), words)
+        hashes, numbers = np.unique(runs, return_inverse=True)
+        weights, needed = np.ones(len(runs)), np.ones(len(passages))
+        index = TermIndex(starts // separated.shape[1], numbers + 1, weights, needed, len(hashes) + 1)
+        return cls(words, hashes, index)
+
+    def search(self, cut: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Corpus passages and the benchmark passages of which a run starts in their regions."""
+        starts, runs = _runs(cut.strips.ravel(), self.words)
+        numbers = np.zeros(cut.strips.shape, np.int32)
+        numbers.ravel()[starts] = pc.index_in(runs, pa.array(self.hashes)).fill_null(-1).to_numpy() + 1
+        return self.index.search(replace(cut, strips=numbers))

@@ -121,6 +121,20 @@ def test_the_index_misses_no_region_with_enough_information(monkeypatch, block):
     assert enough and enough <= found
 
 
+def test_an_unbroken_excerpt_is_a_leak_unless_it_is_short_or_a_stock_phrase(table):
+    words = prose(90, 500).split()
+    phrase = "which one of the following is the best answer to the question below"
+    items = [(1, " ".join(words)), (2, f"{phrase} {prose(40, 501)}")]
+    excerpts = [words[start : start + 13] for start in range(78)] + [words[:20]]
+    too_short = [words[:12] + ["other"], words[:7] + ["other"] + words[7:14]]
+    rows = [
+        (number, " ".join([prose(number % 37, number), *excerpt, prose(60, 100 + number), phrase]))
+        for number, excerpt in enumerate(excerpts + too_short)
+    ]
+    found = pairs(find_leaks(table(rows), table(items, "item_id bigint, text string")))
+    assert found == {(number, 1) for number in range(len(excerpts))}
+
+
 def test_answers_odd_rows_and_a_benchmark_in_shards(table):
     question = (
         "Which river flows through the old capital of the northern kingdom "
