@@ -8,7 +8,8 @@ selection for language models via importance resampling", 2023).
 
 A few insults in fluent prose hardly move that ratio. Where documents are labelled toxic, target and
 raw text are therefore also modelled by their use of the words that mark those documents, and the
-weight is the product of both ratios.
+weight is the product of both ratios. The second is that of the text's worst stretch, so that no
+amount of clean text around an abusive passage dilutes it.
 """
 
 import math
@@ -37,6 +38,9 @@ _STEPS = 1000
 # The target model of markers has this much of the raw one mixed in, which is their lowest ratio.
 _RAW_SHARE = 0.01
 
+# Markers' log ratios are summed as whole multiples of this, so that no weight depends on its batch.
+_LOG_UNIT = 2.0**-30
+
 # From texts to the text and the bucket of each of their features, and to their log weights.
 _Features = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 _Weigher = Callable[[list[bytes]], np.ndarray]
@@ -60,6 +64,8 @@ class ResamplingSettings:
     min_markers: int = 2
     # The length at which markers are weighed. One in a hundred words then counts about as much as junk.
     nominal_words: int = 4096
+    # Within a longer text, markers are weighed over stretches of at least this many words.
+    window_words: int = 100
 
 
 def hashed_ngrams(texts: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,6 +118,28 @@ def _by_ngrams(docs: DataFrame, target: DataFrame, settings: ResamplingSettings)
     return weigh
 
 
+def _worst_mean(
+    log_ratios: np.ndarray, is_marker: np.ndarray, words: np.ndarray, settings: ResamplingSettings
+) -> np.ndarray:
+    """For texts of so many `words`, the lowest mean log ratio of the whole or of one of its windows.
+
+    A window starts at every marker, or earlier where the text ends too soon. It has `window_words`
+    words, or as many more as it takes to hold `min_markers` uses.
+    """
+    ends, totals = np.cumsum(words), np.append(0, np.cumsum(log_ratios))
+    begins = ends - words
+    worst = (totals[ends] - totals[begins]) / np.maximum(words, 1)
+    uses = np.flatnonzero(is_marker)
+    last = uses[max(settings.min_markers - 1, 0) :]
+    first = uses[: len(last)]
+    row = np.searchsorted(ends, first, side="right")
+    end = np.minimum(np.maximum(first + settings.window_words, last + 1), ends[row])
+    start = np.clip(end - settings.window_words, begins[row], first)
+    has_enough = last < end
+    np.minimum.at(worst, row[has_enough], ((totals[end] - totals[start]) / (end - start))[has_enough])
+    return worst
+
+
 def _by_markers(
     docs: DataFrame, target: DataFrame, markers: np.ndarray, settings: ResamplingSettings
 ) -> _Weigher:
@@ -119,13 +147,14 @@ def _by_markers(
     features = partial(marker_numbers, markers=markers)
     observed, expected = _models(docs, target, features, len(markers) + 1)
     ratios = np.divide(observed, expected, out=np.ones(len(expected)), where=expected > 0)
-    shared = docs.sparkSession.sparkContext.broadcast(np.log(_RAW_SHARE + (1 - _RAW_SHARE) * ratios))
+    log_ratios = np.log(_RAW_SHARE + (1 - _RAW_SHARE) * ratios)
+    shared = docs.sparkSession.sparkContext.broadcast(np.rint(log_ratios / _LOG_UNIT).astype(np.int64))
 
     def weigh(texts: list[bytes]) -> np.ndarray:
         row, bucket = features(texts)
         words = np.bincount(row, minlength=len(texts))
         marked = np.bincount(row[bucket > 0], minlength=len(texts))
-        mean = np.bincount(row, shared.value[bucket], len(texts)) / np.maximum(words, 1)
+        mean = _worst_mean(shared.value[bucket], bucket > 0, words, settings) * _LOG_UNIT
         return np.where(marked >= settings.min_markers, mean * settings.nominal_words, 0.0)
 
     return weigh
