@@ -11,6 +11,8 @@ from quotematch.functions.text import or_empty
 from quotematch.llm.boilerplate import drop_boilerplate, host_of, page_text
 from quotematch.llm.corpus import one_per_id, words
 from quotematch.llm.decontamination import find_leaks
+from quotematch.llm.divergence import audit_divergence
+from quotematch.llm.filter_audit import audit_filters, profile_documents, usual_failures
 from quotematch.llm.importance import select_by_labels
 from quotematch.llm.mixing import cyclic_weights, plan_mix
 from quotematch.llm.personal_candidates import KINDS
@@ -19,6 +21,7 @@ from quotematch.llm.secret_scan import BASE_RULES, RULES, find_secrets
 from quotematch.llm.simhash import group_near_copies
 from quotematch.llm.spans import listing
 from quotematch.llm.substrings import remove_repeats
+from quotematch.llm.suffix_dedup import remove_duplicate_spans
 from quotematch.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from quotematch.llm.token_counts import count_tokens
 from quotematch.llm.top_k import search_top_k
@@ -26,9 +29,12 @@ from quotematch.llm.vocabulary import Vocabulary
 from quotematch.session import materialize
 from quotematch.sources.tables import read_table
 
-# Brute-force statements of two of the reports, for DuckDB over views of the tables.
+# Brute-force statements of some of the reports, for DuckDB over views of the tables.
 REPEATED_PASSAGES_SQL = Path(__file__).with_name("repeated_passages.sql").read_text(encoding="utf-8")
 NEAREST_VECTORS_SQL = Path(__file__).with_name("nearest_vectors.sql").read_text(encoding="utf-8")
+SOURCE_DIVERGENCE_SQL = Path(__file__).with_name("source_divergence.sql").read_text(encoding="utf-8")
+DUPLICATE_SPANS_SQL = Path(__file__).with_name("duplicate_spans.sql").read_text(encoding="utf-8")
+FILTER_INTERACTIONS_SQL = Path(__file__).with_name("filter_interactions.sql").read_text(encoding="utf-8")
 
 
 def _for_every_document(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -143,3 +149,23 @@ def page_content(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("n_lines", lines)
     )
     return drop_boilerplate(pages, key="page_id").withColumn("n_dropped", F.col("n_lines") - lines)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's divergence from the others of its language, and the 200 terms that mark it most."""
+    return audit_divergence(read_table(spark, folder, DOCUMENTS), min_documents=3, top_terms=200)
+
+
+def duplicate_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses if all occurrences of repeated 400-byte strings go."""
+    cut = remove_duplicate_spans(read_table(spark, folder, DOCUMENTS), min_bytes=400, keep_first=False)
+    return cut.selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each language, what five usual filters remove at each step of each of their 120 orders."""
+    profiles = profile_documents(read_table(spark, folder, DOCUMENTS), read_table(spark, folder, LABELS))
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return audit_filters(profiles, usual_failures(), part="lang", losses=losses)
