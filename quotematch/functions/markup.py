@@ -9,8 +9,18 @@ from pyspark.sql import functions as F
 
 from quotematch.functions.values import let
 
-# Comments, scripts and styles with their content, then any other tag or declaration.
-_MARKUP = r"<(?is:!--.*?-->|(script|style)(?=[\s/>])[^>]*+>.*?</\1\s*+>|[a-z/!?][^>]*+>)"
+# What follows the `<` of a comment, script or style with its content, and that of any other markup.
+_WITH_CONTENT = r"!--.*?-->|(script|style)(?=[\s/>])[^>]*+>.*?</\1\s*+>"
+_TAG = r"[a-z/!?][^>]*+>"
+_MARKUP = rf"<(?is:{_WITH_CONTENT}|{_TAG})"
+# As that, but the first opener without a closer takes all the rest, and its `<` is group 2.
+_CLOSED_MARKUP = rf"<(?is:{_WITH_CONTENT}|(?!!--|(?:script|style)[\s/>]){_TAG}|(?<=(<))[a-z/!?].*+)"
+# For each closer of content, the part of its opener without which that is a tag like any other.
+_OPENED_BY = {
+    "-->": "(?<=<!)-++",
+    r"</script\s*+>": r"(?<=<s)cript(?=[\s/>])",
+    r"</style\s*+>": r"(?<=<s)tyle(?=[\s/>])",
+}
 
 # HTML reads the references &#128; to &#159; as bytes of Windows-1252.
 _CONTROL_BYTES = range(0x80, 0xA0)
@@ -61,6 +71,34 @@ def decode_references(text: Column) -> Column:
     return F.array_join(pieces, "")
 
 
+def _without_unclosed_markup(html: Column) -> Column:
+    """Markup is matched only once no opener is left that would search the rest of the text in vain."""
+
+    def up_to_last_bracket(head: Column) -> Column:
+        closed = head
+        for closer, opener in _OPENED_BY.items():
+            closed = F.regexp_replace(closed, rf"(?is)(\A.*{closer})|{opener}", "$1")
+        return F.concat(F.regexp_replace(closed, _MARKUP, ""), F.substr(html, F.length(head) + 1))
+
+    return let(F.regexp_extract(html, r"(?s)\A.*>", 0), up_to_last_bracket)
+
+
+def strip_markup(html: Column) -> Column:
+    """Drop tags, and comments, scripts and styles with their content, in time linear in the text.
+
+    A comment, script or style that is never closed loses only its opening tag, and a `<` that no
+    `>` follows is text. Where everything is closed, as it mostly is, one pass is enough.
+    """
+
+    def stripped(whole: Column) -> Column:
+        return let(
+            F.regexp_replace(whole, _CLOSED_MARKUP, "$2"),
+            lambda text: F.when(text.contains("<"), _without_unclosed_markup(whole)).otherwise(text),
+        )
+
+    return let(html, stripped)
+
+
 def html_to_text(html: Column) -> Column:
     """Drop markup without leaving separators, then decode character references."""
-    return decode_references(F.regexp_replace(html, _MARKUP, ""))
+    return decode_references(strip_markup(html))
