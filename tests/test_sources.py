@@ -84,10 +84,36 @@ def test_pdf_filters_are_undone_by_name():
     twice = base64.a85encode(zlib.compress(stream)) + b"~>"
     assert page_texts(filtered(b"[/ASCII85Decode /FlateDecode]", twice)) == ["top"]
     assert page_texts(filtered(b"/ASCIIHexDecode", stream.hex().encode() + b">")) == ["top"]
+    assert page_texts(filtered(b"/RunLengthDecode", b"\x04BT (t\xfeo\x07p) Tj ET\x80(no) Tj")) == ["tooop"]
+    assert page_texts(filtered(b"9 0 R", zlib.compress(stream)) + b"9 0 obj /FlateDecode endobj") == ["top"]
     with pytest.raises(ValueError, match="LZWDecode"):
         page_texts(filtered(b"/LZWDecode", stream))
 
 
+def test_lists_of_pages_and_of_contents_may_be_objects_of_their_own():
+    payload = pdf([["first"], ["second"]]).replace(b"/Kids [5 0 R 3 0 R]", b"/Kids 8 0 R")
+    payload = payload.replace(b"/Contents 4 0 R", b"/Contents 9 0 R")
+    payload += b"8 0 obj [5 0 R 3 0 R] endobj 9 0 obj\n[4 0 R 10 0 R]\nendobj "
+    payload += b"10 0 obj << >> stream\nBT (foot) Tj ET\nendstream endobj"
+    assert page_texts(payload) == ["first", "second\nfoot"]
+
+
+@pytest.mark.parametrize(
+    "objects",
+    [
+        b"4 0 obj 9 0 R endobj",
+        b"4 0 obj << /Length 0 >> endobj",
+        b"4 0 obj << /Filter [9 0 R] >> stream\n...endstream endobj",
+        b"4 0 obj << /DecodeParms << /Predictor 12 >> >> stream\n...endstream endobj",
+        b"4 0 obj << >> stream\n/F Do\nendstream 9 0 obj << /Subtype /Form >> stream\n(text) Tj\nendstream",
+    ],
+)
+def test_a_page_that_is_not_understood_does_not_pass_for_empty(objects):
+    assert page_texts(pdf([[]])) == [""]
+    with pytest.raises(ValueError):
+        page_texts(pdf([[]]) + objects)
+
+
 def test_a_padded_pdf_keeps_its_text():
     assert page_texts(b" " * 5_000 + pdf([["kept"]])) == ["kept"]
 
