@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotematch.functions.text import or_empty, strip
 from quotematch.functions.values import parse_integer, parse_price
-from quotematch.operators.frames import filter_late, union_all
+from quotematch.operators.frames import filter_late, present, union_all
 from quotematch.operators.rejects import as_rejects
 from quotematch.operators.skew import lookup
 from quotematch.session import materialize
@@ -97,25 +97,27 @@ def _outcomes(files: DataFrame, counts: DataFrame) -> DataFrame:
 
     unknown = F.format_string("the file names unknown supplier %d", "lowest_unknown_id")
     judged = (
-        F.when(~F.col("is_utf8"), verdict("not_utf8", _NOT_UTF8))
+        F.when(F.col("is_utf8").isNull(), verdict("unreadable", F.col("read_error")))
+        .when(~F.col("is_utf8"), verdict("not_utf8", _NOT_UTF8))
         .when(F.col("unknown_rows") > 0, verdict("unknown_supplier", unknown))
         .when(F.col("valid_rows").isNull(), verdict("no_records", "the file has no valid record"))
         .otherwise(verdict("loaded", None))
     )
     added = F.when(F.col("judged.outcome") == "loaded", F.col("valid_rows")).otherwise(0)
     file = ["file_id", *provenance(files)]
+    read_error = F.coalesce(*present(files, "read_error"), F.lit("the file has no content")).alias("read_error")
     return (
-        files.select(*file, F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8"))
+        files.select(*file, read_error, F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8"))
         .join(counts, "file_id", "left")
         .withColumn("judged", judged)
-        .select(*file, "judged.*", added.alias("products_added"))
+        .select(*file, "judged.*", added.alias("products_added"), "lowest_unknown_id")
     )
 
 
 def vet_price_lists(files: DataFrame, suppliers: DataFrame) -> Vetted:
     """The records that may be loaded, and the rest. One unknown supplier refuses a whole file.
 
-    A file's outcome is `not_utf8`, `unknown_supplier`, `no_records` or else `loaded`.
+    A file's outcome is `unreadable`, `not_utf8`, `unknown_supplier`, `no_records` or else `loaded`.
     """
     cleaned = materialize(clean_records(read_catalog_csv(files)))
     valid = cleaned.where(F.col("reason").isNull()).drop("reason")

@@ -4,26 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotematch.functions import mail as rules
+from quotematch.operators.frames import present
 from quotematch.operators.rejects import as_rejects
-from quotematch.operators.skew import top_per_group
+from quotematch.operators.skew import lookup, top_per_group
 from quotematch.sources.documents import BUILT_IN_READER, DocumentReader
 from quotematch.sources.files import provenance
 from quotematch.sources.mime import decode_mail
 
 
 def with_message_id(mail: DataFrame) -> DataFrame:
-    return mail.withColumn("message_id", rules.message_id(F.col("content")))
+    return _with_identity(mail).drop("hashed")
+
+
+def _with_identity(mail: DataFrame) -> DataFrame:
+    content = F.col("content")
+    identity = {
+        "message_id": F.coalesce("declared", rules.content_hash(content)),
+        "hashed": F.col("declared").isNull(),
+    }
+    return mail.withColumn("declared", rules.declared_message_id(content)).withColumns(identity).drop("declared")
 
 
 def message_identity(mail: DataFrame) -> DataFrame:
     """Every mail's `message_id`, and whether it had to be `hashed` for want of a header."""
-    content = F.col("content")
-    declared = mail.withColumn("declared", rules.declared_message_id(content))
-    return declared.select(
-        "mail_id",
-        F.coalesce("declared", rules.content_hash(content)).alias("message_id"),
-        F.col("declared").isNull().alias("hashed"),
-    )
+    return _with_identity(mail).select("mail_id", "message_id", "hashed")
 
 
 def message_headers(mail: DataFrame) -> DataFrame:
@@ -69,8 +73,9 @@ def sort_out_mail(
     Each mail is parsed once and shuffled once. Documents are decoded only for new messages, and
     a message stays in one row throughout, so putting it together needs no grouping.
     """
-    needed = mail.select("mail_id", *provenance(mail), "source_type", "content")
-    decoded = decode_mail(with_message_id(needed))
+    read_error = present(mail, "read_error")
+    needed = mail.select("mail_id", *provenance(mail), "source_type", "content", *read_error)
+    decoded = decode_mail(_with_identity(needed)).withColumn("error", F.coalesce(*read_error, "error"))
 
     # No real id holds a line break, so this one keeps unreadable mail from blocking a good copy.
     id_of_its_own = F.concat(F.lit("\n"), F.col("mail_id"))
@@ -97,6 +102,34 @@ def sort_out_mail(
     ).drop("parts", "files", "documents")
 
 
+def mail_outcomes(mail: DataFrame, kept: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Each mail file's `message_id` and `outcome`, with a `reason` unless it was `ingested`.
+
+    `kept` has the `path` from which each `message_id` was taken. A file is `unreadable` if it is among
+    the rejects, `seen` if its message was not taken at all, and a `duplicate` if from another path.
+    """
+    errors = rejects.where("stage = 'mail'").selectExpr(
+        "try_cast(source_key AS bigint) AS mail_id", "reason AS error"
+    )
+    outcome = (
+        F.when(F.col("error").isNotNull(), "unreadable")
+        .when(F.col("kept_path").isNull(), "seen")
+        .when(F.col("kept_path") != F.col("path"), "duplicate")
+        .otherwise("ingested")
+    )
+    reason = (
+        F.when(F.col("outcome") == "seen", "the message is in the log already")
+        .when(F.col("outcome") == "duplicate", F.concat(F.lit("the same message as "), "kept_path"))
+        .otherwise(F.col("error"))
+    )
+    files = with_message_id(mail).select("mail_id", "path", "message_id").join(errors, "mail_id", "left")
+    return (
+        lookup(files, kept.withColumnRenamed("path", "kept_path"), ["message_id"], "left")
+        .withColumn("outcome", outcome)
+        .select("mail_id", "message_id", "outcome", reason.alias("reason"))
+    )
+
+
 def explode_attachments(messages: DataFrame) -> DataFrame:
     """One row per element of the messages' `attachments`, with `att_seq` from 1."""
     message = ["message_id", *provenance(messages)]

@@ -70,6 +70,18 @@ def _in_origin_cell_too(offers: DataFrame) -> DataFrame:
     return offers.withColumn("cells", F.array_distinct(cells))
 
 
+def as_offers(products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """What scoring needs of each product whose supplier is known."""
+    return with_known_supplier(products, suppliers).select(
+        F.col("id").alias("product_id"),
+        padded_words("part_number").alias("part_words"),
+        "origin",
+        F.col("boost") if "boost" in products.columns else F.lit(0.0).alias("boost"),
+        *present(products, "offered_at"),
+        "embedding",
+    )
+
+
 def for_each_item(
     items: DataFrame, columns: Sequence[str], per_request: DataFrame, how: str = "inner"
 ) -> DataFrame:
@@ -93,6 +105,8 @@ class Matcher:
     with products of that origin. If the products have a column `boost`, it is added to the score
     for ranking but plays no part in reaching the threshold. If they have `offered_at` and the items
     `as_of`, both numbers that are never null, an item sees only what had been offered by then.
+
+    `bundles` are the products' offers as they were prepared and stored earlier, all in one cell.
     """
 
     def __init__(
@@ -101,26 +115,23 @@ class Matcher:
         suppliers: DataFrame,
         encoder: Encoder,
         settings: MatchSettings = DEFAULT_SETTINGS,
+        bundles: DataFrame | None = None,
     ):
         self.products = products
         self.suppliers = suppliers
         self.encoder = encoder
         self.settings = settings
-        offers = with_known_supplier(products, suppliers).select(
-            F.col("id").alias("product_id"),
-            padded_words("part_number").alias("part_words"),
-            "origin",
-            F.col("boost") if "boost" in products.columns else F.lit(0.0).alias("boost"),
-            *present(products, "offered_at"),
-            "embedding",
-        )
-        self.index = VectorIndex(offers, encoder.dimension, _in_origin_cell_too, all_in_common=True)
+        if bundles is None:
+            offers, self._cell = as_offers(products, suppliers), region_cell()
+            self.index = VectorIndex(offers, encoder.dimension, _in_origin_cell_too, all_in_common=True)
+        else:
+            self.index, self._cell = VectorIndex(bundles, encoder.dimension), None
         self._kernel = partial(HybridSearch, settings, "request_key")
         self._schema = StructType.fromDDL(f"request_key binary, {SCORE_COLUMNS}")
 
     def search(self, requests: DataFrame) -> DataFrame:
         """The matches of encoded requests: `request_key`, `product_id`, scores and rank."""
-        found = self.index.search(requests, self._kernel, self._schema, bundle_cell=region_cell())
+        found = self.index.search(requests, self._kernel, self._schema, bundle_cell=self._cell)
         return self.index.merge_ranks(found, "request_key", best_first(), self.settings.top_k)
 
     def by_request(self, items: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ class HybridSearch:
     """
 
     def __init__(self, settings: MatchSettings, key: str, offers: VectorBlock):
-        alike = ["part_words", "origin", "boost"]
+        alike = ["part_words", "origin", "boost", *{"offered_at"}.intersection(offers.rows.column_names)]
         self._settings = settings
         self._key = key
         self._offers = offers.with_vectors().lowest_copies(alike, "product_id", settings.top_k)

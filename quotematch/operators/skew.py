@@ -146,7 +146,18 @@ def sorted_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of `table` that have the key of one of `rows`, and perhaps others.
+
+    If those keys are measured to be few, their hashes are broadcast and filter the table as it is
+    scanned. A join of `rows` with the result then shuffles next to nothing of the table.
+    """
+    hashes = materialize(rows.select(F.xxhash64(*keys).alias("_wanted")))
+    if not is_small(hashes):
+        return table
+    return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in `table`, which a few rows only scan rather than shuffle."""
-    present = table.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
-    return rows.join(present, list(keys), "left_anti")
+    return rows.join(narrowed_to(table.select(*keys), rows, keys), list(keys), "left_anti")

@@ -2,8 +2,9 @@
 
 A task compares two blocks of vectors by one matrix product and emits only the pairs that pass.
 An indexed side that is measured to be small is broadcast, and probes are then compared where they
-lie. Otherwise both sides are cut into blocks of bounded size and meet tile by tile. Rows may be
-put in `cells`, so that only those with a cell in common meet; a crowded cell gets more tiles.
+lie. If only the probes are small, they are broadcast and the index is scanned where it lies.
+Otherwise both sides are cut into blocks of bounded size and meet tile by tile. Rows may be put in
+`cells`, so that only those with a cell in common meet; a crowded cell gets more tiles.
 """
 
 import math
@@ -218,6 +219,8 @@ class VectorIndex:
             if not _is_bundled(probes):
                 cell = F.col("cell") if bundle_cell is None else bundle_cell
                 probes = materialize(bundle(cells(probes), dimension).withColumn("cell", cell))
+                if self._all_in_common and cells is in_one_cell and self._fits(probes):
+                    return self._scan(self._broadcast(probes), kernel, schema)
             return tile_join(probes, indexed, kernel, schema, dimension)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,6 +232,19 @@ class VectorIndex:
 
         return probes.mapInArrow(compare, schema)
 
+    def _scan(self, probes: Broadcast, kernel: Kernel, schema: StructType) -> DataFrame:
+        """Compare all probes with each batch of the stored index, none of which is shuffled."""
+        dimension = self.dimension
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block = VectorBlock.of(probes.value, dimension)
+            for batch in batches:
+                for found in kernel(VectorBlock.of(batch, dimension))(block):
+                    yield from found.to_batches()
+
+        common = self.prepare().where((F.col("cell") == _COMMON_CELL) & F.lit(len(probes.value) > 0))
+        return common.mapInArrow(compare, schema)
+
     def merge_ranks(
         self,
         found: DataFrame,

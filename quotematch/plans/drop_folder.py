@@ -4,45 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotematch.operators.embedding import Encoder
-from quotematch.operators.mail import with_message_id
-from quotematch.operators.skew import lookup
 from quotematch.plans.catalog import load_catalog
-from quotematch.plans.intake import Intake, log_entries, take_in
-from quotematch.schemas import MAIL_FILES, MESSAGE_LOG, OTHER_FILES, PRICE_LISTS
-from quotematch.session import materialize, temporary_scratch
+from quotematch.plans.intake import ingest_mail
+from quotematch.plans.ledger import known_files
+from quotematch.schemas import FILES
+from quotematch.session import temporary_scratch
 from quotematch.sources.documents import BUILT_IN_READER, DocumentReader
-from quotematch.sources.files import MAIL_SUFFIX, PRICE_LIST_SUFFIX, other_paths, read_mail
+from quotematch.sources.files import MAIL_SUFFIX, PRICE_LIST_SUFFIX
+from quotematch.sources.manifest import Manifest, has_suffix, is_unlisted_folder, list_files
 from quotematch.sources.store import Store
 
 
-def _mail_outcomes(mail: DataFrame, intake: Intake) -> DataFrame:
-    errors = intake.rejects.where("stage = 'mail'").selectExpr(
-        "try_cast(source_key AS bigint) AS mail_id", "reason AS error"
-    )
-    kept = intake.messages.selectExpr("message_id", "path AS kept_path")
-    outcome = (
-        F.when(F.col("error").isNotNull(), "unreadable")
-        .when(F.col("kept_path").isNull(), "seen")
-        .when(F.col("kept_path") != F.col("path"), "duplicate")
-        .otherwise("ingested")
-    )
-    reason = (
-        F.when(F.col("outcome") == "seen", "the message is in the log already")
-        .when(F.col("outcome") == "duplicate", F.concat(F.lit("the same message as "), "kept_path"))
-        .otherwise(F.col("error"))
-    )
-    files = mail.select("mail_id", "path", "message_id").join(errors, "mail_id", "left")
-    judged = lookup(files, kept, ["message_id"], "left").withColumn("outcome", outcome)
-    return judged.withColumn("reason", reason)
-
-
-def _note_other_files(folder: str, store: Store) -> None:
-    unmet = other_paths(store.spark, folder).join(store.read(OTHER_FILES), "path", "left_anti")
+def _note_other_files(others: Manifest, store: Store) -> None:
+    listed = others.files.withColumn("folder", F.lit(others.folder))
+    unmet = listed.join(store.read(FILES), list(FILES.key), "left_anti")
     if unmet.isEmpty():
         return
     reason = F.lit(f"the name ends in neither {MAIL_SUFFIX} nor {PRICE_LIST_SUFFIX}")
     with store.run("other-files") as run:
-        run.append(OTHER_FILES, unmet.withColumns({"outcome": F.lit("unknown_kind"), "reason": reason}))
+        run.upsert(FILES, unmet.withColumns({"outcome": F.lit("unknown_kind"), "reason": reason}))
 
 
 def ingest_drop_folder(
@@ -51,28 +31,21 @@ def ingest_drop_folder(
     """Load the folder's new .csv files into the catalog, and ingest its new .eml files.
 
     Each file's outcome is published together with what it added, so the job can be run again, or
-    restarted after a stop, and takes only files whose path or bytes it has not met. A file of any
-    other kind is not opened, and gets the outcome `unknown_kind`.
+    restarted after a stop, and takes only files that are new or rewritten. A file of any other
+    kind is not opened, and gets the outcome `unknown_kind`.
     """
-    _note_other_files(folder, store)
-    load_catalog(folder, store, encoder)
+    is_mail, is_price_list = has_suffix(MAIL_SUFFIX) | is_unlisted_folder(), has_suffix(PRICE_LIST_SUFFIX)
     with temporary_scratch(store.spark):
-        unmet = read_mail(store.spark, folder).join(store.read(MAIL_FILES), "mail_id", "left_anti")
-        mail = materialize(with_message_id(unmet))
-        if mail.isEmpty():
-            return
-        intake = take_in(mail, store, reader)
-        with store.run("drop-folder") as run:
-            run.append_all(intake.tables(store) | {MAIL_FILES: _mail_outcomes(mail, intake)})
-            run.append(MESSAGE_LOG, log_entries(intake.messages))
+        manifest = list_files(store.spark, folder)
+        _note_other_files(manifest.where(~is_mail & ~is_price_list), store)
+        load_catalog(manifest.where(is_price_list), store, encoder)
+        ingest_mail(manifest.where(is_mail), store, reader)
 
 
-def file_outcomes(store: Store) -> DataFrame:
-    """By `path`, what became of every file and why: its `message_id` or its `products_added`."""
-    return (
-        store.read(MAIL_FILES)
-        .unionByName(store.read(PRICE_LISTS).dropna(subset="path"), allowMissingColumns=True)
-        .unionByName(store.read(OTHER_FILES), allowMissingColumns=True)
-        .fillna(0, ["products_added"])
-        .select("path", "outcome", "message_id", "products_added", "reason")
-    )
+def file_outcomes(store: Store, folder: str | None = None) -> DataFrame:
+    """By `path`, what became of each file's latest version and why: its `message_id` or `products_added`.
+
+    Name the `folder` if the store has taken in several.
+    """
+    files = known_files(store, folder).fillna(0, ["products_added"])
+    return files.select("path", "outcome", "message_id", "products_added", "reason")

@@ -75,12 +75,27 @@ ARRIVALS = Table(
 # The catalog.
 
 SUPPLIERS = Table("suppliers", "id bigint, name string, email string", ("id",))
-PRODUCTS = Table("products", f"{SUPPLIER_PRODUCTS.ddl}, file_id bigint, row_no int", ("id",))
+PRODUCTS = Table("products", f"{SUPPLIER_PRODUCTS.ddl}, file_id bigint, row_no int, arrived_at timestamp", ("id",))
 PRICE_LISTS = Table(
     "price_lists",
-    "file_id bigint, path string, outcome string, products_added bigint, reason string",
+    "file_id bigint, path string, outcome string, products_added bigint, reason string, "
+    "lowest_unknown_id bigint",
     ("file_id",),
 )
+PRODUCT_INDEX = Table(
+    "product_index",
+    "cell bigint, embedding binary, "
+    "members array<struct<product_id:bigint,part_words:string,origin:string,boost:double,offered_at:bigint>>",
+)
+
+# The latest version of each file of the folders that were taken in, and what became of it.
+
+FILES = Table(
+    "files",
+    "folder string, path string, stamp string, file_id bigint, byte_count bigint, content_md5 string, "
+    "poll_no int, outcome string, reason string, message_id string, products_added bigint",
+    ("folder", "path"),
+)
 
 # Mail and what is made from it.
 
@@ -89,16 +104,10 @@ MESSAGE_LOG = Table(
     "message_id string, subject string, email_from string, logged_at timestamp, status string",
     ("message_id",),
 )
-MAIL_FILES = Table(
-    "mail_files",
-    "mail_id bigint, path string, outcome string, message_id string, reason string",
-    ("mail_id",),
-)
-OTHER_FILES = Table("other_files", "path string, outcome string, reason string", ("path",))
 MESSAGES = Table(
     "messages",
     "message_id string, mail_id bigint, subject string, email_from string, email_to string, "
-    "date_header string, clean_text string, attachment_count int",
+    "date_header string, clean_text string, attachment_count int, hashed boolean",
     ("message_id",),
 )
 ATTACHMENTS = Table(
@@ -127,6 +136,12 @@ LINE_ITEMS = Table(
 MATCHES = Table(
     "matches", f"message_id string, item_seq int, {_MATCH_COLUMNS}", ("message_id", "item_seq")
 )
+DRAFTS = Table(
+    "drafts",
+    "message_id string, path string, offers array<struct<item_seq:int,quantity:bigint,product_name:string,"
+    "part_number:string,supplier_name:string,email:string,price:float,origin:string>>, unmatched_items int",
+    ("message_id",),
+)
 ITEM_MATCHES = Table("item_matches", f"item_id bigint, {_MATCH_COLUMNS}", ("item_id",))
 MATCH_EXPORT = Table(
     "match_export",

@@ -2,87 +2,66 @@
 
 A file is known by its `path` below the folder and by its bytes. Its id is a hash of both, so equal
 names in different folders never meet, touching a file changes nothing, and rewriting it makes it a
-new one. Jobs take the files of one run in byte order of `path`.
+new version. Jobs take the files of one run in byte order of `path`.
 """
 
 import posixpath
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotematch.functions.bids import STRUCTURED_SOURCE_TYPE
 from quotematch.sources.filesystem import Location
-
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from quotematch.sources.folders import open_folder
+from quotematch.sources.manifest import Manifest, list_files
 
 MAIL_SUFFIX = ".eml"
 PRICE_LIST_SUFFIX = ".csv"
 
 
-def file_options(suffix: str) -> dict[str, str]:
-    """Reader options for the files at any depth that end in `suffix`, in upper or lower case."""
-    any_case = "".join(f"[{each.lower()}{each.upper()}]" if each.isalpha() else each for each in suffix)
-    return {"pathGlobFilter": f"*{any_case}", "recursiveFileLookup": "true"}
-
+class MailFolder(NamedTuple):
+    """Saved mail: where it lies, the channel it came by, and how the names of its files end."""
 
-def with_relative_paths(files: DataFrame, root: str) -> DataFrame:
-    """Cut `root` off every `path`. If it is a file itself, its name remains."""
-    prefix = Location(files.sparkSession, root).full_name.rstrip("/")
-    below = F.nullif(F.substr("path", F.lit(len(prefix) + 2)), F.lit(""))
-    return files.withColumn("path", F.coalesce(below, F.substring_index("path", "/", -1)))
+    path: str | Manifest
+    source_type: str | None = STRUCTURED_SOURCE_TYPE
+    suffix: str = MAIL_SUFFIX
 
+    @classmethod
+    def of(cls, mail: "MailFolder | Manifest | str") -> "MailFolder":
+        return mail if isinstance(mail, cls) else cls(mail)
 
-def _with_empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists files without bytes but never opens them, so their rows come from its listing.
 
-    That listing is dealt out to tasks from within the JVM, which holds it in any case.
-    """
-    spark = files.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    dealt = spark._jsc.sc().parallelize(uris, spark.sparkContext.defaultParallelism, strings.clsTag())
-    listing = DataFrame(spark._jsparkSession.createDataset(dealt, strings).toDF(), spark)
-    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
-    empty_files = listing.select(
-        F.regexp_replace(decoded, r"\A(\w+):///", "$1:/").alias("path"),
-        F.lit(0).cast("bigint").alias("length"),
-        F.lit(b"").alias("content"),
-    ).join(files.select("path"), "path", "left_anti")
-    return files.unionByName(empty_files, allowMissingColumns=True)
-
-
-def read_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
-    """The files with the suffix at any depth below `path`, which may be one file."""
-    if not Location(spark, path).exists():
-        raise FileNotFoundError(f"No such file or folder: {path}")
-    reader = spark.read.format("binaryFile").schema(FILE_SCHEMA).options(**file_options(suffix))
-    return with_relative_paths(_with_empty_files(reader.load(str(path))), path)
+def as_manifest(spark: SparkSession, files: Manifest | str, suffix: str) -> Manifest:
+    """The files that are listed already, or those with the suffix below a path."""
+    return files if isinstance(files, Manifest) else list_files(spark, files, suffix)
 
 
 def as_raw_mail(files: DataFrame, source_type: str | None = STRUCTURED_SOURCE_TYPE) -> DataFrame:
-    """Files in the shape of the `raw_mail` table, with `path`. A file's folder is its mailbox."""
+    """Read files as the `raw_mail` table, with `path` and `read_error`. A folder is a mailbox."""
     return files.select(
-        F.xxhash64("path", "content").alias("mail_id"),
+        F.col("file_id").alias("mail_id"),
         F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1).alias("mailbox"),
-        F.col("modificationTime").alias("received_at"),
+        F.col("modified_at").alias("received_at"),
         F.lit(source_type).cast("string").alias("source_type"),
         F.lit(True).alias("unread"),
         "content",
         "path",
+        "read_error",
     )
 
 
 def as_catalog_files(files: DataFrame) -> DataFrame:
-    """Files in the shape of the `catalog_files` table, with `path`."""
+    """Read files as the `catalog_files` table, with `path` and `read_error`."""
     return files.select(
-        F.xxhash64("path", "content").alias("file_id"),
+        "file_id",
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("uploaded_at"),
+        F.col("modified_at").alias("uploaded_at"),
         "content",
         "path",
+        "read_error",
     )
 
 
@@ -97,42 +76,41 @@ def provenance(rows: DataFrame) -> list[str]:
 def read_mail(
     spark: SparkSession, path: str, source_type: str | None = STRUCTURED_SOURCE_TYPE
 ) -> DataFrame:
-    """The .eml files below `path`, with their bytes unchanged."""
-    return as_raw_mail(read_files(spark, path, MAIL_SUFFIX), source_type)
+    """The .eml files below `path`, with their bytes unchanged, or with the reason why there are none."""
+    return as_raw_mail(list_files(spark, path, MAIL_SUFFIX).read(), source_type)
 
 
 def read_price_lists(spark: SparkSession, path: str) -> DataFrame:
-    """The .csv files below `path`, with their bytes unchanged."""
-    return as_catalog_files(read_files(spark, path, PRICE_LIST_SUFFIX))
+    """The .csv files below `path`, with their bytes unchanged, or with the reason why there are none."""
+    return as_catalog_files(list_files(spark, path, PRICE_LIST_SUFFIX).read())
 
 
-def other_paths(spark: SparkSession, path: str) -> DataFrame:
-    """The `path` of each file below `path` that is neither mail nor a price list. None is opened."""
-    name = F.lower("path")
-    is_known = name.endswith(MAIL_SUFFIX) | name.endswith(PRICE_LIST_SUFFIX)
-    return read_files(spark, path, "").select("path").where(~is_known)
+def add_files(files: DataFrame, folder: str) -> None:
+    """Write each row's `content` to its relative `path` in the folder, from the executors.
 
-
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's `content` to its relative `path` in a new folder, from the executors."""
+    A file appears whole or not at all, and one that is there already stays as it is, so a task or
+    job may run twice. An optional column `modified_at` gives the files of a mounted folder their time.
+    """
     target = Location(files.sparkSession, folder)
-    if target.exists():
-        raise FileExistsError(f"Refusing to write into an existing folder: {folder}")
+    target.create_folder()
     uri = target.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
+        opened = open_folder(uri)
         for batch in batches:
-            paths = [posixpath.normpath(f"{root}/{path}") for path in batch["path"].to_pylist()]
-            for parent in set(map(posixpath.dirname, paths)):
-                if not f"{parent}/".startswith(f"{root}/"):
-                    raise ValueError(f"A file would land outside the target folder, in {parent}")
-                system.create_dir(parent)
-            for path, content in zip(paths, batch["content"], strict=True):
-                with system.open_output_stream(path, compression=None) as file:
-                    file.write(content.as_buffer())
+            for path, content, modified in zip(*batch.to_pydict().values(), strict=True):
+                if posixpath.normpath(path).split("/")[0] in ("", ".", ".."):
+                    raise ValueError(f"A file would land outside the target folder: {path}")
+                opened.add(path.encode(), content, modified)
             yield batch.select(["path"])
 
-    written = files.select("path", "content").mapInArrow(write, "path string")
+    modified = F.unix_micros("modified_at") if "modified_at" in files.columns else F.lit(None).cast("bigint")
+    written = files.select("path", "content", modified).mapInArrow(write, "path string")
     written.write.format("noop").mode("append").save()
-    Location(files.sparkSession, f"{folder}/_SUCCESS").create_empty_file()
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """`add_files` to a folder that must be new."""
+    if Location(files.sparkSession, folder).exists():
+        raise FileExistsError(f"Refusing to write into an existing folder: {folder}")
+    add_files(files, folder)

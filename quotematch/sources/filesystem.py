@@ -1,5 +1,6 @@
 """Folder housekeeping on whichever file system Spark itself is configured for."""
 
+import re
 import uuid
 from contextlib import closing
 
@@ -10,18 +11,15 @@ class Location:
     """A file or folder on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        # Hadoop would take the start of a relative name such as `Re: quote.eml` for a scheme.
+        unambiguous = re.sub(r"\A(?=[^/:]*:(?!/))", "./", str(path))
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(unambiguous)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
     def uri(self) -> str:
         return self._system.makeQualified(self._path).toUri().toString()
 
-    @property
-    def full_name(self) -> str:
-        """The path as Spark's file sources give it: with its scheme, and not escaped."""
-        return self._system.makeQualified(self._path).toString()
-
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -39,8 +37,8 @@ class Location:
             file.write(content)
         return not self.exists() and self._system.rename(draft, self._path)
 
-    def create_empty_file(self) -> None:
-        self._system.create(self._path, False).close()
+    def create_folder(self) -> None:
+        self._system.mkdirs(self._path)
 
     def remove(self) -> None:
         self._system.delete(self._path, True)

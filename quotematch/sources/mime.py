@@ -1,23 +1,29 @@
-"""Raw mail to headers and MIME parts, by the standard `email` package."""
+"""Raw mail to headers and MIME parts, and plain drafts to raw mail, by the standard `email` package."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import suppress
 from email import policy
-from email.message import Message
+from email.charset import Charset
+from email.message import EmailMessage, Message
 from email.parser import BytesParser
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _HEADERS = {"subject": "subject", "email_from": "from", "email_to": "to", "date_header": "date"}
-_HEADER_COLUMNS = ", ".join(f"{column} string" for column in _HEADERS)
 _PART_COLUMNS = (
     "parts array<struct<content_type:string,disposition:string,filename:string,"
     "body_text:string,payload:binary>>, error string"
 )
 
+# The most bytes in a line of mail, and the most characters that are put into one encoded word.
+_LINE_BYTES = 998
+_WORD_LENGTH = 60
+
 
 def _storable(text: str | None) -> str | None:
     """Text without the lone surrogates that a charset such as UTF-7 can produce."""
@@ -62,14 +68,14 @@ def _leaf(part: Message) -> dict:
     return leaf | {"body_text": _storable(content.decode(charset, "replace"))}
 
 
-def _decode(content: bytes, headers: bool, parts: bool) -> dict:
-    record = dict.fromkeys(_HEADERS, "")
+def _decode(content: bytes, headers: Mapping[str, str], absent: str | None, parts: bool) -> dict:
+    record = dict.fromkeys(headers, absent)
     try:
         content = content.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
         message = BytesParser().parsebytes(content, headersonly=not parts)
-        if headers:
-            for column, name in _HEADERS.items():
-                record[column] = _decode_words(_header(message, name) or "")
+        for column, name in headers.items():
+            if (value := _header(message, name.lower())) is not None:
+                record[column] = _decode_words(value)
         if parts:
             record["parts"] = [_leaf(part) for part in message.walk() if not part.is_multipart()]
     except Exception as error:  # Mail is untrusted input, and no single one may stop a job.
@@ -77,22 +83,58 @@ def _decode(content: bytes, headers: bool, parts: bool) -> dict:
     return record
 
 
-def decode_mail(mail: DataFrame, *, headers: bool = True, parts: bool = True) -> DataFrame:
+def decode_mail(
+    mail: DataFrame, *, headers: bool | Mapping[str, str] = True, absent: str | None = "", parts: bool = True
+) -> DataFrame:
     """Replace the column `content` by what it holds; all other columns pass through.
 
-    `headers` adds subject, email_from, email_to and date_header, each empty when absent.
+    `headers` adds subject, email_from, email_to and date_header, or the columns that it maps to
+    names of headers. Each has the value `absent` if the mail lacks that header.
     `parts` adds the leaves of the MIME tree, depth first, and `error`, which says why a mail is
     unreadable (chiefly a body in an unknown charset) and is otherwise null.
     """
-    wanted = [ddl for ddl, on in ((_HEADER_COLUMNS, headers), (_PART_COLUMNS, parts)) if on]
-    added = StructType.fromDDL(", ".join(wanted))
+    headers = _HEADERS if headers is True else headers or {}
+    added = StructType.fromDDL(", ".join([f"{column} string" for column in headers] + [_PART_COLUMNS] * parts))
     schema = StructType([*mail.drop("content").schema, *added])
     added_arrow, names = to_arrow_schema(added), schema.names
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = [_decode(raw.as_py(), headers, parts) for raw in batch["content"]]
+            records = [_decode(raw.as_py(), headers, absent, parts) for raw in batch["content"]]
             decoded = pa.RecordBatch.from_pylist(records, added_arrow)
             yield pa.record_batch(batch.drop_columns("content").columns + decoded.columns, names)
 
     return mail.mapInArrow(decode, schema)
+
+
+def _header_line(name: str, value: str) -> bytes:
+    """A header that decodes to exactly this value, and in which no line break starts another.
+
+    Addresses and ids must not be encoded words, so they stand in UTF-8 (RFC 6532) where they can.
+    """
+    line = f"{name}: {value}".encode()
+    is_plain = value.isprintable() and "=?" not in value and len(line) <= _LINE_BYTES
+    if not is_plain or (name == "Subject" and not value.isascii()):
+        words = Charset("utf-8").header_encode_lines(value, repeat(_WORD_LENGTH))
+        line = f"{name}: ".encode() + "\r\n ".join(words).encode()
+    return line + b"\r\n"
+
+
+def _draft(headers: Mapping[str, str | None], body: str) -> bytes:
+    text = EmailMessage(policy.SMTP)
+    text["X-Unsent"] = "1"  # Mail programs open such a file for editing.
+    text.set_content(body, cte="quoted-printable")
+    lines = [_header_line(name, value) for name, value in headers.items() if value is not None]
+    return b"".join(lines) + text.as_bytes()
+
+
+def encode_drafts(drafts: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Add the `content` of a plain-text mail with each row's `body` and those `headers` that are not null."""
+    names = list(headers.values())
+
+    @F.arrow_udf("binary")
+    def encode(fields: pa.Array) -> pa.Array:
+        mails = [_draft(dict(zip(names, values, strict=True)), body) for body, *values in fields.to_pylist()]
+        return pa.array(mails, pa.binary())
+
+    return drafts.withColumn("content", encode(F.array(*map(F.make_valid_utf8, ["body", *headers]))))

@@ -73,6 +73,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._opening = dict(opening or {})
+        self._opening_names: dict[Table, str] = {}
         self._version = 0
         self._changed: set[Table] = set()
 
@@ -98,7 +99,7 @@ class Store:
             if record.publish(json.dumps(state).encode()):
                 return
             if not record.exists():
-                raise OSError(f"Cannot create {record.full_name}")
+                raise OSError(f"Cannot create {record.uri}")
 
     def note(self, name: str) -> str | int | None:
         """What a finished run last noted under this name."""
@@ -108,6 +109,24 @@ class Store:
         """The published writes that make up the table, oldest first."""
         return list(self._latest()["tables"].get(table.name, ()))
 
+    def parts(self, table: Table) -> list[str]:
+        """Names for all that makes up the table, which stay the same as long as the table does.
+
+        These are its `writes`, after a checksum of its opening rows, which are scanned for it once.
+        """
+        if table not in self._opening:
+            return self.writes(table)
+        if table not in self._opening_names:
+            hashes = conform(self._opening[table], table).select(F.xxhash64("*").alias("hash"))
+            checksum = hashes.agg(F.sum(F.col("hash").cast("decimal(20)"))).first()[0]
+            self._opening_names[table] = f"opening {checksum}"
+        return [self._opening_names[table], *self.writes(table)]
+
+    def read_beyond(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        """The rows that are in none of these earlier `parts`. Rows that were merged since come again."""
+        runs = ["" if part == self._opening_names.get(table) else part for part in parts]
+        return self.read_with_run(table).where(~F.col("run").isin(runs)).drop("run")
+
     def create(self, *tables: Table) -> None:
         """Write those of the tables that were never written, empty and with their schemas."""
         missing = [table for table in tables if not self.writes(table)]

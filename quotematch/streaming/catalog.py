@@ -23,11 +23,11 @@ from quotematch.streaming.landing import for_each_batch
 
 
 def stream_load_catalog(
-    price_lists: DataFrame, store: Store, encoder: Encoder, every: str | None = None
+    price_lists: DataFrame | str, store: Store, encoder: Encoder, every: str | None = None
 ) -> StreamingQuery:
-    """Load price lists as they are uploaded, each `file_id` once."""
+    """Load price lists as they are uploaded to a stream or a folder, each `file_id` once."""
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
+    def load(batch: DataFrame | str, _batch_id: int) -> None:
         load_catalog(batch, store, encoder)
 
     return for_each_batch(price_lists, store, "load", every, load)

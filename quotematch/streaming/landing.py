@@ -2,37 +2,38 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from hashlib import sha256
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotematch.schemas import Table
 from quotematch.session import temporary_scratch
-from quotematch.sources.files import FILE_SCHEMA, file_options, with_relative_paths
+from quotematch.sources.files import MailFolder
+from quotematch.sources.manifest import locate
 from quotematch.sources.store import Store
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Spark would otherwise pass over files that are a week older than the newest one.
+_ANY_AGE = {"maxFileAge": "3650000d"}
 
-def _batch_limit(max_files: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": max_files} if max_files else {}
+# A stream of rows, or a folder tree of whole files.
+Source = TypeVar("Source", DataFrame, MailFolder, str)
 
 
 def stream_table(
     spark: SparkSession, folder: str, table: Table, max_files: int | None = None
 ) -> DataFrame:
-    """The Parquet files of a table as they land in a folder, at most `max_files` to a batch."""
-    return spark.readStream.schema(table.ddl).options(**_batch_limit(max_files)).parquet(str(folder))
+    """The Parquet files of a table as they land in a folder, however old, at most `max_files` to a batch."""
+    options = _ANY_AGE | ({"maxFilesPerTrigger": max_files} if max_files else {})
+    return spark.readStream.schema(table.ddl).options(**options).parquet(str(folder))
 
 
-def stream_files(
-    spark: SparkSession, folder: str, suffix: str, max_files: int | None = None
-) -> DataFrame:
-    """Whole files as they land below a folder; shape them by `as_raw_mail` or `as_catalog_files`."""
-    options = file_options(suffix) | _batch_limit(max_files)
-    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
-    return with_relative_paths(reader.options(**options).load(str(folder)), folder)
+def checkpoint_folder(store: Store, name: str) -> str:
+    return f"{store.root}/_checkpoints/{name}"
 
 
 def resumable(stream: DataFrame, store: Store, name: str, every: str | None) -> DataStreamWriter:
@@ -41,8 +42,7 @@ def resumable(stream: DataFrame, store: Store, name: str, every: str | None) ->
     It polls `every` so often, such as "1 minute". Without that it takes what has landed and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = f"{store.root}/_checkpoints/{name}"
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    return stream.writeStream.option("checkpointLocation", checkpoint_folder(store, name)).trigger(**trigger)
 
 
 @contextmanager
@@ -58,23 +58,36 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_PROVIDER)
 
 
+def _polls(folder: MailFolder | str, store: Store, name: str, every: str | None) -> DataStreamWriter:
+    """A writer of batches that only number the polls of a folder; without `every` there is one."""
+    uri, _ = locate(store.spark, MailFolder.of(folder).path)
+    clock = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = resumable(clock, store, f"{name}-{sha256(uri.encode()).hexdigest()[:16]}", every)
+    return writer if every else writer.trigger(once=True)
+
+
 def for_each_batch(
-    stream: DataFrame,
+    source: Source,
     store: Store,
     name: str,
     every: str | None,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[Source, int], None],
     mode: str = "append",
 ) -> StreamingQuery:
     """Start a `resumable` query. A batch that a stop interrupted comes again, which `handle` must bear.
 
+    `handle` gets each batch of a stream, with its number from 0. If the source is a folder it gets
+    that folder at each poll, and finds the new files by the store's table of them; so neither the
+    checkpoint nor the driver grows with the files.
+
     The small writes of the batches are merged as they pile up, so the query can run for months.
     """
+    is_stream = isinstance(source, DataFrame)
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch(batch.sparkSession):
-            handle(batch, batch_id)
+            handle(batch if is_stream else source, batch_id)
         store.merge_recent_writes()
 
-    writer = resumable(stream, store, name, every).outputMode(mode)
+    writer = (resumable if is_stream else _polls)(source, store, name, every).outputMode(mode)
     return writer.foreachBatch(handle_and_tidy).start()

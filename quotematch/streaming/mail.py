@@ -1,5 +1,6 @@
 """Streams of raw mail. Ids never expire and no mail is too late, so none has a watermark."""
 
+import json
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -11,48 +12,68 @@ from quotematch.functions.values import utc_date
 from quotematch.operators.bids import ALL_STRUCTURED, Router
 from quotematch.operators.mail import readable, with_message_id
 from quotematch.operators.matching import Matcher
-from quotematch.plans.intake import ingest_mail
+from quotematch.plans.intake import Mail, ingest_mail
 from quotematch.plans.processing import process_mail
-from quotematch.schemas import INTAKE_ALERTS, INTAKE_COUNTS, MESSAGE_LOG
+from quotematch.schemas import INTAKE_ALERTS, INTAKE_COUNTS, MESSAGE_LOG, Table
 from quotematch.session import concurrently, materialize
 from quotematch.sources.documents import BUILT_IN_READER, DocumentReader
+from quotematch.sources.files import MailFolder
+from quotematch.sources.filesystem import Location
 from quotematch.sources.mime import decode_mail
 from quotematch.sources.store import Store
-from quotematch.streaming.landing import for_each_batch, resumable, state_on_disk
+from quotematch.streaming.landing import checkpoint_folder, for_each_batch, resumable, state_on_disk, stream_table
 
 FIRST_COPIES = "message_id string, mail_id bigint"
 
+_LOGGED_IDS = Table("logged_ids", "message_id string")
+
 
 def poll_mailbox(
-    mail: DataFrame,
+    mail: DataFrame | MailFolder | str,
     store: Store,
     reader: DocumentReader = BUILT_IN_READER,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Ingest unread mail poll by poll. Ids are remembered in the log, which batch jobs share."""
+    """Ingest unread mail poll by poll. Ids are remembered in the log, which batch jobs share.
+
+    `mail` is a stream of `raw_mail`, or a folder in which every file not yet taken counts as unread.
+    """
+
+    def ingest(batch: Mail, poll_no: int) -> None:
+        ingest_mail(batch, store, reader, poll_no)
+
+    unread = mail.where("unread") if isinstance(mail, DataFrame) else mail
+    return for_each_batch(unread, store, "poll", every, ingest)
 
-    def ingest(batch: DataFrame, _batch_id: int) -> None:
-        ingest_mail(batch, store, reader, small_batch=True)
 
-    return for_each_batch(mail.where("unread"), store, "poll", every, ingest)
+def watch_mail_folder(
+    folder: str, store: Store, reader: DocumentReader = BUILT_IN_READER, every: str | None = None
+) -> StreamingQuery:
+    """Ingest every file that lands in a folder tree, whatever its name, age or size, exactly once.
+
+    The table `files` tells which poll took each, and whether it was `ingested`, a `duplicate` of a
+    file taken earlier, `seen` by another job, or `unreadable`. A file that cannot be opened is
+    quarantined, and taken by the first poll that can open it. A poll without news writes nothing.
+    """
+    return poll_mailbox(MailFolder(folder, suffix=""), store, reader, every)
 
 
 def stream_process_mail(
-    mail: DataFrame,
+    mail: DataFrame | MailFolder | str,
     store: Store,
     matcher: Matcher | Callable[[], Matcher],
     router: Router = ALL_STRUCTURED,
     reader: DocumentReader = BUILT_IN_READER,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Run the main job on mail as it lands. A matcher is prepared once for all batches.
+    """Run the main job on a stream or folder of mail. A matcher is prepared once for all batches.
 
     To match against a catalog that changes meanwhile, pass a `following_matcher` in its place.
     """
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
+    def process(batch: Mail, poll_no: int) -> None:
         current = matcher() if callable(matcher) else matcher
-        process_mail(batch, store, current, router, reader, small_batch=True)
+        process_mail(batch, store, current, router, reader, poll_no)
 
     return for_each_batch(mail, store, "process", every, process)
 
@@ -68,19 +89,43 @@ def stream_dedup(
 ) -> StreamingQuery:
     """Append FIRST_COPIES of every readable message that the log lacks to a Parquet folder, once.
 
-    The ids passed on are Spark's own state, kept on disk; those in the log never enter it.
+    All known ids are Spark's own state, kept on disk, so a batch costs what its mail costs and never
+    reads the log. The log's ids enter that state as a second stream, each once: a start that finds
+    new entries in the log first waits for one batch that takes them in.
+
     Streaming deduplication combines nothing before its shuffle, so each task thins copies first.
     """
+    spark, seed_folder = mail.sparkSession, f"{checkpoint_folder(store, 'dedup')}/{_LOGGED_IDS.name}"
     identified = with_message_id(mail.select("mail_id", "content"))
-    first_copies = (
+    copies = (
         readable(decode_mail(identified, headers=False))
         .select("message_id", "mail_id")
         .mapInArrow(_thin_copies, FIRST_COPIES)
-        .join(store.read(MESSAGE_LOG), "message_id", "left_anti")
-        .dropDuplicates(["message_id"])
     )
-    with state_on_disk(mail.sparkSession):
-        return resumable(first_copies, store, "dedup", every).format("parquet").start(str(output))
+
+    def start(candidates: DataFrame, interval: str | None) -> StreamingQuery:
+        ids = stream_table(spark, seed_folder, _LOGGED_IDS).unionByName(candidates, allowMissingColumns=True)
+        first_copies = ids.dropDuplicates(["message_id"]).where("mail_id IS NOT NULL")
+        with state_on_disk(spark):
+            return resumable(first_copies, store, "dedup", interval).format("parquet").start(str(output))
+
+    parts = store.parts(MESSAGE_LOG)
+    noted = Location(spark, seed_folder).exists() and store.note(_LOGGED_IDS.name)
+    if noted != json.dumps(parts):
+        logged = store.read_beyond(MESSAGE_LOG, json.loads(noted or "[]")).select("message_id")
+        logged.write.mode("append").parquet(seed_folder)
+        # Within one batch a mail might come before its log entry, so this one batch is joined.
+        _await_first_source(start(copies.join(logged, "message_id", "left_anti"), None))
+        with store.run("seed") as run:
+            run.notes[_LOGGED_IDS.name] = json.dumps(parts)
+    return start(copies, every)
+
+
+def _await_first_source(query: StreamingQuery) -> None:
+    """Wait until the query ends, or stop it once a batch has taken in rows of its first source."""
+    while not query.awaitTermination(1):
+        if any(progress.sources[0].numInputRows for progress in query.recentProgress):
+            query.stop()
 
 
 def stream_intake_errors(mail: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

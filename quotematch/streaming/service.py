@@ -5,18 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotematch.operators.bids import ALL_STRUCTURED, Router
 from quotematch.operators.embedding import Encoder
-from quotematch.operators.matching import Matcher
 from quotematch.operators.scoring import DEFAULT_SETTINGS, MatchSettings
-from quotematch.operators.skew import lookup_summary
 from quotematch.plans.catalog import load_catalog
-from quotematch.plans.processing import process_mail
-from quotematch.schemas import PRODUCTS, SUPPLIERS
+from quotematch.plans.processing import following_matcher, process_mail
 from quotematch.sources.documents import BUILT_IN_READER, DocumentReader
 from quotematch.sources.store import Store
 from quotematch.streaming.landing import for_each_batch
 
-_SINCE_EVER = -(2**63)
-
 
 def as_arrivals(mail: DataFrame, price_lists: DataFrame) -> DataFrame:
     """Tables or streams of `raw_mail` and `catalog_files` as one of `arrivals`."""
@@ -38,19 +33,16 @@ def stream_mail_and_catalog(
 
     If the batches come in order of time, the result is that of handling the arrivals one by one,
     price lists before mail at equal times. Yet a batch is handled at once: its price lists are
-    loaded first, and each mail is kept from the products that came after it.
+    loaded first, and each mail is kept from the products that came after it. The catalog's index is
+    only extended by these products, and a batch without price lists prepares nothing.
     """
+    matcher = following_matcher(store, encoder, settings)
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         files = batch.where("kind = 'price_list'").withColumnRenamed("id", "file_id")
         mail = batch.where("kind = 'mail'").withColumnRenamed("id", "mail_id")
         load_catalog(files, store, encoder)
-        if mail.isEmpty():
-            return
-        times = files.selectExpr("file_id", "unix_micros(arrived_at) AS offered_at")
-        dated = lookup_summary(store.read(PRODUCTS), times, ["file_id"], "left")
-        products = dated.fillna(_SINCE_EVER, ["offered_at"])
-        matcher = Matcher(products, store.read(SUPPLIERS), encoder, settings)
-        process_mail(mail, store, matcher, router, reader, small_batch=True)
+        if not mail.isEmpty():
+            process_mail(mail, store, matcher(), router, reader, batch_id)
 
     return for_each_batch(arrivals, store, "service", every, handle)

@@ -1,5 +1,6 @@
 """The rows that whole jobs should store, whether they run in batch or as streams."""
 
+import hashlib
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -79,3 +80,15 @@ def file_outcomes(files, tables):
             added = len(loadable_records([file], tables["suppliers"]))
             outcome = "loaded" if added else "unknown_supplier" if valid_records(file) else "no_records"
             yield path, outcome, None, added, not added
+
+
+def watched_files(polls, log):
+    """Path, poll, bytes, MD5, message id and outcome of the files by path that land before each poll."""
+    known = dict.fromkeys((entry["message_id"] for entry in log), "seen")
+    for poll_no, files in enumerate(polls):
+        for path, content in sorted(files.items()):
+            mail = Mail({"mail_id": 0, "source_type": None, "content": content})
+            outcome = "unreadable" if mail.parts is None else known.get(mail.message_id, "ingested")
+            if outcome == "ingested":
+                known[mail.message_id] = "duplicate"
+            yield path, poll_no, len(content), hashlib.md5(content).hexdigest(), mail.message_id, outcome

@@ -20,6 +20,9 @@ FIRST_DAY = {
     "a/empty.csv": (b"", "no_records", None, 0),
     "a/prices 100%+.xlsx": (b"PK", "unknown_kind", None, 0),
     "a/empty 100%+": (b"", "unknown_kind", None, 0),
+    "_in/Re: quote.eml": (eml("<three>"), "ingested", "<three>", 0),
+    "_in/.Fwd: {new} [1].csv": (HEADER + b"o,r,c,1,2", "loaded", None, 1),
+    "_in/.hidden": (b"?", "unknown_kind", None, 0),
 }
 SECOND_DAY = {
     "b/2.eml": (eml("<one>"), "seen", "<one>", 0),
@@ -52,7 +55,7 @@ def test_every_file_is_taken_once_and_accounted_for(spark, data, tmp_path, stopp
             for path, row in (FIRST_DAY | SECOND_DAY).items()
         ],
     )
-    assert (store.read(schemas.PRODUCTS).count(), store.read(schemas.MESSAGES).count()) == (3, 3)
+    assert (store.read(schemas.PRODUCTS).count(), store.read(schemas.MESSAGES).count()) == (4, 4)
     assert_same_rows(
         store.read(schemas.REJECTS).select("path", "stage"),
         [
@@ -64,3 +67,29 @@ def test_every_file_is_taken_once_and_accounted_for(spark, data, tmp_path, stopp
             ("a/3.csv", "catalog_file"),
         ],
     )
+
+
+def test_a_path_has_the_outcome_of_its_latest_version_and_a_rerun_writes_nothing(spark, data, tmp_path):
+    def outcomes_after(**files):
+        for name, content in files.items():
+            (tmp_path / f"{name}.csv").write_bytes(HEADER + content)
+            os.utime(tmp_path / f"{name}.csv", (5, 5))
+        ingest_drop_folder(str(tmp_path), store, data.encoder)
+        return sorted(file_outcomes(store, str(tmp_path)).select("path", "outcome").collect())
+
+    store = data.new_store({schemas.SUPPLIERS: spark.range(1, 2)})
+    (tmp_path / "gone.csv").symlink_to(tmp_path / "nowhere")
+    refused = [("gone.csv", "unreadable"), ("u.csv", "unknown_supplier"), ("v.csv", "unknown_supplier")]
+    assert outcomes_after(u=b"n,p,c,9,2", v=b"m,q,c,7,2") == refused
+    writes = [store.writes(table) for table in (schemas.PRODUCTS, schemas.PRICE_LISTS, schemas.FILES)]
+    assert outcomes_after(u=b"n,p,c,9,2") == refused
+    assert [store.writes(table) for table in (schemas.PRODUCTS, schemas.PRICE_LISTS, schemas.FILES)] == writes
+
+    with store.run("register") as run:
+        run.append(schemas.SUPPLIERS, spark.range(7, 8))
+    assert outcomes_after(u=b"n,p,c,1,2") == [refused[0], ("u.csv", "loaded"), ("v.csv", "loaded")]
+    assert outcomes_after(u=b"")[1] == ("u.csv", "no_records")
+    assert outcomes_after(u=b"n,p,c,1,2")[1] == ("u.csv", "loaded")
+    assert_same_rows(store.read(schemas.PRODUCTS).select("id", "name"), [(1, "n"), (2, "m")])
+    unopened = store.read(schemas.REJECTS).where("path = 'gone.csv'").select("stage", "reason")
+    assert_same_rows(unopened, [("catalog_file", "cannot be read: No such file or directory")])

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from quotematch.operators.blocks import TrigramSets, VectorBlock
 from quotematch.operators.numbering import with_ids
 from quotematch.operators.scoring import HybridSearch, MatchSettings
-from quotematch.operators.skew import grid_join, lookup, sorted_evenly
+from quotematch.operators.skew import absent_from, grid_join, lookup, narrowed_to, sorted_evenly
 from quotematch.operators.vector_join import bundle, in_one_cell, tile_join
 from quotematch.queries import archive, bids, catalog, mail, matching, reports, search
 from quotematch.session import Limit, materialize
@@ -53,6 +53,14 @@ def test_grid_join_equals_a_plain_join_and_spreads_the_heavy_key(lopsided, as_if
     assert largest_share(joined) < 0.25
 
 
+def test_a_batch_filters_a_long_log_as_it_is_scanned(spark, capsys, request):
+    log, batch = spark.range(100_000), spark.range(99_998, 100_002)
+    assert_same_rows(narrowed_to(log, batch, ["id"]), [(99_998,), (99_999,)])
+    assert "hashpartitioning" not in plan(narrowed_to(log, batch, ["id"]), capsys)
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(absent_from(batch, log, ["id"]), [(100_000,), (100_001,)])
+
+
 def test_a_heavy_value_is_sorted_into_several_partitions(lopsided):
     assert largest_share(sorted_evenly(lopsided, "key", "id")) < 0.25
 

@@ -1,16 +1,19 @@
 """Every stream must end like its batch job, across restarts, failed batches and repeated rows."""
 
+import os
+import time
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from quotematch import schemas
 from quotematch.plans.catalog import load_catalog
+from quotematch.plans.intake import append_log
 from quotematch.plans.processing import following_matcher, results
 from quotematch.queries.catalog import loaded_products
-from quotematch.sources.files import as_raw_mail
 from quotematch.streaming import catalog, mail, retries, service
-from quotematch.streaming.landing import stream_files, stream_table
+from quotematch.streaming.landing import stream_table
 from tests.brute_force.catalog import loadable_records
 from tests.brute_force.jobs import intake_counts, message_rows, service_rows, structured_rows
 from tests.brute_force.mail import new_messages
@@ -20,13 +23,17 @@ from tests.support import assert_same_rows, grouped, tuples
 
 @pytest.fixture
 def deliver(spark, tables, tmp_path, stopping_at):
-    """Land a table in two arrivals and run the job after each. At the second it fails once first."""
+    """Land a table in two arrivals and run the job after each. At the second it fails once first.
+
+    The second arrival's file is years older than the first's, as a copied one may be.
+    """
 
     def land_and_run(table, start, cut, failing_at=None):
         landing = tmp_path / "landing"
         landing.mkdir()
         for number, arrival in enumerate(cut(pq.read_table(f"{tables.folder}/{table.name}.parquet"))):
             pq.write_table(arrival, landing / f"{number}.parquet")
+            os.utime(landing / f"{number}.parquet", (10**9 // (number + 1),) * 2)
             if number and failing_at:
                 with stopping_at(failing_at):
                     start(stream_table(spark, landing, table)).awaitTermination()
@@ -51,25 +58,37 @@ def with_repeats(rows: pa.Table) -> list[pa.Table]:
     return [rows[1::2], pa.concat_tables([rows[::2], rows[1::6]])]
 
 
+def await_fresh_poll(query) -> None:
+    """Wait for the end of a poll that begins after now."""
+
+    def finished() -> int:
+        return query.lastProgress.batchId + 1 if query.lastProgress else 0
+
+    wanted = finished() + 2
+    while finished() < wanted:
+        assert query.isActive, query.exception()
+        time.sleep(0.1)
+
+
 def test_poll_mailbox(deliver, data, tables):
     store = data.store_with_log()
     deliver(schemas.RAW_MAIL, lambda s: mail.poll_mailbox(s, store), among_copies, schemas.MESSAGE_LOG)
     unread = [m for m in tables.mails if m.row["unread"]]
     expected = message_rows(new_messages(unread, tables["message_log"]))
-    assert_same_rows(store.read(schemas.MESSAGES), expected)
+    assert_same_rows(store.read(schemas.MESSAGES).drop("hashed"), expected)
 
 
 def test_polling_a_folder_of_eml_files(spark, store, tmp_path):
     inbox = tmp_path / "inbox"
     (inbox / "later").mkdir(parents=True)
     (inbox / "1.eml").write_bytes(eml("<a@x.example>", "first"))
-    query = mail.poll_mailbox(as_raw_mail(stream_files(spark, inbox, ".eml")), store, every="1 second")
+    query = mail.poll_mailbox(str(inbox), store, every="1 second")
     try:
-        query.processAllAvailable()
+        await_fresh_poll(query)
         for name, key in (("2", "<a@x.example>"), ("new mail", "<b@x.example>")):
             (tmp_path / name).write_bytes(eml(key, "second"))
             (tmp_path / name).rename(inbox / "later" / f"{name}.eml")
-        query.processAllAvailable()
+        await_fresh_poll(query)
     finally:
         query.stop()
     messages = store.read(schemas.MESSAGES).select("message_id", "clean_text")
@@ -91,12 +110,11 @@ def test_a_running_stream_follows_the_catalog(spark, data, tmp_path, as_if_large
     def ask(key):
         (tmp_path / key).write_bytes(eml(f"<{key}>", files=[("line_items.txt", b"rs/1|rack server|2")]))
         (tmp_path / key).rename(tmp_path / f"{key}.eml")
-        query.processAllAvailable()
+        await_fresh_poll(query)
 
     store = data.new_store({schemas.SUPPLIERS: spark.range(1, 2)})
     matcher = following_matcher(store, data.encoder)
-    inbox = as_raw_mail(stream_files(spark, tmp_path, ".eml"))
-    query = mail.stream_process_mail(inbox, store, matcher, every="1 second")
+    query = mail.stream_process_mail(str(tmp_path), store, matcher, every="1 second")
     try:
         ask("before")
         (tmp_path / "list.csv").write_text(
@@ -136,11 +154,37 @@ def test_stream_dedup(spark, deliver, data, tables, tmp_path):
     deliver(schemas.RAW_MAIL, start, with_repeats)
     passed = tuples(spark.read.parquet(output))
     (state,) = started[-1].lastProgress.stateOperators
-    assert state.numRowsTotal == len(passed) and "rocksdbSstFileSize" in state.customMetrics
+    assert state.numRowsTotal == len(passed) + len(tables["message_log"])
+    assert "rocksdbSstFileSize" in state.customMetrics
     assert sorted(key for key, _ in passed) == sorted(m.message_id for m in tables.new_messages)
     assert set(passed) <= {(m.message_id, m.mail_id) for m in tables.mails if m.parts is not None}
 
 
+def test_the_log_enters_the_state_once_and_no_later_batch_reads_it(spark, store, tmp_path, capsys):
+    def mails(*keys):
+        return spark.createDataFrame([(ord(key), eml(key)) for key in keys], "mail_id bigint, content binary")
+
+    def land_and_run(*keys):
+        mails(*keys).coalesce(1).write.mode("append").parquet(landing)
+        query = mail.stream_dedup(stream_table(spark, landing, schemas.RAW_MAIL), store, output)
+        query.awaitTermination()
+        return query
+
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
+    append_log(mails("a", "b"), store)
+    land_and_run("a", "c")
+    query = land_and_run("b", "c", "d")
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Join" not in plan and "message_log" not in plan
+    assert [source.numInputRows for source in query.lastProgress.sources] == [0, 3]
+
+    append_log(mails("e"), store)
+    land_and_run("a", "e", "f")
+    assert_same_rows(spark.read.parquet(output), [(key, ord(key)) for key in "cdf"])
+    assert_same_rows(spark.read.parquet(f"{store.root}/_checkpoints/dedup/logged_ids"), zip("abe"))
+
+
 def test_stream_intake_errors(deliver, store, tables, tmp_path, spark):
     def start(stream):
         return mail.stream_intake_errors(stream, store)
