@@ -50,7 +50,15 @@ _SPELLINGS = {word: unit for unit, written in _UNITS.items() for word in written
 
 # What stands in the place of a unit without being one.
 _FILLERS = ("", "n/a", "na", "none", "-", "--")
-_VAGUE_WORDS = ("a", "an", "and", "or", "to", "of", "ish", "plus", "few", "more", "min", "max")
+_VAGUE_WORDS = (
+    "a an and or to of plus few more less fewer min max minimum maximum tops maybe perhaps about around "
+    r"circa ca approx approximate est estimate estimated guess tbd tbc so some (?!assembly|supply|ply)\p{L}+ly ish"
+).split()
+# Words that change the number before them in a way that is not read.
+_UNREAD_NUMBERS = (
+    r"\p{L}*illi(?:on|ard)s? tens hundreds thousands lakhs? crores? mn mln mio bn grand scores? couples "
+    "halves thirds? quarters? fourths? fifths? sixths? eighths? tenths? hundredths? thousandths? percent"
+).split()
 _TEXT_KEYS = ("name", "part_number", "delivery_region")
 
 
@@ -66,7 +74,7 @@ _DECIMAL = r"(?:[0-9]++(?:\.[0-9]++)?|\.[0-9]++)(?:e[+-]?[0-9]++)?"
 _FRACTION = r"[0-9]++/0*+[0-9]++"
 _NUMBER = rf"(?:[0-9]++ )?{_FRACTION}|-?{_DECIMAL}(?: ?{_one_of(*_SCALES)})?|{_WORDED}"
 _ARTICLE = rf"(?:a half|half(?: an?)?)\b|an?(?= {_one_of(*_FACTORS, *_SPELLINGS)})"
-_UNIT = rf"(?!{_one_of(*_NUMBER_WORDS, *_SCALES, *_FACTORS, *_VAGUE_WORDS)})\p{{L}}++"
+_UNIT = rf"(?!{_one_of(*_NUMBER_WORDS, *_SCALES, *_FACTORS, *_VAGUE_WORDS, *_UNREAD_NUMBERS)})\p{{L}}++"
 _QUANTITY = (
     rf"\A({_NUMBER}|{_ARTICLE})(?: and a half)?(?: ({_one_of(*_FACTORS)})(?: and a half| of(?= ))?)?"
     rf"(?:(?: |(?<=[0-9]))({_UNIT})\.?(?: of ({_NUMBER}))?)?\z"
@@ -119,8 +127,11 @@ def read_quantities(items: DataFrame) -> DataFrame:
     parts = {name: F.regexp_extract("_text", _QUANTITY, group) for group, name in enumerate(names, 1)}
     given = F.when(~F.col("_given").isin(*_FILLERS), F.col("_given"))
     own_factor, given_factor = (_looked_up(_FACTORS, "double", each) for each in (F.col("_factor"), given))
+    given_factor = F.coalesce(given_factor, _looked_up(_SCALES, "double", given))
     unit = F.coalesce(F.nullif("_unit", F.lit("")), F.when(given_factor.isNull(), given))
-    count = _value(F.col("_number")) + F.when(F.col("_text").contains(" and a half"), 0.5).otherwise(0)
+    halved = _looked_up(_SCALES, "double", F.regexp_extract("_text", "([a-z]++) and a half", 1))
+    half = F.when(F.col("_text").contains(" and a half"), F.coalesce(halved, F.lit(1)) / 2).otherwise(0)
+    count = _value(F.col("_number")) + half
     integer, amount = F.col("_text").try_cast("bigint"), F.col("amount")
     whole = F.when(integer == amount, integer).when(F.abs(amount) < 2.0**53, F.ceil(F.round(amount, 9)))
     return (

@@ -167,6 +167,18 @@ def test_normalize_units_by_example(spark):
         ("5k", None, 5000, "each"),
         ("5kg", None, 5, "kg"),
         ("1 1/4\u00a0dozen\tpacks", None, 15, "pack"),
+        ("a million and a half", None, 1_500_000, "each"),
+        ("2 thousand and a half reels", None, 2_500, "reels"),
+        ("one thousand two and a half", None, 1_003, "each"),
+        (3, "Thousand", 3_000, "each"),
+        ("1 assembly", None, 1, "assembly"),
+        ("3 billion", None, None, "each"),
+        ("2 trillions", None, None, "each"),
+        ("5 thousands", None, None, "each"),
+        ("three quarters", None, None, "each"),
+        ("10 maybe", None, None, "each"),
+        ("10 probably", None, None, "each"),
+        ("40 approx.", None, None, "each"),
         ("ten to twenty", None, None, "each"),
         ("one or two", None, None, "each"),
         ("ten twenty", None, None, "each"),
