@@ -105,9 +105,10 @@ def _outcomes(files: DataFrame, counts: DataFrame) -> DataFrame:
     )
     added = F.when(F.col("judged.outcome") == "loaded", F.col("valid_rows")).otherwise(0)
     file = ["file_id", *provenance(files)]
-    read_error = F.coalesce(*present(files, "read_error"), F.lit("the file has no content")).alias("read_error")
+    read_error = F.coalesce(*present(files, "read_error"), F.lit("the file has no content"))
+    is_utf8 = F.is_valid_utf8(F.col("content").cast("string"))
     return (
-        files.select(*file, read_error, F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8"))
+        files.select(*file, read_error.alias("read_error"), is_utf8.alias("is_utf8"))
         .join(counts, "file_id", "left")
         .withColumn("judged", judged)
         .select(*file, "judged.*", added.alias("products_added"), "lowest_unknown_id")

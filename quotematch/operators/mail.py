@@ -13,7 +13,7 @@ from quotematch.sources.mime import decode_mail
 
 
 def with_message_id(mail: DataFrame) -> DataFrame:
-    return _with_identity(mail).drop("hashed")
+    return mail.withColumn("message_id", rules.message_id(F.col("content")))
 
 
 def _with_identity(mail: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def _with_identity(mail: DataFrame) -> DataFrame:
         "message_id": F.coalesce("declared", rules.content_hash(content)),
         "hashed": F.col("declared").isNull(),
     }
-    return mail.withColumn("declared", rules.declared_message_id(content)).withColumns(identity).drop("declared")
+    declared = mail.withColumn("declared", rules.declared_message_id(content))
+    return declared.withColumns(identity).drop("declared")
 
 
 def message_identity(mail: DataFrame) -> DataFrame:

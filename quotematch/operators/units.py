@@ -52,7 +52,8 @@ _SPELLINGS = {word: unit for unit, written in _UNITS.items() for word in written
 _FILLERS = ("", "n/a", "na", "none", "-", "--")
 _VAGUE_WORDS = (
     "a an and or to of plus few more less fewer min max minimum maximum tops maybe perhaps about around "
-    r"circa ca approx approximate est estimate estimated guess tbd tbc so some (?!assembly|supply|ply)\p{L}+ly ish"
+    "circa ca approx approximate est estimate estimated guess tbd tbc so some ish "
+    r"(?!assembly|supply|ply)\p{L}+ly"
 ).split()
 # Words that change the number before them in a way that is not read.
 _UNREAD_NUMBERS = (

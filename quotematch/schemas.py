@@ -75,7 +75,9 @@ ARRIVALS = Table(
 # The catalog.
 
 SUPPLIERS = Table("suppliers", "id bigint, name string, email string", ("id",))
-PRODUCTS = Table("products", f"{SUPPLIER_PRODUCTS.ddl}, file_id bigint, row_no int, arrived_at timestamp", ("id",))
+PRODUCTS = Table(
+    "products", f"{SUPPLIER_PRODUCTS.ddl}, file_id bigint, row_no int, arrived_at timestamp", ("id",)
+)
 PRICE_LISTS = Table(
     "price_lists",
     "file_id bigint, path string, outcome string, products_added bigint, reason string, "

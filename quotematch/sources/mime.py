@@ -94,7 +94,8 @@ def decode_mail(
     unreadable (chiefly a body in an unknown charset) and is otherwise null.
     """
     headers = _HEADERS if headers is True else headers or {}
-    added = StructType.fromDDL(", ".join([f"{column} string" for column in headers] + [_PART_COLUMNS] * parts))
+    wanted = [f"{column} string" for column in headers] + [_PART_COLUMNS] * parts
+    added = StructType.fromDDL(", ".join(wanted))
     schema = StructType([*mail.drop("content").schema, *added])
     added_arrow, names = to_arrow_schema(added), schema.names
 

@@ -21,7 +21,13 @@ from quotematch.sources.files import MailFolder
 from quotematch.sources.filesystem import Location
 from quotematch.sources.mime import decode_mail
 from quotematch.sources.store import Store
-from quotematch.streaming.landing import checkpoint_folder, for_each_batch, resumable, state_on_disk, stream_table
+from quotematch.streaming.landing import (
+    checkpoint_folder,
+    for_each_batch,
+    resumable,
+    state_on_disk,
+    stream_table,
+)
 
 FIRST_COPIES = "message_id string, mail_id bigint"
 
