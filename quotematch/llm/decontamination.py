@@ -4,20 +4,20 @@
    those words are counted over all of it.
 2. A distributed randomized SVD of the TF-IDF passages of corpus and benchmark gives a latent space.
    The few benchmark passages are weighted up, since it is they that must be told apart there.
-3. Every passage of the corpus is projected, and is a candidate for each benchmark passage with
-   which it has a high cosine. The words around a short item drown its cosine, so an index of terms
-   adds all other pairs that could pass step 4. The result is that of checking every pair.
-4. A candidate is a leak if the longest common subsequence covers most of the benchmark passage, or
-   about half of it while the item's answer stands nearby. So is an unbroken quotation of
-   `run_words` words, however long the item; an index of such runs finds them all.
-
-Only the benchmark is collected and broadcast. One that exceeds `shard_bytes` is searched for in
-several shards, one after another, which bounds its vocabulary, its vectors and the latent basis.
+3. Windows of the corpus, about as long as the items, are projected. Each is a candidate for the
+   benchmark passages with which it has a high cosine. Nothing else proposes reworded text; an
+   exact index only adds the unbroken quotations, so that none of those is ever missed.
+4. A candidate is `quoted` if it has the whole item or `run_words` of it in a row, and `copied` if
+   the longest common subsequence covers most of the benchmark passage. With the item's answer
+   nearby it is `reworded` if that covers about half, and `reordered` if the cosine is very high
+   and the telling words are there in any order.
+
+Only the benchmark is collected and broadcast, after it is measured. Up to `shard_bytes` of it cost
+the same five scans, one of the texts and four of their numbers; a larger one is cut into shards.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -29,29 +29,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotematch.functions.text import or_empty
 from quotematch.llm.corpus import one_per_id, slices, without
-from quotematch.llm.passages import (
-    PASSAGE_WORDS,
-    STRIP_WORDS,
-    Passages,
-    as_terms,
-    common_subsequence,
-    plain_words,
-    quoted_terms,
-    term_counts,
-    tf_idf,
-)
-from quotematch.llm.randomized_svd import SparseRows, right_singular_vectors
-from quotematch.llm.task_sums import sum_over_tasks
-from quotematch.llm.term_index import RunIndex, TermIndex
+from quotematch.llm.latent_search import LatentSpace
+from quotematch.llm.leak_checks import Items, LeakChecks, LeakSettings
+from quotematch.llm.passages import Passages, as_terms, decoded, plain_words
+from quotematch.llm.run_index import RunIndex
 from quotematch.operators.frames import union_all
 from quotematch.session import distil, materialize
 
-# Benchmark passages per matrix of cosines, and candidates per computation of subsequences.
-_PASSAGE_BLOCK = 512
-_CANDIDATE_BLOCK = 4096
-
-# Two ways of computing one cosine differ by less than this.
-_COSINE_ERROR = 1e-4
+# About so many candidates are checked at a time.
+_CANDIDATE_BLOCK = 2048
 
 _LEAKS = pa.schema(
     {
@@ -61,55 +47,22 @@ _LEAKS = pa.schema(
         "answer_share": pa.float64(),
         "cosine": pa.float64(),
         "start": pa.int64(),
+        "kind": pa.string(),
     }
 )
 
 
-@dataclass(frozen=True)
-class LeakSettings:
-    rank: int = 128
-    # How many times the weight of the whole corpus the benchmark has in the SVD.
-    benchmark_weight: float = 4.0
-    min_cosine: float = 0.6
-    # The share of a benchmark passage, in order, that is a leak by itself.
-    copied_overlap: float = 0.7
-    # The share that is a leak together with `min_answer_share` of the answer's IDF, in any order.
-    reworded_overlap: float = 0.45
-    min_answer_share: float = 0.5
-    # Everyday words line up by chance, so this share of the passage's IDF must be present as well.
-    min_information: float = 0.45
-    # Fewer words in common prove nothing, so shorter items are never found.
-    min_shared_words: int = 8
-    # An item without an answer is taken to end with it, in this many words.
-    answer_words: int = 8
-    shard_bytes: int = 1 << 20
-    seed: int = 0
-    # So many words of an item in an unbroken run are a leak. Up to 17 always lie within one passage.
-    run_words: int = 13
-
-
-@dataclass(frozen=True)
-class _Items:
-    """A shard of the benchmark: per item its id, length and answer, and per passage its item."""
-
-    ids: list[int]
-    lengths: list[int]
-    answers: list[np.ndarray]
-    passages: np.ndarray
-    owners: np.ndarray
-
-
 def _valid(text: Column | str) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
-def _items(shard: pa.Table, vocabulary: np.ndarray, answer_words: int) -> _Items:
+def _items(shard: pa.Table, vocabulary: np.ndarray, answer_words: int) -> Items:
     texts, given = as_terms(shard["text"], vocabulary), as_terms(shard["answer"], vocabulary)
     answers = [
         np.unique(answer if len(answer) else terms[-answer_words:]) for terms, answer in zip(texts, given)
     ]
     cut = Passages.of(texts)
-    return _Items(shard["item_id"].to_pylist(), list(map(len, texts)), answers, cut.terms(), cut.text)
+    return Items(shard["item_id"].to_pylist(), list(map(len, texts)), answers, cut.terms(), cut.text)
 
 
 def _coded(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
@@ -124,161 +77,86 @@ def _coded(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     return texts.mapInArrow(code, "doc_id bigint, terms binary")
 
 
-def _decoded(batch: pa.RecordBatch, dtype: np.dtype) -> list[np.ndarray]:
-    return [np.frombuffer(terms, dtype) for terms in batch["terms"].to_pylist()]
-
-
-def _passage_frequencies(coded: DataFrame, width: int, dtype: np.dtype) -> np.ndarray:
-    """In how many passages each term occurs, and at 0 how many passages there are."""
-
-    def count(totals: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-        for batch in slices(batches, "terms"):
-            counts = term_counts(Passages.of(_decoded(batch, dtype), overlapping=False).terms())
-            totals += np.bincount(counts.columns, minlength=width)
-            totals[0] += len(counts.sizes)
-
-    return sum_over_tasks(coded.select("terms"), count, (width,), np.int64)
-
-
-def _latent_space(
-    coded: DataFrame, items: _Items, width: int, settings: LeakSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """The terms' inverse frequencies and the latent basis, from passages that have each word once."""
-    dtype = items.passages.dtype
-    frequencies = _passage_frequencies(coded, width, dtype)
-    idf = np.log((frequencies[0] + 2) / (frequencies + 1)).astype(np.float32)
-    item_length = math.sqrt(settings.benchmark_weight * max(frequencies[0], 1) / len(items.passages))
-
-    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[SparseRows]:
-        for batch in slices(batches, "terms"):
-            yield tf_idf(Passages.of(_decoded(batch, dtype), overlapping=False).terms(), idf)
-
-    basis = right_singular_vectors(
-        coded.select("terms"),
-        as_rows,
-        width,
-        settings.rank,
-        local_rows=tf_idf(items.passages, idf, item_length),
-        seed=settings.seed,
+def _fitted(
+    docs: DataFrame, shard: DataFrame, settings: LeakSettings
+) -> tuple[DataFrame, Items, LatentSpace] | None:
+    """The coded corpus, the items and their latent space; None if the shard has no word to seek."""
+    collected = shard.toArrow().sort_by("item_id")
+    texts, answers = (np.unique(plain_words(collected[name])[0]) for name in ("text", "answer"))
+    if not len(texts):
+        return None
+    vocabulary = np.union1d(texts, answers)
+    items = _items(collected, vocabulary, settings.answer_words)
+    coded = materialize(_coded(docs, vocabulary))
+    space = LatentSpace.fit(
+        coded, items.passages, len(vocabulary) + 1, settings.rank, settings.benchmark_weight, settings.seed
     )
-    return idf, basis
-
+    return coded, items, space
 
-def _directions(passages: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    latent = tf_idf(passages, idf) @ basis
-    return latent / np.maximum(np.sqrt(np.vecdot(latent, latent)), 1e-12)[:, None]
 
-
-def _candidates(
-    directions: np.ndarray, wanted: np.ndarray, min_cosine: float, indexed: Iterator
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Corpus passages, benchmark passages and their cosines, a bounded number at a time.
-
-    The pairs that reach `min_cosine` come first, and then the `indexed` ones that do not.
-    """
-    for first in range(0, len(wanted), _PASSAGE_BLOCK):
-        cosines = directions @ wanted[first : first + _PASSAGE_BLOCK].T
-        close = np.flatnonzero(cosines >= min_cosine)
-        for start in range(0, len(close), _CANDIDATE_BLOCK):
-            own, other = np.divmod(close[start : start + _CANDIDATE_BLOCK], cosines.shape[1])
-            yield own, other + first, cosines[own, other]
-    for pairs in indexed:
-        for start in range(0, len(pairs[0]), _CANDIDATE_BLOCK):
-            own, other = (side[start : start + _CANDIDATE_BLOCK] for side in pairs)
-            cosines = np.vecdot(directions[own], wanted[other])
-            is_new = cosines < min_cosine + _COSINE_ERROR
-            yield own[is_new], other[is_new], cosines[is_new]
-
-
-def _share_present(sought: np.ndarray, terms: np.ndarray, idf: np.ndarray) -> float:
-    """The share of the sought terms' IDF that belongs to those among `terms`."""
-    distinct = set(sought.tolist()) - {0}
-    present = distinct.intersection(terms.tolist())
-    return math.fsum(idf[list(present)]) / math.fsum(idf[list(distinct)])
-
-
-def _is_quoted(
-    passages: np.ndarray, regions: np.ndarray, shared: np.ndarray, idf: np.ndarray, settings: LeakSettings
-) -> np.ndarray:
-    """Whether each region, with `shared` words in order, has a telling run of its passage's words.
-
-    A run is a stock phrase if its terms have under `min_information` of the mean IDF of the others.
-    """
-    possible = np.flatnonzero(shared >= settings.run_words)
-    quotes = quoted_terms(passages[possible], regions[possible], settings.run_words)
-    has_run = quotes.any(axis=1)
-    is_quoted = np.zeros(len(passages), bool)
-    for pair, quote in zip(possible[has_run], quotes[has_run]):
-        inside = list(set(quote.tolist()) - {0})
-        others = list(set(passages[pair].tolist()) - {0, *inside})
-        is_quoted[pair] = not others or idf[inside].mean() >= settings.min_information * idf[others].mean()
-    return is_quoted
-
-
-def _confirmed(
-    texts: list[np.ndarray],
-    cut: Passages,
-    candidates: Iterator,
-    items: _Items,
-    idf: np.ndarray,
-    settings: LeakSettings,
-) -> dict[tuple[int, int], tuple]:
-    """For each text and item id that pass the checks, the figures of their best pair of passages."""
-    best: dict[tuple[int, int], tuple] = {}
-    for own, other, cosines in candidates:
-        passages, regions = items.passages[other], cut.terms(own, margin=1)
-        shared = common_subsequence(passages, regions)
-        overlaps = shared / np.maximum(np.count_nonzero(passages, axis=1), 1)
-        is_alike = (shared >= settings.min_shared_words) & (overlaps >= settings.reworded_overlap)
-        is_quoted = _is_quoted(passages, regions, shared, idf, settings)
-        for pair in np.flatnonzero(is_alike | is_quoted):
-            quoted = is_quoted[pair]
-            if not quoted and _share_present(passages[pair], regions[pair], idf) < settings.min_information:
-                continue
-            text, start, item = cut.text[own[pair]], cut.start[own[pair]], items.owners[other[pair]]
-            reach = items.lengths[item] + len(items.answers[item]) + STRIP_WORDS
-            nearby = texts[text][max(start - STRIP_WORDS, 0) : start + PASSAGE_WORDS + reach]
-            answered = _share_present(items.answers[item], nearby, idf)
-            if quoted or overlaps[pair] >= settings.copied_overlap or answered >= settings.min_answer_share:
-                key = text, items.ids[item]
-                figures = float(overlaps[pair]), answered, float(cosines[pair]), int(start)
-                best[key] = max(best.get(key, ()), figures)
-    return best
+def _in_blocks(candidates: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same columns of candidates, in blocks that are neither tiny nor large."""
+    held, size = [], 0
+    for columns in chain(candidates, [None]):
+        if columns:
+            held.append(columns)
+            size += len(columns[0])
+        if size >= (_CANDIDATE_BLOCK if columns else 1):
+            joined = map(np.concatenate, zip(*held))
+            yield from zip(*(np.array_split(each, max(size // _CANDIDATE_BLOCK, 1)) for each in joined))
+            held, size = [], 0
 
 
 def _leaks_of_shard(docs: DataFrame, shard: DataFrame, settings: LeakSettings) -> DataFrame:
     spark = docs.sparkSession
-    collected = shard.toArrow().sort_by("item_id")
-    wording = pa.chunked_array(collected["text"].chunks + collected["answer"].chunks, pa.string())
-    vocabulary = np.unique(plain_words(wording)[0])
-    if not len(vocabulary):
+    if not (fitted := _fitted(docs, shard, settings)):
         return spark.createDataFrame(_LEAKS.empty_table())
-    items = _items(collected, vocabulary, settings.answer_words)
-    coded = materialize(_coded(docs, vocabulary))
-    idf, basis = _latent_space(coded, items, len(vocabulary) + 1, settings)
-    shared = spark.sparkContext.broadcast((vars(items), idf, basis))
+    coded, *model = fitted
+    shared = spark.sparkContext.broadcast(list(map(tuple, model)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields, weights, projection = shared.value
-        sought = _Items(**fields)
-        wanted = _directions(sought.passages, weights, projection)
-        is_long = np.count_nonzero(sought.passages, axis=1, keepdims=True) >= settings.min_shared_words
-        by_terms = TermIndex.of(sought.passages * is_long, weights, settings.min_information)
-        by_runs = RunIndex.of(sought.passages, settings.run_words)
+        items, space = Items(*shared.value[0]), LatentSpace(*shared.value[1])
+        checks = LeakChecks(items, space, settings)
+        quotations = RunIndex(items.passages * checks.is_telling()[:, None], settings.run_words)
         for batch in slices(batches, "terms"):
-            texts, doc_ids = _decoded(batch, sought.passages.dtype), batch["doc_id"].to_pylist()
-            cut = Passages.of(texts)
-            directions = _directions(cut.terms(), weights, projection)
-            indexed = chain(by_terms.search(cut), by_runs.search(cut))
-            candidates = _candidates(directions, wanted, settings.min_cosine, indexed)
-            leaks = _confirmed(texts, cut, candidates, sought, weights, settings)
-            rows = [(doc_ids[text], item_id, *figures) for (text, item_id), figures in leaks.items()]
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), schema=_LEAKS)
+            texts, doc_ids = decoded(batch, items.passages.dtype), batch["doc_id"].to_pylist()
+            cut, best = Passages.of(texts), {}
+            near = space.search(cut, items.passages, np.flatnonzero(~checks.is_short), settings.min_cosine)
+            quoting = (
+                (own, other, space.cosines(cut.terms(own), items.passages[other]))
+                for own, other in _in_blocks(quotations.search(cut))
+            )
+            for candidates in chain(_in_blocks(near), quoting):
+                for text, item_id, figures in checks.confirm(texts, cut, *candidates):
+                    best[doc_ids[text], item_id] = max(best.get((doc_ids[text], item_id), ()), figures)
+            if best:
+                yield pa.record_batch(list(zip(*(key + best[key] for key in best))), schema=_LEAKS)
 
     return coded.mapInArrow(search, from_arrow_schema(_LEAKS))
 
 
+def _undetectable_of_shard(docs: DataFrame, shard: DataFrame, settings: LeakSettings) -> DataFrame:
+    if not (fitted := _fitted(docs, shard, settings)):
+        return shard.select("item_id")
+    _, items, space = fitted
+    telling = items.owners[LeakChecks(items, space, settings).is_telling()]
+    return docs.sparkSession.createDataFrame(pa.table({"item_id": np.delete(items.ids, telling)}))
+
+
+def _for_each_shard(
+    work: Callable[..., DataFrame], docs: DataFrame, benchmark: DataFrame, settings: LeakSettings
+) -> DataFrame:
+    docs = one_per_id(docs)
+    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
+    items = one_per_id(benchmark, "item_id").select(
+        F.col("item_id").cast("bigint"), _valid("text").alias("text"), _valid(answer).alias("answer")
+    )
+    total_bytes = items.select(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0]
+    count = max(math.ceil((total_bytes or 0) / settings.shard_bytes), 1)
+    shards = (items.where(F.pmod(F.xxhash64("item_id"), count) == each) for each in range(count))
+    return union_all(*(distil(docs.sparkSession, partial(work, docs, shard, settings)) for shard in shards))
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
 ) -> DataFrame:
@@ -286,24 +164,25 @@ def find_leaks(
 
     `benchmark` has `item_id`, `text` and optionally `answer`. Case and punctuation do not count.
     Beside `doc_id` and `item_id` stand the figures of the pair's best passage: the `overlap` of the
-    common subsequence, the `answer_share`, the latent `cosine`, and the word at which it `start`s.
-    Of equal passages the last is reported, and every copy of a leaking text has its own rows.
+    common subsequence, the `answer_share`, the latent `cosine`, the word at which it `start`s, and
+    the `kind` of leak. Of equal passages the last is reported, and every copy of a leaking text has
+    its own rows. A short item counts where it stands whole, with its answer; see `undetectable_items`.
 
     Null and empty texts, on either side, match nothing, and long ones are searched whole. Rows
     without an id are left out, a repeated id counts once, other columns are ignored, and an empty
     table on either side gives no rows.
     """
-    docs = one_per_id(docs)
-    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
-    items = one_per_id(benchmark, "item_id").select(
-        F.col("item_id").cast("bigint"), _valid("text").alias("text"), _valid(answer).alias("answer")
-    )
-    total_bytes = items.select(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0]
-    count = max(math.ceil((total_bytes or 0) / settings.shard_bytes), 1)
-    shards = (items.where(F.pmod(F.xxhash64("item_id"), count) == each) for each in range(count))
-    return union_all(
-        *(distil(docs.sparkSession, partial(_leaks_of_shard, docs, shard, settings)) for shard in shards)
-    )
+    return _for_each_shard(_leaks_of_shard, docs, benchmark, settings)
+
+
+def undetectable_items(
+    docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
+) -> DataFrame:
+    """The `item_id` of each item that `find_leaks` does not seek in this corpus.
+
+    These have no words, or so few and common ones that the corpus would hold them by chance.
+    """
+    return _for_each_shard(_undetectable_of_shard, docs, benchmark, settings)
 
 
 def drop_leaks(

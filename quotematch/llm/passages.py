@@ -36,6 +36,11 @@ def as_terms(texts: pa.Array, vocabulary: np.ndarray) -> list[np.ndarray]:
     return np.split(terms.astype(np.min_scalar_type(len(vocabulary))), np.cumsum(counts)[:-1])
 
 
+def decoded(batch: pa.RecordBatch, dtype: np.dtype) -> list[np.ndarray]:
+    """The term numbers of each text, from their bytes in the column `terms`."""
+    return [np.frombuffer(terms, dtype) for terms in batch["terms"].to_pylist()]
+
+
 @dataclass(frozen=True)
 class Passages:
     """The passages of several texts. An empty strip lies before, between and after the texts."""
@@ -91,6 +96,15 @@ def _matches(passages: np.ndarray, regions: np.ndarray) -> np.ndarray:
     return matches * (regions.T != 0)
 
 
+def _only(passages: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    return np.where(bits[:, None] >> np.arange(PASSAGE_WORDS) & 1, passages, 0)
+
+
+def present_terms(passages: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """The passages with 0 for each word that their regions do not have anywhere."""
+    return _only(passages, np.bitwise_or.reduce(_matches(passages, regions)))
+
+
 def common_subsequence(passages: np.ndarray, regions: np.ndarray) -> np.ndarray:
     """Row by row, the length of the longest common subsequence of a passage and a region.
 
@@ -113,4 +127,4 @@ def quoted_terms(passages: np.ndarray, regions: np.ndarray, run_words: int) -> n
     quoted = np.bitwise_or.reduce(runs)
     for _ in range(1, run_words):
         quoted |= quoted << 1
-    return np.where(quoted[:, None] >> np.arange(PASSAGE_WORDS) & 1, passages, 0)
+    return _only(passages, quoted)

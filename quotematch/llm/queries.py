@@ -100,18 +100,19 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document is `contaminated`, by how many benchmark items, and by which the most."""
+    """Whether each document is `contaminated`, by how many benchmark items, and by which the most and how."""
     docs = read_table(spark, folder, DOCUMENTS)
-    closest = F.max_by("item_id", F.struct("overlap", F.bitwise_not("item_id")))
+    figures = F.struct("item_id", "overlap", "kind", F.round("cosine", 2).alias("cosine"))
+    closest = F.max_by(figures, F.struct("overlap", F.bitwise_not("item_id")))
     findings = (
         find_leaks(docs, read_table(spark, folder, BENCHMARK))
         .groupBy("doc_id")
-        .agg(F.count("*").alias("n_items"), closest.alias("item_id"), F.max("overlap").alias("overlap"))
+        .agg(F.count("*").alias("n_items"), closest.alias("closest"))
     )
     return (
         _for_every_document(docs, findings)
+        .selectExpr("doc_id", "n_items IS NOT NULL AS contaminated", "n_items", "closest.*")
         .fillna(0, ["n_items", "overlap"])
-        .selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "item_id", "overlap")
     )
 
 

@@ -5,7 +5,7 @@ Tropp, "Finding structure with randomness", 2011). That product is a sum over th
 pass is one scan, and nothing as long as A is ever shuffled or collected.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,13 +55,13 @@ def right_singular_vectors(
     as_rows: Callable[[Iterator[pa.RecordBatch]], Iterator[SparseRows]],
     width: int,
     rank: int,
-    local_rows: SparseRows | None = None,
+    local_rows: Sequence[SparseRows] = (),
     passes: int = 2,
     seed: int = 0,
 ) -> np.ndarray:
     """The leading `rank` right singular vectors, as columns, of the rows that `as_rows` makes.
 
-    `local_rows` are a few more rows of the same matrix. The table is read `passes` times.
+    `local_rows` are a few more blocks of rows of the same matrix. The table is read `passes` times.
     Directions that no row has any part in are left out.
     """
     shape = (width, min(rank + _OVERSAMPLING, width))
@@ -75,8 +75,8 @@ def right_singular_vectors(
 
         image = sum_over_tasks(table, accumulate, shape, np.float32).astype(np.float64)
         shared.destroy()
-        if local_rows is not None:
-            image += local_rows.transposed(width) @ (local_rows @ np.ascontiguousarray(basis))
+        for rows in local_rows:
+            image += rows.transposed(width) @ (rows @ np.ascontiguousarray(basis))
         return image
 
     image = np.random.default_rng(seed).standard_normal(shape)

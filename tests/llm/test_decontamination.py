@@ -1,14 +1,17 @@
 """Latent retrieval against dense algebra, and against checking every pair of passages."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from quotematch.llm import queries, term_index
-from quotematch.llm.decontamination import LeakSettings, drop_leaks, find_leaks
+from quotematch.llm import decontamination, queries
+from quotematch.llm.decontamination import LeakSettings, drop_leaks, find_leaks, undetectable_items
 from quotematch.llm.passages import Passages, common_subsequence, tf_idf
 from quotematch.llm.randomized_svd import SparseRows, right_singular_vectors
+from quotematch.llm.run_index import RunIndex
 from quotematch.llm.tables import BENCHMARK
 from tests.llm.samples import by_id, keyed, odd_rows, prose, sql_rows, with_clashing_columns
 
@@ -19,15 +22,17 @@ def pairs(leaks) -> set[tuple]:
     return set(found)
 
 
-def test_subsequences_equal_those_of_the_full_table():
-    def plainly(passage, region):
-        row = [0] * (len(region) + 1)
-        for term in passage:
-            above, row = row, [0]
-            for place, other in enumerate(region):
-                row.append(above[place] + 1 if term == other != 0 else max(row[-1], above[place + 1]))
-        return row[-1]
+def plainly(passage, region) -> int:
+    """The length of the longest common subsequence, by the full table."""
+    row = [0] * (len(region) + 1)
+    for term in passage:
+        above, row = row, [0]
+        for place, other in enumerate(region):
+            row.append(above[place] + 1 if term == other != 0 else max(row[-1], above[place + 1]))
+    return row[-1]
+
 
+def test_subsequences_equal_those_of_the_full_table():
     draw = np.random.default_rng(0)
     passages, regions = draw.integers(0, 6, (100, 32)), draw.integers(0, 6, (100, 64))
     passages[0], regions[0] = 1, 1
@@ -103,22 +108,97 @@ def test_short_items_of_a_large_benchmark_are_found_as_by_checking_all_pairs(tab
     assert found == pairs(find_leaks(docs, benchmark, LeakSettings(min_cosine=-2)))
 
 
-@pytest.mark.parametrize("block", [50, 1 << 19])
-def test_the_index_misses_no_region_with_enough_information(monkeypatch, block):
-    monkeypatch.setattr(term_index, "_HIT_BLOCK", block)
+def in_order_by_brute_force(rows: list[tuple], items: list[tuple]) -> set[tuple]:
+    """The copied and reworded pairs, for items of 8 to 32 plain words and texts of up to 48."""
+    texts = {doc_id: text.split() for doc_id, text in rows}
+    passages = [set(part) for words in texts.values() for part in (words[:32], words[32:]) if part]
+    frequency = Counter(word for passage in passages for word in passage)
+
+    def information(words) -> float:
+        return sum(math.log((len(passages) + 2) / (frequency[word] + 1)) for word in set(words))
+
+    found = set()
+    for item_id, item in ((item_id, text.split()) for item_id, text in items):
+        needed = 0.45 * information(item)
+        for doc_id, words in texts.items():
+            if (present := information(set(item).intersection(words))) < needed:
+                continue
+            shared = plainly(item, words)
+            is_unlikely = (len(passages) + 1) * len(items) * math.exp(-present) <= 0.01
+            is_answered = information(set(item[-8:]).intersection(words)) >= information(item[-8:]) / 2
+            is_copied = shared >= 0.7 * len(item) and (shared >= 8 or is_unlikely)
+            if is_copied or (shared >= max(8, 0.45 * len(item)) and is_answered):
+                found.add((doc_id, item_id))
+    return found
+
+
+def test_latent_retrieval_finds_what_an_independent_brute_force_finds(table):
+    draw = random.Random(1)
+    items = [(number, prose(8 + number % 25, 500 + number)) for number in range(2_000)]
+    rows = []
+    for number, text in items[:200]:
+        words = ["other" if draw.random() < 0.25 else word for word in text.split()]
+        rows.append((number, " ".join([*prose(number % 16, number).split(), *words, prose(1, 9 * number)])))
+    docs, benchmark = table(rows), table(items, "item_id bigint, text string")
+    expected = in_order_by_brute_force(rows, items)
+
+    def found(**settings) -> set[tuple]:
+        return pairs(find_leaks(docs, benchmark, LeakSettings(reordered_cosine=2, run_words=32, **settings)))
+
+    assert found(min_cosine=-2) == expected
+    retrieved = found()
+    assert retrieved <= expected and len(retrieved) >= 0.95 * len(expected)
+    assert len(found(min_cosine=2, rank=1)) < 0.1 * len(expected)
+
+
+def test_short_and_reordered_items(table):
+    question = (
+        "After the Varnic armies crossed the frozen Ossel delta in 1412, which exiled cartographer "
+        "redrew the borders of Tessaly for queen Ilmara?"
+    )
+    reordered = (
+        "For queen Ilmara the borders of Tessaly were redrawn by which cartographer, exiled, once in "
+        "1412 the frozen Ossel delta was crossed by the Varnic armies?"
+    )
+    items = [(1, "Which planet has the moon named Triton?", "Neptune"), (2, question, "Bodo Karsk")]
+    items += [(3, "Yes"), (4, None), (5, prose(2, 1, vocabulary=2))]
+    rows = [(number, prose(200, number)) for number in range(100, 200)] + [
+        (1, f"{prose(45, 1)} Which planet has the moon named Triton? Neptune. Yes."),
+        (2, "Which planet has the moon named Triton? Nobody knows."),
+        (3, "Neptune is the planet which has the moon named Triton."),
+        (4, f"{prose(21, 4)} {reordered} It was Bodo Karsk. {prose(50, 5)}"),
+        (5, f"{prose(21, 4)} {reordered} It is forgotten. {prose(50, 5)}"),
+    ]
+    docs, benchmark = table(rows), table(items, BENCHMARK.ddl)
+    assert keyed(find_leaks(docs, benchmark), "item_id", "kind") == {1: (1, "quoted"), 4: (2, "reordered")}
+    assert pairs(find_leaks(docs, benchmark, LeakSettings(min_cosine=2))) == {(1, 1)}
+    assert pairs(find_leaks(table(rows[-5:]), benchmark)) >= {(1, 1), (4, 2)}
+    assert sorted(undetectable_items(docs, benchmark).collect()) == [(3,), (4,), (5,)]
+
+
+def test_a_benchmark_of_megabytes_codes_the_corpus_once(spark, table, monkeypatch):
+    codings, code = [], decontamination._coded
+    monkeypatch.setattr(decontamination, "_coded", lambda *given: codings.append(1) or code(*given))
+    text = "array_join(transform(sequence(1, 30), n -> left(md5(string(id * 30 + n)), 4)), ' ') AS text"
+    benchmark = spark.range(15_000).selectExpr("id AS item_id", text)
+    words = benchmark.where("item_id = 7").first().text.split()
+    words[::6] = ["other"] * 5
+    assert pairs(find_leaks(table([(1, " ".join(words))]), benchmark)) == {(1, 7)} and codings == [1]
+
+
+def test_the_index_finds_exactly_the_texts_with_a_run():
     draw = np.random.default_rng(0)
-    cut = Passages.of([draw.integers(0, 150, count) for count in range(0, 120, 7)])
-    passages = Passages.of([draw.integers(1, 150, count) for count in range(1, 50)]).terms()
-    idf = draw.random(150) + 0.1
-    enough = {
+    texts = [draw.integers(0, 4, count, np.uint8) for count in range(0, 120, 7)]
+    items = [draw.integers(1, 4, count, np.uint8) for count in range(1, 30)]
+    expected = {
         (own, other)
-        for own, region in enumerate(cut.terms(margin=1))
-        for other, terms in enumerate(np.setdiff1d(passage, [0]) for passage in passages)
-        if idf[np.intersect1d(terms, region)].sum() >= 0.45 * idf[terms].sum()
+        for own, text in enumerate(map(bytes, texts))
+        for other, item in enumerate(map(bytes, items))
+        if any(item[start : start + 6] in text for start in range(max(len(item) - 5, 1)))
     }
-    blocks = term_index.TermIndex.of(passages, idf, 0.45).search(cut)
-    found = {pair for own, other in blocks for pair in zip(own, other)}
-    assert enough and enough <= found
+    cut = Passages.of(texts)
+    blocks = RunIndex(Passages.of(items).terms(), 6).search(cut)
+    assert {pair for own, other in blocks for pair in zip(cut.text[own], other)} == expected
 
 
 def test_an_unbroken_excerpt_is_a_leak_unless_it_is_short_or_a_stock_phrase(table):
