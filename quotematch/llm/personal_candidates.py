@@ -7,10 +7,10 @@ they take linear time and constant stack on any text.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotematch.llm.spans import find_spans
+from quotematch.llm.spans import CONTEXT, find_spans
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
 
@@ -64,7 +64,7 @@ CUES = {
     "email": "e-?mail|mail|contact|write|reach|correo|courriel",
     "ip": "ip|ipv[46]|address|host|client|server|login",
     "card": "card|visa|mastercard|amex|credit|debit|karte|carte|tarjeta",
-    "phone": "phone|tel|telephone|call|mobile|cell|fax|dial|telefon|téléphone|teléfono",
+    "phone": "phone|tel|telephone|call|ring|mobile|cell|fax|dial|telefon|téléphone|teléfono",
     "ssn": "ssn|social security|taxpayer",
     "iban": "iban|account|bank|transfer|konto|compte|cuenta",
 }
@@ -73,9 +73,37 @@ COUNTER_CUES = (
     "section|page|pages|total|price|date|dated|time|checksum"
 )
 
+# Words that may stand between a cue and its value, and what stands between the values of a list.
+_LINKS = "number|no|nr|id|code|address|is|are|me|us|it|at|on|to|from|under"
+_LIST_SEPARATOR = r"(?i)\A(?:\s*[,;/&|]\s*|,?\s+(?:and|or|und|oder|et|ou|y|o)\s+)\z"
+
 
 def _announced_by(cues: str) -> Column:
-    return F.col("before").rlike(rf"(?iu)(?<!\p{{L}})(?:{cues})(?!\p{{L}})")
+    return F.col("lead").rlike(rf"(?iu)(?<!\p{{L}})(?:{cues})s?(?!\p{{L}})")
+
+
+def _introduced_by(cues: str) -> Column:
+    """Whether a cue leads straight up to the value, rather than merely standing near it."""
+    return F.col("lead").rlike(rf"(?iu)(?<!\p{{L}})(?:{cues})s?(?:[.\s]+(?:{_LINKS})s?)*[\s.:#=(\p{{Sc}}]*\z")
+
+
+def _with_context(spans: DataFrame) -> DataFrame:
+    """Let `before` and `after` reach across neighbouring matches, and add the `lead` of each span.
+
+    That is the text before it or, in a list of values, before the first, so all of them see its cue.
+    """
+    in_order = Window.partitionBy("doc_id", "rule").orderBy("start")
+    earlier = F.lag(F.concat("before", "value"), 1, "").over(in_order)
+    later = F.lead(F.concat("value", "after"), 1, "").over(in_order)
+    widened = spans.withColumns(
+        {
+            "is_listed": (earlier != "") & F.col("before").rlike(_LIST_SEPARATOR),
+            "before": F.right(F.concat(earlier, "before"), F.lit(CONTEXT)),
+            "after": F.left(F.concat("after", later), F.lit(CONTEXT)),
+        }
+    )
+    lead = F.last(F.when(~F.col("is_listed"), F.col("before")), ignorenulls=True).over(in_order)
+    return widened.withColumn("lead", lead).drop("is_listed")
 
 
 def _passes_luhn() -> Column:
@@ -101,7 +129,10 @@ def _passes_mod_97() -> Column:
 
 def _features() -> dict[str, Column]:
     value, before, after = F.col("value"), F.col("before"), F.col("after")
-    own_cue = F.coalesce(*(F.when(F.col("kind") == kind, _announced_by(cue)) for kind, cue in CUES.items()))
+    own_cue, own_introduction = (
+        F.coalesce(*(F.when(F.col("kind") == kind, found(cue)) for kind, cue in CUES.items()))
+        for found in (_announced_by, _introduced_by)
+    )
     day_first = r"[0-3]?[0-9][./-][0-3]?[0-9][./-](?:19|20)[0-9]{2}"
     year_first = r"(?:19|20)[0-9]{2}(?:[./-][01][0-9][./-][0-3][0-9]|-(?:19|20)[0-9]{2})"
     features = {f"by_{each.name}": F.col("rule") == each.name for each in GENERATORS} | {
@@ -125,12 +156,13 @@ def _features() -> dict[str, Column]:
         "has_gap": value.contains("::"),
         "joined_before": before.rlike(r"(?:[\p{L}\p{N}+#]|[\p{L}\p{N}][./-]|[0-9][,:])\z"),
         "joined_after": after.rlike(r"\A(?:[\p{L}\p{N}@]|[.,:/-]\p{N})"),
-        "number_before": before.rlike(r"[0-9]\)?\x20\z|\A\x20\z"),
-        "number_after": after.rlike(r"\A\x20(?:\(?[0-9]|\z)"),
+        "number_before": before.rlike(r"[0-9]\)?\x20\z"),
+        "number_after": after.rlike(r"\A\x20\(?[0-9]"),
         "is_amount": before.rlike(r"\p{Sc}\x20?\z") | after.rlike(r"\A\x20?(?:[\p{Sc}%]|USD|EUR)"),
         "has_cue": own_cue,
         "has_other_cue": _announced_by("|".join(CUES.values())) & ~own_cue,
-        "has_counter_cue": _announced_by(COUNTER_CUES),
+        "is_introduced": own_introduction,
+        "is_introduced_as_other": _introduced_by(COUNTER_CUES),
     }
     return {name: F.least(feature.cast("int"), F.lit(99)) for name, feature in features.items()}
 
@@ -148,9 +180,10 @@ def propose(docs: DataFrame) -> tuple[DataFrame, list[str]]:
     features = _features()
     candidates = (
         find_spans(docs.where(has_sign), {each.name: each.pattern for each in GENERATORS})
+        .transform(_with_context)
         .withColumns({"kind": kind, "only_digits": F.regexp_replace("value", "[^0-9]+", "")})
         .withColumns(features)
         .withColumn("validated", F.coalesce(*validations))
-        .drop("value", "before", "after", "only_digits")
+        .drop("value", "before", "after", "lead", "only_digits")
     )
     return candidates, list(features)

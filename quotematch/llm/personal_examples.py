@@ -38,14 +38,15 @@ _LOOK_ALIKES = (
     "Y-M-M", "M.M.Y", "M/M/Y", "Y-Y", "Y", "M:M:M", "Y-M-M M:M:M", "#.#", "N#.##", "N###.##", "N#,###.##",
     "N ### ###", "N##", "N####", "N##-N##", "N########", "N#########", "################",
     "####-####-####-####", "978-#-###-#####-#", "N.#.N###.N##", "N##.N##.9##.N##", "AB-###-###-####",
-    "PO##########", "## ## ##", "N#.######", "+N#.##", "W.##", "N## ### ###",
+    "PO##########", "## ## ##", "N#.######", "+N#.##", "W.##", "N## ### ###", "1######", "N######",
+    "1#########", "N#######", "M:M:M:M:M:M",
 )
 
 _INTRODUCTIONS = {
     "email": ("write to", "email:", "contact", "reach me under"),
     "ip": ("login from", "IP address", "client", "host:"),
     "card": ("card number", "Visa", "credit card:", "carte", "tarjeta"),
-    "phone": ("call", "Tel.", "phone:", "my mobile is", "Telefon", "fax"),
+    "phone": ("call", "call us at", "Tel.", "phone:", "phone numbers", "my mobile is", "Telefon", "fax"),
     "ssn": ("SSN", "social security no.", "taxpayer id:"),
     "iban": ("IBAN:", "bank account", "transfer it to"),
     None: (
@@ -104,17 +105,25 @@ def _mention(draw: random.Random) -> tuple[str | None, str, str]:
         kind, value = None, _filled(draw.choice(_LOOK_ALIKES), draw)
         if _luhn_remainder(value) == 0 and len(value) > 12:
             return _mention(draw)
-    return kind, draw.choice(_INTRODUCTIONS[kind]) if draw.random() < 0.4 else _word(draw), value
+    if draw.random() < 0.4:
+        return kind, draw.choice(_INTRODUCTIONS[kind]), value
+    # A cue that does not lead up to the value, whatever it is a cue for, belongs to something else.
+    stray = draw.choice(draw.choice(list(_INTRODUCTIONS.values())))
+    return kind, draw.choice([_word(draw), _word(draw), f"{stray},", f"{stray} {_word(draw)}"]), value
 
 
 def marked_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
-    """`count` sentences in the schema `MARKED_TEXTS`, each with one personal value or a look-alike."""
+    """`count` sentences in the schema `MARKED_TEXTS`, each with a personal value or a look-alike."""
     draw = random.Random(seed)
     rows = []
     for number in range(count):
         kind, introduction, value = _mention(draw)
         head = draw.choice(["", f"{_word(draw)} ", f"{_word(draw)}.\n"]) + introduction + " "
         tail = draw.choice(["", ".", f", {_word(draw)}", f" {_word(draw)} {_word(draw)}", "\n"])
-        marks = [{"kind": kind, "start": len(head), "end": len(head + value)}] if kind else []
+        spans = [(len(head), len(head + value))]
+        if draw.random() < 0.1:
+            head += value + draw.choice([", ", " or ", *[" "] * 4 * (kind == "card" and value.isdigit())])
+            spans.append((len(head), len(head + value)))
+        marks = [{"kind": kind, "start": start, "end": end} for start, end in spans if kind]
         rows.append({"doc_id": number, "text": head + value + tail, "marks": marks})
     return literal_rows(spark, rows, MARKED_TEXTS)

@@ -13,7 +13,7 @@ from quotematch.functions.values import let
 from quotematch.llm.corpus import attach, one_per_id, unused_name
 
 # How many characters on either side of a match are kept as its context.
-_CONTEXT = 32
+CONTEXT = 32
 
 
 def _matches_of(rule: str, pattern: str) -> Column:
@@ -26,8 +26,8 @@ def _matches_of(rule: str, pattern: str) -> Column:
                 value.alias("value"),
                 F.length(gaps[number]).alias("gap"),
                 F.octet_length(gaps[number]).alias("gap_bytes"),
-                F.right(gaps[number], F.lit(_CONTEXT)).alias("before"),
-                F.left(gaps[number + 1], F.lit(_CONTEXT)).alias("after"),
+                F.right(gaps[number], F.lit(CONTEXT)).alias("before"),
+                F.left(gaps[number + 1], F.lit(CONTEXT)).alias("after"),
             ),
         )
 

@@ -18,6 +18,7 @@ from quotematch.llm.spans import redact
 from quotematch.llm.tables import DOCUMENTS
 from quotematch.session import materialize
 from quotematch.sources.tables import literal_rows
+from tests.llm import sentences
 from tests.llm.samples import by_id, keyed, odd_rows, runs_python, sql_rows, with_clashing_columns
 
 
@@ -59,6 +60,9 @@ REDACTED = {
     "pay to DE89 3704 0044 0532 0130 00 now": "pay to [IBAN] now",
     "login from 2001:db8::8a2e:370:7334.": "login from [IP].",
     "both 4111111111111111 5555555555554444 failed": "both [CARD] [CARD] failed",
+    "SSN 987654320, 987654321": "SSN [SSN], [SSN]",
+    "Call 2025550143 or 2025550144 or 2025550145": "Call [PHONE] or [PHONE] or [PHONE]",
+    "Any time, 202-555-0143": "Any time, [PHONE]",
     "my credit card 4111 1111 1111 1112 has a typo": "my credit card [CARD] has a typo",
 }
 HARMLESS = [
@@ -67,6 +71,7 @@ HARMLESS = [
     "it costs $1,299.50 or 1150.25 EUR",
     "build 10.0.19045.3803 of 1999-2004",
     "then 4111111111111112 came up",
+    "cell count was 1250000 today",
 ]
 
 
@@ -82,6 +87,7 @@ def noise() -> list[str]:
 
 
 ROWS = odd_rows() + list(enumerate([*REDACTED, *HARMLESS, *noise()])) + [(0, next(iter(REDACTED)))]
+ROWS += enumerate(map(sentences.plain, sentences.SENTENCES), 5000)
 
 
 @pytest.fixture(scope="module")
@@ -124,6 +130,14 @@ def test_precision_and_recall_on_unseen_examples(unseen, spans):
     assert len(found & marks) >= 0.95 * max(len(marks), len(found))
 
 
+def test_precision_and_recall_on_sentences_written_by_hand(spans):
+    numbered = enumerate(sentences.SENTENCES, 5000)
+    marks = {(doc_id, *mark) for doc_id, sentence in numbered for mark in sentences.marks(sentence)}
+    chosen = spans.where("doc_id BETWEEN 5000 AND 6000").select("doc_id", "kind", "start", "end")
+    found = set(map(tuple, chosen.collect()))
+    assert len(found & marks) >= 0.9 * max(len(marks), len(found))
+
+
 def test_no_documents_and_no_examples(spark, table):
     assert find_personal_data(table([]), marked_examples(spark, count=0)).collect() == []
 
