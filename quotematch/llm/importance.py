@@ -12,14 +12,13 @@ weight is the product of both ratios. The second is that of the text's worst str
 amount of clean text around an abusive passage dilutes it.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotematch.llm.corpus import as_bytes, attach, one_per_id, seeded_uniform, slices
@@ -27,14 +26,11 @@ from quotematch.llm.markers import NO_MARKERS, find_markers, marker_numbers
 from quotematch.llm.task_sums import sum_over_tasks
 from quotematch.llm.word_hashes import hash_ngrams, hash_words, positions
 from quotematch.operators.numbering import with_ids
-from quotematch.session import concurrently, distil, materialize
+from quotematch.session import concurrently, distil, materialize, task_count
 
 # This share of the good labels is kept out of the target, to show where unseen good documents rank.
 _HELD_OUT = 0.25
 
-# The number of draws is chosen among this many equal steps through the ranking.
-_STEPS = 1000
-
 # The target model of markers has this much of the raw one mixed in, which is their lowest ratio.
 _RAW_SHARE = 0.01
 
@@ -214,13 +210,26 @@ def _ranked_by_examples(docs: DataFrame, examples: DataFrame, settings: Resampli
 
 
 def _best_count(ranked: DataFrame, gains: DataFrame) -> int:
-    """The greatest number of draws at which the `gain` of the labelled documents adds up highest."""
-    step = max(math.ceil(ranked.count() / _STEPS), 1)
-    per_step = ranked.join(gains.hint("merge"), "doc_id").groupBy(F.ceil(F.col("rank") / step))
-    totals = np.zeros(_STEPS + 1)
-    for number, gain in per_step.sum("gain").collect():
-        totals[number:] += gain
-    return step * int(np.flatnonzero(totals == totals.max())[-1])
+    """The greatest number of draws at which the `gain` of the labelled documents adds up highest.
+
+    The draws end just before a labelled rank, or with the last document. Each task finds the best
+    such end within its stretch of the ranking, and one row for each stretch is collected.
+    """
+    documents = ranked.count()
+    stretch = F.floor(F.col("rank") / (documents // task_count(ranked.sparkSession) + 1))
+    earlier = Window.partitionBy("stretch").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = (
+        ranked.join(gains.hint("merge"), "doc_id")
+        .withColumn("stretch", stretch)
+        .withColumn("end", F.struct(F.coalesce(F.sum("gain").over(earlier), F.lit(0.0)), F.col("rank") - 1))
+        .groupBy("stretch")
+        .agg(F.sum("gain"), F.max("end"))
+    )
+    total, ends = 0.0, []
+    for _, gain, (gain_before_end, count) in sorted(stretches.collect()):
+        ends.append((total + gain_before_end, count))
+        total += gain
+    return max([*ends, (total, documents)])[1]
 
 
 def select_by_labels(
