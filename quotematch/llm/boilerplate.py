@@ -43,21 +43,24 @@ def page_text(html: Column | str) -> Column:
     return F.array_join(F.array_remove(lines, ""), "\n")
 
 
-def _boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate_lines(pages: DataFrame, max_ratio: float, copies_once: bool) -> DataFrame:
     """For each `page` with boilerplate, the numbers of those `lines`, counted from 0."""
-    pages = pages.withColumn("site", F.xxhash64(F.isnull("host"), "host"))
+    counted_as = F.xxhash64("text") if copies_once else F.col("page")
+    pages = pages.withColumns({"site": F.xxhash64(F.isnull("host"), "host"), "counted_as": counted_as})
+    numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
     lines = materialize(
-        pages.select("page", "site", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        pages.select("page", "site", "counted_as", numbered)
         .withColumn("line", _trimmed(F.col("line")))
         .where(F.col("line") != "")
         .withColumn("line", F.xxhash64("line"))
     )
     frequent = materialize(
         lines.groupBy("site", "line")
-        .agg(F.count_distinct("page").alias("containing"))
-        .where(F.col("containing") >= min_pages)
+        .agg(F.count_distinct("counted_as").alias("containing"))
+        .where(F.col("containing") > 1)
     )
-    totals = pages.groupBy("site").count().where(F.col("count") >= min_pages)
+    total = F.count_distinct("counted_as") if copies_once else F.count("*")
+    totals = pages.groupBy("site").agg(total.alias("count")).where(F.col("count") > 1)
     boilerplate = (
         lookup_summary(frequent, totals, ["site"])
         .where(F.col("containing") / F.col("count") > max_ratio)
@@ -74,15 +77,18 @@ def drop_boilerplate(
     pages: DataFrame,
     host: Column | str = "host",
     key: str = "doc_id",
-    max_ratio: float = 0.02,
-    min_pages: int = 5,
+    max_ratio: float = 0.3,
+    copies_once: bool = False,
 ) -> DataFrame:
     """The pages with all their columns, and their `text` without its boilerplate lines.
 
     A line is boilerplate if it is on more than `max_ratio` of its host's pages (exactly that share
-    is not more) and on at least `min_pages`, so that a small site does not lose everything. Lines
-    end at LF and are compared without white space at their ends. Blank lines stay. A line counts
-    once per page, and goes wherever the page has it; a page may thus end up empty.
+    is not more), however few those are; but a line that only one page has is not. Lines end at LF
+    and are compared without white space at their ends. Blank lines stay. A line counts once per
+    page, and goes wherever the page has it; a page may thus end up empty.
+
+    With `copies_once`, a host's pages with equal texts count as one, so that an article is not
+    taken for boilerplate because it is mirrored.
 
     Pages without a host are one site. Null and empty texts count as pages and are unchanged; long
     ones are read whole. Rows without an id in `key` are left out, a repeated id is one page, and no
@@ -90,7 +96,7 @@ def drop_boilerplate(
     """
     pages = one_per_id(pages, key)
     narrow = pages.select(key, host, "text").toDF("page", "host", "text")
-    found = distil(pages.sparkSession, lambda: _boilerplate_lines(narrow, max_ratio, min_pages))
+    found = distil(pages.sparkSession, lambda: _boilerplate_lines(narrow, max_ratio, copies_once))
     page, dropped = unused_name(pages, "page"), unused_name(pages, "dropped")
 
     def remaining(lines: Column) -> Column:

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotematch.llm.corpus import attach, one_per_id, seeded_uniform, unused_name, words
+from quotematch.llm.corpus import one_per_id, seeded_uniform, unused_name, words
 from quotematch.operators.numbering import with_ids
-from quotematch.operators.skew import lookup_summary
+from quotematch.operators.skew import broadcast_if_small, lookup_summary
 from quotematch.session import materialize
 
 
@@ -129,10 +129,12 @@ def mix_sources(
     """The documents with all their columns, each as often as `plan_mix` says.
 
     A last column `epoch` numbers a document's copies from 1. If the documents have a column of
-    that name already, the new one gets underscores in front.
+    that name already, the new one gets underscores in front. Documents without words are left out.
     """
     docs = one_per_id(docs)
     epoch = unused_name(docs, "epoch")
     plan = plan_mix(docs, weights, budget, max_epochs, seed)
-    taken = plan.where("copies > 0").select("doc_id", F.col("copies").alias(epoch))
-    return attach(docs, taken, "inner").withColumn(epoch, F.explode(F.sequence(F.lit(1), epoch)))
+    key = unused_name(docs, "taken_id")
+    taken = materialize(plan.where("copies > 0 AND size > 0").select("doc_id", "copies").toDF(key, epoch))
+    mixed = docs.join(broadcast_if_small(taken), F.col("doc_id") == F.col(key)).drop(key)
+    return mixed.withColumn(epoch, F.explode(F.sequence(F.lit(1), epoch)))

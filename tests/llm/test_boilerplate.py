@@ -5,6 +5,7 @@ from collections import Counter
 from quotematch.llm import queries
 from quotematch.llm.boilerplate import drop_boilerplate, host_of, page_text
 from quotematch.llm.tables import PAGES
+from quotematch.sources.tables import read_table
 from tests.llm.samples import by_id, keyed, odd_rows, runs_python, sql_rows, with_clashing_columns
 
 SITES = "doc_id bigint, text string, host string"
@@ -17,17 +18,42 @@ def test_the_ratio_is_relative_to_each_site(table, at_any_size):
         return "\n".join(lines + ["refrain"] * 9 * (number == 0))
 
     rows = [(number, page(number), "big") for number in range(20)] + [(0, page(0), "big")] * 3
-    rows += [(number, "menu\nfooter" if number < 22 else "footer", None) for number in range(20, 23)]
+    rows += [(number, "menu\nfooter" if number < 22 else "footer", None) for number in range(20, 28)]
     rows += [(30, "menu\n" * 50_000 + "end", "long"), (31, "menu", "long"), (32, "menu", "long")]
     rows += [(*row, "odd") for row in odd_rows()]
     pages = with_clashing_columns(table(rows, SITES))
-    cleaned = drop_boilerplate(pages, max_ratio=0.25, min_pages=3)
+    cleaned = drop_boilerplate(pages, max_ratio=0.25)
     expected = {number: page(number).replace("\n menu\r\nmenu", "") for number in range(20)}
-    expected |= {20: "menu", 21: "menu", 22: "", 30: "end", 31: "", 32: ""} | by_id(odd_rows())
+    expected |= dict.fromkeys([*range(22, 28), 31, 32], "") | {20: "menu", 21: "menu", 30: "end"}
+    expected |= by_id(odd_rows())
     assert keyed(cleaned, "text", "dropped") == {key: (text, "dropped") for key, text in expected.items()}
     assert cleaned.columns == pages.columns and not runs_python(cleaned)
 
 
+def test_the_ratio_alone_decides_on_sites_of_any_size(table):
+    rows = [(number, f"story {number}\nmenu", "small") for number in range(3)] + [(3, "only\npage", "single")]
+    rows += [(number, f"story {number}" + "\nquote" * (number < 15), "large") for number in range(10, 210)]
+    expected = {number: text.replace("\nmenu", "") for number, text, _ in rows}
+    assert keyed(drop_boilerplate(table(rows, SITES)), "text") == expected
+
+
+def test_equal_texts_may_count_once(table):
+    rows = [(number, "article\nmenu" if number < 6 else f"story {number}\nmenu", "a") for number in range(9)]
+    kept = keyed(drop_boilerplate(table(rows, SITES), copies_once=True), "text")
+    assert kept == {number: text.replace("\nmenu", "") for number, text, _ in rows}
+
+
+def test_the_report_on_the_sample_pages(spark, corpus):
+    pages = read_table(spark, corpus, PAGES).select("page_id", host_of("url"), page_text("html")).collect()
+    lines = {key: (text or "").split("\n") for key, _, text in pages}
+    totals = Counter(host for _, host, _ in pages)
+    counts = Counter((host, line) for key, host, _ in pages for line in set(lines[key]) - {""})
+    common = {key for key, count in counts.items() if count > max(1, 0.3 * totals[key[0]])}
+    expected = {key: sum((host, line) in common for line in lines[key]) for key, host, _ in pages}
+    assert keyed(queries.page_content(spark, corpus), "n_dropped") == expected
+    assert sum(expected.values()) > len(pages)
+
+
 def test_no_pages(table):
     assert drop_boilerplate(table([], SITES)).collect() == []
 
@@ -50,12 +76,12 @@ def test_the_sample_documents_by_source(table, corpus):
     rows = sql_rows(corpus, "SELECT doc_id, coalesce(text, ''), source FROM documents")
     totals = Counter(host for _, _, host in rows)
     counts = Counter((host, line) for _, text, host in rows for line in set(map(str.strip, text.split("\n"))))
-    common = {key for key, count in counts.items() if key[1] and count >= 5 and count / totals[key[0]] > 0.02}
+    common = {key for key, count in counts.items() if key[1] and count > 1 and count / totals[key[0]] > 0.05}
     expected = {
         key: "\n".join(line for line in text.split("\n") if (host, line.strip()) not in common)
         for key, text, host in rows
     }
-    assert common and keyed(drop_boilerplate(table(rows, SITES)), "text") == expected
+    assert common and keyed(drop_boilerplate(table(rows, SITES), max_ratio=0.05), "text") == expected
 
 
 def test_the_report_strips_a_hosts_footer(spark, table, tmp_path):

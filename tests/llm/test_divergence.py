@@ -58,7 +58,8 @@ def test_many_sources_and_every_term(table):
 
 
 def test_each_count_has_the_bits_of_its_terms(spark):
-    rows = [("en", term_id, [("a", count)]) for term_id, count in [(0, 2), (63, 2), (65, 2), (1, 7), (514, 2)]]
+    counts = {0: 2, 63: 2, 65: 2, 1: 7, 514: 2}
+    rows = [("en", term_id, [("a", count)]) for term_id, count in counts.items()]
     ddl = "lang string, term_id bigint, uses array<struct<source:string,count:bigint>>"
     levels = level_bitmaps(spark.createDataFrame(rows, ddl)).collect()
     expected = {(0, 2): [1 - 2**63, 2], (0, 7): [2, 0], (1, 2): [4, 0]}

@@ -49,6 +49,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, table, folder):
     assert taken["b"] == pytest.approx(2 * taken["a"], abs=2)
 
 
+def test_a_mirrored_article_leaves_one_whole_copy_and_the_mix_no_empty_text(spark, table, folder):
+    article = "\n".join(prose(50, seed) for seed in (1, 2, 3))
+    rows = [("a", f"{prose(150, number)}\nmenu", number) for number in range(100, 140)] + [("a", "menu", 400)]
+    rows += [("a", article, number) for number in range(5)]
+    docs = table(rows, "source string, text string, doc_id int")
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        docs = materialize(stage(spark, docs, folder))
+        assert docs.columns == ["source", "text", "doc_id"] + ["epoch"] * (name == "mixing")
+    expected = {number: prose(150, number) for number in range(100, 140)} | {0: article}
+    assert keyed(docs.select("doc_id", "text"), "text") == expected
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_makes_no_rows_of_no_rows(spark, table, folder, name):
     result = STAGES[name](spark, table([]), folder)

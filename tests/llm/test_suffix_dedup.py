@@ -68,8 +68,8 @@ def test_a_span_may_divide_a_character(table):
 def test_planted_passages_and_odd_rows(table, keep_first):
     passage = prose(300, 50).encode()[:1_000].decode()
     rows = [(number, f"{prose(number, number)}{number}{passage}{number}") for number in range(10, 30)]
-    rows += [(40, f"<{passage[:399]}>"), (41, f"[{passage[7:407]}]"), (42, passage[:200]), (43, passage[200:])]
-    rows += [(44, prose(100, 44) * 3), *odd_rows()]
+    rows += [(40, f"<{passage[:399]}>"), (41, f"[{passage[7:407]}]")]
+    rows += [(42, passage[:200]), (43, passage[200:]), (44, prose(100, 44) * 3), *odd_rows()]
     cut = remove_duplicate_spans(with_clashing_columns(table(rows)), keep_first=keep_first)
     expected = brute_force(rows, 400, keep_first)
     assert outcome(cut) == expected and (expected[40][2], expected[41][2]) == (0, 400)
@@ -93,7 +93,7 @@ def test_crowded_anchors_are_split_without_loss(spark, table, as_if_large, monke
 
     monkeypatch.setattr(suffix_dedup, "_runs_of_shard", sort_small_shard)
     notice = prose(40, 1)[:75]
-    rows = [(number, f"{prose(9, number)}{notice[number % 20 :]}{prose(9, -number)}") for number in range(600)]
+    rows = [(key, prose(9, key) + notice[key % 20 :] + prose(9, 1_000 + key)) for key in range(600)]
     rows += [(number, prose(30, 2)) for number in range(600, 900)]
     assert outcome(remove_duplicate_spans(table(rows), 60, keep_first)) == brute_force(rows, 60, keep_first)
 
