@@ -33,8 +33,14 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are frequent within a source, and recount `n_chars`. All rows stay."""
-    return drop_boilerplate(docs, host="source").withColumn("n_chars", F.length("text").cast("bigint"))
+    """Remove the lines that over 5% of a source's distinct texts have, and recount any `n_chars`.
+
+    A source is far more varied than a web site, hence the low ratio. All rows stay.
+    """
+    cleaned = drop_boilerplate(docs, host="source", max_ratio=0.05, copies_once=True)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +54,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents so that sources, null last, weigh 1, 2, 3 in turn."""
+    """Repeat and sample documents so that sources, null last, weigh 1, 2, 3 in turn. Wordless ones go."""
     return mix_sources(docs, cyclic_weights(docs, (1, 2, 3)), max_epochs=3)
 
 
