@@ -1,25 +1,28 @@
 """Exact top-k search by inner product, with no-random-access aggregation.
 
-The vectors are cut into shards and the queries into blocks, both of bounded size, and one task
-answers one block from one shard. A shard has each dimension as a sorted list, which a query reads
-from the end that its sign favours. What has been read bounds every vector's score from below and
-above, and a query stops reading as soon as no outsider can pass its k best (Fagin, Lotem and Naor,
-"Optimal aggregation algorithms for middleware", 2001). Only those k scores are then resolved.
+Vectors and queries are quantized and cut into blocks of a bounded number of bytes, and one task
+answers one block of queries from one block of vectors, shard by shard. A shard has each dimension
+as a list that is sorted once for all of those queries, and that a query reads from the end that
+its sign favours. What has been read bounds every vector's score from below and above, and a query
+stops reading as soon as no outsider can pass its k best (Fagin, Lotem and Naor, "Optimal
+aggregation algorithms for middleware", 2001). Only those k scores are then resolved.
 """
 
 import math
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quotematch.llm.corpus import one_per_id
-from quotematch.llm.word_hashes import positions
 from quotematch.operators.skew import top_per_group
-from quotematch.session import task_count
+from quotematch.session import Limit, concurrently, task_count
 
 # The shares of the lists after which the bounds are compared.
 _STOPS = (1 / 32, 1 / 4, 3 / 4, 15 / 16, 1)
@@ -40,7 +43,6 @@ def read_lists(
     count, k = len(vectors), min(k, len(vectors))
     # With each list also there negated, all weights are positive and all lists are read downwards.
     lists = np.concatenate([vectors.T, -vectors.T])
-    weights = np.maximum(np.concatenate([queries, -queries], axis=1), 0) * count
     tie_break = np.arange(count)[::-1].astype(vectors.dtype)
     owners = np.argsort(-lists, axis=1)
     lists = np.take_along_axis(lists, owners, axis=1)
@@ -53,8 +55,9 @@ def read_lists(
         at_most = np.maximum(at_least, lists[:, stop - 1 : stop])
         depth, undecided = stop, []
         for readers in np.array_split(reading, math.ceil(len(reading) / _READERS)):
-            lower = weights[readers] @ at_least + tie_break
-            upper = weights[readers] @ at_most + tie_break
+            weights = np.maximum(np.concatenate([queries[readers], -queries[readers]], axis=1), 0) * count
+            lower = weights @ at_least + tie_break
+            upper = weights @ at_most + tie_break if stop < count else lower
             contenders = upper >= np.partition(lower, -k, axis=1)[:, [-k]]
             done = np.count_nonzero(contenders, axis=1) == k
             yield readers[done], np.nonzero(contenders[done])[1].reshape(-1, k), depth
@@ -64,26 +67,62 @@ def read_lists(
             return
 
 
-def _quantized(columns: list[pa.ChunkedArray], scale: float) -> list[np.ndarray]:
-    """Matrices of one width, in doubles if those can hold all bounds exactly, else in Python ints."""
+def _matrices(columns: list[pa.ChunkedArray], scale: float, shard_rows: int) -> list[np.ndarray]:
+    """Quantized matrices of one width: doubles if those hold all bounds exactly, else Python ints."""
+
+    def whole(x: float) -> int:
+        return math.floor(x * scale if math.isfinite(x * scale) else Fraction(x) * Fraction(scale))
+
     lengths = [pc.list_value_length(column).to_numpy() for column in columns]
     width = max(1, *(length.max() for length in lengths))
     matrices = [np.zeros((len(length), width)) for length in lengths]
     for matrix, column, length in zip(matrices, columns, lengths):
-        matrix[positions(length)] = np.floor(pc.list_flatten(column).to_numpy().astype(float) * scale)
-    largest = math.prod(int(np.abs(matrix).max()) + 1 for matrix in matrices)
-    if largest * int(width) * max(map(len, matrices)) < 2**53:
-        return matrices
-    return [np.frompyfunc(int, 1, 1)(matrix) for matrix in matrices]
-
-
-def _usable(rows: DataFrame) -> DataFrame:
+        matrix[np.arange(width) < length[:, None]] = pc.list_flatten(column).to_numpy()
+    largest = math.prod(abs(whole(float(np.abs(matrix).max()))) + 1 for matrix in matrices)
+    if largest * int(width) * shard_rows < 2**53:
+        return [np.floor(matrix * scale) for matrix in matrices]
+    return [np.array([[*map(whole, row)] for row in matrix.tolist()], object) for matrix in matrices]
+
+
+def _best_of_shards(
+    vectors: np.ndarray, queries: np.ndarray, k: int, shard_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each query the rows of its `k` best vectors, and their resolved scores."""
+    best, scores = np.empty((len(queries), 0), np.int64), np.empty((len(queries), 0), vectors.dtype)
+    for first in range(0, len(vectors), shard_rows):
+        shard = vectors[first : first + shard_rows]
+        winners = np.empty((len(queries), min(k, len(shard))), np.int64)
+        for rows, found, _ in read_lists(shard, queries, k):
+            winners[rows] = found + first
+        resolved = [(queries * vectors[column]).sum(axis=1) for column in winners.T]
+        best, scores = np.column_stack([best, winners]), np.column_stack([scores, *resolved])
+        leading = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        best, scores = (np.take_along_axis(each, leading, axis=1) for each in (best, scores))
+    return best, scores
+
+
+def _score_columns(scores: np.ndarray) -> dict[str, pa.Array]:
+    """The `score`, or where 64 bits cannot hold it, the signed `extent` and the `digits` that order it."""
+    extents, digits = np.zeros(len(scores), np.int32), [None] * len(scores)
+    for row in np.flatnonzero((scores < _LONG.min) | (scores > _LONG.max)):
+        size = scores[row].bit_length() // 8 + 1
+        extents[row] = size if scores[row] > 0 else -size
+        digits[row] = scores[row].to_bytes(size, signed=True)
+    held = pa.array(np.where(extents, 0, scores).astype(np.int64), mask=extents != 0)
+    return {"score": held, "extent": pa.array(extents), "digits": pa.array(digits, pa.binary())}
+
+
+def _usable(rows: DataFrame) -> tuple[DataFrame, int, int, float]:
+    """The vectors that take part, their number, their greatest length and their largest component."""
     is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return (
+    usable = (
         one_per_id(rows, "vec_id", "embedding")
-        .select(F.col("vec_id").cast("bigint"), "embedding")
+        .select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
         .where(is_finite)
     )
+    largest = F.max(F.greatest(F.array_max("embedding"), -F.array_min("embedding")))
+    measures = usable.agg(F.count("*"), F.max(F.size("embedding")), largest).first()
+    return usable, *(measure or 0 for measure in measures)
 
 
 def _one_of(count: int) -> Column:
@@ -101,44 +140,47 @@ def search_top_k(
 
     Both tables have a `vec_id` and an `embedding`. A component x counts as `floor(scale * x)`, and
     the score is the exact inner product of those integers. Ties go to the smaller id, and a query
-    never finds the vector with its own id. `tile_rows` changes the cost but not the result.
+    never finds the vector with its own id. `tile_rows`, the size of a shard, changes only the cost.
 
     A vector that is null or has a null or non-finite component takes no part. A shorter vector is
-    filled up with zeros. A score beyond 64 bits is ranked as a double and given as null. Rows
+    filled up with zeros. A score beyond 64 bits is ranked exactly and given as null. Rows
     without an id are left out, a repeated id is one vector, other columns are ignored, and an empty
     table on either side gives no rows.
     """
-    blocks = max(math.ceil(queries.count() / tile_rows), 1)
-    busy = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / blocks)
-    shards = max(math.ceil(vectors.count() / tile_rows), busy)
+    spark = vectors.sparkSession
+    sides = concurrently(spark, lambda: _usable(queries), lambda: _usable(vectors))
+    (asking, held), counts, widths, largest = zip(*sides)
+    if max(largest) * abs(scale) < 2**15 - 1:
+        # Quantized ahead of the shuffle, a component takes two bytes instead of eight.
+        quantized = F.transform("embedding", lambda x: F.floor(x * scale).cast("smallint"))
+        asking, held = (side.withColumn("embedding", quantized) for side in (asking, held))
+        scale = 1
+    block_rows = max(Limit.BLOCK_BYTES.of(spark) // (8 * (max(widths) + 4 * k)), 1)
+    blocks = max(math.ceil(counts[0] / block_rows), 1)
+    shards = max(math.ceil(counts[1] / block_rows), math.ceil(spark.sparkContext.defaultParallelism / blocks))
+    schema = StructType.fromDDL("query_id bigint, vec_id bigint, score bigint, extent int, digits binary")
+    nothing = to_arrow_schema(schema).empty_table()
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = {"query_id": [], "vec_id": [], "score": []}
-        if len(block) and len(shard):
-            shard = shard.sort_by("vec_id")
-            asked, stored = _quantized([block["embedding"], shard["embedding"]], scale)
-            # One more than k is kept, as the query's own row may be among them.
-            for rows, best, _ in read_lists(stored, asked, k + 1):
-                rows, best = np.repeat(rows, best.shape[1]), best.ravel()
-                found["query_id"] += block["vec_id"].to_numpy()[rows].tolist()
-                found["vec_id"] += shard["vec_id"].to_numpy()[best].tolist()
-                found["score"] += map(int, (asked[rows] * stored[best]).sum(axis=1).tolist())
-        rounded = pa.array(map(float, found["score"]), pa.float64())
-        found["score"] = [each if _LONG.min <= each <= _LONG.max else None for each in found["score"]]
-        columns = {name: pa.array(values, pa.int64()) for name, values in found.items()}
-        return pa.table(columns | {"rounded": rounded})
-
-    asking = _usable(queries).withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
-    held = _usable(vectors).withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
-    tasks = min(task_count(vectors.sparkSession), blocks * shards)
+        if not len(block) or not len(shard):
+            return nothing
+        shard = shard.sort_by("vec_id")
+        asked, stored = _matrices([block["embedding"], shard["embedding"]], scale, tile_rows)
+        # One more than k is kept, as the query's own row may be among them.
+        best, scores = _best_of_shards(stored, asked, k + 1, tile_rows)
+        query_ids = np.repeat(block["vec_id"].to_numpy(), best.shape[1])
+        ids = {"query_id": query_ids, "vec_id": shard["vec_id"].take(best.ravel())}
+        return pa.table(ids | _score_columns(scores.ravel()))
+
+    asking = asking.withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
+    held = held.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
+    tasks = min(task_count(spark), blocks * shards)
     in_turn = ((F.col("block").cast("bigint") * shards + F.col("shard")) % tasks).cast("int")
     left, right = (
         side.withColumn("task", in_turn).repartitionById(tasks, "task").groupBy("task", "block", "shard")
         for side in (asking, held)
     )
-    winners = left.cogroup(right).applyInArrow(
-        search_tile, "query_id bigint, vec_id bigint, score bigint, rounded double"
-    )
-    order = [F.desc("rounded"), F.desc("score"), "vec_id"]
+    winners = left.cogroup(right).applyInArrow(search_tile, schema)
+    order = [F.desc("extent"), F.desc("digits"), F.desc("score"), "vec_id"]
     ranked = top_per_group(winners.where("query_id != vec_id"), ["query_id"], order, k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
