@@ -5,7 +5,6 @@ and the nearest below it in suffix order (Crochemore and Ilie, 2008).
 """
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 # Neighbours in suffix order are compared about this many bytes at a time.
 _COMPARED_BYTES = 1 << 19
@@ -16,16 +15,22 @@ def suffix_array(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.n
 
     Suffixes are read to `depth` bytes, which all must have. Equal ones keep their given order.
     """
-    prefixes = sliding_window_view(data, depth)[starts]
-    order = np.argsort(prefixes.view(f"S{depth}").ravel(), kind="stable").astype(np.int32)
+
+    def first_bytes(count: int, places: np.ndarray) -> np.ndarray:
+        return np.ndarray(len(data) - count + 1, f"S{count}", data, strides=(1,))[places]
+
+    # Numbers sort far faster than strings, and leave the strings nearly in order.
+    rough = np.argsort(first_bytes(min(depth, 8), starts).astype("S8").view(">u8"), kind="stable")
+    prefixes = first_bytes(depth, starts[rough])
+    order = np.argsort(prefixes, kind="stable")
     shared = np.zeros(len(order), np.int32)
     step = _COMPARED_BYTES // depth + 1
     for first in range(1, len(order), step):
-        neighbours = prefixes[order[first - 1 : first + step]]
+        neighbours = prefixes[order[first - 1 : first + step]].view(np.uint8).reshape(-1, depth)
         differs = np.ones((len(neighbours) - 1, depth + 1), bool)
         np.not_equal(neighbours[1:], neighbours[:-1], out=differs[:, :depth])
         shared[first : first + step] = differs.argmax(axis=1)
-    return order, shared
+    return rough[order].astype(np.int32), shared
 
 
 def _previous_smaller(values: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

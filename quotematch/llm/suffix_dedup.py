@@ -32,7 +32,7 @@ from quotematch.operators.frames import union_all
 from quotematch.operators.skew import is_small, lookup_summary
 from quotematch.session import Limit, distil, materialize, task_count
 
-# So many windows are hashed at a time, and a shard of rare anchors gets about as many.
+# So many windows are hashed at a time, and a shard gets about as many.
 _WINDOWS_AT_ONCE = 1 << 15
 
 # `offset` is where a stretch of text starts in its document, and `start` where a segment does in that.
@@ -146,8 +146,7 @@ def _runs_of_shard(segments: pa.Table, min_bytes: int) -> pa.Table:
 def _runs(stretches: DataFrame, min_bytes: int, attempt: int) -> DataFrame:
     """One pass through the module's steps 1 to 3."""
     spark = stretches.sparkSession
-    piece_windows = max(Limit.BLOCK_BYTES.of(spark) // min_bytes, 2)
-    shard_windows = min(piece_windows, _WINDOWS_AT_ONCE)
+    shard_windows = min(max(Limit.BLOCK_BYTES.of(spark) // min_bytes, 2), _WINDOWS_AT_ONCE)
     segments = materialize(_segments(stretches, min_bytes, attempt))
     recurring = materialize(
         segments.groupBy("anchor")
@@ -155,12 +154,12 @@ def _runs(stretches: DataFrame, min_bytes: int, attempt: int) -> DataFrame:
         .where("occurrences > 1")
         .drop("occurrences")
     )
-    is_rare, pieces = F.col("load") <= shard_windows, F.ceil(F.col("load") / piece_windows)
+    is_rare, pieces = F.col("load") <= shard_windows, F.ceil(F.col("load") / shard_windows)
     shards = (recurring.where(is_rare).agg(F.sum("load")).first()[0] or 0) // shard_windows + 1
     placed = lookup_summary(segments, recurring, ["anchor"]).withColumns(
         {
             "shard": F.when(is_rare, F.pmod("anchor", F.lit(shards))).otherwise(F.col("anchor")),
-            "piece": F.when(pieces > 1, F.pmod(F.xxhash64("doc_id", "offset", "start"), pieces)),
+            "piece": F.when(~is_rare, F.pmod(F.xxhash64("doc_id", "offset", "start"), pieces)),
         }
     )
     return (
