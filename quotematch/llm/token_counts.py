@@ -8,7 +8,6 @@ WordPiece Tokenization", 2021). A word is then read once, and no piece is ever b
 
 from collections import deque
 from collections.abc import Iterator
-from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,9 +19,9 @@ from quotematch.session import Limit
 # The trie has one root for a word's first piece and one for all later pieces.
 _WORD_START, _PIECE_START, _NOWHERE = 0, 1, -1
 
-# What one node takes in a Python worker, and how many words' counts a task remembers.
+# What one node or remembered word takes in a Python worker, and what all those words may take.
 _NODE_BYTES = 150
-_REMEMBERED_WORDS = 200_000
+_REMEMBERED_BYTES = 64 << 20
 
 # Edges by `node << 8 | byte`, and each node's failure link and number of popped pieces.
 Automaton = tuple[dict[int, int], list[int], list[int]]
@@ -76,6 +75,20 @@ def piece_count(word: bytes, automaton: Automaton) -> int:
     return count if node == _PIECE_START else 0
 
 
+class _RememberedCounts(dict):
+    """The `piece_count` of each word that is asked for. All are forgotten once they take too much room."""
+
+    def __init__(self, automaton: Automaton):
+        self._automaton, self._bytes = automaton, 0
+
+    def __missing__(self, word: bytes) -> int:
+        if self._bytes > _REMEMBERED_BYTES:
+            self.clear()
+            self._bytes = 0
+        self._bytes += len(word) + _NODE_BYTES
+        return self.setdefault(word, piece_count(word, self._automaton))
+
+
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`doc_id`, `n_words`, `n_tokens` and `n_unknown` of every document, without a shuffle.
 
@@ -89,7 +102,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces_in = lru_cache(_REMEMBERED_WORDS)(partial(piece_count, automaton=shared.value))
+        pieces_in = _RememberedCounts(shared.value).__getitem__
         for batch in slices(batches):
             figures = []
             for text in batch["text"].to_pylist():
