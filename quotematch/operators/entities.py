@@ -30,13 +30,14 @@ _COMPANY_FIELDS = "agency|company|supplier|vendor|customer"
 _PERSON_CUES = (
     r"ask|call|contact|cc|copy|tell|notify|(?:speak|spoke|talk|talked) (?:to|with)|(?:mrs?|ms|dr)\.?"
 )
-_PLACE_CUES = "(?:ship|shipped|shipping|deliver|delivered|delivery|export) to|(?:based|located|made) in"
+_PLACE_CUES = "(?:ship|shipped|shipping|deliver|delivered|delivery|export) to|in|near"
 _SITE_WORDS = "depot|warehouse|plant|base|facility|campus"
 _COMPANY_WORDS = (
     "Inc|Ltd|LLC|GmbH|Corp|Co|Agency|Authority|Department|Institute|University|Systems|Networks|"
     "Partners"
 )
 _MONTHS = "January February March April May June July August September October November December"
+_WEEKDAYS = "Monday|Tuesday|Wednesday|Thursday|Friday|Saturday|Sunday"
 
 # How a mail begins and ends, and the capitalized words of such lines, which are nobody's name.
 _GREETINGS = "dear|hi|hello|good (?:morning|afternoon|evening)"
@@ -52,22 +53,27 @@ _OWN_NAME = rf"(?!(?:{_COURTESY_WORDS}|Mrs?|Ms|Dr)\b){_NAME}"
 _FIRM = rf"(?:{_NAME}(?:, | & | )){{1,4}}(?:{_COMPANY_WORDS})\b"
 _SITE = rf"\p{{Lu}}\p{{L}}++ (?i:{_SITE_WORDS})\b"
 _NAMES = rf"(?!{_FIRM}|{_SITE}){_OWN_NAME}(?: {_OWN_NAME}){{0,2}}+"
+_AFFILIATED = rf" (?:at|from|of) (?!(?:{_MONTH}|{_WEEKDAYS})\b)"
+# Without any cue, a full name is known by the affiliation that follows it.
+_FULL_NAME = rf"\b(?!(?i:the|our|your|{_PERSON_CUES}) )(?={_NAME} {_NAME}){_NAMES}"
 _PATTERNS = (
     ("date", rf"\b(\d{{4}}-\d\d-\d\d|\d\d?[- ]{_MONTH}[- ]\d{{4}}|{_MONTH} \d\d?(?:, \d{{4}})?)\b"),
+    ("date", rf"\b((?:(?i:next|this|last) )?(?:{_WEEKDAYS}))\b"),
     (
         "person",
         rf"(?:^(?i:{_PERSON_FIELDS})\h*:\h*|\b(?i:{_PERSON_CUES}) |^(?i:{_GREETINGS}) "
+        rf"|(?={_FULL_NAME}{_AFFILIATED}(?:{_FIRM}|{_NAMES}))"
         rf"|^(?i:{_CLOSINGS})[,.!]?\h*\R\s*+|(?<=[.!?]\n|[.!?]\r\n)(?={_NAME}(?: {_NAME}){{1,2}}\s*+\z))"
         rf"({_NAMES})",
     ),
     ("organization", rf"\b({_FIRM})"),
     (
         "organization",
-        rf"(?:^(?i:{_COMPANY_FIELDS})\h*:\h*|\b(?i:{_PERSON_CUES}) {_NAMES} (?:at|from|of) )"
+        rf"(?:^(?i:{_COMPANY_FIELDS})\h*:\h*|(?:\b(?i:{_PERSON_CUES}) {_NAMES}|{_FULL_NAME}){_AFFILIATED})"
         rf"({_NAMES}(?: of {_NAMES})?)",
     ),
     ("place", rf"\b(?!(?i:the|our|your|any|each) )({_SITE})"),
-    ("place", rf"\b(?i:{_PLACE_CUES}) ({_NAMES})"),
+    ("place", rf"\b(?i:{_PLACE_CUES}) (?!(?:{_MONTH}|{_WEEKDAYS})\b)({_NAMES})"),
 )
 
 

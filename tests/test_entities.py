@@ -2,7 +2,7 @@
 
 from quotematch.operators.entities import by_rules
 from quotematch.operators.tagging import tag_texts, train_tagger
-from quotematch.queries import archive
+from quotematch.queries import archive, learning
 from quotematch.queries.dataset import Dataset
 from tests.brute_force import text
 from tests.support import assert_same_rows, tuples
@@ -43,6 +43,22 @@ def test_cues_mark_names_and_greetings_are_nobody(spark):
     )
 
 
+def test_affiliations_prepositions_and_weekdays_need_no_cue(spark):
+    rows = [
+        ("<a>", "Maria Lopez of Siemens needs the switches in Germany by Friday."),
+        ("<b>", "In March, Tom Reed from Oak Systems is near Lyon. Spring Sale from Monday, or next Sunday"),
+    ]
+    expected = {
+        "<a>": {"Maria Lopez": "person", "Siemens": "organization", "Germany": "place", "Friday": "date"},
+        "<b>": {"Tom Reed": "person", "Oak Systems": "organization", "Lyon": "place"}
+        | {"Monday": "date", "next Sunday": "date"},
+    }
+    assert_same_rows(
+        by_rules(spark.createDataFrame(rows, "message_id string, cleaned_body string")),
+        [(key, label, entity, 1) for key, entities in expected.items() for entity, label in entities.items()],
+    )
+
+
 def test_rules_find_the_catalog_origins_without_having_seen_the_catalog(spark, larger_sample):
     places = archive.extract_entities(spark, larger_sample.folder).where("label = 'place'")
     origins = archive.detect_delivery_regions(spark, larger_sample.folder)
@@ -70,6 +86,18 @@ def test_the_learned_tagger_finds_the_marks_of_notes_that_it_has_not_seen(spark,
     assert all(texts[key][start - 1 :][:length] == entity for key, start, length, _, entity in found)
 
 
+def test_the_tagged_buyer_notes_agree_with_their_marks_and_go_beyond_them(spark, larger_sample):
+    notes = {note["note_id"]: note for note in larger_sample["buyer_notes"]}
+    tagged = learning.tag_buyer_notes(spark, larger_sample.folder)
+    assert tagged.columns == ["note_id", "start_pos", "length", "label", "entity"]
+    found = tuples(tagged)
+    assert all(notes[key]["note_text"][start - 1 :][:size] == name for key, start, size, _, name in found)
+    in_marked = {row[:4] for row in found if notes[row[0]]["marks"] is not None}
+    marks = {(key, *mark.values()) for key, note in notes.items() for mark in note["marks"] or ()}
+    assert len(in_marked & marks) >= 0.85 * max(len(in_marked), len(marks)) > 0
+    assert len(set(found)) == len(found) > 1.5 * len(in_marked)
+
+
 def test_without_marks_nothing_is_tagged(spark, sample):
     notes = Dataset(spark, sample.folder).notes.toDF("id", "text", "marks", "written_at")
     assert tag_texts(notes, train_tagger(notes.where("marks IS NULL"))).collect() == []
