@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from quotematch.operators.embedding import Encoder
 from quotematch.plans.catalog import load_catalog
 from quotematch.plans.intake import ingest_mail
-from quotematch.plans.ledger import known_files
+from quotematch.plans.ledger import as_manifest, known_files
 from quotematch.schemas import FILES
 from quotematch.session import temporary_scratch
 from quotematch.sources.documents import BUILT_IN_READER, DocumentReader
 from quotematch.sources.files import MAIL_SUFFIX, PRICE_LIST_SUFFIX
-from quotematch.sources.manifest import Manifest, has_suffix, is_unlisted_folder, list_files
+from quotematch.sources.manifest import Manifest, has_suffix, is_unlisted_folder
 from quotematch.sources.store import Store
 
 
@@ -36,7 +36,7 @@ def ingest_drop_folder(
     """
     is_mail, is_price_list = has_suffix(MAIL_SUFFIX) | is_unlisted_folder(), has_suffix(PRICE_LIST_SUFFIX)
     with temporary_scratch(store.spark):
-        manifest = list_files(store.spark, folder)
+        manifest = as_manifest(store, folder)
         _note_other_files(manifest.where(~is_mail & ~is_price_list), store)
         load_catalog(manifest.where(is_price_list), store, encoder)
         ingest_mail(manifest.where(is_mail), store, reader)

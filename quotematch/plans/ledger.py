@@ -6,6 +6,7 @@ changed, and publishes the outcomes in the same run as its results. No age or or
 
 from dataclasses import replace
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from quotematch.schemas import FILES
 from quotematch.session import materialize
 from quotematch.sources.filesystem import Location
-from quotematch.sources.manifest import Manifest
+from quotematch.sources.manifest import Manifest, list_files
 from quotematch.sources.store import Run, Store
 from quotematch.sources.tables import conform
 
@@ -33,6 +34,16 @@ class Delivery(NamedTuple):
         run.upsert(FILES, conform(judged, FILES).unionByName(self.touched))
 
 
+def as_manifest(store: Store, files: Manifest | str, suffix: str = "") -> Manifest:
+    """The files that are listed already, or those with the suffix below a path but outside the store."""
+    if isinstance(files, Manifest):
+        return files
+    manifest, own = list_files(store.spark, files, suffix), Location(store.spark, store.root).uri
+    if not own.startswith(f"{manifest.folder}/"):
+        return manifest
+    return manifest.where(~F.col("path").startswith(unquote(own[len(manifest.folder) + 1 :]) + "/"))
+
+
 def known_files(store: Store, folder: str | None = None) -> DataFrame:
     """The rows of the files below a folder that was taken in, or of all folders."""
     files = store.read(FILES)

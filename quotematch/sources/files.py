@@ -34,11 +34,6 @@ class MailFolder(NamedTuple):
         return mail if isinstance(mail, cls) else cls(mail)
 
 
-def as_manifest(spark: SparkSession, files: Manifest | str, suffix: str) -> Manifest:
-    """The files that are listed already, or those with the suffix below a path."""
-    return files if isinstance(files, Manifest) else list_files(spark, files, suffix)
-
-
 def as_raw_mail(files: DataFrame, source_type: str | None = STRUCTURED_SOURCE_TYPE) -> DataFrame:
     """Read files as the `raw_mail` table, with `path` and `read_error`. A folder is a mailbox."""
     return files.select(

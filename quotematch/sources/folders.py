@@ -32,7 +32,7 @@ class MountedFolder:
     """A folder that every executor has at the same local path."""
 
     def __init__(self, uri: str):
-        self._root = unquote_to_bytes(urlsplit(uri).path)
+        self._root = unquote_to_bytes(urlsplit(uri).path or "/")
 
     def _full(self, path: bytes) -> bytes:
         return posixpath.normpath(posixpath.join(self._root, path))

@@ -114,6 +114,12 @@ def test_a_folder_of_price_lists_is_watched_too(spark, data, tmp_path):
     assert_same_rows(store.read(schemas.PRODUCTS).select("id", "name"), [(1, "_new"), (2, "Re: old")])
 
 
+def test_a_store_within_the_watched_folder_is_not_taken_for_mail(store, tmp_path):
+    land(tmp_path, {"store.eml": eml("<a>")})
+    watch_mail_folder(str(tmp_path), store).awaitTermination()
+    assert_same_rows(store.read(schemas.FILES).select("path"), [("store.eml",)])
+
+
 def test_a_missing_folder_is_reported_at_the_start(store, tmp_path):
     with pytest.raises(FileNotFoundError):
         watch_mail_folder(str(tmp_path / "absent"), store)
