@@ -22,7 +22,7 @@ from quotematch.operators.scoring import (
     HybridSearch,
     MatchSettings,
 )
-from quotematch.operators.skew import grid_join, lookup, sorted_evenly
+from quotematch.operators.skew import grid_join, lookup, narrowed_to, sorted_evenly
 from quotematch.operators.vector_join import VectorIndex, named_cell
 from quotematch.session import concurrently, materialize
 
@@ -140,9 +140,17 @@ class Matcher:
         requests, _ = concurrently(items.sparkSession, encode, self.index.prepare)
         return self.search(requests)
 
+    def _is_large(self) -> bool:
+        """Whether a batch of items should be spared a shuffle of the whole catalog's details."""
+        return isinstance(self.index.prepare(), DataFrame)
+
     def project_matches(self, matches: DataFrame) -> DataFrame:
         """Add what a person needs to see: product and supplier details and a short `score`."""
-        details = product_suppliers(self.products, self.suppliers)
+        products = self.products
+        if self._is_large():
+            matches = materialize(matches)
+            products = narrowed_to(products, matches.select(F.col("product_id").alias("id")), ["id"])
+        details = product_suppliers(products, self.suppliers)
         return with_facts(matches, details).withColumn("score", display_score())
 
     def match(

@@ -126,7 +126,8 @@ def tile_join(
         own_block = F.pmod(F.xxhash64(F.col("members")[0]), f"{side}_blocks")
         each_other_block = F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1))
         # Tiles are dealt out in turn, since hashing a few heavy ones would leave tasks idle.
-        turn = F.hash("cell") + F.col("probe") * F.col("indexed_blocks") + F.col("indexed")
+        first_turn = F.hash(F.col("cell").cast("bigint"))
+        turn = first_turn + F.col("probe") * F.col("indexed_blocks") + F.col("indexed")
         return (
             bundles.join(grid, "cell")
             .select("*", own_block.alias(side), each_other_block.alias(other_side))

@@ -89,6 +89,8 @@ PRODUCT_INDEX = Table(
     "cell bigint, embedding binary, "
     "members array<struct<product_id:bigint,part_words:string,origin:string,boost:double,offered_at:bigint>>",
 )
+CLUSTERED_INDEX = Table("clustered_index", PRODUCT_INDEX.ddl)
+INDEX_CENTRES = Table("index_centres", "cluster_id int, embedding array<float>")
 
 # The latest version of each file of the folders that were taken in, and what became of it.
 
