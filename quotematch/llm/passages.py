@@ -91,9 +91,13 @@ def tf_idf(passages: np.ndarray, idf: np.ndarray, length: float = 1.0) -> Sparse
 
 def _matches(passages: np.ndarray, regions: np.ndarray) -> np.ndarray:
     """By place in the region and by row, a bit for each word of the passage that is the same term."""
-    equal = regions.T[:, :, None] == passages
-    matches = np.packbits(equal.ravel(), bitorder="little").view("<u4").reshape(regions.T.shape)
-    return matches * (regions.T != 0)
+    words, places = passages.T.copy(), regions.T.copy()
+    octets = np.zeros((PASSAGE_WORDS // 8, *places.shape), np.uint8)
+    for word in reversed(range(PASSAGE_WORDS)):
+        octet = octets[word // 8]
+        octet += octet
+        octet += (places == words[word]).view(np.uint8)
+    return np.stack(octets, axis=-1).view("<u4")[..., 0] * (places != 0)
 
 
 def _only(passages: np.ndarray, bits: np.ndarray) -> np.ndarray:
