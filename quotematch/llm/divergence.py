@@ -8,7 +8,7 @@ count levels, and the population count of the AND of two bitsets is that number.
 Probabilities are whole numbers of billionths, so that no result depends on the order of a sum.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from quotematch.functions.text import or_empty
 from quotematch.llm.corpus import one_per_id
 from quotematch.llm.term_counts import count_terms
 from quotematch.operators.blocks import codes, portions
-from quotematch.operators.skew import lookup_summary, top_per_group
+from quotematch.operators.skew import is_small, lookup, top_per_group
 from quotematch.session import materialize, task_count
 
 SCALE = 1_000_000_000
@@ -32,6 +32,9 @@ _CELLS_AT_ONCE = 1 << 17
 
 _GROUP = ["lang", "source"]
 
+# Joins rows to the table of `_groups` on the given keys.
+_WithGroups = Callable[[DataFrame, list[str]], DataFrame]
+
 
 def probability(count: str, mass: str) -> Column:
     """The add-one estimate in billionths, rounded down, plus 1. A decimal holds the product."""
@@ -117,13 +120,14 @@ def _compare_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch(columns, [*_GROUP, "item", "value"]).filter(source != item)
 
 
-def _pair_values(vocabulary: DataFrame, groups: DataFrame) -> DataFrame:
-    # A language without terms gets one null block, in which all of its pairs come to 0.
-    blocks = vocabulary.select("lang", _block()).distinct()
+def _pair_values(vocabulary: DataFrame, groups: DataFrame, with_groups: _WithGroups) -> DataFrame:
+    # Every language has a null block too, so that one without terms has its pairs, all of them 0.
+    blocks = vocabulary.select("lang", _block()).union(groups.select("lang", F.lit(None))).distinct()
     no_bits = F.array_repeat(F.lit(0).cast("bigint"), _BLOCK_WORDS)
-    zeros = groups.select(_GROUP).join(blocks.hint("merge"), "lang", "left").select("*", F.lit(0), no_bits)
+    zeros = with_groups(blocks, ["lang"]).withColumns({"count": F.lit(0), "bits": no_bits})
     return (
-        lookup_summary(level_bitmaps(vocabulary).union(zeros), groups, _GROUP)
+        with_groups(level_bitmaps(vocabulary), _GROUP)
+        .unionByName(zeros)
         .select(*_GROUP, "block", "count", "bits", probability("count", "mass").alias("p"))
         .fillna(1, ["p"])
         .repartition(task_count(groups.sparkSession), "lang", "block")
@@ -134,8 +138,8 @@ def _pair_values(vocabulary: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _term_values(vocabulary: DataFrame, groups: DataFrame) -> DataFrame:
-    uses = lookup_summary(vocabulary.select("lang", "term", "total", F.inline("uses")), groups, _GROUP)
+def _term_values(vocabulary: DataFrame, with_groups: _WithGroups) -> DataFrame:
+    uses = with_groups(vocabulary.select("lang", "term", "total", F.inline("uses")), _GROUP)
     return (
         uses.withColumns({"p": probability("count", "mass"), "q": probability("total", "lang_mass")})
         .where("p > q")
@@ -163,9 +167,14 @@ def audit_divergence(docs: DataFrame, min_documents: int = 3, top_terms: int = 2
     docs = one_per_id(docs).select(*(or_empty(name).alias(name) for name in (*_GROUP, "text")))
     vocabulary = _vocabulary(docs, min_documents)
     groups = _groups(docs, vocabulary)
+    are_few = is_small(groups)
+
+    def with_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.join(F.broadcast(groups), keys) if are_few else lookup(rows, groups, keys)
+
     order = [F.desc("value"), "item"]
     rank = F.row_number().over(Window.partitionBy(_GROUP).orderBy(*order))
-    pairs = _pair_values(vocabulary, groups).withColumns({"rank": rank, "part": F.lit("pair")})
-    terms = top_per_group(_term_values(vocabulary, groups), _GROUP, order, top_terms, "rank")
+    pairs = _pair_values(vocabulary, groups, with_groups).withColumns({"rank": rank, "part": F.lit("pair")})
+    terms = top_per_group(_term_values(vocabulary, with_groups), _GROUP, order, top_terms, "rank")
     both = pairs.unionByName(terms.withColumn("part", F.lit("term")))
     return both.select(*_GROUP, "part", "item", "value", "rank")
