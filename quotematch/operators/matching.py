@@ -121,6 +121,7 @@ class Matcher:
         self.suppliers = suppliers
         self.encoder = encoder
         self.settings = settings
+        self._is_stored = bundles is not None
         if bundles is None:
             offers, self._cell = as_offers(products, suppliers), region_cell()
             self.index = VectorIndex(offers, encoder.dimension, _in_origin_cell_too, all_in_common=True)
@@ -141,13 +142,13 @@ class Matcher:
         return self.search(requests)
 
     def _is_large(self) -> bool:
-        """Whether a batch of items should be spared a shuffle of the whole catalog's details."""
         return isinstance(self.index.prepare(), DataFrame)
 
     def project_matches(self, matches: DataFrame) -> DataFrame:
         """Add what a person needs to see: product and supplier details and a short `score`."""
         products = self.products
-        if self._is_large():
+        if self._is_stored and self._is_large():
+            # A stored index serves batch after batch, and none should shuffle all products' details.
             matches = materialize(matches)
             products = narrowed_to(products, matches.select(F.col("product_id").alias("id")), ["id"])
         details = product_suppliers(products, self.suppliers)
