@@ -19,7 +19,7 @@ _COLUMNS = 1 << 15
 
 # A matrix of cosines is between so many benchmark passages and so many windows.
 _PASSAGE_BLOCK = 512
-_WINDOW_BLOCK = 1024
+_WINDOW_BLOCK = 256
 
 # The benchmark's own rows enter the SVD so many at a time.
 _LOCAL_ROWS = 1 << 15
@@ -92,17 +92,24 @@ class LatentSpace(NamedTuple):
         """
         halves = self.project(cut.strips.reshape(-1, STRIP_WORDS // 2))
         own, first = np.arange(len(cut.text)), cut.first_strip
-        last = np.flatnonzero(np.diff(cut.text, append=-1))
+        narrow, wide = np.full(len(halves) - 1, -1), np.full(len(cut.strips) - 1, -1)
+        narrow[2 * first + 2] = narrow[2 * first + 1] = narrow[2 * first] = wide[first] = own
         is_short = np.count_nonzero(sought[chosen], axis=1) <= STRIP_WORDS
-        narrow = halves, np.r_[2 * first, 2 * first + 1, 2 * first[last] + 2], np.r_[own, own, last]
-        wide = halves[::2] + halves[1::2], first, own
-        for wanted, (pieces, starts, owners) in (chosen[is_short], narrow), (chosen[~is_short], wide):
-            if not len(wanted):
-                continue
-            windows = [_unit(pieces[block] + pieces[block + 1]) for block in _blocks(starts, _WINDOW_BLOCK)]
-            for some in _blocks(wanted, _PASSAGE_BLOCK):
-                directions = _unit(self.project(sought[some])).T
-                for block, block_owners in zip(windows, _blocks(owners, _WINDOW_BLOCK)):
-                    cosines = (block @ directions).ravel()
-                    near = np.flatnonzero(cosines >= min_cosine)
-                    yield block_owners[near // len(some)], some[near % len(some)], cosines[near]
+        yield from self._near(halves, narrow, sought, chosen[is_short], min_cosine)
+        yield from self._near(halves[::2] + halves[1::2], wide, sought, chosen[~is_short], min_cosine)
+
+    def _near(
+        self, pieces: np.ndarray, owners: np.ndarray, sought: np.ndarray, chosen: np.ndarray, floor: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """`search` in the windows that two neighbouring pieces make up, if they have an owner."""
+        squares, mixed = np.vecdot(pieces, pieces), np.vecdot(pieces[:-1], pieces[1:])
+        lengths = np.sqrt(np.maximum(squares[:-1] + squares[1:] + 2 * mixed, 1e-12))
+        floors = np.where(owners >= 0, floor * lengths, np.inf)[:, None]
+        for some in _blocks(chosen, _PASSAGE_BLOCK):
+            directions = _unit(self.project(sought[some])).T
+            for first in range(0, len(owners), _WINDOW_BLOCK):
+                products = pieces[first : first + _WINDOW_BLOCK + 1] @ directions
+                products = products[:-1] + products[1:]
+                near = np.flatnonzero(products >= floors[first : first + _WINDOW_BLOCK])
+                window = first + near // len(some)
+                yield owners[window], some[near % len(some)], products.ravel()[near] / lengths[window]
