@@ -77,7 +77,7 @@ def drop_boilerplate(
     pages: DataFrame,
     host: Column | str = "host",
     key: str = "doc_id",
-    max_ratio: float = 0.3,
+    max_ratio: float = 0.03,
     copies_once: bool = False,
 ) -> DataFrame:
     """The pages with all their columns, and their `text` without its boilerplate lines.

@@ -129,12 +129,12 @@ def mix_sources(
     """The documents with all their columns, each as often as `plan_mix` says.
 
     A last column `epoch` numbers a document's copies from 1. If the documents have a column of
-    that name already, the new one gets underscores in front. Documents without words are left out.
+    that name already, the new one gets underscores in front.
     """
     docs = one_per_id(docs)
     epoch = unused_name(docs, "epoch")
     plan = plan_mix(docs, weights, budget, max_epochs, seed)
     key = unused_name(docs, "taken_id")
-    taken = materialize(plan.where("copies > 0 AND size > 0").select("doc_id", "copies").toDF(key, epoch))
+    taken = materialize(plan.where("copies > 0").select("doc_id", "copies").toDF(key, epoch))
     mixed = docs.join(broadcast_if_small(taken), F.col("doc_id") == F.col(key)).drop(key)
     return mixed.withColumn(epoch, F.explode(F.sequence(F.lit(1), epoch)))

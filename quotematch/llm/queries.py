@@ -149,7 +149,8 @@ def page_content(spark: SparkSession, folder: str) -> DataFrame:
         .select("page_id", host_of("url").alias("host"), page_text("html").alias("text"))
         .withColumn("n_lines", lines)
     )
-    return drop_boilerplate(pages, key="page_id").withColumn("n_dropped", F.col("n_lines") - lines)
+    cleaned = drop_boilerplate(pages, key="page_id", copies_once=True)
+    return cleaned.withColumn("n_dropped", F.col("n_lines") - lines)
 
 
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:

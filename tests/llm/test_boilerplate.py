@@ -46,9 +46,10 @@ def test_equal_texts_may_count_once(table):
 def test_the_report_on_the_sample_pages(spark, corpus):
     pages = read_table(spark, corpus, PAGES).select("page_id", host_of("url"), page_text("html")).collect()
     lines = {key: (text or "").split("\n") for key, _, text in pages}
-    totals = Counter(host for _, host, _ in pages)
-    counts = Counter((host, line) for key, host, _ in pages for line in set(lines[key]) - {""})
-    common = {key for key, count in counts.items() if count > max(1, 0.3 * totals[key[0]])}
+    distinct = {(host, text): key for key, host, text in pages}
+    totals = Counter(host for host, _ in distinct)
+    counts = Counter((host, line) for (host, _), key in distinct.items() for line in set(lines[key]) - {""})
+    common = {key for key, count in counts.items() if count > max(1, 0.03 * totals[key[0]])}
     expected = {key: sum((host, line) in common for line in lines[key]) for key, host, _ in pages}
     assert keyed(queries.page_content(spark, corpus), "n_dropped") == expected
     assert sum(expected.values()) > len(pages)
