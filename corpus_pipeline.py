@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotematch.llm.boilerplate import drop_boilerplate
-from quotematch.llm.corpus import one_per_id, without
+from quotematch.llm.corpus import WORD, one_per_id, without
 from quotematch.llm.decontamination import drop_leaks
 from quotematch.llm.importance import select_by_labels
 from quotematch.llm.mixing import cyclic_weights, mix_sources
@@ -35,7 +35,7 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that over 5% of a source's distinct texts have, and recount any `n_chars`.
 
-    A source is far more varied than a web site, hence the low ratio. All rows stay.
+    All rows stay, also those that are left without a word.
     """
     cleaned = drop_boilerplate(docs, host="source", max_ratio=0.05, copies_once=True)
     if "n_chars" not in docs.columns:
@@ -55,7 +55,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample documents so that sources, null last, weigh 1, 2, 3 in turn. Wordless ones go."""
-    return mix_sources(docs, cyclic_weights(docs, (1, 2, 3)), max_epochs=3)
+    return mix_sources(docs.where(F.col("text").rlike(WORD)), cyclic_weights(docs, (1, 2, 3)), max_epochs=3)
 
 
 STAGES = [
