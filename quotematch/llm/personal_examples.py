@@ -120,6 +120,8 @@ def marked_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> Da
         kind, introduction, value = _mention(draw)
         head = draw.choice(["", f"{_word(draw)} ", f"{_word(draw)}.\n"]) + introduction + " "
         tail = draw.choice(["", ".", f", {_word(draw)}", f" {_word(draw)} {_word(draw)}", "\n"])
+        if kind == "card" and draw.random() < 0.3:
+            tail = _filled(draw.choice([" M/N#", " M/N# ###", " MN#"]), draw) + tail
         spans = [(len(head), len(head + value))]
         if draw.random() < 0.1:
             head += value + draw.choice([", ", " or ", *[" "] * 4 * (kind == "card" and value.isdigit())])
