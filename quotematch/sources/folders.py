@@ -18,10 +18,13 @@ from pyarrow import fs
 
 
 class Entry(NamedTuple):
-    """A file or sub-folder. A file's `stamp` changes whenever its bytes may have changed."""
+    """A file or sub-folder. A file's `stamp` changes whenever its bytes may have changed.
+
+    `is_folder` is None as long as nothing but the name is known; see `examine`.
+    """
 
     raw_path: bytes
-    is_folder: bool = False
+    is_folder: bool | None = False
     byte_count: int | None = None
     modified_micros: int | None = None
     stamp: str | None = None
@@ -52,13 +55,11 @@ class MountedFolder:
         return Entry(path, False, status.st_size, status.st_mtime_ns // 1000, stamp)
 
     def entries(self, folder: bytes) -> Iterator[Entry]:
+        """Names only, since on a network mount all else takes a round trip for each."""
+        prefix = posixpath.join(folder, b"")
         with os.scandir(self._full(folder)) as children:
             for child in children:
-                path = posixpath.join(folder, child.name)
-                try:
-                    yield self.entry(path)
-                except OSError as error:
-                    yield Entry(path, read_error=explain(error))
+                yield Entry(prefix + child.name, is_folder=None)
 
     def read(self, path: bytes) -> bytes:
         with open(self._full(path), "rb") as file:
@@ -126,5 +127,13 @@ def open_folder(uri: str) -> Folder:
     return MountedFolder(uri) if uri.startswith("file:") else RemoteFolder(uri)
 
 
+def examine(folder: Folder, path: bytes) -> Entry:
+    """What lies at a listed path, or a file with the reason why that cannot be told."""
+    try:
+        return folder.entry(path)
+    except OSError as error:
+        return Entry(path, read_error=explain(error))
+
+
 def explain(error: OSError) -> str:
     return f"cannot be read: {error.strerror or error}"

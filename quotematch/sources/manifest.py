@@ -5,6 +5,7 @@ and a file that cannot be read has a `read_error` there instead of stopping the
 """
 
 import posixpath
+import re
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from quotematch.session import materialize, task_count
 from quotematch.sources.filesystem import Location
-from quotematch.sources.folders import Entry, Folder, explain, open_folder
+from quotematch.sources.folders import Entry, Folder, examine, explain, open_folder
 from quotematch.sources.tables import literal_rows
 
 _LISTING = (
@@ -28,6 +29,7 @@ _LISTING = (
 )
 
 # A task walks on until it has met so many entries, and then hands back the folders that are left.
+# Nor does it examine more entries than these of any one folder; of the others it hands back the names.
 _TASK_ENTRIES = 10_000
 # Opening a folder counts as so many entries, since on a remote store it takes a round trip.
 _FOLDER_COST = 30
@@ -36,6 +38,9 @@ _BATCH_BYTES = 16 << 20
 
 _MAX_LENGTH = "spark.sql.sources.binaryFile.maxLength"
 
+# A backslash in a name that could be taken for the start of an escaped byte.
+_FALSE_ESCAPE = re.compile(rb"\\(?=x(?:5c|[89a-f][0-9a-f]))")
+
 
 def has_suffix(suffix: str) -> Column:
     """Whether `path` ends in the suffix, in upper or lower case."""
@@ -50,8 +55,8 @@ def is_unlisted_folder() -> Column:
 class Manifest:
     """The `files` below the URI `folder`: `path`, `byte_count`, `modified_at`, `stamp`, `read_error`.
 
-    `path` is relative, with `\\xNN` for bytes that are not UTF-8; `raw_path` is the exact one. A
-    sub-folder that cannot be listed has a row too, whose path ends in `/`.
+    `path` is relative, with `\\xNN` for bytes that are not UTF-8, and no two files share one;
+    `raw_path` is the exact one. A sub-folder that cannot be listed has a row too, whose path ends in `/`.
     """
 
     folder: str
@@ -110,14 +115,20 @@ def _read(
 
 
 def _walk(folder: Folder, starts: Iterable[bytes], budget: int) -> Iterator[Entry]:
-    """The files in the given folders and, while the budget lasts, below them; then the folders left."""
+    """The files at and in the given paths and, while the budget lasts, further below; then what is left."""
+    most_examined = budget
     for start in starts:
+        if start and not (entry := examine(folder, start)).is_folder:
+            yield entry
+            continue
         pending = deque([start])
         while pending and (budget > 0 or pending[0] == start):
             current, budget = pending.popleft(), budget - _FOLDER_COST
             try:
-                for entry in folder.entries(current):
+                for met, entry in enumerate(folder.entries(current)):
                     budget -= 1
+                    if entry.is_folder is None and met < most_examined:
+                        entry = examine(folder, entry.raw_path)
                     if entry.is_folder and budget > 0:
                         pending.append(entry.raw_path)
                     else:
@@ -130,28 +141,30 @@ def _walk(folder: Folder, starts: Iterable[bytes], budget: int) -> Iterator[Entr
         yield from (Entry(path, is_folder=True) for path in pending)
 
 
-def _as_record(entry: Entry) -> dict:
-    return entry._asdict() | {"path": entry.raw_path.decode(errors="backslashreplace")}
+def _shown(raw_path: bytes) -> str:
+    unambiguous = _FALSE_ESCAPE.sub(rb"\\x5c", raw_path) if b"\\" in raw_path else raw_path
+    return unambiguous.decode(errors="backslashreplace")
 
 
 def _list_tree(spark: SparkSession, uri: str) -> DataFrame:
-    """Each pass deals the folders that the one before left out over all tasks, and is stored."""
+    """Each pass deals the folders and names that the one before left out over all tasks, and is stored."""
     schema, budget = to_arrow_schema(StructType.fromDDL(_LISTING)), _TASK_ENTRIES
 
     def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = (path for batch in batches for path in batch["raw_path"].to_pylist())
-        records = map(_as_record, _walk(open_folder(uri), starts, budget))
-        while some := list(islice(records, _TASK_ENTRIES)):
-            yield pa.RecordBatch.from_pylist(some, schema)
+        entries = _walk(open_folder(uri), starts, budget)
+        while some := list(islice(entries, _TASK_ENTRIES)):
+            raw_paths, *described = zip(*some, strict=True)
+            yield pa.record_batch([list(map(_shown, raw_paths)), raw_paths, *described], schema=schema)
 
     pending = literal_rows(spark, [{"raw_path": b""}], "raw_path binary")
     files = literal_rows(spark, [], _LISTING)
     while True:
         listed = materialize(pending.mapInArrow(list_all, _LISTING))
-        files, folders = files.union(listed.where("NOT is_folder")), listed.where("is_folder")
-        if folders.isEmpty():
+        files, left = files.union(listed.where("NOT is_folder")), listed.where("is_folder IS NOT FALSE")
+        if left.isEmpty():
             return files
-        pending = folders.select("raw_path").repartition(task_count(spark), "raw_path")
+        pending = left.select("raw_path").repartition(task_count(spark), "raw_path")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[str, Entry]:
@@ -170,6 +183,8 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> Manifest:
         files = _list_tree(spark, uri).where(has_suffix(suffix) | is_unlisted_folder())
     else:
         uri, name = posixpath.split(uri)
-        files = literal_rows(spark, [_as_record(top._replace(raw_path=unquote_to_bytes(name)))], _LISTING)
+        raw_path = unquote_to_bytes(name)
+        names = {"raw_path": raw_path, "path": _shown(raw_path)}
+        files = literal_rows(spark, [top._asdict() | names], _LISTING)
     dated = files.withColumn("modified_at", F.timestamp_micros("modified_micros"))
     return Manifest(uri, dated.drop("is_folder", "modified_micros"))

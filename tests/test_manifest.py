@@ -74,6 +74,25 @@ def test_a_large_tree_is_listed_by_many_tasks(spark, tmp_path, monkeypatch):
     assert max(row["count"] for row in listed.groupBy("task").count().collect()) < len(paths) / 3
 
 
+def test_one_large_folder_is_examined_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(manifest, "_TASK_ENTRIES", 40)
+    sizes = {f"{number}.eml": number for number in range(300)} | {f"sub {n}/a.eml": n for n in range(50)}
+    save(tmp_path, {path: b"x" * size for path, size in sizes.items()})
+    for number in range(50):
+        (tmp_path / f"dangling {number}").symlink_to(tmp_path / "nowhere")
+    listed = list_files(spark, str(tmp_path)).files
+    expected = [(*file, False) for file in sizes.items()] + [(f"dangling {n}", None, True) for n in range(50)]
+    assert_same_rows(listed.selectExpr("path", "byte_count", "read_error IS NOT NULL"), expected)
+    tasks = listed.selectExpr("input_file_name() AS task").groupBy("task").count()
+    assert max(row["count"] for row in tasks.collect()) < len(expected) / 3
+
+
+def test_a_name_that_looks_like_an_escaped_one_has_a_path_of_its_own(spark, tmp_path):
+    names = {b"\xff": r"\xff", rb"\xff": r"\x5cxff", rb"\x5cxff": r"\x5cx5cxff", rb"\x41": r"\x41"}
+    save(tmp_path, {os.fsdecode(name): name for name in names})
+    assert_same_rows(list_files(spark, str(tmp_path)).read().select("content", "path"), names.items())
+
+
 def test_a_closed_sub_folder_is_reported_but_a_closed_top_folder_fails(tmp_path):
     class PartlyClosed(MountedFolder):
         def entries(self, folder):
