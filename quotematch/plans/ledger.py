@@ -2,28 +2,41 @@
 
 A job compares a folder's manifest with this table, so it opens only what is new or may have
 changed, and publishes the outcomes in the same run as its results. No age or order is assumed.
+
+With them it publishes, for each hour of modification, a checksum of the names and stamps that it
+has accounted for. Once the table is large, only hours whose checksum differs are compared with it.
+So what a poll joins grows with the hours that have news, not with the years before them.
 """
 
+import time
 from dataclasses import replace
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotematch.schemas import FILES
-from quotematch.session import materialize
+from quotematch.operators.skew import narrowed_to
+from quotematch.schemas import FILES, LISTING_CHECKSUMS
+from quotematch.session import concurrently, materialize
 from quotematch.sources.filesystem import Location
 from quotematch.sources.manifest import Manifest, list_files
 from quotematch.sources.store import Run, Store
 from quotematch.sources.tables import conform
 
+# A file that was modified within so many seconds of now may be half written, and is left for a later run.
+SETTLE_SECONDS = "spark.quotematch.settleSeconds"
+
 
 class Delivery(NamedTuple):
-    """The new and rewritten `files` with their content, and the rows of those that were only touched."""
+    """The new and rewritten `files`, the rows of those that were only touched, and the folder's checksums.
+
+    Each file has its `content`, and as `known` the row that its path has had so far, if any.
+    """
 
     files: DataFrame
     touched: DataFrame
+    checksums: DataFrame
 
     def record(self, run: Run, outcomes: DataFrame) -> None:
         """Make the files current, each with the `outcome`, and what else there is, of its `file_id`."""
@@ -31,14 +44,30 @@ class Delivery(NamedTuple):
             *FILES.key, "stamp", "file_id", "byte_count", F.md5("content").alias("content_md5")
         )
         judged = versions.join(outcomes.drop("path"), "file_id")
-        run.upsert(FILES, conform(judged, FILES).unionByName(self.touched))
+        concurrently(
+            self.files.sparkSession,
+            lambda: run.upsert(FILES, conform(judged, FILES).unionByName(self.touched)),
+            lambda: run.upsert(LISTING_CHECKSUMS, self.checksums),
+        )
+
+
+def _settled_files(spark: SparkSession, path: str, suffix: str) -> Manifest:
+    seconds, started = float(spark.conf.get(SETTLE_SECONDS, "0")), time.time()
+    manifest = list_files(spark, path, suffix)
+    if not seconds:
+        return manifest
+    is_fresh = F.col("modified_at").cast("double").between(started - seconds, time.time() + seconds)
+    return manifest.where(~is_fresh.eqNullSafe(True))
 
 
 def as_manifest(store: Store, files: Manifest | str, suffix: str = "") -> Manifest:
-    """The files that are listed already, or those with the suffix below a path but outside the store."""
+    """The files that are listed already, or those with the suffix below a path but outside the store.
+
+    A file that has not lain still for SETTLE_SECONDS is left out. A time far in the future holds none back.
+    """
     if isinstance(files, Manifest):
         return files
-    manifest, own = list_files(store.spark, files, suffix), Location(store.spark, store.root).uri
+    manifest, own = _settled_files(store.spark, files, suffix), Location(store.spark, store.root).uri
     if not own.startswith(f"{manifest.folder}/"):
         return manifest
     return manifest.where(~F.col("path").startswith(unquote(own[len(manifest.folder) + 1 :]) + "/"))
@@ -52,22 +81,49 @@ def known_files(store: Store, folder: str | None = None) -> DataFrame:
     return files.where(F.col("folder") == Location(store.spark, folder).uri.rstrip("/"))
 
 
-def fetch_changes(store: Store, manifest: Manifest, again: DataFrame | None = None) -> Delivery | None:
+def _with_hour(files: DataFrame) -> DataFrame:
+    return files.withColumn("hour", F.expr("coalesce(unix_seconds(modified_at) DIV 3600, 0)"))
+
+
+def _checksums(files: DataFrame) -> DataFrame:
+    """Each hour's exclusive or of its files' hashes, in which a file that is given twice does not count."""
+    return _with_hour(files).groupBy("hour").agg(F.bit_xor(F.xxhash64("path", "stamp")).alias("checksum"))
+
+
+def files_in_doubt(store: Store, manifest: Manifest, kind: str, again: DataFrame | None = None) -> DataFrame:
+    """The listed files of every hour that is not as it was last recorded, or has a `path` of `again`."""
+    is_own = (F.col("folder") == manifest.folder) & (F.col("kind") == kind)
+    files, recorded = _with_hour(manifest.files), store.read(LISTING_CHECKSUMS).where(is_own)
+    hours = _checksums(files).join(recorded, ["hour", "checksum"], "left_anti").select("hour")
+    if again is not None:
+        hours = hours.union(narrowed_to(files, again, ["path"]).select("hour")).distinct()
+    return narrowed_to(files, hours, ["hour"]).drop("hour")
+
+
+def fetch_changes(
+    store: Store, manifest: Manifest, again: DataFrame | None = None, kind: str = "mail"
+) -> Delivery | None:
     """Read the listed files whose bytes are new at their path; None if there are none.
 
     Each is opened once, and a file with an unchanged stamp not at all. One that could not be read
-    is tried every time, and is news only when that succeeds. Files whose `file_id` is in `again`
-    count as new.
+    is tried every time, and is news only when that succeeds. The files `(file_id, path)` of `again`
+    count as new. Jobs that each take their own share of one folder name their `kind` of file.
     """
-    known = store.read(FILES).where(F.col("folder") == manifest.folder)
+    folder, files = F.lit(manifest.folder), manifest.files
+    if store.is_large(FILES) and (files := files_in_doubt(store, manifest, kind, again)).isEmpty():
+        return None
+    keys = files.select(folder.alias("folder"), "path")
+    known = store.read_for(FILES, keys, FILES.key).where(F.col("folder") == folder)
     if again is not None:
         known = known.join(again, "file_id", "left_anti")
-    listed = manifest.files.join(known.select("path", F.struct("*").alias("known")), "path", "left")
+    listed = files.join(known.select("path", F.struct("*").alias("known")), "path", "left")
     doubtful = listed.where("known.content_md5 IS NULL OR NOT known.stamp <=> stamp")
     read = materialize(replace(manifest, files=doubtful).read())
     is_as_known = F.col("file_id").eqNullSafe(F.col("known.file_id"))
-    files = read.where(~is_as_known).drop("known").withColumn("folder", F.lit(manifest.folder))
-    if files.isEmpty():
+    news = read.where(~is_as_known).withColumn("folder", folder)
+    if news.isEmpty():
         return None
     restamped = F.col("known").withField("stamp", F.col("stamp")).alias("known")
-    return Delivery(files, read.where(is_as_known).select(restamped).select("known.*"))
+    unread = read.where("read_error IS NOT NULL").select(manifest.files.columns)
+    checksums = _checksums(manifest.files.union(unread)).withColumns({"folder": folder, "kind": F.lit(kind)})
+    return Delivery(news, read.where(is_as_known).select(restamped).select("known.*"), checksums)

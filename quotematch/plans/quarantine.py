@@ -15,7 +15,8 @@ from quotematch.sources.store import Store
 
 def new_rejects(store: Store, *rejects: DataFrame) -> DataFrame:
     """The rejects that are not quarantined yet, so that a rerun records none twice."""
-    return union_all(*rejects).join(store.read(REJECTS), list(REJECTS.key), "left_anti")
+    offered = union_all(*rejects)
+    return offered.join(store.read_for(REJECTS, offered, REJECTS.key), list(REJECTS.key), "left_anti")
 
 
 def quarantine(store: Store, *rejects: DataFrame) -> None:

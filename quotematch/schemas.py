@@ -97,9 +97,13 @@ INDEX_CENTRES = Table("index_centres", "cluster_id int, embedding array<float>")
 FILES = Table(
     "files",
     "folder string, path string, stamp string, file_id bigint, byte_count bigint, content_md5 string, "
-    "poll_no int, outcome string, reason string, message_id string, products_added bigint",
+    "poll_no int, outcome string, reason string, message_id string, products_added bigint, "
+    "taken_file_id bigint, taken_message_id string, taken_poll_no int",
     ("folder", "path"),
 )
+LISTING_CHECKSUMS = Table(
+    "listing_checksums", "folder string, kind string, hour bigint, checksum bigint", ("folder", "kind")
+)
 
 # Mail and what is made from it.
 

@@ -16,13 +16,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotematch.operators.skew import narrowed_to
 from quotematch.schemas import Table
-from quotematch.session import concurrently
+from quotematch.session import Limit, concurrently
 from quotematch.sources.filesystem import Location
 from quotematch.sources.tables import conform, literal_rows
 
 # So many writes to a table, each made of equally many original ones, are merged into one.
 _MERGED_AT_ONCE = 8
+# Up to one such part of the broadcast limit, shuffling a table costs less than the jobs that avoid it.
+_SLIGHT_PART = 64
 
 
 class Run:
@@ -141,13 +144,23 @@ class Store:
     def read_with_run(self, table: Table) -> DataFrame:
         """As `read`, with a column `run` that names each row's writer; empty for opening rows."""
         writes = self.writes(table)
-        if table in self._opening and not (writes and writes[0].endswith(".replace")):
-            rows = conform(self._opening[table], table).withColumn("run", F.lit(""))
-        else:
-            rows = literal_rows(self.spark, [], f"{table.ddl}, run string")
-        if writes:
-            rows = rows.unionByName(self._scan(table, writes))
-        return self._newest(table, rows, writes)
+        return self._newest(table, self._all_versions(table, writes), writes)
+
+    def read_for(self, table: Table, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The table's rows that equal one of `rows` in these columns, and perhaps others of its rows.
+
+        For a few `rows` a large table is only scanned, so a batch does not shuffle all before it.
+        """
+        if not self.is_large(table):
+            return self.read(table)
+        writes = self.writes(table)
+        wanted = narrowed_to(self._all_versions(table, writes), conform(rows, table), columns)
+        return self._newest(table, wanted, writes, are_few=True).drop("run")
+
+    def is_large(self, table: Table) -> bool:
+        """Whether so much was written to the table that a shuffle of it is worth avoiding."""
+        folders = (Location(self.spark, f"{self.root}/{table.name}/run={each}") for each in self.writes(table))
+        return sum(map(Location.total_bytes, folders)) > Limit.BROADCAST_BYTES.of(self.spark) // _SLIGHT_PART
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many runs have added to, so that reading it is one plain scan."""
@@ -189,12 +202,22 @@ class Store:
             return {"version": 0, "tables": {}, "notes": {}}
         return json.loads(self._record(version).read_bytes())
 
-    def _newest(self, table: Table, rows: DataFrame, writes: list[str]) -> DataFrame:
+    def _all_versions(self, table: Table, writes: list[str]) -> DataFrame:
+        if table in self._opening and not (writes and writes[0].endswith(".replace")):
+            rows = conform(self._opening[table], table).withColumn("run", F.lit(""))
+        else:
+            rows = literal_rows(self.spark, [], f"{table.ddl}, run string")
+        return rows.unionByName(self._scan(table, writes)) if writes else rows
+
+    def _newest(self, table: Table, rows: DataFrame, writes: list[str], are_few: bool = False) -> DataFrame:
         """The rows whose key no later upsert among the writes has."""
         upserts = [write for write in writes if write.endswith(".upsert")]
         if not upserts:
             return rows
-        latest = self._scan(table, upserts).groupBy(*table.key).agg(F.max("run").alias("latest_run"))
+        upserted = self._scan(table, upserts)
+        if are_few:
+            upserted = narrowed_to(upserted, rows, table.key)
+        latest = upserted.groupBy(*table.key).agg(F.max("run").alias("latest_run"))
         same_key = [rows[column].eqNullSafe(latest[column]) for column in table.key]
         return rows.join(latest, [*same_key, rows.run < latest.latest_run], "left_anti")
 

@@ -58,8 +58,9 @@ def watch_mail_folder(
     """Ingest every file that lands in a folder tree, whatever its name, age or size, exactly once.
 
     The table `files` tells which poll took each, and whether it was `ingested`, a `duplicate` of a
-    file taken earlier, `seen` by another job, or `unreadable`. A file that cannot be opened is
-    quarantined, and taken by the first poll that can open it. A poll without news writes nothing.
+    file taken earlier, `seen` by another job, `unreadable`, or `rewritten` after its message was
+    taken. A file that cannot be opened is quarantined, and taken by the first poll that can open
+    it. A poll without news writes nothing.
     """
     return poll_mailbox(MailFolder(folder, suffix=""), store, reader, every)
 
