@@ -8,28 +8,20 @@ count levels, and the population count of the AND of two bitsets is that number.
 Probabilities are whole numbers of billionths, so that no result depends on the order of a sum.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotematch.functions.text import or_empty
 from quotematch.llm.corpus import one_per_id
+from quotematch.llm.count_levels import BLOCK_WORDS, compare_sources
 from quotematch.llm.term_counts import count_terms
-from quotematch.operators.blocks import codes, portions
 from quotematch.operators.skew import is_small, lookup, top_per_group
-from quotematch.session import materialize, task_count
+from quotematch.session import Limit, materialize, task_count
 
 SCALE = 1_000_000_000
 
-# Bitsets are stored in blocks of so many 64-bit words, and each block is compared by itself.
-_BLOCK_WORDS = 8
-# A task counts about so many joint cells at a time.
-_CELLS_AT_ONCE = 1 << 17
-
 _GROUP = ["lang", "source"]
 
 # Joins rows to the table of `_groups` on the given keys.
@@ -42,7 +34,7 @@ def probability(count: str, mass: str) -> Column:
 
 
 def _vocabulary(docs: DataFrame, min_documents: int) -> DataFrame:
-    """The kept terms of each language, with their `total`, their `uses` by source and a `term_id`.
+    """The kept terms of each language, with their `total`, their `uses` by so many `sources`, and a `term_id`.
 
     Each task numbers its terms by frequency, so a block holds like terms and few count levels.
     The numbers are written down, so a lost executor cannot change them.
@@ -53,6 +45,7 @@ def _vocabulary(docs: DataFrame, min_documents: int) -> DataFrame:
         .agg(
             F.sum("documents").alias("documents"),
             F.sum("count").alias("total"),
+            F.count("*").alias("sources"),
             F.collect_list(F.struct("source", "count")).alias("uses"),
         )
         .where(F.col("documents") >= min_documents)
@@ -76,10 +69,10 @@ def _groups(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def level_bitmaps(vocabulary: DataFrame) -> DataFrame:
     """For each source and `count` above 0, the `bits` of the term ids in a `block` that have it."""
-    place = F.col("term_id") % (64 * _BLOCK_WORDS)
+    place = F.col("term_id") % (64 * BLOCK_WORDS)
     bit = F.expr("shiftleft(1L, CAST(term_id % 64 AS INT))")
     words = [
-        F.bit_or(F.when(F.shiftright(place, 6) == word, bit).otherwise(0)) for word in range(_BLOCK_WORDS)
+        F.bit_or(F.when(F.shiftright(place, 6) == word, bit).otherwise(0)) for word in range(BLOCK_WORDS)
     ]
     return (
         vocabulary.select("lang", _block(), "term_id", F.inline("uses"))
@@ -89,50 +82,26 @@ def level_bitmaps(vocabulary: DataFrame) -> DataFrame:
 
 
 def _block() -> Column:
-    return F.expr(f"term_id DIV {64 * _BLOCK_WORDS}").alias("block")
-
-
-def _compare_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What one block of terms adds to each ordered pair of sources, from their levels' `p` and `bits`.
-
-    Each source's first level is that of count 0. Its bits are the complement of its other levels'.
-    """
-    levels = pa.Table.from_batches(batches).sort_by([("source", "ascending"), ("count", "ascending")])
-    owner, sources = codes(levels["source"])
-    p = levels["p"].to_numpy()
-    bits = pc.list_flatten(levels["bits"]).to_numpy().view(np.uint64).reshape(len(p), -1).T.copy()
-    edges = np.searchsorted(owner, np.arange(len(sources) + 1))
-    used = np.bitwise_or.reduceat(bits, edges[:-1], axis=1)
-    bits[:, edges[:-1]] = np.bitwise_or.reduce(used, axis=1, keepdims=True) & ~used
-
-    for some in portions(np.diff(edges) * len(p), _CELLS_AT_ONCE):
-        first, end = edges[some[0]], edges[some[-1] + 1]
-        joint = np.zeros((end - first, len(p)), np.uint16)
-        for word in bits:
-            joint += np.bitwise_count(word[first:end, None] & word)
-        cells = np.flatnonzero(joint)
-        mine, theirs = divmod(cells + first * len(p), len(p))
-        values = (p[mine] - p[theirs]) ** 2 // p[theirs] * joint.ravel()[cells]
-        sums = np.zeros(len(some) * len(sources), np.int64)
-        np.add.at(sums, (owner[mine] - some[0]) * len(sources) + owner[theirs], values)
-        source, item = divmod(np.arange(len(sums)) + some[0] * len(sources), len(sources))
-        columns = [pa.repeat(levels["lang"][0], len(sums)), sources.take(source), sources.take(item), sums]
-        yield pa.record_batch(columns, [*_GROUP, "item", "value"]).filter(source != item)
+    return F.expr(f"term_id DIV {64 * BLOCK_WORDS}").alias("block")
 
 
 def _pair_values(vocabulary: DataFrame, groups: DataFrame, with_groups: _WithGroups) -> DataFrame:
+    """Blocks are dealt into bundles of bounded size, each of which gives one row per pair of sources."""
+    spark = groups.sparkSession
+    most_levels = vocabulary.agg(F.sum("sources")).first()[0] or 0
+    bundles = max(task_count(spark), most_levels // Limit.GROUP_ROWS.of(spark) + 1)
+    bundle = F.pmod(F.xxhash64("lang", "block"), F.lit(bundles)).cast("int").alias("bundle")
     # Every language has a null block too, so that one without terms has its pairs, all of them 0.
-    blocks = vocabulary.select("lang", _block()).union(groups.select("lang", F.lit(None))).distinct()
-    no_bits = F.array_repeat(F.lit(0).cast("bigint"), _BLOCK_WORDS)
-    zeros = with_groups(blocks, ["lang"]).withColumns({"count": F.lit(0), "bits": no_bits})
+    blocks = vocabulary.select("lang", _block()).union(groups.select("lang", F.lit(None)))
+    zeros = with_groups(blocks.select("lang", bundle).distinct(), ["lang"]).withColumn("count", F.lit(0))
     return (
-        with_groups(level_bitmaps(vocabulary), _GROUP)
-        .unionByName(zeros)
-        .select(*_GROUP, "block", "count", "bits", probability("count", "mass").alias("p"))
+        with_groups(level_bitmaps(vocabulary).select("*", bundle), _GROUP)
+        .unionByName(zeros, allowMissingColumns=True)
+        .select(*_GROUP, "bundle", "block", "count", "bits", probability("count", "mass").alias("p"))
         .fillna(1, ["p"])
-        .repartition(task_count(groups.sparkSession), "lang", "block")
-        .groupBy("lang", "block")
-        .applyInArrow(_compare_block, "lang string, source string, item string, value bigint")
+        .repartitionById(task_count(spark), "bundle")
+        .groupBy("bundle", "lang")
+        .applyInArrow(compare_sources, "lang string, source string, item string, value bigint")
         .groupBy(*_GROUP, "item")
         .agg(F.sum("value").alias("value"))
     )

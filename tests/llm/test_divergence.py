@@ -2,8 +2,14 @@
 
 import re
 from collections import Counter, defaultdict
+from itertools import permutations
+from unittest.mock import patch
 
-from quotematch.llm import queries
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from quotematch.llm import count_levels, queries
 from quotematch.llm.divergence import audit_divergence, level_bitmaps, probability
 from tests.llm.samples import by_id, odd_rows, prose, sql_rows, with_clashing_columns
 
@@ -66,6 +72,33 @@ def test_each_count_has_the_bits_of_its_terms(spark):
     assert {(row.block, row["count"]): row.bits[:2] for row in levels} == expected
 
 
+_USES = st.dictionaries(st.sampled_from("abcde"), st.sampled_from([1, 2, 3, 10**6, 10**15]), min_size=1)
+
+
+@settings(max_examples=200, derandomize=True, deadline=None)
+@given(st.dictionaries(st.integers(0, 1_600), _USES, max_size=30), st.sampled_from([1, 9, 99]))
+def test_zeros_by_complement_give_the_sum_over_every_term(terms, pairs_at_once):
+    def p(source: str, count: int) -> int:
+        return 1 + 10**9 * (count + 1) // max(sum(uses.get(source, 0) + 1 for uses in terms.values()), 1)
+
+    bitsets = defaultdict(lambda: [0] * count_levels.BLOCK_WORDS, {(each, None, 0): None for each in "abcde"})
+    for term_id, uses in terms.items():
+        block, place = divmod(term_id, 64 * count_levels.BLOCK_WORDS)
+        for source, count in uses.items():
+            bitsets[source, block, count][place // 64] |= 1 << place % 64
+    sources, blocks, counts = zip(*bitsets)
+    columns = {"lang": ["en"] * len(sources), "source": sources, "count": counts}
+    columns |= {"block": pa.array(blocks, pa.int64()), "p": list(map(p, sources, counts))}
+    rows = pa.record_batch(columns | {"bits": pa.array(bitsets.values(), pa.list_(pa.uint64()))})
+    with patch.object(count_levels, "_PAIRS_AT_ONCE", pairs_at_once):
+        found = pa.Table.from_batches(count_levels.compare_sources([rows])).to_pylist()
+    expected = []
+    for one, other in permutations("abcde", 2):
+        shares = [(p(one, uses.get(one, 0)), p(other, uses.get(other, 0))) for uses in terms.values()]
+        expected.append(("en", one, other, sum((mine - q) ** 2 // q for mine, q in shares)))
+    assert sorted(tuple(row.values()) for row in found) == expected
+
+
 def test_probabilities_are_exact_for_counts_of_any_size(table):
     count, mass = 7 * 10**15 - 2, 21 * 10**15
     share = table([(count, mass)], "count bigint, mass bigint").select(probability("count", "mass"))
