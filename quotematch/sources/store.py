@@ -159,8 +159,9 @@ class Store:
 
     def is_large(self, table: Table) -> bool:
         """Whether so much was written to the table that a shuffle of it is worth avoiding."""
-        folders = (Location(self.spark, f"{self.root}/{table.name}/run={each}") for each in self.writes(table))
-        return sum(map(Location.total_bytes, folders)) > Limit.BROADCAST_BYTES.of(self.spark) // _SLIGHT_PART
+        folders = (f"{self.root}/{table.name}/run={write}" for write in self.writes(table))
+        written = sum(Location(self.spark, folder).total_bytes() for folder in folders)
+        return written > Limit.BROADCAST_BYTES.of(self.spark) // _SLIGHT_PART
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many runs have added to, so that reading it is one plain scan."""
