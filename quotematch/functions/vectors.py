@@ -11,6 +11,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark sizes batches for narrow rows, so working copies are made of only this many vectors at once.
+_VECTORS_AT_ONCE = 2048
+
+
+def slices(count: int) -> list[slice]:
+    """Consecutive ranges that cover `count` vectors, each short enough to be copied freely."""
+    return [slice(first, first + _VECTORS_AT_ONCE) for first in range(0, count, _VECTORS_AT_ONCE)]
+
+
+def _floats_of(packed: pa.Array) -> np.ndarray:
+    """The elements of packed vectors without nulls, one vector after the other and not copied."""
+    if not len(packed):
+        return np.empty(0, np.float32)
+    packed = packed.cast(pa.large_binary())
+    _, offsets, data = packed.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[packed.offset, packed.offset + len(packed)]]
+    return np.frombuffer(data[int(start) : int(end)], np.float32)
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """Lists of floats, or packed vectors, as the rows of a float32 matrix; nulls give zeros."""
@@ -23,7 +41,7 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
             raise ValueError(f"An embedding has {min(lengths)} elements instead of {dimension}.")
         values = present.flatten().to_numpy(zero_copy_only=False)
     else:
-        values = np.frombuffer(b"".join(present.to_pylist()), np.float32)
+        values = _floats_of(present)
     values = values.astype(np.float32, copy=False).reshape(len(present), dimension)
     if not vectors.null_count:
         return values
@@ -44,7 +62,11 @@ def as_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Array:
 
 def as_packed(matrix: np.ndarray, present: np.ndarray) -> pa.Array:
     """The rows of a float32 matrix as packed vectors, null where `present` is false."""
-    return pa.array([row.tobytes() for row in matrix], pa.binary(), mask=~present)
+    values = np.ascontiguousarray(matrix if present.all() else matrix[present])
+    ends = np.cumsum(present) * matrix.shape[1] * matrix.itemsize
+    offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
+    buffers = [pa.array(present).buffers()[1], offsets.buffers()[1], pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
 
 
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:

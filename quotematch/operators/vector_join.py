@@ -3,12 +3,17 @@
 A task compares two blocks of vectors by one matrix product and emits only the pairs that pass.
 An indexed side that is measured to be small is broadcast, and probes are then compared where they
 lie. If only the probes are small, they are broadcast and the index is scanned where it lies.
-Otherwise both sides are cut into blocks of bounded size and meet tile by tile. Rows may be put in
-`cells`, so that only those with a cell in common meet; a crowded cell gets more tiles.
+Otherwise the index is *swept*: probes are dealt out in blocks of bounded size, and each task reads a
+stripe of the stored index past its block. No vector is then shuffled once for each block it meets.
+
+Where tasks cannot read the stored index, both sides are cut into blocks and meet tile by tile through
+a shuffle. Rows may be put in `cells`, so that only those with a cell in common meet there; a crowded
+cell gets more tiles.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -18,7 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from quotematch.operators.blocks import VectorBlock, best, rounded
+from quotematch.operators.frames import union_all
 from quotematch.operators.skew import sorted_evenly, top_per_group
+from quotematch.operators.stripes import gathered, read_stripe, stripes, tasks_can_read
 from quotematch.session import Limit, materialize, scratch_folder, task_count
 
 # Given a block of the indexed side, a kernel returns the function that answers blocks of probes.
@@ -32,6 +39,12 @@ _ROWS_PER_CELL = 500
 _FIELD_BYTES = 16
 _COMMON_CELL = 0
 _TILE = ("task", "cell", "probe", "indexed")
+# A block takes about this many times its own size while it is searched.
+_WORKING_COPIES = 4
+# A stripe is never held whole, so it may be this many times as large as a broadcast.
+_BROADCASTS_PER_STRIPE = 4
+# A bundle with more members than this need not go where the others of its vector go.
+_CROWDED_BUNDLE = 32
 
 
 def cell_count(rows: DataFrame) -> int:
@@ -61,8 +74,8 @@ def bundle(rows: DataFrame, dimension: int) -> DataFrame:
     schema = StructType.fromDDL("cell bigint, embedding binary").add("members", ArrayType(member))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield VectorBlock.of(batch, dimension).bundles()
+        for block in VectorBlock.each_of(batches, dimension):
+            yield block.bundles()
 
     return rows.mapInArrow(pack, schema)
 
@@ -152,11 +165,45 @@ def tile_join(
     return both.repartitionById(tasks, "task").groupBy(*_TILE).applyInArrow(compare, schema)
 
 
+def _swept_block_bytes(rows: DataFrame) -> int:
+    return max(Limit.BLOCK_BYTES.of(rows.sparkSession) // _WORKING_COPIES, 1)
+
+
+def _in_blocks(bundles: DataFrame, size: int) -> DataFrame:
+    """Bundles of `size` bytes in partitions of a block or less, equally many for every core."""
+    cores = bundles.sparkSession.sparkContext.defaultParallelism
+    partitions = cores * max(math.ceil(size / _swept_block_bytes(bundles) / cores), 1)
+    salt = F.when(F.size("members") > _CROWDED_BUNDLE, F.col("members")[0])
+    return bundles.repartition(partitions, F.xxhash64("embedding", salt))
+
+
+def _sweep(
+    probes: DataFrame, stripe: list[str], kernel: Kernel, schema: StructType, dimension: int
+) -> DataFrame:
+    """Run the kernel on each block of probes with each block of the stripe, holding one of either."""
+    block_bytes, as_block = _swept_block_bytes(probes), partial(VectorBlock.of, dimension=dimension)
+
+    def search_stripe(block: VectorBlock) -> Iterator[pa.RecordBatch]:
+        for search in map(kernel, map(as_block, gathered(read_stripe(stripe), block_bytes))):
+            pa.default_memory_pool().release_unused()
+            for found in search(block):
+                yield from found.to_batches()
+            del search
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A partition that is only a little too large should not cost a second reading of the stripe.
+        for found in map(search_stripe, map(as_block, gathered(batches, block_bytes + block_bytes // 4))):
+            yield from found
+        pa.default_memory_pool().release_unused()
+
+    return probes.mapInArrow(compare, schema)
+
+
 class VectorIndex:
     """Rows with an `embedding`, or stored bundles, prepared once and searched any number of times.
 
     `max_rows` spares measuring a table of fixed-width rows whose number the caller knows. If `cells`
-    puts `all_in_common` too, that cell alone is broadcast when it is small enough.
+    puts `all_in_common` too, that cell alone is broadcast or swept, and the others serve only tiles.
     """
 
     def __init__(
@@ -178,22 +225,45 @@ class VectorIndex:
     def prepare(self) -> Broadcast | DataFrame:
         """The rows as bundles: broadcast if they are within the limit, and otherwise stored."""
         if self._prepared is None:
-            rows, fits = self.rows, self._fits(self.rows)
+            rows, fits = self.rows, self._fits(self._size(self.rows, self._max_rows))
             if not fits and not _is_bundled(rows):
-                bundles = bundle(by_vector(self._cells(rows)), self.dimension)
-                rows = materialize(bundles, within=self._folder)
+                cells = in_one_cell if self._is_swept else self._cells
+                rows = materialize(bundle(by_vector(cells(rows)), self.dimension), within=self._folder)
                 common = rows.where(F.col("cell") == _COMMON_CELL)
-                if self._all_in_common and self._fits(common):
+                if self._all_in_common and self._fits(self._size(common)):
                     rows, fits = common, True
             self._prepared = self._broadcast(rows) if fits else rows
         return self._prepared
 
-    def _fits(self, rows: DataFrame) -> bool:
-        if self._max_rows is None:
-            size = rows.agg(F.sum(_byte_size(rows, self.dimension))).first()[0] or 0
-        else:
-            size = self._max_rows * (_FIELD_BYTES * len(rows.columns) + 4 * self.dimension)
-        return size <= Limit.BROADCAST_BYTES.of(rows.sparkSession)
+    def _size(self, rows: DataFrame, max_rows: int | None = None) -> int:
+        if max_rows is None:
+            return rows.agg(F.sum(_byte_size(rows, self.dimension))).first()[0] or 0
+        return max_rows * (_FIELD_BYTES * len(rows.columns) + 4 * self.dimension)
+
+    def _fits(self, size: int) -> bool:
+        """Whether to broadcast so much. Every worker holds it whole, so more than a block is swept."""
+        if size > Limit.BROADCAST_BYTES.of(self.rows.sparkSession):
+            return False
+        return size <= _swept_block_bytes(self.rows) or not self._is_swept
+
+    @cached_property
+    def _stripe_bytes(self) -> int:
+        return _BROADCASTS_PER_STRIPE * Limit.BROADCAST_BYTES.of(self.rows.sparkSession)
+
+    @cached_property
+    def _is_swept(self) -> bool:
+        """Whether the index, if it is not broadcast, is swept rather than tiled."""
+        is_allowed = self._all_in_common and self._stripe_bytes > 0
+        return is_allowed and tasks_can_read(self.rows.sparkSession, self._folder)
+
+    @cached_property
+    def _stripes(self) -> list[list[str]]:
+        stored = self.prepare()
+        if _is_bundled(self.rows):
+            # Given bundles need not be plain files, and may hold a vector once for each load.
+            order = F.xxhash64("embedding"), F.xxhash64(F.col("members")[0])
+            stored = materialize(sorted_evenly(stored, *order), within=self._folder)
+        return stripes(stored, max(math.ceil(self._size(stored) / self._stripe_bytes), 1))
 
     def _broadcast(self, rows: DataFrame) -> Broadcast:
         if _is_bundled(rows):
@@ -217,18 +287,26 @@ class VectorIndex:
         """
         indexed, dimension = self.prepare(), self.dimension
         if isinstance(indexed, DataFrame):
+            cells = in_one_cell if self._is_swept else cells
             if not _is_bundled(probes):
                 cell = F.col("cell") if bundle_cell is None else bundle_cell
                 probes = materialize(bundle(cells(probes), dimension).withColumn("cell", cell))
-                if self._all_in_common and cells is in_one_cell and self._fits(probes):
+            if self._all_in_common and cells is in_one_cell:
+                size = self._size(probes)
+                if self._fits(size):
                     return self._scan(self._broadcast(probes), kernel, schema)
+                if self._is_swept:
+                    blocks = _in_blocks(probes, size)
+                    return union_all(
+                        *(_sweep(blocks, stripe, kernel, schema, dimension) for stripe in self._stripes)
+                    )
             return tile_join(probes, indexed, kernel, schema, dimension)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             search = None
-            for batch in batches:
+            for block in VectorBlock.each_of(batches, dimension):
                 search = search or kernel(VectorBlock.of(indexed.value, dimension))
-                for found in search(VectorBlock.of(batch, dimension)):
+                for found in search(block):
                     yield from found.to_batches()
 
         return probes.mapInArrow(compare, schema)
@@ -239,8 +317,8 @@ class VectorIndex:
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block = VectorBlock.of(probes.value, dimension)
-            for batch in batches:
-                for found in kernel(VectorBlock.of(batch, dimension))(block):
+            for indexed in VectorBlock.each_of(batches, dimension):
+                for found in kernel(indexed)(block):
                     yield from found.to_batches()
 
         common = self.prepare().where((F.col("cell") == _COMMON_CELL) & F.lit(len(probes.value) > 0))
