@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from quotematch.functions.vectors import as_matrix, as_packed
+from quotematch.operators import vector_join
+from quotematch.operators.approximate import ApproximateMatcher, fit_clusters
+from quotematch.operators.matching import as_offers, encode_requests
 from quotematch.operators.stripes import gathered, tasks_can_read
 from quotematch.plans.processing import store_matcher
-from quotematch.session import Limit
+from quotematch.session import Limit, materialize
 from tests.support import assert_same_rows
 
 
@@ -80,3 +83,18 @@ def test_packed_vectors_are_not_copied_one_by_one():
     assert (as_matrix(as_packed(matrix, present)[8:12], 768) == matrix[8:12]).all()
     assert as_matrix(as_packed(matrix[:0], present[:0]), 768).shape == (0, 768)
     assert peak_bytes(lambda: as_matrix(as_packed(matrix, np.ones(1_000, bool)), 768)) < matrix.nbytes / 10
+
+
+def test_a_request_is_not_copied_for_each_cluster_it_visits(data, in_several_stripes, capsys, monkeypatch):
+    def search() -> DataFrame:
+        matcher = ApproximateMatcher(data.products, data.suppliers, data.encoder, probes=2, clusters=clusters)
+        return matcher.search(requests)
+
+    clusters = fit_clusters(as_offers(data.products, data.suppliers), data.encoder.dimension)
+    clusters = clusters._replace(filed=materialize(clusters.filed))
+    requests = materialize(encode_requests(data.items, data.encoder))
+    swept = search()
+    monkeypatch.setattr(vector_join, "tasks_can_read", lambda *_: False)
+    tiled = search()
+    assert sweeps(swept, capsys) > 1 and sweeps(tiled, capsys) == 0
+    assert_same_rows(swept, tiled)
