@@ -18,7 +18,7 @@ from quotematch.operators.frames import prefixed
 from quotematch.operators.part_numbers import rarest_first
 from quotematch.operators.scoring import SCORE_COLUMNS, HybridSearch, MatchSettings
 from quotematch.operators.skew import lookup, spread, with_piece
-from quotematch.operators.vector_join import CellRule, VectorIndex, cell_count, in_one_cell
+from quotematch.operators.vector_join import CellRule, VectorIndex, by_vector, cell_count, in_one_cell
 from quotematch.schemas import EMBEDDING_DIMENSION
 from quotematch.session import Limit, materialize
 
@@ -59,16 +59,19 @@ def _links(variants: DataFrame, settings: MatchSettings, dimension: int) -> Data
 
     A link may come more than once.
     """
-    floor = settings.part_number_floor
-    cells = _by_rare_trigrams(variants, floor) if floor > 0 else in_one_cell
     offers = variants.selectExpr(
         "variant AS product_id", "part_words", "'' AS origin", "0D AS boost", "embedding"
     )
     probes = variants.selectExpr(
         "variant", "variant AS first_product", "part_words", "'' AS region", "embedding"
     )
-    found = VectorIndex(offers, dimension, cells).search(
-        spread(probes, "variant"),
+    index, cells = VectorIndex(offers, dimension), in_one_cell
+    if settings.part_number_floor > 0 and not index.is_swept:
+        # Cells cost a copy of the vector for each rare trigram, which pays only if tiles are shuffled.
+        cells = _by_rare_trigrams(variants, settings.part_number_floor)
+        index = VectorIndex(offers, dimension, cells)
+    found = index.search(
+        by_vector(probes),
         partial(HybridSearch, settings, "variant"),
         StructType.fromDDL(f"variant bigint, {SCORE_COLUMNS}"),
         cells,

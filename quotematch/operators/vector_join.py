@@ -241,7 +241,7 @@ class VectorIndex:
         if self._prepared is None:
             rows, fits = self.rows, self._fits(self._size(self.rows, self._max_rows))
             if not fits and not _is_bundled(rows):
-                cells = in_one_cell if self._is_swept else self._cells
+                cells = in_one_cell if self.is_swept else self._cells
                 rows = materialize(bundle(by_vector(cells(rows)), self.dimension), within=self._folder)
                 common = rows.where(F.col("cell") == _COMMON_CELL)
                 if self._all_in_common and self._fits(self._size(common)):
@@ -258,14 +258,14 @@ class VectorIndex:
         """Whether to broadcast so much. Every worker holds it whole, so more than a block is swept."""
         if size > Limit.BROADCAST_BYTES.of(self.rows.sparkSession):
             return False
-        return size <= _swept_block_bytes(self.rows) or not self._is_swept
+        return size <= _swept_block_bytes(self.rows) or not self.is_swept
 
     @cached_property
     def _stripe_bytes(self) -> int:
         return _BROADCASTS_PER_STRIPE * Limit.BROADCAST_BYTES.of(self.rows.sparkSession)
 
     @cached_property
-    def _is_swept(self) -> bool:
+    def is_swept(self) -> bool:
         """Whether the index, if it is not broadcast, is swept rather than tiled."""
         is_allowed = self._all_in_common and self._stripe_bytes > 0
         return is_allowed and tasks_can_read(self.rows.sparkSession, self._folder)
@@ -301,7 +301,7 @@ class VectorIndex:
         """
         indexed, dimension = self.prepare(), self.dimension
         if isinstance(indexed, DataFrame):
-            cells = in_one_cell if self._is_swept else cells
+            cells = in_one_cell if self.is_swept else cells
             if not _is_bundled(probes):
                 cell = F.col("cell") if bundle_cell is None else bundle_cell
                 probes = materialize(bundle(cells(probes), dimension).withColumn("cell", cell))
@@ -309,7 +309,7 @@ class VectorIndex:
                 size = self._size(probes)
                 if self._fits(size):
                     return self._scan(self._broadcast(probes), kernel, schema)
-                if self._is_swept:
+                if self.is_swept:
                     blocks = _in_blocks(probes, size)
                     return union_all(
                         *(_sweep(blocks, stripe, kernel, schema, dimension) for stripe in self._stripes)

@@ -14,6 +14,7 @@ from quotematch.operators.approximate import ApproximateMatcher, fit_clusters
 from quotematch.operators.matching import as_offers, encode_requests
 from quotematch.operators.stripes import gathered, tasks_can_read
 from quotematch.plans.processing import store_matcher
+from quotematch.queries import search
 from quotematch.session import Limit, materialize
 from tests.support import assert_same_rows
 
@@ -86,15 +87,21 @@ def test_packed_vectors_are_not_copied_one_by_one():
 
 
 def test_a_request_is_not_copied_for_each_cluster_it_visits(data, in_several_stripes, capsys, monkeypatch):
-    def search() -> DataFrame:
+    def found() -> DataFrame:
         matcher = ApproximateMatcher(data.products, data.suppliers, data.encoder, probes=2, clusters=clusters)
         return matcher.search(requests)
 
     clusters = fit_clusters(as_offers(data.products, data.suppliers), data.encoder.dimension)
     clusters = clusters._replace(filed=materialize(clusters.filed))
     requests = materialize(encode_requests(data.items, data.encoder))
-    swept = search()
+    swept = found()
     monkeypatch.setattr(vector_join, "tasks_can_read", lambda *_: False)
-    tiled = search()
+    tiled = found()
     assert sweeps(swept, capsys) > 1 and sweeps(tiled, capsys) == 0
     assert_same_rows(swept, tiled)
+
+
+def test_a_product_is_not_copied_for_each_of_its_trigrams(run, tables, in_several_stripes, capsys):
+    pairs = run(search.similar_products)
+    assert sweeps(pairs, capsys) > 1
+    assert_same_rows(pairs, tables.sql("similar_products"))
