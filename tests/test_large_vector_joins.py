@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from quotematch.functions.vectors import as_matrix, as_packed
 from quotematch.operators import vector_join
 from quotematch.operators.approximate import ApproximateMatcher, fit_clusters
+from quotematch.operators.blocks import VectorBlock
 from quotematch.operators.matching import as_offers, encode_requests
 from quotematch.operators.stripes import gathered, tasks_can_read
 from quotematch.plans.processing import store_matcher
@@ -105,3 +106,16 @@ def test_a_product_is_not_copied_for_each_of_its_trigrams(run, tables, in_severa
     pairs = run(search.similar_products)
     assert sweeps(pairs, capsys) > 1
     assert_same_rows(pairs, tables.sql("similar_products"))
+
+
+def test_a_high_floor_spares_the_full_product_and_loses_no_pair(monkeypatch):
+    vectors = random_vectors(400)
+    vectors[::50, :400] = 0
+    blurred = vectors + random_vectors(400, seed=1) * np.linspace(0, 1.5, 400, dtype=np.float32)[:, None]
+    one, other = (VectorBlock(pa.table({"id": range(400)}), v, np.arange(400)) for v in (vectors, blurred))
+    cosines = vectors.astype(float) @ blurred.T / np.outer(one.lengths, other.lengths)
+    monkeypatch.delattr(VectorBlock, "_rough_cosines")
+    found = np.zeros_like(cosines, bool)
+    for row, other_row, _ in one.near_pairs(other, 0.78):
+        found[row, other_row] = True
+    assert 100 < found.sum() < 300 and (found == (cosines >= 0.78 - one.slack)).all()
