@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotematch.functions.vectors import as_lists, as_matrix, row_dots
+from quotematch.functions.vectors import as_lists, as_matrix, row_dots, slices
 from quotematch.operators.blocks import codes
 
 # Unit vectors are put on this grid, on which doubles add without rounding and so in any order.
@@ -27,6 +27,19 @@ def _unpacked(totals: pa.Table, dimension: int) -> np.ndarray:
     return np.frombuffer(b"".join(totals["total"].to_pylist())).reshape(-1, dimension)
 
 
+def _partial_totals(table: pa.Table, key: str, dimension: int, as_units: bool) -> Iterator[pa.Table]:
+    """The `_totals` of a few rows at a time, taken key by key so that few keys come twice."""
+    order = np.argsort(codes(table[key])[0], kind="stable")
+    for some in slices(len(table)):
+        rows = table.take(order[some])
+        vectors = as_matrix(rows["embedding"], dimension).astype(np.float64)
+        if as_units:
+            vectors /= np.sqrt(row_dots(vectors, vectors))[:, None]
+            vectors = np.rint(vectors / _GRID) * _GRID
+        weights = rows["weight"].to_numpy()
+        yield _totals(rows[key], weights, vectors * weights[:, None])
+
+
 def sum_vectors(
     rows: DataFrame, key: str, dimension: int, mean_direction: bool = False
 ) -> DataFrame:
@@ -38,12 +51,8 @@ def sum_vectors(
 
     def add_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in map(pa.table, batches):
-            vectors = as_matrix(table["embedding"], dimension).astype(np.float64)
-            if mean_direction:
-                units = vectors / np.sqrt(row_dots(vectors, vectors))[:, None]
-                vectors = np.rint(units / _GRID) * _GRID
-            weights = table["weight"].to_numpy()
-            yield from _totals(table[key], weights, vectors * weights[:, None]).to_batches()
+            for totals in _partial_totals(table, key, dimension, mean_direction):
+                yield from totals.to_batches()
 
     def finished(totals: pa.Table) -> list[pa.RecordBatch]:
         divisor = totals["weight"].to_numpy()[:, None] if mean_direction else 1

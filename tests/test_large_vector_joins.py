@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from quotematch.functions.vectors import as_matrix, as_packed
-from quotematch.operators import vector_join
+from quotematch.operators import vector_join, vector_sums
 from quotematch.operators.approximate import ApproximateMatcher, fit_clusters
 from quotematch.operators.blocks import VectorBlock
 from quotematch.operators.matching import as_offers, encode_requests
@@ -119,3 +119,14 @@ def test_a_high_floor_spares_the_full_product_and_loses_no_pair(monkeypatch):
     for row, other_row, _ in one.near_pairs(other, 0.78):
         found[row, other_row] = True
     assert 100 < found.sum() < 300 and (found == (cosines >= 0.78 - one.slack)).all()
+
+
+def test_a_full_batch_is_summed_without_copying_it_whole():
+    matrix, keys = random_vectors(20_000), np.arange(20_000) % 3
+    table = pa.table({"key": keys, "weight": keys + 1, "embedding": as_packed(matrix, keys >= 0)})
+    parts = []
+    peak = peak_bytes(lambda: parts.extend(vector_sums._partial_totals(table, "key", 768, as_units=True)))
+    totals = pa.concat_tables(parts)
+    first = vector_sums._unpacked(totals, 768)[totals["key"].to_numpy() == 0].sum(axis=0)
+    assert np.allclose(first, (matrix / np.linalg.norm(matrix, axis=1)[:, None])[::3].sum(axis=0), atol=1e-4)
+    assert peak < matrix.nbytes and len(totals) < len(parts) + 3
