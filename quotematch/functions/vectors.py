@@ -86,16 +86,22 @@ def vector_length(vectors: Column | str, dimension: int) -> Column:
     return length(vectors)
 
 
+def row_cosines(first: pa.Array, second: pa.Array, dimension: int) -> pa.Array:
+    """The cosine of each pair of vectors; null if either is missing or all zero."""
+    dots, lengths = np.empty((2, len(first)))
+    for some in slices(len(first)):
+        a, b = as_matrix(first[some], dimension), as_matrix(second[some], dimension)
+        dots[some], lengths[some] = row_dots(a, b), np.sqrt(row_dots(a, a)) * np.sqrt(row_dots(b, b))
+    undefined = ~(lengths > 0)
+    return pa.array((dots / np.where(undefined, 1, lengths)).clip(-1, 1), mask=undefined)
+
+
 def cosine_similarity(left: Column | str, right: Column | str, dimension: int) -> Column:
     """The cosine of two vectors, from -1 to 1; null if either is missing or all zero."""
 
     @F.arrow_udf("double")
     def cosine(first: pa.Array, second: pa.Array) -> pa.Array:
-        a, b = as_matrix(first, dimension), as_matrix(second, dimension)
-        lengths = np.sqrt(row_dots(a, a)) * np.sqrt(row_dots(b, b))
-        undefined = ~(lengths > 0)
-        ratio = row_dots(a, b) / np.where(undefined, 1, lengths)
-        return pa.array(ratio.clip(-1, 1), mask=undefined)
+        return row_cosines(first, second, dimension)
 
     return cosine(left, right)
 

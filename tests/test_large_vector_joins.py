@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from quotematch.functions.vectors import as_matrix, as_packed
+from quotematch.functions.vectors import as_lists, as_matrix, as_packed, row_cosines
 from quotematch.operators import vector_join, vector_sums
 from quotematch.operators.approximate import ApproximateMatcher, fit_clusters
 from quotematch.operators.blocks import VectorBlock
@@ -130,3 +130,10 @@ def test_a_full_batch_is_summed_without_copying_it_whole():
     first = vector_sums._unpacked(totals, 768)[totals["key"].to_numpy() == 0].sum(axis=0)
     assert np.allclose(first, (matrix / np.linalg.norm(matrix, axis=1)[:, None])[::3].sum(axis=0), atol=1e-4)
     assert peak < matrix.nbytes and len(totals) < len(parts) + 3
+
+
+def test_cosines_of_a_full_batch_need_no_copy_of_it():
+    matrix, present = random_vectors(20_000), np.arange(20_000) % 9 > 0
+    packed, lists = as_packed(matrix, present), as_lists(-matrix, present)
+    assert row_cosines(packed, lists, 768).to_pylist() == [pytest.approx(-1) if p else None for p in present]
+    assert peak_bytes(lambda: row_cosines(packed, lists, 768)) < matrix.nbytes / 2
