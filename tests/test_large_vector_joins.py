@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from quotematch.functions.vectors import as_lists, as_matrix, as_packed, row_cosines
-from quotematch.operators import vector_join, vector_sums
+from quotematch.operators import quoting, vector_join, vector_sums
 from quotematch.operators.approximate import ApproximateMatcher, fit_clusters
 from quotematch.operators.blocks import VectorBlock
 from quotematch.operators.matching import as_offers, encode_requests
@@ -137,3 +137,9 @@ def test_cosines_of_a_full_batch_need_no_copy_of_it():
     packed, lists = as_packed(matrix, present), as_lists(-matrix, present)
     assert row_cosines(packed, lists, 768).to_pylist() == [pytest.approx(-1) if p else None for p in present]
     assert peak_bytes(lambda: row_cosines(packed, lists, 768)) < matrix.nbytes / 2
+
+
+def test_supplier_leads_shuffle_no_tiles(data, tables, in_several_stripes, capsys):
+    leads = quoting.supplier_leads(data.items, data.matcher())
+    assert sweeps(leads, capsys) > 1
+    assert_same_rows(leads, tables.sql("supplier_leads"))
