@@ -143,3 +143,9 @@ def test_supplier_leads_shuffle_no_tiles(data, tables, in_several_stripes, capsy
     leads = quoting.supplier_leads(data.items, data.matcher())
     assert sweeps(leads, capsys) > 1
     assert_same_rows(leads, tables.sql("supplier_leads"))
+
+
+def test_draft_quotes_shuffle_no_tiles(data, tables, in_several_stripes, capsys):
+    quotes = quoting.draft_quotes(data.items, data.matcher())
+    assert sweeps(quotes, capsys) > 1
+    assert_same_rows(quotes, tables.sql("draft_quotes"))
