@@ -13,6 +13,7 @@ from quotematch.operators import quoting, vector_join, vector_sums
 from quotematch.operators.approximate import ApproximateMatcher, fit_clusters
 from quotematch.operators.blocks import VectorBlock
 from quotematch.operators.matching import as_offers, encode_requests
+from quotematch.operators.search import semantic_top_k
 from quotematch.operators.stripes import gathered, tasks_can_read
 from quotematch.plans.processing import store_matcher
 from quotematch.queries import search
@@ -149,3 +150,9 @@ def test_draft_quotes_shuffle_no_tiles(data, tables, in_several_stripes, capsys)
     quotes = quoting.draft_quotes(data.items, data.matcher())
     assert sweeps(quotes, capsys) > 1
     assert_same_rows(quotes, tables.sql("draft_quotes"))
+
+
+def test_the_nearest_products_of_all_stripes_are_ranked_together(data, tables, in_several_stripes, capsys):
+    nearest = semantic_top_k(data.items, data.products, data.encoder)
+    assert sweeps(nearest, capsys) > 1
+    assert_same_rows(nearest, tables.sql("semantic_top_k"))
