@@ -109,13 +109,17 @@ def test_a_product_is_not_copied_for_each_of_its_trigrams(run, tables, in_severa
     assert_same_rows(pairs, tables.sql("similar_products"))
 
 
-def test_a_high_floor_spares_the_full_product_and_loses_no_pair(monkeypatch):
+@pytest.mark.parametrize("lopsided", [False, True])
+def test_a_high_floor_spares_the_full_product_and_loses_no_pair(lopsided, monkeypatch):
     vectors = random_vectors(400)
-    vectors[::50, :400] = 0
+    if lopsided:
+        # The start of these vectors tells nothing, so they call for the full product.
+        vectors[::50, :400] = 0
+    else:
+        monkeypatch.delattr(VectorBlock, "_rough_cosines")
     blurred = vectors + random_vectors(400, seed=1) * np.linspace(0, 1.5, 400, dtype=np.float32)[:, None]
     one, other = (VectorBlock(pa.table({"id": range(400)}), v, np.arange(400)) for v in (vectors, blurred))
     cosines = vectors.astype(float) @ blurred.T / np.outer(one.lengths, other.lengths)
-    monkeypatch.delattr(VectorBlock, "_rough_cosines")
     found = np.zeros_like(cosines, bool)
     for row, other_row, _ in one.near_pairs(other, 0.78):
         found[row, other_row] = True
