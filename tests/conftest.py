@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from quotematch.operators import vector_join
 from quotematch.queries.dataset import Dataset
 from quotematch.session import Limit
 from quotematch.sources.store import Run, Store
@@ -105,3 +106,28 @@ def stopping_at(monkeypatch):
             yield
 
     return block
+
+
+@pytest.fixture
+def swept_as_terms(spark, monkeypatch):
+    """A block in which the catalog is read in many parts, and no name's vector may be stored."""
+
+    @contextmanager
+    def block():
+        stored, materialize = [], vector_join.materialize
+
+        def record(rows, within=None):
+            if within is None:
+                stored.append(rows.columns)
+            return materialize(rows, within)
+
+        spark.conf.set(Limit.BLOCK_BYTES.setting, 60_000)
+        try:
+            with monkeypatch.context() as patch:
+                patch.setattr(vector_join, "materialize", record)
+                yield
+        finally:
+            spark.conf.unset(Limit.BLOCK_BYTES.setting)
+        assert stored and not any("embedding" in columns for columns in stored)
+
+    return block
