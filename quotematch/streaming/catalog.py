@@ -61,8 +61,10 @@ def stream_refresh_matches(
     """
     if settings.top_k is None:
         raise ValueError("Matches can be kept current only for a fixed top_k.")
-    bundles = bundle(in_one_cell(encode_requests(items, encoder)), encoder.dimension)
-    requests = materialize(bundles.withColumn("cell", region_cell()))
+    requests = encode_requests(items, encoder, compact=True)
+    if "embedding" in requests.columns:
+        requests = bundle(in_one_cell(requests), encoder.dimension).withColumn("cell", region_cell())
+    requests = materialize(requests)
     columns = ["item_id", "product_id", "hybrid_score"]
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
