@@ -25,6 +25,7 @@ def test_a_query_equals_its_sql(query, run, tables, swept_as_terms):
     "query",
     [
         matching.supplier_cover,
+        mail.bootstrap_and_process,
     ],
 )
 def test_a_job_gives_what_it_does_with_a_broadcast_catalog(query, run, swept_as_terms):
