@@ -21,7 +21,7 @@ from quotematch.operators.blocks import (
     sorted_distinct,
 )
 from quotematch.operators.catalog import product_suppliers, with_known_supplier
-from quotematch.operators.embedding import Encoder
+from quotematch.operators.embedding import Encoder, embed_probes, summed_vectors
 from quotematch.operators.matching import with_facts
 from quotematch.operators.scoring import DEFAULT_SETTINGS, MatchSettings
 from quotematch.operators.skew import lookup, spread
@@ -36,9 +36,9 @@ def semantic_top_k(
     items: DataFrame, products: DataFrame, encoder: Encoder, top_k: int = 5
 ) -> DataFrame:
     """For every distinct `name` of the items, the products with the nearest embeddings."""
-    names = encoder.embed_text(spread(items.select("name").distinct()), "name", packed=True)
+    names = embed_probes(encoder, spread(items.select("name").distinct()), "name")
     index = VectorIndex(products.selectExpr("id AS product_id", "embedding"), encoder.dimension)
-    return index.nearest(names, "name", top_k).select(
+    return index.nearest(names, "name", top_k, word_vectors=summed_vectors(encoder)).select(
         "name", "match_rank", "product_id", "vector_similarity"
     )
 
