@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from quotematch.functions.batches import map_values
 from quotematch.sources import pdf, workbook
 
 # The texts that stand for a Word document and for a cell without a value.
@@ -46,8 +47,7 @@ class DocumentReader:
 
         @F.arrow_udf(from_arrow_type(_DOCUMENTS))
         def read_documents(column: pa.Array) -> pa.Array:
-            documents = [[self._read_one(**file) for file in row.as_py() or []] for row in column]
-            return pa.array(documents, _DOCUMENTS)
+            return map_values(column, lambda row: [self._read_one(**file) for file in row or []], _DOCUMENTS)
 
         def needed(file: Column) -> Column:
             payload = F.when(is_document(file["filename"]), file["payload"])
