@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotematch.operators.blocks import TrigramSets, VectorBlock, best, codes, rounded
+from quotematch.operators.blocks import Leaders, TrigramSets, VectorBlock, best, codes, rounded
 
 SCORE_PLACES = 9
 ROUNDING_STEP = 10.0**-SCORE_PLACES
@@ -77,7 +77,8 @@ class HybridSearch:
     Offers have `product_id`, `part_words`, `origin`, and a `boost` that affects only the order.
     Requests have a `key`, `part_words` and a `region`, which is empty for any. The result has the
     key and SCORE_COLUMNS. Pairs are passed over only by upper bounds on their score, so none that
-    belongs in the result is lost.
+    belongs in the result is lost. Requests that have met other blocks get only what ranks with
+    their best so far.
 
     A request with a `first_product` takes no offer with a lower id, and one that is `as_of` some
     time takes none that was `offered_at` a later one.
@@ -97,8 +98,9 @@ class HybridSearch:
 
     def __call__(self, requests: VectorBlock) -> Iterator[pa.Table]:
         requests, top_k = requests.with_vectors(), self._settings.top_k
-        wanted = TrigramSets(requests.rows["part_words"])
-        for request, offer, ceiling in self._candidates(requests, wanted):
+        rows = requests.rows
+        wanted, leaders = requests.state(lambda: (TrigramSets(rows["part_words"]), Leaders(len(rows), top_k)))
+        for request, offer, ceiling in self._candidates(requests, wanted, leaders.bars):
             if top_k:
                 # The true scores of the most promising few set a bar that most others cannot reach.
                 tried = ceiling >= _kth_highest(request, ceiling, top_k)
@@ -109,19 +111,19 @@ class HybridSearch:
                 request, offer = request[hopeful], offer[hopeful]
             scores = self._scores(requests, wanted, request, offer)
             top, rank = best(request, scores["boosted_score"], scores["product_id"], top_k)
-            passes = np.isfinite(scores["boosted_score"][top])
+            passes = leaders.admit(request[top], rank, scores["boosted_score"][top])
             top, rank = top[passes], rank[passes]
-            found = {self._key: requests.rows[self._key].take(request[top])}
+            found = {self._key: rows[self._key].take(request[top])}
             found |= {name: values[top] for name, values in scores.items()}
             yield pa.table(found | {"match_rank": rank})
 
     def _candidates(
-        self, requests: VectorBlock, wanted: TrigramSets
+        self, requests: VectorBlock, wanted: TrigramSets, bars: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The allowed pairs that may reach the threshold, with a ceiling on their boosted score."""
+        """The allowed pairs that may reach threshold and bar, with a ceiling on their boosted score."""
         settings, limits = self._settings, list(self._limits(requests.rows))
         takes_any_part = requests.rows["part_words"].is_null().to_numpy()
-        for request, offer, rough in self.near_pairs(requests, wanted):
+        for request, offer, rough in self.near_pairs(requests, wanted, bars):
             kept = takes_any_part[request] | self._names_a_part[offer]
             for ceilings, values in limits:
                 kept &= values[offer] <= ceilings[request]
@@ -129,7 +131,9 @@ class HybridSearch:
             likeness = wanted.upper_bound(request, self._offered, offer)
             ceiling = settings.weigh(rough + requests.slack, likeness) + 2 * ROUNDING_STEP
             kept = ceiling >= settings.threshold
-            yield request[kept], offer[kept], ceiling[kept] + self._boost[offer[kept]]
+            request, offer, ceiling = request[kept], offer[kept], ceiling[kept] + self._boost[offer[kept]]
+            kept = ~(ceiling < bars[request])
+            yield request[kept], offer[kept], ceiling[kept]
 
     def _limits(self, requests: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """A value of each request, and a value of each offer that must not exceed it."""
@@ -140,15 +144,18 @@ class HybridSearch:
             yield requests["as_of"].to_numpy(), offers["offered_at"].to_numpy()
 
     def near_pairs(
-        self, requests: VectorBlock, wanted: TrigramSets
+        self, requests: VectorBlock, wanted: TrigramSets, bars: np.ndarray | float = -np.inf
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The pairs within each request's region whose rough cosine reaches what the request needs.
 
         A vector is multiplied once: by a copy of its region's offers if it is one of many that
-        are wanted in that region alone, and otherwise by all.
+        are wanted in that region alone and shares no work with the others, and otherwise by all.
         """
-        floor = self._settings.cosine_floor
+        settings, floor = self._settings, self._settings.cosine_floor
         floors = np.where(wanted.has_any(), floor(pn_score=1), floor(pn_score=0))
+        if settings.vector_weight and np.isfinite(settings.threshold):
+            needed = bars - np.fmax.reduce(self._boost, initial=0) - ROUNDING_STEP
+            floors += np.fmax(needed - settings.threshold, 0) / settings.vector_weight
         anywhere = len(self._origins)
         named = pc.index_in(requests.rows["region"], self._origins).fill_null(-1).to_numpy()
         regions = np.where(pc.equal(requests.rows["region"], "").to_numpy(), anywhere, named)
@@ -156,9 +163,11 @@ class HybridSearch:
         own, which, counts = np.unique(
             np.where(np.equal(*ends), ends[0], anywhere), return_inverse=True, return_counts=True
         )
-        scopes = np.where(counts >= _WORTH_A_COPY, own, anywhere)[which][requests.slots]
+        is_copied = (counts >= _WORTH_A_COPY) & (requests.shared_cells == 0)
+        scopes = np.where(is_copied, own, anywhere)[which][requests.slots]
+        floors[regions < 0] = np.inf
         for scope in np.unique(scopes[regions >= 0]):
-            asking = np.flatnonzero((scopes == scope) & (regions >= 0))
+            asking = np.flatnonzero(scopes == scope)
             offering = np.flatnonzero((self._origin == scope) | (scope == anywhere))
             pairs = requests.subset(asking).near_pairs(self._offers.subset(offering), floors[asking])
             for request, offer, rough in pairs:
