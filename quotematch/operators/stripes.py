@@ -1,6 +1,6 @@
 """A stored side table that is too large to broadcast, read by tasks from the shared scratch folder.
 
-Its files are grouped into *stripes* of bounded size. A task reads one stripe and holds only a block
+Its files are grouped into a few *stripes*. A task reads one stripe and holds only a block
 of it at a time, so the table passes neither through the driver nor, for each task, through a shuffle.
 """
 

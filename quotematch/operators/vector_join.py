@@ -50,6 +50,8 @@ _TILE = ("task", "cell", "probe", "indexed")
 _WORKING_COPIES = 4
 # A stripe is never held whole, so it may be this many times as large as a broadcast.
 _BROADCASTS_PER_STRIPE = 4
+# Every stripe sends its own best pairs for each probe, so beyond this many the stripes grow longer instead.
+_MOST_STRIPES = 4
 # A bundle with more members than this need not go where the others of its vector go.
 _CROWDED_BUNDLE = 32
 # Nor need more rows than this with equal terms go together.
@@ -316,7 +318,8 @@ class VectorIndex:
             # Given bundles need not be plain files, and may hold a vector once for each load.
             order = *present(stored, "clusters"), F.xxhash64("embedding"), F.xxhash64(F.col("members")[0])
             stored = materialize(sorted_evenly(stored, *order), within=self._folder)
-        return stripes(stored, max(math.ceil(self._size(stored) / self._stripe_bytes), 1))
+        count = math.ceil(self._size(stored) / self._stripe_bytes)
+        return stripes(stored, min(max(count, 1), _MOST_STRIPES))
 
     def _broadcast(self, rows: DataFrame) -> Broadcast:
         if _is_bundled(rows):
