@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotematch.operators.embedding import Encoder
+from quotematch.operators.frames import present
 from quotematch.operators.matching import (
     Matcher,
     display_score,
@@ -39,7 +40,8 @@ def stream_match_items(
     """Add the matches of arriving items to `item_matches`. An item that is there adds nothing."""
 
     def match(batch: DataFrame, _batch_id: int) -> None:
-        new_items = materialize(absent_from(batch.distinct(), store.read(ITEM_MATCHES), ["item_id"]))
+        asked = batch.select("item_id", "name", "part_number", "delivery_region", *present(batch, "as_of"))
+        new_items = materialize(absent_from(asked, store.read(ITEM_MATCHES), ["item_id"]))
         with store.run("match") as run:
             run.append(ITEM_MATCHES, matcher.match(new_items))
 

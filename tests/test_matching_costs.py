@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from quotematch.operators import quoting
+from quotematch.schemas import ITEM_MATCHES, REQUEST_ITEMS
 from quotematch.session import Limit
+from quotematch.streaming.catalog import stream_match_items
+from quotematch.streaming.landing import stream_table
 from tests.support import assert_same_rows
 
 
@@ -44,3 +47,11 @@ def test_a_larger_catalog_does_not_send_more_best_matches_of_a_request(data, tab
     selected = quoting.auto_select_matches(data.items, data.matcher(top_k=1))
     assert 1 < len(re.findall(r"MapInArrow compare\(", plans(selected))) <= 4
     assert_same_rows(selected, tables.sql("auto_select_matches"))
+
+
+def test_arriving_items_are_never_shuffled_whole(spark, data, tables, store, tmp_path, large_catalog, plans):
+    landing = str(tmp_path / "landing")
+    data.items.union(data.items).write.parquet(landing)
+    stream_match_items(stream_table(spark, landing, REQUEST_ITEMS), store, data.matcher()).awaitTermination()
+    assert not re.search(r"Exchange .*requested_at", plans(store.read(ITEM_MATCHES)))
+    assert_same_rows(store.read(ITEM_MATCHES), tables.sql("match_suppliers"))
