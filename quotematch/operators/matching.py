@@ -87,12 +87,17 @@ def as_offers(products: DataFrame, suppliers: DataFrame) -> DataFrame:
     )
 
 
+def _rows_per_request(items: DataFrame) -> DataFrame:
+    """Repeated rows count too: that spares a shuffle of the items, and at worst salts a key more."""
+    return items.groupBy(_key_of(items)).count()
+
+
 def for_each_item(
     items: DataFrame, columns: Sequence[str], per_request: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """The distinct `columns` of the items, joined to the rows of their request."""
     keyed = items.select(*columns, _key_of(items)).distinct()
-    return lookup(keyed, per_request, ["request_key"], how).drop("request_key")
+    return lookup(keyed, per_request, ["request_key"], how, _rows_per_request(items)).drop("request_key")
 
 
 def with_facts(matches: DataFrame, facts: DataFrame) -> DataFrame:

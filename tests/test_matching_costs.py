@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from quotematch.operators import quoting
+from quotematch.operators import cover, quoting
 from quotematch.schemas import ITEM_MATCHES, REQUEST_ITEMS
 from quotematch.session import Limit
 from quotematch.streaming.catalog import stream_match_items
@@ -55,3 +55,10 @@ def test_arriving_items_are_never_shuffled_whole(spark, data, tables, store, tmp
     stream_match_items(stream_table(spark, landing, REQUEST_ITEMS), store, data.matcher()).awaitTermination()
     assert not re.search(r"Exchange .*requested_at", plans(store.read(ITEM_MATCHES)))
     assert_same_rows(store.read(ITEM_MATCHES), tables.sql("match_suppliers"))
+
+
+def test_items_are_not_shuffled_just_to_be_counted(data, tables, large_catalog, plans):
+    picks = cover.supplier_cover(data.items, data.matcher())
+    assert plans(picks).count("Exchange hashpartitioning(item_id") == 1
+    matched = tables.sql("match_suppliers")["item_id"].unique()
+    assert sum(pick.new_items for pick in picks.collect()) == len(matched)
