@@ -28,10 +28,14 @@ from quotematch.session import concurrently, materialize
 
 DISPLAY_PLACES = 4
 
+# Every item and match carries a key, which does not compress. Among a trillion requests, the chance
+# that any two share one of this length is below 1e-14.
+_KEY_BYTES = 16
+
 
 def request_key(*more: str) -> Column:
     request = F.struct("name", "part_number", or_empty("delivery_region").alias("region"), *more)
-    return F.unhex(F.sha2(F.to_json(request), 256)).alias("request_key")
+    return F.unhex(F.sha2(F.to_json(request), 256)).substr(1, _KEY_BYTES).alias("request_key")
 
 
 def _key_of(items: DataFrame) -> Column:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from quotematch.operators import cover, quoting
+from quotematch.operators.matching import distinct_requests, request_key
 from quotematch.schemas import ITEM_MATCHES, REQUEST_ITEMS
 from quotematch.session import Limit
 from quotematch.streaming.catalog import stream_match_items
@@ -62,3 +63,8 @@ def test_items_are_not_shuffled_just_to_be_counted(data, tables, large_catalog,
     assert plans(picks).count("Exchange hashpartitioning(item_id") == 1
     matched = tables.sql("match_suppliers")["item_id"].unique()
     assert sum(pick.new_items for pick in picks.collect()) == len(matched)
+
+
+def test_requests_are_told_apart_by_short_keys(data):
+    keys = [bytes(row.request_key) for row in distinct_requests(data.items).select(request_key()).collect()]
+    assert len(set(keys)) == len(keys) and set(map(len, keys)) == {16}
