@@ -79,14 +79,15 @@ def _in_origin_cell_too(offers: DataFrame) -> DataFrame:
     return offers.withColumn("cells", F.array_distinct(cells))
 
 
-def as_offers(products: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """What scoring needs of each product whose supplier is known."""
+def as_offers(products: DataFrame, suppliers: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """What scoring needs of each product whose supplier is known, and its `carried` columns."""
     return with_known_supplier(products, suppliers).select(
         F.col("id").alias("product_id"),
         padded_words("part_number").alias("part_words"),
         "origin",
         F.col("boost") if "boost" in products.columns else F.lit(0.0).alias("boost"),
         *present(products, "offered_at"),
+        *carried,
         "embedding",
     )
 
@@ -121,6 +122,8 @@ class Matcher:
     `as_of`, both numbers that are never null, an item sees only what had been offered by then.
 
     `bundles` are the products' offers as they were prepared and stored earlier, all in one cell.
+    `carried` names narrow columns of the products that come with each match, which spares a join.
+    Given `bundles` must hold them.
     """
 
     takes_terms = True
@@ -132,6 +135,7 @@ class Matcher:
         encoder: Encoder,
         settings: MatchSettings = DEFAULT_SETTINGS,
         bundles: DataFrame | None = None,
+        carried: Sequence[str] = (),
     ):
         self.products = products
         self.suppliers = suppliers
@@ -139,12 +143,14 @@ class Matcher:
         self.settings = settings
         self._is_stored = bundles is not None
         if bundles is None:
-            offers, self._cell = as_offers(products, suppliers), region_cell()
+            offers, self._cell = as_offers(products, suppliers, carried), region_cell()
             self.index = VectorIndex(offers, encoder.dimension, _in_origin_cell_too, all_in_common=True)
         else:
             self.index, self._cell = VectorIndex(bundles, encoder.dimension), None
-        self._kernel = partial(HybridSearch, settings, "request_key")
+        self._kernel = partial(HybridSearch, settings, "request_key", carried=carried)
         self._schema = StructType.fromDDL(f"request_key binary, {SCORE_COLUMNS}")
+        for name in carried:
+            self._schema.add(name, products.schema[name].dataType)
 
     def search(self, requests: DataFrame) -> DataFrame:
         """The matches of encoded requests: `request_key`, `product_id`, scores and rank."""

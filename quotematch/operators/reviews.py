@@ -10,7 +10,7 @@ from quotematch.functions.trigrams import trigram_similarity
 from quotematch.functions.vectors import cosine_similarity
 from quotematch.operators.embedding import Encoder
 from quotematch.operators.frames import filter_late
-from quotematch.operators.matching import Matcher, for_each_item, with_facts
+from quotematch.operators.matching import Matcher, for_each_item
 from quotematch.operators.scoring import DEFAULT_SETTINGS, SCORE_PLACES, MatchSettings
 from quotematch.operators.skew import lookup, spread
 from quotematch.schemas import MATCH_WEIGHTS
@@ -169,8 +169,7 @@ def rerank_with_history(
     history = materialize(supplier_history(reviews, products, suppliers))
     rated = products.join(history, "supplier_id")
     boosted = rated.withColumn("boost", history_weight * F.col("history_score"))
-    matches = Matcher(boosted, suppliers, encoder, settings).by_request(items)
-    matches = with_facts(matches, rated.selectExpr("id AS product_id", "history_score"))
+    matches = Matcher(boosted, suppliers, encoder, settings, carried=["history_score"]).by_request(items)
     return for_each_item(items, ["item_id"], matches).select(
         "item_id", "match_rank", "product_id", "history_score", "boosted_score"
     )

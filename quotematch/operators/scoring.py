@@ -1,6 +1,6 @@
 """The hybrid score: a weighted sum of name meaning and part number likeness."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,13 +81,14 @@ class HybridSearch:
     their best so far.
 
     A request with a `first_product` takes no offer with a lower id, and one that is `as_of` some
-    time takes none that was `offered_at` a later one.
+    time takes none that was `offered_at` a later one. The offers' `carried` columns end the result.
     """
 
-    def __init__(self, settings: MatchSettings, key: str, offers: VectorBlock):
+    def __init__(self, settings: MatchSettings, key: str, offers: VectorBlock, carried: Sequence[str] = ()):
         alike = ["part_words", "origin", "boost", *{"offered_at"}.intersection(offers.rows.column_names)]
         self._settings = settings
         self._key = key
+        self._carried = carried
         self._offers = offers.with_vectors().lowest_copies(alike, "product_id", settings.top_k)
         rows = self._offers.rows
         self._offered = TrigramSets(rows["part_words"])
@@ -115,7 +116,8 @@ class HybridSearch:
             top, rank = top[passes], rank[passes]
             found = {self._key: rows[self._key].take(request[top])}
             found |= {name: values[top] for name, values in scores.items()}
-            yield pa.table(found | {"match_rank": rank})
+            facts = {name: self._offers.rows[name].take(offer[top]) for name in self._carried}
+            yield pa.table(found | {"match_rank": rank} | facts)
 
     def _candidates(
         self, requests: VectorBlock, wanted: TrigramSets, bars: np.ndarray

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from quotematch.operators import cover, quoting
+from quotematch.operators import cover, quoting, reviews
 from quotematch.operators.matching import distinct_requests, request_key
 from quotematch.schemas import ITEM_MATCHES, REQUEST_ITEMS
 from quotematch.session import Limit
@@ -68,3 +68,11 @@ def test_items_are_not_shuffled_just_to_be_counted(data, tables, large_catalog,
 def test_requests_are_told_apart_by_short_keys(data):
     keys = [bytes(row.request_key) for row in distinct_requests(data.items).select(request_key()).collect()]
     assert len(set(keys)) == len(keys) and set(map(len, keys)) == {16}
+
+
+def test_history_scores_come_with_the_matches_without_a_join(data, tables, large_catalog, plans):
+    ranked = reviews.rerank_with_history(
+        data.items, data.products, data.suppliers, data.reviews, data.encoder
+    )
+    assert not re.search(r"Join \[product_id", plans(ranked))
+    assert_same_rows(ranked, tables.sql("rerank_with_history"))
