@@ -50,23 +50,28 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
     return matrix
 
 
+def _present_rows(matrix: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """A matrix may leave out the absent rows, and is then not copied."""
+    return np.ascontiguousarray(matrix if len(matrix) == present.sum() else matrix[present])
+
+
 def as_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Array:
     """The rows of a float32 matrix as a column of lists, null where `present` is false."""
     if present is None:
         present = np.ones(len(matrix), bool)
     offsets = np.concatenate([[0], np.cumsum(present)]) * matrix.shape[1]
     return pa.ListArray.from_arrays(
-        pa.array(offsets, pa.int32()), matrix[present].ravel(), mask=pa.array(~present)
+        pa.array(offsets, pa.int32()), _present_rows(matrix, present).ravel(), mask=pa.array(~present)
     )
 
 
 def as_packed(matrix: np.ndarray, present: np.ndarray) -> pa.Array:
     """The rows of a float32 matrix as packed vectors, null where `present` is false."""
-    values = np.ascontiguousarray(matrix if present.all() else matrix[present])
+    values = _present_rows(matrix, present)
     ends = np.cumsum(present) * matrix.shape[1] * matrix.itemsize
     offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
     buffers = [pa.array(present).buffers()[1], offsets.buffers()[1], pa.py_buffer(values.ravel())]
-    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+    return pa.Array.from_buffers(pa.binary(), len(present), buffers)
 
 
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -110,12 +110,15 @@ class WordVectorEncoder:
         def encode(texts: pa.Array) -> pa.Array:
             distinct, matrix = pc.dictionary_encode(texts), vocabulary.vectors.value
             word, repeats, bounds = _counted_words(distinct.dictionary, vocabulary.words.value)
-            sums = np.empty((len(distinct.dictionary), matrix.shape[1]), np.float32)
-            for row, span in enumerate(map(slice, bounds, bounds[1:])):
-                sums[row] = repeats[span] @ matrix[word[span]]
-            counts = np.diff(np.append(0, np.cumsum(repeats))[bounds]).astype(np.int32)
+            text_of_row = distinct.indices.to_numpy()
+            counts = np.diff(np.append(0, np.cumsum(repeats))[bounds]).astype(np.int32)[text_of_row]
+            # Vectors are written straight into the result, so a batch of them is held only once.
+            sums, first_rows = np.empty((np.count_nonzero(counts), matrix.shape[1]), np.float32), {}
+            for row, text in enumerate(text_of_row[counts > 0].tolist()):
+                span, first = slice(bounds[text], bounds[text + 1]), first_rows.setdefault(text, row)
+                sums[row] = sums[first] if first < row else repeats[span] @ matrix[word[span]]
             fields = {"known_words": counts, "embedding": as_column(sums, counts > 0)}
-            return pa.record_batch(fields).to_struct_array().take(distinct.indices)
+            return pa.record_batch(fields).to_struct_array()
 
         return rows.withColumn("_encoded", encode("_words")).select(*rows.columns, "_encoded.*")
 
