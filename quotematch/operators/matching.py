@@ -47,13 +47,16 @@ def distinct_requests(items: DataFrame) -> DataFrame:
     return items.select("name", "part_number", region, *present(items, "as_of")).distinct()
 
 
-def encode_requests(items: DataFrame, encoder: Encoder, compact: bool = False) -> DataFrame:
+def encode_requests(
+    items: DataFrame, encoder: Encoder, compact: bool = False, by_name: bool = True
+) -> DataFrame:
     """The items' requests in the form that `Matcher.search` takes.
 
     `compact` allows `terms` in place of an `embedding`, for a matcher that `takes_terms`.
+    `by_name` brings equal names together, which costs a shuffle.
     """
     named = distinct_requests(items.where(F.col("name").isNotNull()))
-    requests = sorted_evenly(named, *named.columns).select(
+    requests = (sorted_evenly(named, *named.columns) if by_name else named).select(
         _key_of(items),
         "name",
         padded_words("part_number").alias("part_words"),
@@ -162,9 +165,10 @@ class Matcher:
 
     def by_request(self, items: DataFrame) -> DataFrame:
         """The matches of the items' distinct requests."""
-        encode = partial(encode_requests, items, self.encoder, self.takes_terms)
-        requests, _ = concurrently(items.sparkSession, encode, self.index.prepare)
-        return self.search(requests)
+        words, _ = concurrently(items.sparkSession, partial(summed_vectors, self.encoder), self.index.prepare)
+        # The search of a swept index brings equal terms together itself.
+        is_regrouped = self.takes_terms and words and self._is_large() and self.index.is_swept
+        return self.search(encode_requests(items, self.encoder, self.takes_terms, by_name=not is_regrouped))
 
     def _is_large(self) -> bool:
         return isinstance(self.index.prepare(), DataFrame)

@@ -380,7 +380,7 @@ class VectorIndex:
             size = self._size(probes)
             # Every task of a scan prepares all the probes, and a block of such narrow rows holds many.
             if self._fits(size * _WORKING_COPIES):
-                shared = probes.sparkSession.sparkContext.broadcast(probes.toArrow())
+                shared = probes.sparkSession.sparkContext.broadcast(probes.toArrow().sort_by("terms"))
                 return self._scan(shared, kernel, schema, word_vectors)
             return self._sweep_stripes(_in_blocks(probes, size), kernel, schema, word_vectors)
         at_once = _swept_block_bytes(probes) // _WORKING_COPIES

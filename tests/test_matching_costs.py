@@ -76,3 +76,9 @@ def test_history_scores_come_with_the_matches_without_a_join(data, tables, large
     )
     assert not re.search(r"Join \[product_id", plans(ranked))
     assert_same_rows(ranked, tables.sql("rerank_with_history"))
+
+
+def test_requests_are_not_sorted_before_the_search_regroups_them(data, tables, large_catalog, plans):
+    unmatched = quoting.unmatched_items(data.items, data.matcher(top_k=1))
+    assert "rangepartitioning(name" not in plans(unmatched)
+    assert_same_rows(unmatched, tables.sql("unmatched_items"))
