@@ -194,8 +194,8 @@ class Matcher:
             return for_each_item(items, keys, matches)
         # Without a limit there is no rank, and a request may have many matches as well as items.
         keyed = items.select(*keys, _key_of(items)).distinct()
-        pairs = grid_join(keyed, materialize(matches.drop("match_rank")), ["request_key"])
-        return pairs.drop("request_key")
+        matches = materialize(matches.drop("match_rank"))
+        return grid_join(keyed, matches, ["request_key"], _rows_per_request(items)).drop("request_key")
 
 
 def best_first() -> list[Column]:

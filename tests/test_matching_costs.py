@@ -82,3 +82,9 @@ def test_requests_are_not_sorted_before_the_search_regroups_them(data, tables, l
     unmatched = quoting.unmatched_items(data.items, data.matcher(top_k=1))
     assert "rangepartitioning(name" not in plans(unmatched)
     assert_same_rows(unmatched, tables.sql("unmatched_items"))
+
+
+def test_matches_without_a_limit_shuffle_the_items_by_id_only_once(data, tables, large_catalog, plans):
+    pairs, expected = data.matcher(top_k=None).match(data.items, details=False), tables.sql("score_threshold")
+    assert plans(pairs).count("Exchange hashpartitioning(item_id") == 1
+    assert_same_rows(pairs.select(expected.column_names), expected)
