@@ -85,11 +85,15 @@ class HybridSearch:
     """
 
     def __init__(self, settings: MatchSettings, key: str, offers: VectorBlock, carried: Sequence[str] = ()):
-        alike = ["part_words", "origin", "boost", *{"offered_at"}.intersection(offers.rows.column_names)]
+        alike = ["part_words", "origin", "boost"]
+        offers, since = offers.with_vectors(), None
+        if "offered_at" in offers.rows.column_names:
+            since = "offered_at"
+            offers = offers.lowest_copies([*alike, since], "product_id", settings.top_k)
         self._settings = settings
         self._key = key
         self._carried = carried
-        self._offers = offers.with_vectors().lowest_copies(alike, "product_id", settings.top_k)
+        self._offers = offers.lowest_copies(alike, "product_id", settings.top_k, since)
         rows = self._offers.rows
         self._offered = TrigramSets(rows["part_words"])
         self._names_a_part = rows["part_words"].is_valid().to_numpy()

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from quotematch.operators.blocks import VectorBlock
+from quotematch.operators.blocks import TrigramSets, VectorBlock
 from quotematch.operators.scoring import HybridSearch, MatchSettings
 
 
@@ -24,3 +24,19 @@ def test_a_later_block_reports_only_what_beats_or_ties_with_the_best_so_far():
     assert found([5, 6], [0.7, 0.6]) == []
     assert found([3, 4], [0.7, 0.8]) == [4]
     assert found([1, 2], [0.85, 0.95]) == [2]
+
+
+def test_an_offer_that_is_uploaded_again_and_again_adds_no_pairs():
+    times = [30, 10, 20, 5, *range(30, 126)]
+    offers = block([1.0], product_id=[0], origin=["X"], boost=[0.0])
+    rows = offers.rows.take([0] * 100).set_column(0, "product_id", pa.array(range(100)))
+    rows = rows.append_column("offered_at", pa.array(times))
+    copies = VectorBlock(rows, offers.vectors, np.zeros(100, int))
+    requests = block([1.0] * 5, key=range(5), region=[""] * 5, as_of=[0, 5, 10, 25, 200])
+    search = HybridSearch(MatchSettings(top_k=2), "key", copies)
+    found = pa.concat_tables(search(requests)).to_pydict()
+    expected = [(1, 3), (2, 1), (2, 3), (3, 1), (3, 2), (4, 0), (4, 1)]
+    assert list(zip(found["key"], found["product_id"], strict=True)) == expected
+    pairs = search.near_pairs(requests, TrigramSets(requests.rows["part_words"]))
+    assert sum(len(offer) for _, offer, _ in pairs) == 5 * 4
+    assert copies.subset(np.arange(4)).vectors is copies.vectors
