@@ -78,11 +78,18 @@ def in_clusters(bundles: DataFrame, clusters: Column) -> DataFrame:
     return bundles.select(common, "embedding", "members", clusters.cast("array<bigint>").alias("clusters"))
 
 
-def by_vector(rows: DataFrame) -> DataFrame:
-    """Bring equal embeddings together; a very frequent one spans several partitions."""
+def by_vector(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Bring equal embeddings together, about a block to a partition; a very frequent one spans several.
+
+    `size`, that of all rows in bytes, spares measuring their vectors.
+    """
+    if size is None:
+        is_packed = isinstance(rows.schema["embedding"].dataType, BinaryType)
+        vector = F.octet_length("embedding") if is_packed else 4 * F.array_size("embedding")
+        size = rows.agg(F.sum(vector)).first()[0] or 0
     others = F.xxhash64(*rows.drop("embedding").columns)
     keyed = rows.withColumns({"_vector": F.xxhash64("embedding"), "_row": others})
-    return sorted_evenly(keyed, "_vector", "_row").drop("_vector", "_row")
+    return sorted_evenly(keyed, "_vector", "_row", size=size).drop("_vector", "_row")
 
 
 def bundle(rows: DataFrame, dimension: int) -> DataFrame:
@@ -280,10 +287,11 @@ class VectorIndex:
     def prepare(self) -> Broadcast | DataFrame:
         """The rows as bundles: broadcast if they are within the limit, and otherwise stored."""
         if self._prepared is None:
-            rows, fits = self.rows, self._fits(self._size(self.rows, self._max_rows))
+            size = self._size(self.rows, self._max_rows)
+            rows, fits = self.rows, self._fits(size)
             if not fits and not _is_bundled(rows):
                 cells = in_one_cell if self.is_swept else self._cells
-                rows = materialize(bundle(by_vector(cells(rows)), self.dimension), within=self._folder)
+                rows = materialize(bundle(by_vector(cells(rows), size), self.dimension), within=self._folder)
                 common = rows.where(F.col("cell") == _COMMON_CELL)
                 if self._all_in_common and self._fits(self._size(common)):
                     rows, fits = common, True
@@ -314,11 +322,12 @@ class VectorIndex:
     @cached_property
     def _stripes(self) -> list[list[str]]:
         stored = self.prepare()
+        size = self._size(stored)
         if _is_bundled(self.rows):
             # Given bundles need not be plain files, and may hold a vector once for each load.
             order = *present(stored, "clusters"), F.xxhash64("embedding"), F.xxhash64(F.col("members")[0])
-            stored = materialize(sorted_evenly(stored, *order), within=self._folder)
-        count = math.ceil(self._size(stored) / self._stripe_bytes)
+            stored = materialize(sorted_evenly(stored, *order, size=size), within=self._folder)
+        count = math.ceil(size / self._stripe_bytes)
         return stripes(stored, min(max(count, 1), _MOST_STRIPES))
 
     def _broadcast(self, rows: DataFrame) -> Broadcast:

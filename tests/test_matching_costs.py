@@ -2,13 +2,16 @@
 
 import re
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from quotematch.operators import cover, quoting, reviews
 from quotematch.operators.matching import distinct_requests, request_key
+from quotematch.plans.product_index import refresh_index
 from quotematch.schemas import ITEM_MATCHES, REQUEST_ITEMS
-from quotematch.session import Limit
+from quotematch.session import Limit, materialize
 from quotematch.streaming.catalog import stream_match_items
 from quotematch.streaming.landing import stream_table
 from tests.support import assert_same_rows
@@ -88,3 +91,19 @@ def test_matches_without_a_limit_shuffle_the_items_by_id_only_once(data, tables,
     pairs, expected = data.matcher(top_k=None).match(data.items, details=False), tables.sql("score_threshold")
     assert plans(pairs).count("Exchange hashpartitioning(item_id") == 1
     assert_same_rows(pairs.select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_no_task_indexes_much_more_than_a_block_of_the_catalog(spark, data, is_stored):
+    product = data.products.where("embedding IS NOT NULL").drop("id", "supplier_id").limit(1)
+    supplier = data.suppliers.selectExpr("min(id) AS supplier_id")
+    data.products = materialize(spark.range(2_000).crossJoin(product).crossJoin(supplier))
+    dimension, block_rows = data.encoder.dimension, 60
+    spark.conf.set(Limit.BLOCK_BYTES.setting, block_rows * 4 * dimension)
+    try:
+        store = data.store_with_catalog()
+        index = refresh_index(store, dimension) if is_stored else data.matcher().index.prepare()
+    finally:
+        spark.conf.unset(Limit.BLOCK_BYTES.setting)
+    offers = [len(pc.list_flatten(pq.read_table(file)["members"])) for file in index.inputFiles()]
+    assert sum(offers) == 2_000 and max(offers) < 2 * block_rows
