@@ -30,8 +30,10 @@ NESTED_FIELDS = (
 def nest_matches(items: DataFrame, matcher: Matcher) -> DataFrame:
     """Every item with its ranked `matches` in one list, which is empty if it has none."""
     ranked = F.struct("match_rank", F.struct(*NESTED_FIELDS).alias("match"))
+    # The join to the products scatters a request's matches; lists begun before the shuffle would swell it.
     nested = (
         matcher.project_matches(matcher.by_request(items))
+        .repartition("request_key")
         .groupBy("request_key")
         .agg(F.sort_array(F.collect_list(ranked))["match"].alias("matches"))
     )

@@ -107,3 +107,9 @@ def test_no_task_indexes_much_more_than_a_block_of_the_catalog(spark, data, is_s
         spark.conf.unset(Limit.BLOCK_BYTES.setting)
     offers = [len(pc.list_flatten(pq.read_table(file)["members"])) for file in index.inputFiles()]
     assert sum(offers) == 2_000 and max(offers) < 2 * block_rows
+
+
+def test_matches_are_nested_only_after_their_shuffle(data, tables, large_catalog, plans):
+    nested = quoting.nest_matches(data.items, data.matcher())
+    assert not re.search(r"Exchange hashpartitioning\(request_key.*\n.*partial_collect_list", plans(nested))
+    assert_same_rows(nested, tables.sql("nest_matches"))
